@@ -1,0 +1,50 @@
+"""Small files next to the data, on whichever file system Spark can reach."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as that file system knows it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with its file system's scheme."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Store a small JSON value, in place of an earlier one."""
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.create(hadoop_path, True)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What ``write_note`` stored; None if nothing was, or if a stop cut the writing short."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    stream = file_system.open(hadoop_path)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()

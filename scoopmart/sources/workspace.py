@@ -1,0 +1,60 @@
+"""Working data, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoopmart.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors see. Only a local session may do without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="scoopmart-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, now, and keep it where the loss of an executor cannot take it."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of the block. What an executor loses of it is recomputed."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a fresh folder, for results that the caller goes on to read."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder made for the length of the block and removed after it."""
+    folder = new_work_folder(spark, purpose)
+    file_system, made_here = files.locate(spark, folder)
+    file_system.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made_here, True)
