@@ -42,7 +42,12 @@ def customer_clusters(tickets: DataFrame, clusters: int = 4, seed: int = 7) -> D
     logarithms = F.array(*map(F.log1p, ("purchases", "avg_ticket", "recency_days")))
     unscaled = measured.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
-    points = scaler.fit(unscaled).transform(unscaled)
+    scaling = scaler.fit(unscaled)
+    if not scaling.std.numNonzeros():
+        # All buyers are one point, on which MLlib's k-means fails.
+        return measured.withColumn("cluster", F.lit(0))
+
+    points = scaling.transform(unscaled)
     model = _fit_clusters(points, clusters, seed)
     centers = [tuple(center) for center in model.clusterCenters()]
     numbers = F.lit([sorted(centers).index(center) for center in centers])

@@ -1,4 +1,4 @@
-"""Exports for other systems: the source tables as CSV, and datasets as JSON documents."""
+"""Exports for other systems: source tables as CSV, datasets as JSON or through a connector."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from scoopmart import schemas
 from scoopmart.functions.exact import sum_or_zero
 from scoopmart.functions.frames import stack_tagged
 from scoopmart.operators.quality import null_cells, with_total
-from scoopmart.plans.warehouse import DATASETS
+from scoopmart.plans.warehouse import DATASETS, Warehouse
 from scoopmart.schemas import Table
 from scoopmart.session import run_concurrently
 from scoopmart.sources.csv_tables import csv_file_sizes, read_csv_table, write_csv_table
@@ -74,3 +74,19 @@ def export_documents(datasets: Mapping[str, DataFrame], target: str) -> DataFram
         return field_census(spark, path, nested)
 
     return stack_tagged(dict(zip(datasets, run_concurrently(spark, export, datasets))), "dataset")
+
+
+def publish_datasets(warehouse: Warehouse, connector: str, options: Mapping[str, str]) -> None:
+    """Replace the copies of all datasets in another store, through any Spark data source.
+
+    ``{dataset}`` in an option stands for the dataset's name, as in ``{"collection": "{dataset}"}``
+    for the ``mongodb`` connector or ``{"path": "/exports/{dataset}"}`` for ``orc``.
+    """
+    if not any("{dataset}" in value for value in options.values()):
+        raise ValueError("no option contains {dataset}, so the datasets would overwrite each other")
+
+    def publish(name: str) -> None:
+        address = {key: value.replace("{dataset}", name) for key, value in options.items()}
+        warehouse.read(name).write.format(connector).options(**address).mode("overwrite").save()
+
+    run_concurrently(warehouse.spark, publish, DATASETS)

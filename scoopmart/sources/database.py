@@ -93,7 +93,15 @@ class Database:
 
     def empty(self, tables: Sequence[Table]) -> None:
         """Delete all rows of the tables, given parents first, in one transaction."""
-        self.execute([f"DELETE FROM {self._table_name(table.name)}" for table in reversed(tables)])
+        self.execute(self.emptying_statements(tables))
+
+    def emptying_statements(self, tables: Sequence[Table]) -> list[str]:
+        """The statements that empty the tables, children before parents."""
+        names = [self._table_name(table.name) for table in reversed(tables)]
+        if self.url.startswith("jdbc:postgresql:"):
+            # PostgreSQL can truncate linked tables together, where deleting checks row by row.
+            return [f"TRUNCATE TABLE {', '.join(names)}"]
+        return [f"DELETE FROM {name}" for name in names]
 
     def load(self, table: Table, rows: DataFrame) -> None:
         """Add rows with unique keys to a table that does not hold those keys yet.
