@@ -18,15 +18,16 @@ def ratio(numerator: str, denominator: str, places: int = 2) -> Column:
     """The true quotient rounded half to even, as a decimal; null if the denominator is 0.
 
     Spark rounds a decimal quotient to as few as six places, so rounding it again can tip a near
-    tie the wrong way. Integer division and its remainder lose nothing.
+    tie the wrong way. The whole part and the remainder of a division lose nothing.
     """
     top = f"(({numerator}) * {10**places}BD)"
     bottom = f"({denominator})"
-    truncated = f"({top} div {bottom})"
+    truncated = f"CAST(({top} - {top} % {bottom}) / {bottom} AS DECIMAL(30,0))"
     past_half = f"2 * abs({top} % {bottom}) - abs({bottom})"
     moves_away = f"{past_half} > 0 OR ({past_half} = 0 AND {truncated} % 2 <> 0)"
     step = f"if({moves_away}, if(({top} < 0) = ({bottom} < 0), 1, -1), 0)"
-    return F.expr(f"CASE WHEN {bottom} <> 0 THEN ({truncated} + {step}) * 1E-{places}BD END")
+    rounded = f"CAST(({truncated} + {step}) * 1E-{places}BD AS DECIMAL(30,{places}))"
+    return F.expr(f"CASE WHEN {bottom} <> 0 THEN {rounded} END")
 
 
 def ratio_up(numerator: str, denominator: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
-from scoopmart.functions.exact import mean, sum_or_zero
+from scoopmart.functions.exact import ratio, sum_or_zero
 
 LINE_REVENUE = "unit_price * quantity"
 
@@ -64,10 +64,19 @@ def is_holiday() -> Column:
     return F.expr("coalesce(holiday, '') <> ''")
 
 
-def ticket_measures() -> list[Column]:
-    """The aggregates ``revenue``, ``tickets`` and ``avg_ticket`` over a group of tickets."""
+def ticket_subtotals() -> list[Column]:
+    """Aggregates over tickets that can be added up again; ``priced`` counts the non-null totals."""
     return [
         sum_or_zero("total").alias("revenue"),
         F.count("*").alias("tickets"),
-        mean("total").alias("avg_ticket"),
+        F.count("total").alias("priced"),
+    ]
+
+
+def ticket_measures() -> list[Column]:
+    """The aggregates ``revenue``, ``tickets`` and ``avg_ticket`` over ``ticket_subtotals``."""
+    return [
+        F.sum("revenue").alias("revenue"),
+        F.sum("tickets").alias("tickets"),
+        ratio("sum(revenue)", "sum(priced)").alias("avg_ticket"),
     ]

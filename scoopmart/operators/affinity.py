@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoopmart.functions import kernels
 from scoopmart.functions.frames import stack
 from scoopmart.operators.joins import join_lookup
-from scoopmart.sources.workspace import checkpoint
+from scoopmart.sources.workspace import cached, checkpoint
 
 
 def product_sets(lines: DataFrame) -> DataFrame:
@@ -79,13 +79,13 @@ def frequent_baskets(
         counted = grown.groupBy("chosen").agg(basket_count)
         frequent = checkpoint(counted.where(f"baskets >= {needed}"))
         found.append(frequent)
-        if frequent.isEmpty():
-            break
-        extendable = join_lookup(
-            grown.where("size(rest) > 0"), frequent.select("chosen"), "chosen", "inner",
-            row_key=["rest"],
-        )
-        growing = checkpoint(extendable.groupBy("chosen", "rest").agg(basket_count))
+        with cached(frequent.select("chosen")) as survivors:
+            if not survivors.count():
+                break
+            extendable = join_lookup(
+                grown.where("size(rest) > 0"), survivors, "chosen", "inner", row_key=["rest"]
+            )
+            growing = checkpoint(extendable.groupBy("chosen", "rest").agg(basket_count))
 
     return stack(found).selectExpr(
         "array_join(CAST(chosen AS ARRAY<STRING>), ',') AS product_ids",

@@ -10,27 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
-from scoopmart.functions.exact import mean, percent, ratio, sum_or_zero
+from scoopmart.functions.exact import mean, percent
 from scoopmart.functions.ranking import over_report
+from scoopmart.functions.shop import ticket_measures, ticket_subtotals
 from scoopmart.operators.enrich import derive_flavor
 
 
 def segment_performance(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales and revenue share of each segment that has sales, beside its registered customers."""
-    buyers = tickets.groupBy("customer_id").agg(
-        F.sum("total").alias("spent"),
-        F.count("*").alias("purchases"),
-        F.count("total").alias("priced"),
-    )
+    buyers = tickets.groupBy("customer_id").agg(*ticket_subtotals())
     segments = (
         customers.where("segment IS NOT NULL")
         .join(buyers, "customer_id", "left")
         .groupBy("segment")
         .agg(
-            sum_or_zero("spent").alias("revenue"),
-            F.sum("purchases").alias("tickets"),
-            ratio("sum(spent)", "sum(priced)").alias("avg_ticket"),
-            F.count("purchases").alias("unique_customers"),
+            *ticket_measures(),
+            F.count("tickets").alias("unique_customers"),
             F.count("*").alias("registered_customers"),
             mean("declared_avg_ticket").alias("declared_avg_ticket"),
         )

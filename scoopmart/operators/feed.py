@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,21 @@ def unaddressed(feed: DataFrame) -> DataFrame:
     return feed.where("ticket_id IS NULL").distinct()
 
 
-def newer_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def newer_versions(stored: DataFrame, winners: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The winners that are newer than the stored version of their ticket, if there is one.
 
     ``before`` holds the stored values and is null for a new ticket. ``differs`` is false for a
     message that only repeats them. A stored ticket that came from no message loses to any.
+    ``carry`` names further stored columns to take along.
     """
-    held = stored.selectExpr("ticket_id", f"{_VALUES} AS before", f"{_VERSION} AS held_version")
+    # An outer join cannot broadcast its winners; narrowing first spares the table the shuffle.
+    held = stored.join(winners, "ticket_id", "left_semi").selectExpr(
+        "ticket_id", *carry, f"{_VALUES} AS before", f"{_VERSION} AS held_version"
+    )
     return (
         held.join(winners, "ticket_id", "right")
         .where(f"held_version.sent_at IS NULL OR {_VERSION} > held_version")
-        .selectExpr(*winners.columns, "before", f"NOT before <=> {_VALUES} AS differs")
+        .selectExpr(*winners.columns, *carry, "before", f"NOT before <=> {_VALUES} AS differs")
     )
 
 

@@ -33,7 +33,7 @@ from scoopmart.sources.workspace import checkpoint
 FORECAST_SCHEMA = (
     "kind string, period string, year int, month int, month_name string, revenue decimal(38,2),"
     " tickets bigint, avg_ticket decimal(38,2), days_in_month int, daily_revenue decimal(38,2),"
-    " daily_tickets decimal(22,1), r2 decimal(5,4)"
+    " daily_tickets decimal(30,1), r2 decimal(5,4)"
 )
 
 
@@ -337,5 +337,18 @@ def forecast_backtest(
     )
 
 
+def forecast_accuracy(backtest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per horizon, the model's mean error in percent, against that of repeating last year.
+
+    Both are measured on the same forecasts: those of a month that has revenue and a year before it.
+    """
+    judged = backtest.where("actual <> 0 AND last_year IS NOT NULL")
+    return judged.groupBy(*keys, "horizon").agg(
+        F.count("*").alias("forecasts"),
+        F.avg("error_pct").alias("model_error_pct"),
+        F.expr("avg(100 * abs(double(last_year - actual) / actual)) AS last_year_error_pct"),
+    )
+
+
 def _money(amount: str) -> Column:
     return F.expr(f"CAST(bround({amount}, 2) AS DECIMAL(38,2))")

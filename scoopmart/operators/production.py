@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
-from scoopmart.functions.exact import percent, ratio
+from scoopmart.functions.exact import percent, ratio, sum_or_zero
 from scoopmart.functions.ranking import over_report, position
+from scoopmart.operators.products import product_ingredients
 
 PLAN_SCHEMA = (
     "period string, product_id bigint, flavor string, category string, sales_rank int,"
-    " mix_pct decimal(23,2), daily_units decimal(22,1),"
-    " basis struct<daily_tickets: decimal(22,1), avg_units: decimal(23,2)>"
+    " mix_pct decimal(30,2), daily_units decimal(30,1),"
+    " basis struct<daily_tickets: decimal(30,1), avg_units: decimal(30,2)>"
 )
 
 _PRODUCT = ("product_id", "flavor", "category", "sales_rank")
@@ -59,3 +60,11 @@ def top_production(plan: DataFrame, top: int = 5) -> DataFrame:
         position(*order).alias("position"),
         "period", "product_id", "flavor", "category", "daily_units",
     )
+
+
+def ingredient_plan(plan: DataFrame, products: DataFrame) -> DataFrame:
+    """For purchasing: the planned daily units that contain each ingredient."""
+    needed = plan.join(product_ingredients(products), "product_id")
+    return needed.groupBy("period", "ingredient").agg(
+        F.count("*").alias("products"), sum_or_zero("daily_units").alias("daily_units")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
 from scoopmart.functions.calendar import month_period_of, month_start
+from scoopmart.functions.distinct import count_distinct_ids, id_word, ids_in_word
 from scoopmart.functions.exact import mean, ratio, sum_or_zero
 from scoopmart.functions.ranking import position
 from scoopmart.functions.shop import LINE_REVENUE
@@ -19,16 +20,15 @@ def product_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Totals and means over the lines of each product that the catalog lists with a category.
 
     Distinct tickets are counted apart from the sums: those then collapse before their shuffle, and
-    the one shuffle that grows with sales carries two ids per row.
+    the one shuffle that grows with sales carries nothing but ids.
     """
-    by_product = lines.groupBy("product_id")
-    sums = by_product.agg(
+    sums = lines.groupBy("product_id").agg(
         sum_or_zero(LINE_REVENUE).alias("revenue"),
         sum_or_zero("quantity").alias("units"),
         mean("unit_price").alias("avg_price"),
         mean("quantity").alias("avg_quantity"),
     )
-    reach = by_product.agg(F.count_distinct("ticket_id").alias("tickets"))
+    reach = count_distinct_ids(lines, ["product_id"], "ticket_id", "tickets")
     listed = catalog.where("category IS NOT NULL").select(
         "product_id", "flavor", "category", "unit_cost"
     )
@@ -53,10 +53,13 @@ def product_performance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def product_daily_series(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     """Each product's units, revenue and tickets on every day from its first sale to its last."""
-    sold = dated_lines(tickets, lines).groupBy("product_id", "day").agg(
+    words = dated_lines(tickets, lines).groupBy("product_id", "day", id_word("ticket_id")).agg(
         sum_or_zero("quantity").alias("units"),
         sum_or_zero(LINE_REVENUE).alias("revenue"),
-        F.count_distinct("ticket_id").alias("tickets"),
+        ids_in_word("ticket_id").alias("tickets"),
+    )
+    sold = words.groupBy("product_id", "day").agg(
+        *(F.sum(name).alias(name) for name in ("units", "revenue", "tickets"))
     )
     return fill_gaps(sold, ["product_id"], "day", "1 day")
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoopmart import schemas
 from scoopmart.functions.exact import sum_or_zero
 from scoopmart.functions.frames import stack, stack_tagged
 from scoopmart.functions.shop import LINE_REVENUE
+from scoopmart.operators.joins import join_lookup
 
 # The declared keys, then two that are worth watching although nothing enforces them.
 KEY_CHECKS = (
@@ -19,6 +20,15 @@ KEY_CHECKS = (
     (schemas.TICKET_FEED.name, ("ticket_id",)),
 )
 
+# The text columns by which the KPIs group or filter.
+LABEL_COLUMNS = {
+    "products": ("category",),
+    "customers": ("business_type", "segment", "purchase_frequency", "favorite_flavor", "location"),
+    "tickets": ("payment_method",),
+    "ticket_lines": ("channel",),
+    "shifts": ("shift",),
+}
+
 
 def check_unique(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that occur more than once or contain a null, with their ``row_count``."""
@@ -107,3 +117,37 @@ def reconcile_ticket_totals(tickets: DataFrame, lines: DataFrame) -> DataFrame:
                 WHEN total = line_total THEN 'match'
                 ELSE 'mismatch' END AS status""",
     )
+
+
+def double_rung_tickets(tickets: DataFrame) -> DataFrame:
+    """The dated tickets that repeat an earlier one in everything but the id.
+
+    The KPIs count them as sales of their own. ``first_ticket_id`` names the original.
+    """
+    sales = tickets.where("ts IS NOT NULL").withColumn(
+        "sale", F.struct("ts", "customer_id", "payment_method", "total")
+    )
+    originals = (
+        sales.groupBy("sale")
+        .agg(F.min("ticket_id").alias("first_ticket_id"), F.count("*").alias("times_rung"))
+        .where("times_rung > 1")
+    )
+    repeats = join_lookup(sales, originals, "sale", "inner").where("ticket_id > first_ticket_id")
+    return repeats.select(*schemas.TICKETS.columns, "first_ticket_id")
+
+
+def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The labels that differ only in case or outer spaces from a commoner one, ``usual_label``.
+
+    Text compares exactly, so each of these splits off a group of its own in the KPIs.
+    """
+
+    def spellings(table: str, columns: Sequence[str]) -> DataFrame:
+        cells = tables[table].unpivot([], list(columns), "column_name", "label").dropna()
+        return cells.groupBy("column_name", "label").agg(F.count("*").alias("row_count"))
+
+    counted = {table: spellings(table, columns) for table, columns in LABEL_COLUMNS.items()}
+    alike = Window.partitionBy("table_name", "column_name", F.lower(F.trim("label")))
+    usual = F.first("label").over(alike.orderBy(F.desc("row_count"), "label"))
+    compared = stack_tagged(counted, "table_name").withColumn("usual_label", usual)
+    return compared.where("label <> usual_label")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from scoopmart.functions.ranking import over_report
 
-# DECIMAL(10,2) allows 200,000 bands of this width, with 100,000 different amounts in each.
-_BAND_WIDTH = 1000
+# DECIMAL(10,2) allows 2,000,000 bands of this width, with 10,000 different amounts in each.
+_BAND_WIDTH = 100
 
 
 def exact_quantiles(

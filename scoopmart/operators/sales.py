@@ -5,77 +5,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
 from scoopmart.functions.calendar import month_name, month_period, week_period, weekday_name
+from scoopmart.functions.distinct import count_distinct_ids
 from scoopmart.functions.exact import percent, ratio, sum_or_zero
 from scoopmart.functions.frames import stack
 from scoopmart.functions.ranking import over_report
-from scoopmart.functions.shop import fee_rate, shift_at, ticket_measures
+from scoopmart.functions.shop import fee_rate, shift_at, ticket_measures, ticket_subtotals
 from scoopmart.operators.enrich import dated, dated_lines
 from scoopmart.operators.staffing import shift_costs
 
-_PERIOD_MEASURES = ("revenue", "tickets", "avg_ticket", "unique_customers")
+# The period of a day: whether it is a week, its year, and its number within that year.
+_MONTH = "false, year(day), month(day)"
+_WEEK = "true, year(day), weekofyear(day)"
+_ISO_WEEK = "true, extract(YEAROFWEEK FROM day), weekofyear(day)"
 
 
-def _period_measures() -> list[Column]:
-    return [*ticket_measures(), F.count_distinct("customer_id").alias("unique_customers")]
+def daily_sales(tickets: DataFrame) -> DataFrame:
+    """The ``revenue`` and ``tickets`` of each day with sales, and how many are ``priced``."""
+    return dated(tickets).groupBy("day").agg(*ticket_subtotals())
 
 
-def daily_sales(tickets: DataFrame) -> DataFrame:
-    """Revenue, tickets and mean ticket of each day with sales."""
-    return dated(tickets).groupBy("day").agg(*ticket_measures())
+def period_sales(tickets: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """Revenue, tickets, mean ticket and distinct customers of each month and week with sales.
+
+    The shop's books pair the calendar year with the ISO week number, which puts 30 December 2024
+    into ``2024-W01``.
+    """
+    return _sales_per_period(tickets, [_MONTH, _WEEK], rules)
 
 
 def monthly_sales(tickets: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """Revenue, tickets, mean ticket and distinct customers of each month with sales."""
-    months = dated(tickets).groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
-    return months.agg(*_period_measures()).select(
-        F.lit("monthly").alias("kind"),
-        month_period("year", "month").alias("period"),
-        "year",
-        "month",
-        month_name("month", rules).alias("month_name"),
-        *_PERIOD_MEASURES,
-    )
+    """The months of ``period_sales`` alone."""
+    return _sales_per_period(tickets, [_MONTH], rules).drop("week")
 
 
 def weekly_sales(tickets: DataFrame, *, iso_year: bool = False) -> DataFrame:
-    """The measures of ``monthly_sales`` for each week.
-
-    The shop's books pair the calendar year with the ISO week number, which puts 30 December 2024
-    into ``2024-W01``. With ``iso_year`` every week is one Monday-to-Sunday span instead.
-    """
-    year = F.expr("extract(YEAROFWEEK FROM day)") if iso_year else F.year("day")
-    weeks = dated(tickets).groupBy(year.alias("year"), F.weekofyear("day").alias("week"))
-    return weeks.agg(*_period_measures()).select(
-        F.lit("weekly").alias("kind"),
-        week_period("year", "week").alias("period"),
-        "year",
-        "week",
-        *_PERIOD_MEASURES,
-    )
+    """The weeks of ``period_sales`` alone; with ``iso_year``, true Monday-to-Sunday weeks."""
+    weeks = _sales_per_period(tickets, [_ISO_WEEK if iso_year else _WEEK])
+    return weeks.drop("month", "month_name")
 
 
-def period_sales(tickets: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """The rows of ``monthly_sales`` and ``weekly_sales`` in one dataset, from one scan."""
-    parts = dated(tickets).selectExpr(
-        "year(day) AS year", "month(day) AS month", "weekofyear(day) AS week",
-        "customer_id", "total",
-    )
-    periods = parts.groupingSets([["year", "month"], ["year", "week"]], "year", "month", "week")
-    is_month = F.col("week").isNull()
-    period = F.when(is_month, month_period("year", "month")).otherwise(week_period("year", "week"))
-    return periods.agg(*_period_measures()).select(
-        F.when(is_month, "monthly").otherwise("weekly").alias("kind"),
-        period.alias("period"),
+def _sales_per_period(
+    tickets: DataFrame, periods: Sequence[str], rules: ShopRules = DEFAULT_RULES
+) -> DataFrame:
+    """Amounts are added up from days. Customers cannot be, and are counted apart, as bare ids."""
+    key = ["is_week", "year", "number"]
+    in_periods = f"stack({len(periods)}, {', '.join(periods)}) AS ({', '.join(key)})"
+    amounts = daily_sales(tickets).selectExpr("*", in_periods).groupBy(*key)
+    visits = dated(tickets).selectExpr("customer_id", in_periods)
+    buyers = count_distinct_ids(visits, key, "customer_id", "unique_customers")
+    is_week, month = F.col("is_week"), "if(is_week, NULL, number)"
+    label = F.when(is_week, week_period("year", "number")).otherwise(month_period("year", "number"))
+    return amounts.agg(*ticket_measures()).join(buyers, key, "left").select(
+        F.when(is_week, "weekly").otherwise("monthly").alias("kind"),
+        label.alias("period"),
         "year",
-        "month",
-        month_name("month", rules).alias("month_name"),
-        "week",
-        *_PERIOD_MEASURES,
+        F.expr(month).alias("month"),
+        month_name(month, rules).alias("month_name"),
+        F.expr("if(is_week, number, NULL) AS week"),
+        "revenue", "tickets", "avg_ticket", "unique_customers",
     )
 
 
@@ -85,23 +79,14 @@ def hourly_traffic(tickets: DataFrame, rules: ShopRules = DEFAULT_RULES) -> Data
     The average is over the dates of that weekday on which the shop sold anything. The classes are
     cut at quantiles of the rounded averages; an hour on a cut takes the higher class.
     """
-    clock_hours = dated(tickets).groupBy("day", F.hour("ts").alias("hour")).agg(
-        F.count("*").alias("tickets"),
-        F.sum("total").alias("revenue"),
-        F.count("total").alias("priced"),
-    )
+    clock_hours = dated(tickets).groupBy("day", F.hour("ts").alias("hour")).agg(*ticket_subtotals())
     same_weekday = Window.partitionBy("weekday")
     cells = (
         clock_hours.withColumn("weekday", F.weekday("day"))
         .withColumn("day_number", F.dense_rank().over(same_weekday.orderBy("day")))
         .withColumn("open_days", F.max("day_number").over(same_weekday))
         .groupBy("hour", "weekday")
-        .agg(
-            ratio("sum(tickets)", "max(open_days)").alias("avg_tickets"),
-            F.sum("tickets").alias("tickets"),
-            sum_or_zero("revenue").alias("revenue"),
-            ratio("sum(revenue)", "sum(priced)").alias("avg_ticket"),
-        )
+        .agg(ratio("sum(tickets)", "max(open_days)").alias("avg_tickets"), *ticket_measures())
     )
     # In hundredths the averages are whole numbers, whose quartiles doubles hold exactly.
     level = F.expr("CAST(avg_tickets * 100 AS BIGINT)")
@@ -119,8 +104,9 @@ def hourly_traffic(tickets: DataFrame, rules: ShopRules = DEFAULT_RULES) -> Data
 def payment_mix(tickets: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Volume, share and estimated fees of each payment method. Tickets without one are left out."""
     methods = tickets.where("payment_method IS NOT NULL").groupBy("payment_method")
-    measured = methods.agg(*ticket_measures()).withColumns(
+    measured = methods.agg(*ticket_subtotals()).withColumns(
         {
+            "avg_ticket": ratio("revenue", "priced"),
             "all_tickets": over_report(F.sum("tickets")),
             "all_revenue": over_report(F.sum("revenue")),
             "fee_rate": fee_rate(rules),
@@ -146,7 +132,7 @@ def sales_filter_cube(
     """
     visits = dated(tickets).groupBy(
         "customer_id", F.year("day").alias("year"), shift_at("hour(ts)", rules).alias("shift")
-    ).agg(F.sum("total").alias("revenue"), F.count("*").alias("tickets"))
+    ).agg(*ticket_subtotals())
 
     def first_within(*columns: str) -> Column:
         own_rows = Window.partitionBy("customer_id", *columns).orderBy("year", "shift")

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
+from scoopmart.functions.shop import look_up
 from scoopmart.operators.enrich import dated
 from scoopmart.sources.workspace import checkpoint
 
-_CLUSTERING_ATTEMPTS = 5
+# k-means spends most of its passes on the last few points. It is stopped early, and started again
+# with a tighter tolerance only if a cluster is needlessly empty or too few points have settled.
+_CLUSTERING_TOLERANCES = (0.015, 0.005, 0.001, 0.0, 0.0)
+_SETTLED_SHARE = 0.985
 
 
 def customer_clusters(tickets: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
@@ -39,20 +43,24 @@ def customer_clusters(tickets: DataFrame, clusters: int = 4, seed: int = 7) -> D
     if today is None:
         return measured.withColumn("cluster", F.lit(0))
 
-    logarithms = F.array(*map(F.log1p, ("purchases", "avg_ticket", "recency_days")))
-    unscaled = measured.withColumn("logarithms", array_to_vector(logarithms))
+    measures = ("purchases", "avg_ticket", "recency_days")
+    unscaled = measured.withColumn("logarithms", array_to_vector(F.array(*map(F.log1p, measures))))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     scaling = scaler.fit(unscaled)
     if not scaling.std.numNonzeros():
         # All buyers are one point, on which MLlib's k-means fails.
         return measured.withColumn("cluster", F.lit(0))
 
-    points = scaling.transform(unscaled)
-    model = _fit_clusters(points, clusters, seed)
-    centers = [tuple(center) for center in model.clusterCenters()]
-    numbers = F.lit([sorted(centers).index(center) for center in centers])
-    cluster = F.get(numbers, F.col("prediction"))
-    return model.transform(points).select(*measured.columns, cluster.alias("cluster"))
+    points = scaling.transform(unscaled).withColumn("point", vector_to_array("features"))
+    for attempt, tolerance in enumerate(_CLUSTERING_TOLERANCES):
+        k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=300, tol=tolerance)
+        assigned = k_means.fit(points).transform(points)
+        means = _cluster_means(assigned, len(measures))
+        complete = len(means) == clusters or len(means) == points.select("point").distinct().count()
+        if complete and _settled_share(assigned, means) >= _SETTLED_SHARE:
+            break
+    numbers = {found: number for number, found in enumerate(sorted(means, key=means.get))}
+    return assigned.select(*measured.columns, look_up("prediction", numbers, None).alias("cluster"))
 
 
 def segment_classifier(
@@ -113,12 +121,17 @@ def held_out_accuracy(classified: DataFrame) -> DataFrame:
     )
 
 
-def _fit_clusters(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """k-means, started afresh in the rare case that a cluster ends up needlessly empty."""
-    for attempt in range(_CLUSTERING_ATTEMPTS):
-        k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=200, tol=2e-3)
-        model = k_means.fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == clusters or filled == points.select("features").distinct().count():
-            break
-    return model
+def _cluster_means(assigned: DataFrame, dimensions: int) -> dict[int, list[float]]:
+    mean_point = F.array(*(F.expr(f"avg(point[{axis}])") for axis in range(dimensions)))
+    return dict(assigned.groupBy("prediction").agg(mean_point).collect())
+
+
+def _settled_share(assigned: DataFrame, means: dict[int, list[float]]) -> float:
+    """The share of points to which no other cluster's mean is nearer than their own cluster's."""
+    distances = {
+        cluster: " + ".join(f"pow(point[{axis}] - ({at}D), 2)" for axis, at in enumerate(mean))
+        for cluster, mean in means.items()
+    }
+    own = " ".join(f"WHEN {cluster} THEN {distance}" for cluster, distance in distances.items())
+    nearest = f"array_min(array({', '.join(distances.values())}))"
+    return assigned.selectExpr(f"avg(double(CASE prediction {own} END <= {nearest}))").first()[0]

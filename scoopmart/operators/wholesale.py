@@ -40,8 +40,9 @@ def wholesale_customers(
 
     The whole ticket counts, retail lines included, so this does not add up to the products.
     """
+    wholesale_tickets = _wholesale_lines(lines, rules).select("ticket_id").distinct()
     spending = (
-        tickets.join(_wholesale_lines(lines, rules), "ticket_id", "left_semi")
+        tickets.join(wholesale_tickets, "ticket_id", "left_semi")
         .groupBy("customer_id")
         .agg(
             sum_or_zero("total").alias("total_spent"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from scoopmart.operators.quality import row_count_report, with_total
 from scoopmart.plans.forecasting import forecast_and_plan
 from scoopmart.plans.recipes import Recipes
 from scoopmart.plans.warehouse import DATASETS, Warehouse, datasets_in
-from scoopmart.session import run_concurrently
+from scoopmart.session import run_together
 from scoopmart.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
@@ -64,16 +65,23 @@ def build_datasets(
     """Store the named silver datasets side by side, then the gold ones from the stored silver."""
     if not names:
         return
-    for size in row_count_report(shop.source_tables()).collect():
-        log.info("read %s: %d rows", size.table_name, size.row_count)
+    # Feeds merged into the old tickets must not be used to update the new figures.
+    warehouse.ledger.withdraw()
     recipes = Recipes(shop, rules, silver=warehouse)
 
+    def log_source_sizes() -> None:
+        for size in row_count_report(shop.source_tables()).collect():
+            log.info("read %s: %d rows", size.table_name, size.row_count)
+
     def build(name: str) -> None:
         warehouse.store(name, getattr(recipes, name)(), inputs)
         log.info("stored %s", name)
 
-    for layer in ("silver", "gold"):
-        run_concurrently(shop.spark, build, [name for name in datasets_in(layer) if name in names])
+    def builds(layer: str) -> list[partial]:
+        return [partial(build, name) for name in datasets_in(layer) if name in names]
+
+    run_together(shop.spark, *builds("silver"), log_source_sizes)
+    run_together(shop.spark, *builds("gold"))
 
 
 def fingerprint(shop: ShopTables, rules: ShopRules) -> str:

@@ -83,13 +83,27 @@ class Warehouse:
         path, key = f"{self.folder}/{name}", DATASETS[name].key
         if name == "enrich_tickets":
             searched_by = ["customer_segment", "payment_method", "ts"]
-            return Dataset(self.spark, path, ["year", "month"], searched_by)
+            return Dataset(self.spark, path, ["year"], searched_by)
         if name == "customer_profiles":
-            return KeyedTable(self.spark, path, key, id_blocks("customer_id", self.ids_per_block))
+            return self._table_by_id(name, "customer_id")
         if name == "period_sales":
-            return KeyedTable(self.spark, path, key, "year")
+            return KeyedTable(self.spark, path, key, "left(period, 4)")
         return Dataset(self.spark, path)
 
+    @property
+    def ledger(self) -> KeyedTable:
+        """The tickets of the last refresh with all later feeds merged in; see ``incremental``.
+
+        ``sent_at`` and ``message_id`` name a ticket's current message. ``change`` says whether
+        feeds have ``inserted`` it, ``updated`` it, or left it ``unchanged``.
+        """
+        return self._table_by_id("ticket_ledger", "ticket_id")
+
+    @property
+    def unaddressed_messages(self) -> KeyedTable:
+        """The feed messages that could not be applied because they name no ticket."""
+        return self._table_by_id("unaddressed_messages", "message_id")
+
     def store(self, name: str, rows: DataFrame, inputs: str | None = None) -> None:
         """Replace a dataset. It counts as stored only if its key proves unique.
 
@@ -125,3 +139,7 @@ class Warehouse:
             for name in names
         }
         return stack_tagged(measured, "dataset")
+
+    def _table_by_id(self, name: str, column: str) -> KeyedTable:
+        blocks = id_blocks(column, self.ids_per_block)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", [column], blocks)

@@ -97,6 +97,12 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return as_report(forecast.forecast_backtest(history))
 
 
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the forecast has beaten the same month of last year, one to three months ahead."""
+    history = forecast.monthly_history(ShopTables(spark, folder).tickets)
+    return forecast.forecast_accuracy(forecast.forecast_backtest(history))
+
+
 def product_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's share of all units ever sold."""
     return as_report(production.product_mix(Recipes.over(spark, folder).product_performance()))
@@ -117,3 +123,9 @@ def production_plan(spark: SparkSession, folder: str) -> DataFrame:
 def top_production(spark: SparkSession, folder: str) -> DataFrame:
     """The five products to make most of next month."""
     return as_report(production.top_production(Recipes.over(spark, folder).production_plan()))
+
+
+def ingredient_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The units to make on each day of next month that contain each ingredient."""
+    recipes = Recipes.over(spark, folder)
+    return as_report(production.ingredient_plan(recipes.production_plan(), recipes.shop.products))

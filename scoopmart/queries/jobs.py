@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +21,25 @@ from scoopmart.queries.products import PRODUCT_PERFORMANCE_SQL
 from scoopmart.queries.sales import HOURLY_TRAFFIC_SQL, PAYMENT_MIX_SQL, PERIOD_SALES_SQL
 from scoopmart.queries.silver import CUSTOMER_PROFILES_SQL, ENRICH_TICKETS_SQL, PRODUCT_CATALOG_SQL
 from scoopmart.queries.sql_parts import WINNING_MESSAGES, amount
-from scoopmart.session import run_concurrently
+from scoopmart.session import run_together
 from scoopmart.sources.datasets import find_rows
 from scoopmart.sources.tables import ShopTables
 from scoopmart.sources.workspace import new_work_folder
 
 
-def _warehouse_with(shop: ShopTables, datasets: Sequence[str] = ()) -> Warehouse:
-    """A fresh warehouse that holds just the datasets that a job starts from."""
-    spark, recipes = shop.spark, Recipes(shop)
-    warehouse = Warehouse(spark, new_work_folder(spark, "warehouse"))
-    run_concurrently(spark, lambda name: warehouse.store(name, getattr(recipes, name)()), datasets)
+def _warehouse_with(
+    shop: ShopTables, datasets: Sequence[str] = (), *, ledger: bool = False
+) -> Warehouse:
+    """A fresh warehouse that holds just what a job starts from."""
+    warehouse = Warehouse(shop.spark, new_work_folder(shop.spark, "warehouse"))
+
+    def store(name: str) -> None:
+        warehouse.store(name, getattr(Recipes(shop), name)())
+
+    steps = [partial(store, name) for name in datasets]
+    if ledger:
+        steps.append(partial(incremental.start_ledger, warehouse, shop.tickets))
+    run_together(shop.spark, *steps)
     return warehouse
 
 
@@ -119,8 +128,7 @@ def _fed_warehouse(
     spark: SparkSession, folder: str, datasets: Sequence[str] = ()
 ) -> tuple[Warehouse, incremental.FeedEffect]:
     shop = ShopTables(spark, folder)
-    warehouse = _warehouse_with(shop, datasets)
-    incremental.start_ledger(warehouse, shop.tickets)
+    warehouse = _warehouse_with(shop, datasets, ledger=True)
     return warehouse, incremental.apply_feed(warehouse, shop.feed)
 
 
@@ -132,8 +140,7 @@ def _mark_touched(rows: DataFrame, touched: DataFrame) -> DataFrame:
 def merge_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected tickets from the feed into the stored tickets."""
     warehouse, _ = _fed_warehouse(spark, folder)
-    merged = incremental.ledger(warehouse).read()
-    return as_report(merged.select(*schemas.TICKETS.columns, "change"))
+    return as_report(warehouse.ledger.read().select(*schemas.TICKETS.columns, "change"))
 
 
 MERGE_TICKET_FEED_SQL = f"""{_AFTER_FEED}

@@ -16,6 +16,7 @@ from scoopmart.queries.sql_parts import (
     whole,
 )
 from scoopmart.queries.transfers import TICKET_LINE_RECORDS
+from scoopmart.schemas import CSV_RECORDS, TICKET_FEED, TICKET_LINES, TICKETS
 from scoopmart.sources.tables import ShopTables
 from scoopmart.sources.workspace import new_work_folder
 from scoopmart.streaming.csv_lines import CsvLineIngest
@@ -27,7 +28,7 @@ from scoopmart.streaming.tickets import CustomerSummary, HourlySales, ProductDem
 def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Check and store ticket-line CSV records as they arrive, and report on each file."""
     job = CsvLineIngest(spark, new_work_folder(spark, "live-lines"))
-    with replay(ShopTables(spark, folder).csv_records) as staged:
+    with replay(ShopTables(spark, folder), CSV_RECORDS) as staged:
         return as_report(job.catch_up(staged))
 
 
@@ -43,7 +44,7 @@ def stream_enrich_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the latest version of each ticket in the feed, with its customer and weather."""
     shop = ShopTables(spark, folder)
     job = EnrichedTickets(spark, new_work_folder(spark, "live-sales"))
-    with replay(shop.feed) as messages:
+    with replay(shop, TICKET_FEED) as messages:
         sales = job.catch_up(messages, shop.customers, shop.daily_context)
     return as_report(
         sales.select(
@@ -67,7 +68,7 @@ LEFT JOIN customers USING (customer_id) LEFT JOIN daily_context ON day = ts::DAT
 def stream_week_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Keep weekly revenue, tickets and mean ticket right while tickets are corrected."""
     job = WeekIndicators(spark, new_work_folder(spark, "live-weeks"))
-    with replay(ShopTables(spark, folder).feed) as messages:
+    with replay(ShopTables(spark, folder), TICKET_FEED) as messages:
         return as_report(job.catch_up(messages))
 
 
@@ -81,7 +82,7 @@ FROM {WINNING_MESSAGES} WHERE ts IS NOT NULL GROUP BY period
 def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep tickets, revenue and fees per clock hour and payment method current."""
     job = HourlySales(spark, new_work_folder(spark, "live-hours"))
-    with replay(ShopTables(spark, folder).tickets) as tickets:
+    with replay(ShopTables(spark, folder), TICKETS) as tickets:
         return as_report(job.catch_up(tickets))
 
 
@@ -95,7 +96,7 @@ FROM tickets WHERE ts IS NOT NULL GROUP BY hour_start, payment_method
 def stream_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each buyer's running purchase summary current."""
     job = CustomerSummary(spark, new_work_folder(spark, "live-customers"))
-    with replay(ShopTables(spark, folder).tickets) as tickets:
+    with replay(ShopTables(spark, folder), TICKETS) as tickets:
         return as_report(job.catch_up(tickets))
 
 
@@ -111,7 +112,7 @@ def stream_product_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Keep units and revenue per day and product current, from streams of tickets and lines."""
     shop = ShopTables(spark, folder)
     job = ProductDemand(spark, new_work_folder(spark, "live-demand"))
-    with replay(shop.tickets) as tickets, replay(shop.lines) as lines:
+    with replay(shop, TICKETS) as tickets, replay(shop, TICKET_LINES) as lines:
         return as_report(job.catch_up(tickets, lines))
 
 

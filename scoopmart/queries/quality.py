@@ -98,6 +98,37 @@ FROM tickets FULL JOIN ({TICKET_TOTALS_SQL}) USING (ticket_id)
 """
 
 
+def double_rung_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that were rung up again under another id, and so count twice in the KPIs."""
+    return as_report(quality.double_rung_tickets(ShopTables(spark, folder).tickets))
+
+
+DOUBLE_RUNG_TICKETS_SQL = """
+SELECT * REPLACE (total::DOUBLE AS total),
+       min(ticket_id) OVER (PARTITION BY ts, customer_id, payment_method, total) AS first_ticket_id
+FROM tickets WHERE ts IS NOT NULL QUALIFY ticket_id <> first_ticket_id
+"""
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The odd spellings of segments, payment methods and other labels that split KPI groups."""
+    return quality.label_variants(ShopTables(spark, folder).source_tables())
+
+
+_SPELLINGS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS label,
+               count(*) AS row_count FROM {table} GROUP BY {column}"""
+    for table, columns in quality.LABEL_COLUMNS.items()
+    for column in columns
+)
+
+LABEL_VARIANTS_SQL = f"""
+SELECT *, first(label) OVER (PARTITION BY table_name, column_name, lower(trim(label, ' '))
+                             ORDER BY row_count DESC, label) AS usual_label
+FROM ({_SPELLINGS}) QUALIFY label <> usual_label
+"""
+
+
 def row_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """The columns and rows of each source table, and their total."""
     return quality.row_count_report(ShopTables(spark, folder).source_tables())

@@ -25,7 +25,6 @@ URL_SETTING = "spark.scoopmart.jdbc.url"
 
 _LOAD_ATTEMPTS = 3
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
-_DERBY_LONGEST_VARCHAR = 32672
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,8 @@ class Database:
 
     ``properties`` go to the JDBC connection, for example ``user`` and ``password``. ``readers`` and
     ``writers`` limit the connections per table. ``table_names`` and ``column_names`` map declared
-    names to the database's own wherever they differ by more than case.
+    names to the database's own wherever they differ by more than case. Without ``foreign_keys``,
+    new tables declare none, and load several times faster.
     """
 
     spark: SparkSession
@@ -42,6 +42,7 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     readers: int = 8
     writers: int = 8
+    foreign_keys: bool = True
     table_names: Mapping[str, str] = field(default_factory=dict)
     column_names: Mapping[str, str] = field(default_factory=dict)
 
@@ -88,6 +89,7 @@ class Database:
             f"FOREIGN KEY ({self._column_name(link.column)})"
             f" REFERENCES {self._table_name(link.parent)}"
             for link in table.foreign_keys
+            if self.foreign_keys
         ]
         return f"CREATE TABLE {self._table_name(table.name)} ({', '.join(parts)})"
 
@@ -158,7 +160,7 @@ class Database:
         length = column.max_length
         if self._is_derby:
             # Derby counts UTF-16 units, of which a code point may take two.
-            length = 2 * length if length else _DERBY_LONGEST_VARCHAR
+            return f"VARCHAR({2 * length})" if length else "CLOB"
         return f"VARCHAR({length})" if length else "TEXT"
 
     def _options(self, table: Table) -> dict[str, str]:
@@ -189,7 +191,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     connect(f"{url};create=true").close()
     try:
         # Derby makes writers to one table take turns, so more than one only slows it down.
-        yield Database(spark, url, writers=1)
+        yield Database(spark, url, writers=1, foreign_keys=False)
     finally:
         # Derby confirms a drop by raising.
         with suppress(Py4JJavaError):

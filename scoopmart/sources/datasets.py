@@ -23,7 +23,8 @@ class Dataset:
 
     The manifest also holds the schema, so that an empty dataset is readable and partition columns
     keep their place and type. ``partition_by`` lets filters skip folders, and ``sort_by`` lets
-    them skip row groups within a file.
+    them skip row groups within a file. Rows are not shuffled for the write, so every task writes a
+    file to each folder that it has rows for: partition by columns with few values.
     """
 
     spark: SparkSession
@@ -53,13 +54,9 @@ class Dataset:
 
         ``check`` is given the written rows. If it raises, the dataset stays incomplete.
         """
-        if self.partition_by:
-            # Rebalancing gives each folder few files, yet splits a folder that holds most rows.
-            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        if self.is_stored():
-            files.write_note(self.spark, self.manifest_path, None)
+        self.withdraw()
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self.path)
         if check:
@@ -70,6 +67,11 @@ class Dataset:
         """Declare the files now in the folder, if any, to be the whole dataset."""
         files.write_note(self.spark, self.manifest_path, {**notes, "schema": schema.jsonValue()})
 
+    def withdraw(self) -> None:
+        """Make the dataset count as not stored. Its files stay until it is replaced."""
+        if self.is_stored():
+            files.write_note(self.spark, self.manifest_path, None)
+
     def schema(self) -> T.StructType:
         manifest = self.manifest()
         if manifest is None:

@@ -20,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at a path, or an empty folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return not file_system.exists(hadoop_path) or len(file_system.listStatus(hadoop_path)) == 0
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path made absolute, with its file system's scheme."""
     file_system, hadoop_path = locate(spark, path)

@@ -66,11 +66,14 @@ class KeyedTable:
     def was_begun(self) -> bool:
         return self._data.was_begun()
 
+    def withdraw(self) -> None:
+        self._data.withdraw()
+
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any
     ) -> None:
         """Store ``rows`` in place of the whole table; see ``Dataset.replace``."""
-        blocked = _with_block(rows, self.block_rule)
+        blocked = _gathered_by_block(rows, self.block_rule)
         self._data.replace(blocked, check, block_rule=self.block_rule, **notes)
 
     def open(self, like: DataFrame | None = None) -> None:
@@ -106,7 +109,7 @@ class KeyedTable:
         if blocks:
             self._require_settled()
             rows = rows.to(self._row_schema())
-            self._staged.replace(_with_block(rows, self._stored_rule()))
+            self._staged.replace(_gathered_by_block(rows, self._stored_rule()))
             files.write_note(self.spark, self._pending_path, list(blocks))
             self._publish(blocks)
 
@@ -116,10 +119,10 @@ class KeyedTable:
         With ``in_place_of``, which must cover the keys of ``rows``, all of its keys make way, so
         that those without a new row are removed.
         """
-        keys = rows if in_place_of is None else in_place_of
-        blocks = self.blocks_of(keys)
-        kept = without_keys(self.read_blocks(blocks), keys, self.key)
-        self.replace_blocks(blocks, kept.unionByName(rows))
+        with cached(rows if in_place_of is None else in_place_of.select(*self.key)) as keys:
+            blocks = self.blocks_of(keys)
+            kept = without_keys(self.read_blocks(blocks), keys, self.key)
+            self.replace_blocks(blocks, kept.unionByName(rows))
 
     def accumulate(self, additions: DataFrame, measures: Mapping[str, str], batch_id: int) -> None:
         """Fold one micro-batch into running figures, exactly once.
@@ -178,5 +181,10 @@ def _with_block(rows: DataFrame, rule: str) -> DataFrame:
     return rows.selectExpr("*", f"CAST({rule} AS INT) AS {BLOCK}")
 
 
+def _gathered_by_block(rows: DataFrame, rule: str) -> DataFrame:
+    """Rebalancing gives each block few files, yet splits a block that holds most of the rows."""
+    return _with_block(rows, rule).hint("rebalance", BLOCK)
+
+
 def _block_path(folder: str, block: int) -> str:
     return f"{folder}/{BLOCK}={block}"

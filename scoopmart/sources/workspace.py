@@ -35,7 +35,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of the block. What an executor loses of it is recomputed."""
+    """Cache a frame for the length of the block. What an executor loses of it is recomputed.
+
+    After the first action Spark knows the frame's true size, and broadcasts it only if it is small.
+    """
+    if frame.is_cached:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

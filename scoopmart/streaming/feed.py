@@ -13,8 +13,9 @@ from scoopmart.functions.calendar import week_period
 from scoopmart.functions.exact import ratio
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators import enrich, feed
-from scoopmart.session import run_concurrently
+from scoopmart.session import run_together
 from scoopmart.sources.keyed_table import BATCH_ID, KeyedTable
+from scoopmart.sources.workspace import cached
 from scoopmart.streaming.job import LiveJob, for_each_batch
 
 
@@ -40,13 +41,14 @@ class FeedJob(LiveJob):
         def store(batch: DataFrame, batch_id: int) -> None:
             def store_addressed() -> None:
                 stored = self.tickets.read_blocks(self.tickets.blocks_of(batch))
-                newer = feed.newer_versions(stored, feed.latest_versions(batch))
-                self.store_newer(newer, batch_id, *lookups)
+                with cached(feed.newer_versions(stored, feed.latest_versions(batch))) as newer:
+                    if newer.count():
+                        self.store_newer(newer, batch_id, *lookups)
 
             def set_aside() -> None:
                 self.unaddressed.upsert(feed.unaddressed(batch))
 
-            run_concurrently(self.spark, lambda step: step(), [store_addressed, set_aside])
+            run_together(self.spark, store_addressed, set_aside)
 
         self.unaddressed.open(like=messages)
         return for_each_batch(messages, store)
@@ -64,7 +66,7 @@ class EnrichedTickets(FeedJob):
 
     def store_newer(self, newer: DataFrame, batch_id: int, *lookups: DataFrame) -> None:
         versions = newer.select(*schemas.TICKET_FEED.columns)
-        self.tickets.upsert(enrich.add_context(versions, *lookups, self.rules), versions)
+        self.tickets.upsert(enrich.add_context(versions, *lookups, self.rules), newer)
 
     def read(self) -> DataFrame:
         return self.tickets.read()
@@ -92,7 +94,7 @@ class WeekIndicators(FeedJob):
     def store_newer(self, newer: DataFrame, batch_id: int, *lookups: DataFrame) -> None:
         additions = self._additions(feed.signed_versions(newer))
         self.weeks.accumulate(additions, self._MEASURES, batch_id)
-        self.tickets.upsert(newer.select(*schemas.TICKET_FEED.columns))
+        self.tickets.upsert(newer.select(*schemas.TICKET_FEED.columns), newer)
 
     def read(self) -> DataFrame:
         return self.weeks.read().where("tickets > 0").select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
+from scoopmart.sources import files
 from scoopmart.sources.keyed_table import IDS_PER_BLOCK, KeyedTable, id_blocks
 from scoopmart.sources.workspace import cached
 
@@ -38,8 +39,13 @@ class LiveJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``1 minute``, or until the input runs out."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if files.is_vacant(self.spark, self.folder):
+            files.make_folder(self.spark, checkpoint)
+        elif not files.exists(self.spark, checkpoint):
+            raise RuntimeError(f"{self.folder} is not empty, yet has no checkpoint to resume from")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.sink(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.sink(*streams).option("checkpointLocation", checkpoint)
         return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

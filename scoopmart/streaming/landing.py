@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from scoopmart.schemas import Table
+from scoopmart.sources.tables import ShopTables
 from scoopmart.sources.workspace import scratch_folder
 
 
@@ -21,14 +23,22 @@ def watch_folder(
 
 
 @contextmanager
-def replay(rows: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
-    """All rows of a stored table as a stream of several batches, to backfill a live job.
+def replay(shop: ShopTables, table: Table, batches: int = 3) -> Iterator[DataFrame]:
+    """All rows of a stored table as a stream of about ``batches`` batches, to backfill a live job.
 
-    The rows are dealt out evenly, in no particular order, over files that last for the block.
+    A table of enough files is streamed from where it lies. One of too few is first cut into more,
+    which last for the length of the block.
     """
-    spark = rows.sparkSession
+    spark, rows = shop.spark, shop.read(table)
+
+    def stream_of(folder: str) -> DataFrame:
+        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+        return watch_folder(spark, folder, table.schema, math.ceil(files / batches))
+
+    if len(rows.inputFiles()) > batches:
+        yield stream_of(shop.path(table))
+        return
     with scratch_folder(spark, "replay") as scratch:
-        folder = f"{scratch}/files"
-        rows.repartition(batches * max(1, rows.rdd.getNumPartitions())).write.parquet(folder)
-        landed = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        yield watch_folder(spark, folder, rows.schema, math.ceil(landed / batches))
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.parquet(f"{scratch}/files")
+        yield stream_of(f"{scratch}/files")

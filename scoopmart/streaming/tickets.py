@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoopmart.functions.calendar import hour_start
 from scoopmart.functions.exact import ratio, sum_or_zero
 from scoopmart.functions.frames import stack
 from scoopmart.functions.shop import LINE_REVENUE, fee_rate
+from scoopmart.session import changed_setting
 from scoopmart.sources.keyed_table import BATCH_ID, KeyedTable
 from scoopmart.streaming.job import LiveJob, for_each_batch
 
@@ -23,10 +24,17 @@ class HourlySales(LiveJob):
     hour and method: it grows with the calendar, not with sales.
     """
 
+    _STATE_PARTITIONS = "8"
+
     @property
     def hours(self) -> KeyedTable:
         return self.table("hourly_sales", ["hour_start", "payment_method"], "year(hour_start)")
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream keeps one state store per shuffle partition, and commits each in every batch.
+        with changed_setting(self.spark, "spark.sql.shuffle.partitions", self._STATE_PARTITIONS):
+            return super().start(*streams, every=every)
+
     def sink(self, tickets: DataFrame) -> DataStreamWriter:
         figures = (
             tickets.where("ts IS NOT NULL")

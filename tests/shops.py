@@ -53,7 +53,7 @@ _ODD_PRODUCTS = [
     (3, "Premium", None, 20, None),
     (5, "light", 30, 20, 'a "quoted"\nline, back\\slash'),
     (6, "classic", 12, 0, None),
-    (7, "junior", 5, None, "cocoa," * 500),
+    (7, "junior", 5, None, "cocoa," * 7000),
     (8, None, 5, 9, "milk"),
     (75, "limited", _LARGEST_AMOUNT, 0.01, "agave"),
     (76, "limited", 3, 9, "milk"),
@@ -239,7 +239,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         day = date(2021, 1, 4) + timedelta(offset)
         if (day.year, day.month) == (2022, 7):
             continue
-        days.append((day, dice.randint(10, 34), dice.choice([0, 0, 15, 30]), dice.choice(["", "Fair"])))
+        weather = dice.randint(10, 34), dice.choice([0, 0, 15, 30])
+        days.append((day, *weather, dice.choice(["", "Fair"])))
         for _ in range(dice.randint(1, 3)):
             ticket_id, ts = 1000 + len(tickets), f"{day} {dice.randint(8, 22):02}:15:00"
             customer_id = dice.choice([1, 1, 1, 2, 3, 4, 5, 6, None])

@@ -51,7 +51,8 @@ def test_a_warehouse_is_built_fed_and_served(spark, run, tiny_shop, tmp_path):
     months = Warehouse(spark, str(warehouse)).read("period_sales").where("kind = 'monthly'")
     assert values(months, "month_name") == [("Diciembre",), ("Enero",), ("Marzo",)]
     assert "card_week_indicators" in run("dashboard", warehouse, tmp_path / "cards", "--year", 2023)
-    assert "summary.purchases" in run("--show", 999, "export-documents", warehouse, tmp_path / "json")
+    fields = run("--show", 999, "export-documents", warehouse, tmp_path / "json")
+    assert "summary.purchases" in fields
     with pytest.raises(SystemExit, match="no production plan"):
         run("forecast", warehouse)
 

@@ -10,6 +10,7 @@ from fractions import Fraction
 
 import pytest
 
+from scoopmart.functions.distinct import count_distinct_ids
 from scoopmart.functions.exact import ratio, ratio_up, sortable_mean
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators.quantiles import exact_quantiles
@@ -17,19 +18,21 @@ from scoopmart.operators.quantiles import exact_quantiles
 
 def quotients() -> list[tuple[Decimal | None, Decimal | None]]:
     dice = random.Random(3)
-    small = [(Decimal(top) / 100, Decimal(bottom)) for top in range(-60, 61) for bottom in (-4, 2, 8)]
+    small = [(Decimal(cents) / 100, Decimal(by)) for cents in range(-60, 61) for by in (-4, 2, 8)]
     large = [
         (Decimal(dice.randint(-(10**17), 10**17)) / 100, Decimal(dice.randint(10**5, 10**15)) / 100)
         for _ in range(300)
     ]
     # A hair above and below a tie, closer than Spark's own division can tell.
-    near_ties = [(Decimal(125 * 10**12) + Decimal(cents) / 100, Decimal(10**15)) for cents in (1, -1)]
-    return [*small, *large, *near_ties, (Decimal(1), Decimal(0)), (None, Decimal(1)), (Decimal(1), None)]
+    near_ties = [(125 * 10**12 + Decimal(cents) / 100, Decimal(10**15)) for cents in (1, -1)]
+    undefined = [(Decimal(1), Decimal(0)), (None, Decimal(1)), (Decimal(1), None)]
+    return [*small, *large, *near_ties, *undefined]
 
 
 @pytest.mark.parametrize("places", [1, 2, 4])
 def test_ratio_rounds_the_true_quotient_half_to_even(spark, places):
-    pairs = local_frame(spark, quotients(), "a decimal(38,2), b decimal(38,2)")
+    beyond_64_bits = (Decimal(10**20), Decimal("0.03"))
+    pairs = local_frame(spark, [*quotients(), beyond_64_bits], "a decimal(38,2), b decimal(38,2)")
     for a, b, result in pairs.select("*", ratio("a", "b", places)).collect():
         assert result == (round(Fraction(a) / Fraction(b), places) if a is not None and b else None)
 
@@ -69,3 +72,11 @@ def test_quantiles_interpolate_between_the_sorted_amounts(spark, cents):
         place = quantile * (len(amounts) - 1)
         lower, upper = amounts[math.floor(place)], amounts[math.ceil(place)]
         assert result[name] == lower + (upper - lower) * (place % 1)
+
+
+def test_distinct_ids_are_counted_exactly_across_words_and_signs(spark):
+    ids = [*range(-130, 130), 63, 64, -64, 2**63 - 1, -(2**63), None]
+    rows = [*(("many", number) for number in ids), ("none", None), (None, 5)]
+    keyed_ids = local_frame(spark, rows, "key string, id bigint")
+    counted = count_distinct_ids(keyed_ids, ["key"], "id", "ids")
+    assert dict(counted.collect()) == {"many": 262, "none": 0, None: 1}

@@ -108,8 +108,8 @@ def test_a_fee_of_half_a_cent_goes_to_the_even_cent(shop):
 
 def test_product_performance(shop, catalog):
     performance = products.product_performance(shop.lines, catalog)
-    columns = ("sales_rank", "product_id", "revenue", "cost", "margin_ratio", "tickets", "avg_price")
-    assert values(performance, *columns) == [
+    measures = ("revenue", "cost", "margin_ratio", "tickets", "avg_price")
+    assert values(performance, "sales_rank", "product_id", *measures) == [
         (1, 6, 121, 48, 0.6033, 1, 30.5), (2, 1, 120, 30, 0.75, 2, 40), (3, 2, 100, 50, 0.5, 2, 50),
     ]
 

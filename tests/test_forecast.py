@@ -8,6 +8,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from statistics import fmean
 
 import pytest
 from pyspark.sql.types import StructType
@@ -117,7 +118,19 @@ def test_products_to_make_most_of(spark, folder):
     largest = sorted(plain_plan(folder), key=lambda row: -row[6])[:5]
     top = [(at + 1, *row[:4], row[6]) for at, row in enumerate(largest)]
     check(spark, folder, "top_production", top)
-    check(spark, folder, "forecast_and_plan", [(*row, *plain_months(folder)[0][4:6]) for row in top])
+    revenue_and_tickets = plain_months(folder)[0][4:6]
+    check(spark, folder, "forecast_and_plan", [(*row, *revenue_and_tickets) for row in top])
+
+
+def test_ingredients_follow_the_plan(spark, folder):
+    recipes = dict(run_sql(folder, "SELECT product_id, ingredients FROM products").fetchall())
+    needed = defaultdict(list)
+    for period, product_id, *_, daily_units, _, _ in plain_plan(folder):
+        items = {item.strip(" ").lower() for item in (recipes[product_id] or "").split(",")}
+        for ingredient in items - {""}:
+            needed[period, ingredient].append(daily_units)
+    wanted = [(*key, len(units), sum(units)) for key, units in needed.items()]
+    check(spark, folder, "ingredient_plan", wanted)
 
 
 def test_each_location_is_fitted_on_its_own(spark, folder):
@@ -182,12 +195,22 @@ def test_backtest_never_sees_later_months(spark, folder):
     check(spark, folder, "forecast_backtest", plain_backtest(folder))
 
 
+def test_accuracy_compares_model_and_last_year_on_the_same_months(spark, folder):
+    errors = defaultdict(list)
+    for _, _, horizon, _, actual, error, last_year in plain_backtest(folder):
+        if actual and last_year is not None:
+            errors[horizon].append((error, 100 * abs(last_year / actual - 1)))
+    wanted = [(step, len(pairs), *map(fmean, zip(*pairs))) for step, pairs in errors.items()]
+    check(spark, folder, "forecast_accuracy", wanted)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "fit_forecast", "forecast_sales", "forecast_by_location", "forecast_by_product",
         "forecast_weekly_sales", "forecast_backtest", "production_plan", "forecast_peak_tickets",
-        "card_forecast_overview", "card_production_by_flavor",
+        "card_forecast_overview", "card_production_by_flavor", "forecast_accuracy",
+        "ingredient_plan",
     ],
 )
 def test_too_little_history_gives_no_rows(spark, tiny_shop, empty_shop, name):
@@ -218,8 +241,11 @@ def models_of(spark, revenues, tickets=None):
 def test_known_coefficients_are_recovered(spark):
     models = models_of(spark, revenues_by_rule())
     assert models.first().weights[0] == pytest.approx(RULE, rel=1e-4)
-    assert values(forecast.forecast_sales(models), "period", "revenue", "tickets", "daily_tickets") == [
-        ("2025-01", 2539.70, 253, 8.2), ("2025-02", 2868.77, 286, 10.2), ("2025-03", 3154.76, 314, 10.1),
+    months = forecast.forecast_sales(models)
+    assert values(months, "period", "revenue", "tickets", "daily_tickets") == [
+        ("2025-01", 2539.70, 253, 8.2),
+        ("2025-02", 2868.77, 286, 10.2),
+        ("2025-03", 3154.76, 314, 10.1),
     ]
 
 

@@ -10,10 +10,11 @@ import pytest
 from scoopmart import schemas
 from scoopmart.functions.frames import as_report
 from scoopmart.operators import enrich, sales
-from scoopmart.plans import incremental
+from scoopmart.plans import incremental, refresh
 from scoopmart.plans.recipes import Recipes
 from scoopmart.plans.warehouse import Warehouse
 from scoopmart.queries.jobs import MERGE_TICKET_FEED_SQL
+from scoopmart.sources.datasets import IncompleteDataset
 from scoopmart.sources.tables import ShopTables
 from tests.stops import data_files, stop_while_overwriting
 from tests.support import assert_matches_sql, frame, values
@@ -39,13 +40,13 @@ def warehouse(refreshed, tmp_path) -> Warehouse:
 
 
 def assert_fully_applied(warehouse: Warehouse, shop: ShopTables) -> None:
-    tickets = incremental.ledger(warehouse).read().select(*schemas.TICKETS.columns, "change")
+    tickets = warehouse.ledger.read().select(*schemas.TICKETS.columns, "change")
     assert_matches_sql(as_report(tickets), MERGE_TICKET_FEED_SQL, shop.folder)
     assert values(warehouse.read("period_sales")) == values(sales.period_sales(tickets))
     assert values(warehouse.read("customer_profiles")) == values(
         enrich.customer_profiles(shop.customers, tickets)
     )
-    assert values(incremental.unaddressed_messages(warehouse).read(), "message_id") == [(7,)]
+    assert values(warehouse.unaddressed_messages.read(), "message_id") == [(7,)]
 
 
 def test_applying_a_feed_again_touches_nothing(warehouse, shop):
@@ -68,8 +69,8 @@ def test_older_messages_in_a_later_feed_change_nothing(warehouse, shop):
 
 @pytest.mark.parametrize("stopped_in", ["period_sales", "customer_profiles", "ledger"])
 def test_a_stopped_run_is_finished_by_the_next(warehouse, shop, stopped_in):
-    ledger = incremental.ledger(warehouse)
-    with stop_while_overwriting(ledger if stopped_in == "ledger" else warehouse.dataset(stopped_in)):
+    table = warehouse.ledger if stopped_in == "ledger" else warehouse.dataset(stopped_in)
+    with stop_while_overwriting(table):
         incremental.apply_feed(warehouse, shop.feed)
     incremental.apply_feed(warehouse, shop.feed)
     assert_fully_applied(warehouse, shop)
@@ -80,7 +81,7 @@ def test_a_year_that_loses_its_only_ticket_disappears_and_others_stay_put(spark,
         message = (message_id, "2025-01-01", 9000, ts, 8, "cash", 5)
         incremental.apply_feed(warehouse, frame(spark, schemas.TICKET_FEED, [message]))
 
-    stored = [warehouse.dataset("period_sales").path, incremental.ledger(warehouse).path]
+    stored = [warehouse.dataset("period_sales").path, warehouse.ledger.path]
     before = [data_files(path) for path in stored]
     send(1, "2052-01-10 10:00:00")
     send(2, "2025-01-10 10:00:00")
@@ -88,4 +89,10 @@ def test_a_year_that_loses_its_only_ticket_disappears_and_others_stay_put(spark,
     later = warehouse.read("period_sales").where("year > 2024")
     assert values(later, "period", "tickets") == [("2025-01", 1), ("2025-W02", 1)]
     assert all(files < data_files(path) for files, path in zip(before, stored))
-    assert incremental.ledger(warehouse).read().where("ticket_id = 9000").first().change == "inserted"
+    assert warehouse.ledger.read().where("ticket_id = 9000").first().change == "inserted"
+
+
+def test_after_a_refresh_the_old_ledger_is_not_used(warehouse, shop):
+    refresh.build_datasets(shop, warehouse, ["customer_profiles"])
+    with pytest.raises(IncompleteDataset, match="must first be started"):
+        incremental.apply_feed(warehouse, shop.feed)

@@ -1,4 +1,4 @@
-"""Learned results: clusters are settled, the classifier beats a simple guess, factors are optimal."""
+"""Clusters are settled, the classifier beats a simple guess, and demand factors are optimal."""
 
 from __future__ import annotations
 
@@ -26,7 +26,8 @@ def test_buyers_lie_nearest_to_their_own_cluster(spark, folder):
     measures = run_sql(
         folder,
         """SELECT customer_id, count(*), avg(total), max(max(ts::DATE)) OVER () - max(ts::DATE)
-           FROM tickets WHERE customer_id IS NOT NULL AND ts IS NOT NULL AND total > 0 GROUP BY 1""",
+           FROM tickets WHERE customer_id IS NOT NULL AND ts IS NOT NULL AND total > 0
+           GROUP BY 1""",
     )
     assert_rows_equal([row[:4] for row in rows], in_order(measures.fetchall()))
 
@@ -70,7 +71,8 @@ def test_classifier_does_better_than_guessing_by_purchase_count(spark, sample_sh
 
 def test_every_buyer_gets_one_of_the_shops_segments(spark, folder):
     rows = values(customers.segment_classifier(spark, folder))
-    buyers = "SELECT customer_id, segment, count(*) FROM customers NATURAL JOIN tickets GROUP BY ALL"
+    buyers = """SELECT customer_id, segment, count(*)
+                FROM customers JOIN tickets USING (customer_id) GROUP BY ALL"""
     assert [row[:3] for row in rows] == in_order(run_sql(folder, buyers).fetchall())
     for _, segment, _, held_out, predicted in rows:
         assert predicted in SEGMENTS

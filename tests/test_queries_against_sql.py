@@ -17,24 +17,23 @@ def compare(spark, name: str, folder: str) -> None:
     assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder)
 
 
-class TestOnEveryShop:
-    @pytest.fixture(scope="class")
-    def comparisons(self, request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-        """The selected comparisons, started together: on small tables each one mostly waits."""
-        selected = [item.callspec.params for item in request.session.items if item.cls is type(self)]
-        pool = ThreadPoolExecutor(6)
-        yield {
-            (case["name"], case["shop"]): pool.submit(
-                compare, spark, case["name"], request.getfixturevalue(case["shop"])
-            )
-            for case in selected
-        }
-        pool.shutdown(cancel_futures=True)
-
-    @pytest.mark.parametrize("shop", ["sample_shop", "odd_shop", "empty_shop"])
-    @pytest.mark.parametrize("name", QUERIES)
-    def test_query_matches_its_sql(self, comparisons, name, shop):
-        comparisons[name, shop].result()
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, started together: on small tables each one mostly waits."""
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["shop"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, shop): pool.submit(compare, spark, name, request.getfixturevalue(shop))
+        for name, shop in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("shop", ["sample_shop", "odd_shop", "empty_shop"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name, shop):
+    comparisons[name, shop].result()
 
 
 @pytest.mark.parametrize(

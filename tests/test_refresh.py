@@ -47,7 +47,8 @@ def contents(warehouse: Warehouse) -> list[list[tuple]]:
 
 
 def test_stored_datasets_equal_those_computed_straight_from_the_source(spark, shop, undisturbed):
-    computed = run_concurrently(spark, lambda name: values(getattr(Recipes(shop), name)()), DATASETS)
+    recipes = Recipes(shop)
+    computed = run_concurrently(spark, lambda name: values(getattr(recipes, name)()), DATASETS)
     assert contents(undisturbed) == computed
     assert all(computed)
 
@@ -88,7 +89,7 @@ def test_changed_sources_or_rules_make_datasets_stale(spark, tmp_path):
     assert refresh.fingerprint(shop, DEFAULT_RULES) != first
 
 
-def test_empty_sources_empty_the_analytics_but_leave_the_forecast(spark, empty_shop, filled, caplog):
+def test_empty_sources_empty_the_kpis_but_leave_the_forecast(spark, empty_shop, filled, caplog):
     caplog.set_level("INFO", "scoopmart")
     planned = values(filled.read("production_plan"))
 

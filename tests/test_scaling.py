@@ -87,11 +87,22 @@ def test_results_that_grow_never_pass_through_one_task(spark, tiny_shop, plan, n
     assert "SinglePartition" not in plan(QUERIES[name](spark, tiny_shop))
 
 
-@pytest.mark.parametrize("name", ["period_sales", "hourly_traffic", "payment_mix", "forecast_sales"])
+@pytest.mark.parametrize("name", ["hourly_traffic", "payment_mix", "forecast_sales"])
 def test_tickets_are_scanned_once(spark, tiny_shop, plan, name):
     assert plan(QUERIES[name](spark, tiny_shop)).count("ReadSchema") == 1
 
 
+def test_periods_read_amounts_and_customers_apart_and_customers_only_if_needed(
+    spark, tiny_shop, plan
+):
+    def scanned(name: str) -> list[str]:
+        scans = re.findall("ReadSchema: struct<(.*)>", plan(QUERIES[name](spark, tiny_shop)))
+        return sorted(" ".join(re.findall(r"(\w+):", scan)) for scan in scans)
+
+    assert scanned("period_sales") == ["ts customer_id", "ts total"]
+    assert scanned("card_year_by_month") == ["ts total"]
+
+
 def test_the_wholesale_filter_and_its_columns_reach_the_scan(spark, tiny_shop, plan):
     explained = plan(QUERIES["wholesale_customers"](spark, tiny_shop))
     assert "EqualTo(channel,wholesale)" in explained
@@ -106,7 +117,8 @@ def test_a_lookup_in_the_stored_sales_skips_folders_and_row_groups(spark, tiny_s
 
 def test_working_data_goes_to_the_folder_that_the_session_names():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared/1234")
-    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    cluster = SimpleNamespace(sparkContext=context, conf=settings)
     assert workspace.new_work_folder(cluster, "trial").startswith("hdfs:///shared/trial-")
 
 

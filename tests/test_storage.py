@@ -6,7 +6,6 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from scoopmart.functions.frames import local_frame, normalize_columns
 from scoopmart.sources import catalog
@@ -50,8 +49,9 @@ def test_an_empty_input_leaves_the_dataset_empty_but_readable(dataset, rows):
 
 def test_a_write_that_fails_is_not_taken_for_a_dataset(dataset, rows):
     dataset.replace(rows((1, "a")))
+    failing = dataset.spark.range(3).selectExpr("id", "string(raise_error('on purpose')) AS label")
     with pytest.raises(Exception, match="on purpose"):
-        dataset.replace(dataset.spark.range(3).withColumn("label", F.expr("string(raise_error('on purpose'))")))
+        dataset.replace(failing)
     with pytest.raises(IncompleteDataset):
         dataset.read()
 

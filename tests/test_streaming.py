@@ -86,7 +86,7 @@ def test_lines_wait_for_their_tickets_and_no_longer(spark, landing, tmp_path, od
 
 
 @pytest.mark.parametrize("table", ["weeks", "tickets"])
-def test_a_correction_takes_its_ticket_out_of_the_old_week(spark, landing, tmp_path, odd_shop, table):
+def test_a_correction_leaves_its_old_week(spark, landing, tmp_path, odd_shop, table):
     job = WeekIndicators(spark, f"{tmp_path}/job")
     so_far = job.catch_up(landing.drop(schemas.TICKET_FEED, messages(2, 4, 6, 7)))
     assert values(so_far) == [("2024-W01", 0.5, 1, 0.5), ("2025-W05", 99, 1, 99)]
@@ -127,9 +127,25 @@ def test_csv_lines_of_a_repeated_batch_are_stored_once(spark, landing, tmp_path,
     ]
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, odd_shop):
-    with replay(ShopTables(spark, odd_shop).csv_records, batches=3) as staged:
-        query = CsvLineIngest(spark, str(tmp_path)).start(staged)
-        query.awaitTermination()
-    batch_rows = [progress.numInputRows for progress in query.recentProgress]
-    assert (len(batch_rows), sum(batch_rows)) == (3, len(ROWS["csv_records"]))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files):
+    table, records = schemas.CSV_RECORDS, ROWS["csv_records"]
+    shop = ShopTables(spark, f"{tmp_path}/shop")
+    for part in range(files):
+        write_table(Path(shop.path(table), f"{part}.parquet"), table, records[part::files])
+
+    delivered = []
+    with replay(shop, table, batches=3) as staged:
+        writer = staged.writeStream.foreachBatch(lambda batch, _: delivered.append(values(batch)))
+        writer = writer.option("checkpointLocation", f"{tmp_path}/checkpoint")
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    assert len(delivered) == 3
+    assert sorted(row for batch in delivered for row in batch) == records
+
+
+def test_tables_without_their_checkpoint_are_not_added_to(spark, landing, tmp_path):
+    job = CustomerSummary(spark, f"{tmp_path}/job")
+    Path(job.customers.path).mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.start(landing.drop(schemas.TICKETS, []))

@@ -34,17 +34,20 @@ def shop(spark, odd_shop) -> ShopTables:
 @pytest.fixture
 def database(spark):
     with embedded_database(spark) as embedded:
-        yield embedded
+        yield replace(embedded, foreign_keys=True)
 
 
 def test_an_export_replaces_the_last_and_reads_back_as_the_tables(spark, shop, tiny_shop, tmp_path):
     exporting.export_source_tables(ShopTables(spark, tiny_shop), str(tmp_path), batches=1)
-    report = {name: rest for name, *rest in values(exporting.export_source_tables(shop, str(tmp_path), 3))}
+    exported = exporting.export_source_tables(shop, str(tmp_path), batches=3)
+    report = {name: figures for name, *figures in values(exported)}
 
     for table in schemas.SOURCE_TABLES:
         wanted = [tuple(None if v == "" else v for v in row) for row in values(shop.read(table))]
-        cells, written = [v for row in wanted for v in row], list(tmp_path.glob(f"{table.name}/*.csv"))
-        assert values(read_csv_table(spark, f"{tmp_path}/{table.name}", table.schema)) == in_order(wanted)
+        cells = [cell for row in wanted for cell in row]
+        written = list(tmp_path.glob(f"{table.name}/*.csv"))
+        read_back = read_csv_table(spark, f"{tmp_path}/{table.name}", table.schema)
+        assert values(read_back) == in_order(wanted)
         assert report[table.name] == [
             len(wanted),
             cells.count(None),
@@ -115,9 +118,12 @@ def test_a_load_keeps_rejects_with_their_reason_and_can_be_repeated(spark, shop,
 
 
 def test_numbers_too_large_for_their_declared_type_are_flagged(spark):
-    given = [(1, "a", 1.005, 2, None), (2, "b" * 51, 1e9, 2**40, None)]
-    schema = "product_id int, category string, unit_cost double, list_price bigint, ingredients string"
-    screened = screening.conform_schema(local_frame(spark, given, schema), schemas.PRODUCTS)
+    given = local_frame(
+        spark,
+        [(1, "a", 1.005, 2, None), (2, "b" * 51, 1e9, 2**40, None)],
+        "product_id int, category string, unit_cost double, list_price bigint, ingredients string",
+    )
+    screened = screening.conform_schema(given, schemas.PRODUCTS)
     assert values(screened, "product_id", "unit_cost", "reason") == [
         (1, 1.01, None), (2, None, "category:too_long;unit_cost:bad_value;list_price:bad_value"),
     ]
@@ -169,7 +175,7 @@ def test_a_load_goes_on_after_part_of_it_was_already_committed(shop, database):
 
 def test_a_database_with_its_own_names_is_read_in_parallel(spark, tiny_shop, database):
     names = json.loads((EXAMPLES / "spanish_database.json").read_text("utf-8"))
-    spanish = replace(database, table_names=names["table_names"], column_names=names["column_names"])
+    spanish = Database(spark, **{**names, "url": database.url, "properties": {}})
     shop = ShopTables(spark, tiny_shop)
     spanish.create_missing(schemas.SOURCE_TABLES)
     for table in (schemas.CUSTOMERS, schemas.TICKETS):
