@@ -70,8 +70,7 @@ def datasets_in(*layers: str) -> list[str]:
 class Warehouse:
     """A folder with one Parquet dataset per name in ``DATASETS``.
 
-    ``ids_per_block`` sizes the partitions of the tables that the ticket feed updates. Choose it so
-    that all tickets make up a few thousand blocks.
+    ``ids_per_block`` sizes the partitions of the tables that the ticket feed updates.
     """
 
     spark: SparkSession
@@ -82,8 +81,7 @@ class Warehouse:
         """Where and how a dataset is stored, laid out for the way it is searched or updated."""
         path, key = f"{self.folder}/{name}", DATASETS[name].key
         if name == "enrich_tickets":
-            searched_by = ["customer_segment", "payment_method", "ts"]
-            return Dataset(self.spark, path, ["year"], searched_by)
+            return Dataset(self.spark, path, ["year"], ["customer_segment", "payment_method"])
         if name == "customer_profiles":
             return self._table_by_id(name, "customer_id")
         if name == "period_sales":

@@ -17,7 +17,7 @@ from scoopmart.sources.workspace import cached
 
 BLOCK = "block"
 BATCH_ID = "batch_id"
-IDS_PER_BLOCK = 1_000_000
+IDS_PER_BLOCK = 100_000
 MAX_BLOCKS = 8192
 
 
@@ -29,6 +29,11 @@ def id_blocks(column: str, ids_per_block: int = IDS_PER_BLOCK) -> str:
     return f"pmod({column} div {ids_per_block}, {MAX_BLOCKS})"
 
 
+def with_batch_id(rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """Add the column in which a table notes the micro-batch that last changed each row."""
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A dataset with one row per key, partitioned into blocks by a SQL expression over the key.
@@ -121,7 +126,7 @@ class KeyedTable:
         """
         with cached(rows if in_place_of is None else in_place_of.select(*self.key)) as keys:
             blocks = self.blocks_of(keys)
-            kept = without_keys(self.read_blocks(blocks), keys, self.key)
+            kept = _without_keys(self.read_blocks(blocks), keys, self.key)
             self.replace_blocks(blocks, kept.unionByName(rows))
 
     def accumulate(self, additions: DataFrame, measures: Mapping[str, str], batch_id: int) -> None:
@@ -171,7 +176,7 @@ class KeyedTable:
         return local_frame(self.spark, [], self._row_schema())
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+def _without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``keys``, null being equal to null."""
     same_key = " AND ".join(f"kept.{name} <=> gone.{name}" for name in key)
     return rows.alias("kept").join(keys.alias("gone"), F.expr(same_key), "left_anti")

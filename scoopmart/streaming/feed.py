@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scoopmart import schemas
 from scoopmart.functions.calendar import week_period
 from scoopmart.functions.exact import ratio
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators import enrich, feed
+from scoopmart.schemas import TICKET_FEED
 from scoopmart.session import run_together
-from scoopmart.sources.keyed_table import BATCH_ID, KeyedTable
+from scoopmart.sources.keyed_table import KeyedTable, with_batch_id
 from scoopmart.sources.workspace import cached
-from scoopmart.streaming.job import LiveJob, for_each_batch
+from scoopmart.streaming.job import LiveJob
 
 
 class FeedJob(LiveJob):
@@ -31,27 +32,27 @@ class FeedJob(LiveJob):
         """The messages that name no ticket."""
         return self.table_by_id("unaddressed_messages", "message_id")
 
-    @abstractmethod
-    def store_newer(self, newer: DataFrame, batch_id: int, *lookups: DataFrame) -> None:
-        """Store a batch's ``newer_versions``, changing ``tickets`` last."""
-
-    def follow(self, messages: DataFrame, *lookups: DataFrame) -> DataStreamWriter:
-        """A writer that compares each batch with ``tickets`` and passes on what is newer."""
+    def follow(
+        self, messages: DataFrame, store_newer: Callable[[DataFrame, int], None]
+    ) -> DataStreamWriter:
+        """A writer that hands each batch's ``newer_versions`` and its id to ``store_newer``.
 
-        def store(batch: DataFrame, batch_id: int) -> None:
-            def store_addressed() -> None:
-                stored = self.tickets.read_blocks(self.tickets.blocks_of(batch))
-                with cached(feed.newer_versions(stored, feed.latest_versions(batch))) as newer:
-                    if newer.count():
-                        self.store_newer(newer, batch_id, *lookups)
+        That function must change ``tickets`` last: until then a repeated batch finds the same news.
+        """
 
-            def set_aside() -> None:
-                self.unaddressed.upsert(feed.unaddressed(batch))
+        def store_addressed(batch: DataFrame, batch_id: int) -> None:
+            stored = self.tickets.read_blocks(self.tickets.blocks_of(batch))
+            with cached(feed.newer_versions(stored, feed.latest_versions(batch))) as newer:
+                if newer.count():
+                    store_newer(newer, batch_id)
 
-            run_together(self.spark, store_addressed, set_aside)
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                set_aside = partial(self.unaddressed.upsert, feed.unaddressed(batch))
+                run_together(self.spark, partial(store_addressed, batch, batch_id), set_aside)
 
         self.unaddressed.open(like=messages)
-        return for_each_batch(messages, store)
+        return messages.writeStream.foreachBatch(store)
 
 
 class EnrichedTickets(FeedJob):
@@ -60,13 +61,12 @@ class EnrichedTickets(FeedJob):
     def sink(
         self, messages: DataFrame, customers: DataFrame, daily_context: DataFrame
     ) -> DataStreamWriter:
-        nothing = local_frame(self.spark, [], schemas.TICKET_FEED.schema)
-        self.tickets.open(like=enrich.add_context(nothing, customers, daily_context, self.rules))
-        return self.follow(messages, customers, daily_context)
+        def enriched(versions: DataFrame) -> DataFrame:
+            tickets = versions.select(*TICKET_FEED.columns)
+            return enrich.add_context(tickets, customers, daily_context, self.rules)
 
-    def store_newer(self, newer: DataFrame, batch_id: int, *lookups: DataFrame) -> None:
-        versions = newer.select(*schemas.TICKET_FEED.columns)
-        self.tickets.upsert(enrich.add_context(versions, *lookups, self.rules), newer)
+        self.tickets.open(like=enriched(local_frame(self.spark, [], TICKET_FEED.schema)))
+        return self.follow(messages, lambda newer, _: self.tickets.upsert(enriched(newer), newer))
 
     def read(self) -> DataFrame:
         return self.tickets.read()
@@ -87,14 +87,8 @@ class WeekIndicators(FeedJob):
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         self.tickets.open(like=messages)
-        additions = self._additions(messages.withColumn("sign", F.lit(1)))
-        self.weeks.open(like=additions.selectExpr("*", f"0L AS {BATCH_ID}"))
-        return self.follow(messages)
-
-    def store_newer(self, newer: DataFrame, batch_id: int, *lookups: DataFrame) -> None:
-        additions = self._additions(feed.signed_versions(newer))
-        self.weeks.accumulate(additions, self._MEASURES, batch_id)
-        self.tickets.upsert(newer.select(*schemas.TICKET_FEED.columns), newer)
+        self.weeks.open(like=with_batch_id(self._additions(messages.withColumn("sign", F.lit(1)))))
+        return self.follow(messages, self._store)
 
     def read(self) -> DataFrame:
         return self.weeks.read().where("tickets > 0").select(
@@ -104,6 +98,11 @@ class WeekIndicators(FeedJob):
             ratio("revenue", "tickets").alias("avg_ticket"),
         )
 
+    def _store(self, newer: DataFrame, batch_id: int) -> None:
+        additions = self._additions(feed.signed_versions(newer))
+        self.weeks.accumulate(additions, self._MEASURES, batch_id)
+        self.tickets.upsert(newer.select(*TICKET_FEED.columns), newer)
+
     @staticmethod
     def _additions(signed: DataFrame) -> DataFrame:
         return signed.where("ts IS NOT NULL").selectExpr(

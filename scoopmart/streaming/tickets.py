@@ -11,10 +11,9 @@ from scoopmart.functions.exact import ratio, sum_or_zero
 from scoopmart.functions.frames import stack
 from scoopmart.functions.shop import LINE_REVENUE, fee_rate
 from scoopmart.session import changed_setting
-from scoopmart.sources.keyed_table import BATCH_ID, KeyedTable
-from scoopmart.streaming.job import LiveJob, for_each_batch
-
-_NO_BATCH = f"CAST(NULL AS BIGINT) AS {BATCH_ID}"
+from scoopmart.sources.keyed_table import BATCH_ID, KeyedTable, with_batch_id
+from scoopmart.sources.workspace import cached
+from scoopmart.streaming.job import LiveJob
 
 
 class HourlySales(LiveJob):
@@ -43,8 +42,8 @@ class HourlySales(LiveJob):
             .withColumn("fee_cost", F.bround(F.col("revenue") * fee_rate(self.rules), 2))
         )
         self.hours.open(like=figures)
-        writer = for_each_batch(figures, lambda changed, _: self.hours.upsert(changed))
-        return writer.outputMode("update")
+        changes = figures.writeStream.outputMode("update")
+        return changes.foreachBatch(lambda changed, _: self.hours.upsert(changed))
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -77,8 +76,8 @@ class CustomerSummary(LiveJob):
             "ts AS first_order_ts",
             "ts AS last_order_ts",
         )
-        self.customers.open(like=additions.selectExpr("*", _NO_BATCH))
-        return for_each_batch(additions, self._store)
+        self.customers.open(like=with_batch_id(additions))
+        return additions.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return self.customers.read().select(
@@ -122,22 +121,30 @@ class ProductDemand(LiveJob):
             f"CAST(coalesce({LINE_REVENUE}, 0) AS DECIMAL(28,2)) AS revenue",
         )
         both = stack([headers, items])
-        self.arrivals.open(like=both.selectExpr("*", _NO_BATCH))
-        self.demand.open(like=both.selectExpr(*self.demand.key, *self._MEASURES, _NO_BATCH))
-        return for_each_batch(both, self._store)
+        self.arrivals.open(like=with_batch_id(both))
+        self.demand.open(like=with_batch_id(both.select(*self.demand.key, *self._MEASURES)))
+        return both.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return self.demand.read().drop(BATCH_ID)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        blocks = self.arrivals.blocks_of(batch)
-        # What a stopped attempt at this batch stored is left out, since the batch brings it again.
-        earlier = self.arrivals.read_blocks(blocks).where(f"{BATCH_ID} < {batch_id}")
-        arrived = earlier.unionByName(batch.selectExpr("*", f"{batch_id}L AS {BATCH_ID}"))
-        tickets, lines = arrived.where("is_ticket"), arrived.where("NOT is_ticket")
-
-        days = tickets.where("day IS NOT NULL").select("ticket_id", "day")
-        placed = lines.drop("day").join(days, "ticket_id").select(*self.demand.key, *self._MEASURES)
-        self.demand.accumulate(placed, self._MEASURES, batch_id)
-        waiting = lines.join(tickets.select("ticket_id"), "ticket_id", "left_anti")
-        self.arrivals.replace_blocks(blocks, tickets.unionByName(waiting))
+        with cached(batch):
+            blocks = self.arrivals.blocks_of(batch)
+            # What a stopped attempt at this batch stored is left out: the batch brings it again.
+            earlier = self.arrivals.read_blocks(blocks).where(F.col(BATCH_ID) < batch_id)
+            arrived = earlier.unionByName(with_batch_id(batch, batch_id))
+            tickets = arrived.where("is_ticket")
+            with cached(self._subtotals(arrived.where("NOT is_ticket"), tickets)) as subtotals:
+                self.demand.accumulate(subtotals.where("day IS NOT NULL"), self._MEASURES, batch_id)
+                waiting = subtotals.where("ticket_id IS NOT NULL")
+                self.arrivals.replace_blocks(blocks, tickets.unionByName(waiting))
+
+    def _subtotals(self, lines: DataFrame, tickets: DataFrame) -> DataFrame:
+        """Lines summed per product: by ``day`` if their ticket is there, else by ``ticket_id``."""
+        days = tickets.selectExpr("ticket_id", "day", "true AS found")
+        placed = lines.drop("day").join(days, "ticket_id", "left")
+        awaited = F.expr("if(found, NULL, ticket_id) AS ticket_id")
+        return placed.groupBy(awaited, "is_ticket", "day", "product_id", BATCH_ID).agg(
+            *(F.sum(name).alias(name) for name in self._MEASURES)
+        )

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoopmart import schemas
 from scoopmart.operators.joins import fits_broadcast, hot_keys, join_lookup
 from scoopmart.queries import all_queries
 from scoopmart.session import run_concurrently
 from scoopmart.sources import files, workspace
 from scoopmart.sources.database import embedded_database
-from tests.support import values
+from tests import shops
+from tests.support import values, write_table
 
 QUERIES = all_queries()
 FACT_ROWS = 60_000
@@ -54,6 +56,38 @@ def test_a_hot_key_is_spread_evenly_without_changing_the_join(spark, configure,
     assert max(task_rows) < 0.2 * sum(task_rows)
 
 
+@pytest.fixture(scope="module")
+def one_huge_ticket(tmp_path_factory) -> str:
+    tickets = [(number, "2024-01-01 12:00:00", 1, "cash", 1) for number in range(1, 4001)]
+    lines = [(n if n <= 4000 else 1, n % 997, n, n) for n in range(6000)]
+    tables = {**shops.TINY, "tickets": tickets}
+    folder = tmp_path_factory.mktemp("huge-ticket")
+    for table in schemas.SOURCE_TABLES:
+        rows = lines if table is schemas.TICKET_LINES else tables[table.name]
+        for part in range(4):
+            write_table(folder / f"{table.name}.parquet" / f"{part}.parquet", table, rows[part::4])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sales_line_detail", "product_daily_series", "top_products_by_location", "daily_profit",
+        "declared_versus_actual", "history_coverage", "approx_product_reach",
+    ],
+)
+def test_spark_can_split_a_ticket_of_many_lines(spark, configure, one_huge_ticket, plan, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.shuffle.partitions", "32")
+    result = QUERIES[name](spark, one_huge_ticket)
+    result.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[ticket_id", plan(result))
+
+
 def test_a_small_lookup_is_broadcast_without_counting_keys(spark, skewed_facts, plan):
     lookup = spark.range(10).toDF("customer_id")
     explained = plan(join_lookup(skewed_facts, lookup, "customer_id"))
