@@ -1,4 +1,4 @@
-"""Small files next to the data, on whichever file system Spark can reach."""
+"""Folders, and small files next to the data, on whichever file system Spark can reach."""
 
 from __future__ import annotations
 
@@ -26,6 +26,23 @@ def is_vacant(spark: SparkSession, path: str) -> bool:
     return not file_system.exists(hadoop_path) or len(file_system.listStatus(hadoop_path)) == 0
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless a path is vacant or a folder of Spark's output, and so safe to write over.
+
+    Spark's overwrite clears whatever is there, so a mistyped target would cost unrelated files.
+    """
+    file_system, folder = locate(spark, path)
+    if not file_system.exists(folder):
+        return
+
+    def entries(pattern: str) -> int:
+        matches = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return len(file_system.listStatus(folder, matches))
+
+    if entries("{part-*,*=*,_*,.*.crc,.spark-staging-*}") < entries("*"):
+        raise FileExistsError(f"{path} holds files that Spark did not write; choose another target")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, unless it is there."""
     file_system, hadoop_path = locate(spark, path)

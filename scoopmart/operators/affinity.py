@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoopmart.functions import kernels
 from scoopmart.functions.frames import stack
 from scoopmart.operators.joins import join_lookup
-from scoopmart.sources.workspace import cached, checkpoint
+from scoopmart.workspace import cached, checkpoint
 
 
 def product_sets(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from scoopmart.functions.exact import mean, percent, ratio, sum_or_zero
 from scoopmart.functions.frames import stack, stack_tagged
 from scoopmart.functions.ranking import over_report
 from scoopmart.operators.quantiles import exact_quantiles
-from scoopmart.sources.workspace import checkpoint
+from scoopmart.workspace import checkpoint
 
 _QUARTILES = {
     "median_ticket": Decimal("0.50"),

@@ -16,7 +16,7 @@ from scoopmart.functions.exact import mean
 from scoopmart.functions.frames import local_frame
 from scoopmart.functions.shop import is_holiday
 from scoopmart.operators.sales import daily_sales
-from scoopmart.sources.workspace import checkpoint
+from scoopmart.workspace import checkpoint
 
 _FACTOR_SCHEMA = "term string, multiplier double, days bigint"
 

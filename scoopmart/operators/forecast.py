@@ -24,11 +24,10 @@ from scoopmart.functions import kernels
 from scoopmart.functions.calendar import month_name, month_period_of, month_start
 from scoopmart.functions.exact import ratio, sum_or_zero
 from scoopmart.functions.frames import stack
-from scoopmart.functions.ranking import over_report
 from scoopmart.operators.enrich import dated
 from scoopmart.operators.sales import daily_sales
 from scoopmart.operators.series import fill_gaps
-from scoopmart.sources.workspace import checkpoint
+from scoopmart.workspace import checkpoint
 
 FORECAST_SCHEMA = (
     "kind string, period string, year int, month int, month_name string, revenue decimal(38,2),"
@@ -92,18 +91,11 @@ def history_by_customer_attribute(
 
 def weekly_history(tickets: DataFrame) -> DataFrame:
     """The revenue of every Monday-to-Sunday week that lies wholly within the days on record."""
-    days = daily_sales(tickets).withColumns(
-        {"first_day": over_report(F.min("day")), "last_day": over_report(F.max("day"))}
-    )
-    every_day = days.withColumn("next_day", F.lead("day").over(Window.orderBy("day"))).withColumn(
-        "filled", F.expr("explode(sequence(day, coalesce(date_sub(next_day, 1), day)))")
-    )
-    return (
-        every_day.withColumn("start", F.trunc("filled", "week"))
-        .where("start >= first_day AND date_add(start, 6) <= last_day")
-        .groupBy("start")
-        .agg(sum_or_zero("if(filled = day, revenue, NULL)").alias("revenue"))
+    days = fill_gaps(daily_sales(tickets).select("day", "revenue"), [], "day", "1 day")
+    weeks = days.groupBy(F.trunc("day", "week").alias("start")).agg(
+        F.sum("revenue").alias("revenue"), F.count("*").alias("days")
     )
+    return weeks.where("days = 7").drop("days")
 
 
 def history_coverage(history: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

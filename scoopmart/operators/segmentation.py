@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scoopmart.config import DEFAULT_RULES, ShopRules
 from scoopmart.functions.shop import look_up
 from scoopmart.operators.enrich import dated
-from scoopmart.sources.workspace import checkpoint
+from scoopmart.workspace import checkpoint
 
 # k-means spends most of its passes on the last few points. It is stopped early, and started again
 # with a tighter tolerance only if a cluster is needlessly empty or too few points have settled.
@@ -46,14 +46,11 @@ def customer_clusters(tickets: DataFrame, clusters: int = 4, seed: int = 7) -> D
     measures = ("purchases", "avg_ticket", "recency_days")
     unscaled = measured.withColumn("logarithms", array_to_vector(F.array(*map(F.log1p, measures))))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
-    scaling = scaler.fit(unscaled)
-    if not scaling.std.numNonzeros():
-        # All buyers are one point, on which MLlib's k-means fails.
-        return measured.withColumn("cluster", F.lit(0))
-
-    points = scaling.transform(unscaled).withColumn("point", vector_to_array("features"))
+    scaled = scaler.fit(unscaled).transform(unscaled)
+    points = scaled.withColumn("point", vector_to_array("features"))
     for attempt, tolerance in enumerate(_CLUSTERING_TOLERANCES):
-        k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=300, tol=tolerance)
+        # The block solver fails when there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=300, tol=tolerance, solver="row")
         assigned = k_means.fit(points).transform(points)
         means = _cluster_means(assigned, len(measures))
         complete = len(means) == clusters or len(means) == points.select("point").distinct().count()

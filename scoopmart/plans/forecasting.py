@@ -10,7 +10,7 @@ from scoopmart.config import DEFAULT_RULES, ShopRules
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators import forecast, production
 from scoopmart.plans.warehouse import Warehouse
-from scoopmart.sources.workspace import checkpoint
+from scoopmart.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -24,7 +24,7 @@ from scoopmart.queries.sql_parts import WINNING_MESSAGES, amount
 from scoopmart.session import run_together
 from scoopmart.sources.datasets import find_rows
 from scoopmart.sources.tables import ShopTables
-from scoopmart.sources.workspace import new_work_folder
+from scoopmart.workspace import new_work_folder
 
 
 def _warehouse_with(

@@ -16,13 +16,13 @@ from scoopmart.queries.sql_parts import (
     whole,
 )
 from scoopmart.queries.transfers import TICKET_LINE_RECORDS
-from scoopmart.schemas import CSV_RECORDS, TICKET_FEED, TICKET_LINES, TICKETS
+from scoopmart.schemas import CSV_RECORDS, TICKETS, TICKET_FEED, TICKET_LINES
 from scoopmart.sources.tables import ShopTables
-from scoopmart.sources.workspace import new_work_folder
 from scoopmart.streaming.csv_lines import CsvLineIngest
 from scoopmart.streaming.feed import EnrichedTickets, WeekIndicators
 from scoopmart.streaming.landing import replay
 from scoopmart.streaming.tickets import CustomerSummary, HourlySales, ProductDemand
+from scoopmart.workspace import new_work_folder
 
 
 def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

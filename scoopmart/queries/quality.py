@@ -12,7 +12,7 @@ from scoopmart.operators import quality, screening
 from scoopmart.queries.sql_parts import LINE_REVENUE
 from scoopmart.sources import catalog
 from scoopmart.sources.tables import ShopTables
-from scoopmart.sources.workspace import new_work_folder
+from scoopmart.workspace import new_work_folder
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:

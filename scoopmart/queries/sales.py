@@ -16,7 +16,7 @@ from scoopmart.queries.sql_parts import (
 )
 from scoopmart.sources.datasets import Dataset
 from scoopmart.sources.tables import ShopTables
-from scoopmart.sources.workspace import new_work_folder
+from scoopmart.workspace import new_work_folder
 
 _PERIOD_MEASURES = f"{TICKET_MEASURES}, count(DISTINCT customer_id) AS unique_customers"
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopmart import schemas
+from scoopmart import files, schemas
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators.quality import row_count_report
-from scoopmart.sources import files
 from scoopmart.sources.tables import ShopTables
 
 

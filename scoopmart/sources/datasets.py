@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoopmart.sources import files
+from scoopmart import files
 
 
 class IncompleteDataset(RuntimeError):
@@ -56,6 +56,7 @@ class Dataset:
         """
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        files.require_replaceable(self.spark, self.path)
         self.withdraw()
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self.path)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoopmart import files
+
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _ANY_OBJECT = "map<string, string>"
 
@@ -33,6 +35,7 @@ def write_documents(
     rows: DataFrame, path: str, shapes: Mapping[str, Sequence[str]] | None = None
 ) -> None:
     """Replace a folder's content by the documents of ``to_documents``."""
+    files.require_replaceable(rows.sparkSession, path)
     to_documents(rows, shapes).write.mode("overwrite").text(path)
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoopmart import files
 from scoopmart.functions.frames import local_frame
-from scoopmart.sources import files
 from scoopmart.sources.datasets import Dataset, IncompleteDataset
-from scoopmart.sources.workspace import cached
+from scoopmart.workspace import cached
 
 BLOCK = "block"
 BATCH_ID = "batch_id"

@@ -16,8 +16,8 @@ from scoopmart.operators import enrich, feed
 from scoopmart.schemas import TICKET_FEED
 from scoopmart.session import run_together
 from scoopmart.sources.keyed_table import KeyedTable, with_batch_id
-from scoopmart.sources.workspace import cached
 from scoopmart.streaming.job import LiveJob
+from scoopmart.workspace import cached
 
 
 class FeedJob(LiveJob):

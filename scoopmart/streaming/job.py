@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoopmart import files
 from scoopmart.config import DEFAULT_RULES, ShopRules
-from scoopmart.sources import files
 from scoopmart.sources.keyed_table import IDS_PER_BLOCK, KeyedTable, id_blocks
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from scoopmart.schemas import Table
 from scoopmart.sources.tables import ShopTables
-from scoopmart.sources.workspace import scratch_folder
+from scoopmart.workspace import scratch_folder
 
 
 def watch_folder(

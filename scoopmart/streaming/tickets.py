@@ -12,8 +12,8 @@ from scoopmart.functions.frames import stack
 from scoopmart.functions.shop import LINE_REVENUE, fee_rate
 from scoopmart.session import changed_setting
 from scoopmart.sources.keyed_table import BATCH_ID, KeyedTable, with_batch_id
-from scoopmart.sources.workspace import cached
 from scoopmart.streaming.job import LiveJob
+from scoopmart.workspace import cached
 
 
 class HourlySales(LiveJob):

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopmart.sources import files
+from scoopmart import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

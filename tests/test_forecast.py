@@ -19,7 +19,7 @@ from scoopmart.plans.recipes import Recipes
 from scoopmart.queries import all_queries
 from scoopmart.queries.baskets import BASKET_SUMMARY_SQL
 from scoopmart.queries.products import PRODUCT_PERFORMANCE_SQL
-from tests import plain_forecast as plain
+from tests import plain_forecast
 from tests.support import assert_rows_equal, in_order, run_sql, values
 
 QUERIES = all_queries()

@@ -48,6 +48,11 @@ def test_there_are_as_many_clusters_as_distinct_buyers_up_to_four(spark, totals)
     assert len(pairs) == len({cluster for _, cluster in pairs}) == len(set(totals))
 
 
+def test_two_buyers_who_differ_in_everything_make_two_clusters(spark, tiny_shop):
+    clustered = customers.customer_clusters(spark, tiny_shop)
+    assert values(clustered) == [(1, 3, 87, 0, 1), (2, 2, 45, 305, 0)]
+
+
 def test_classifier_does_better_than_guessing_by_purchase_count(spark, sample_shop, caplog):
     caplog.set_level("INFO", "scoopmart")
     classified = customers.segment_classifier(spark, sample_shop)

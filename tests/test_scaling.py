@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoopmart import schemas
+from scoopmart import files, schemas, workspace
 from scoopmart.operators.joins import fits_broadcast, hot_keys, join_lookup
 from scoopmart.queries import all_queries
 from scoopmart.session import run_concurrently
-from scoopmart.sources import files, workspace
 from scoopmart.sources.database import embedded_database
 from tests import shops
 from tests.support import values, write_table

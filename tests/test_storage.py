@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from scoopmart.functions.frames import local_frame, normalize_columns
 from scoopmart.sources import catalog
+from scoopmart.sources.csv_tables import write_csv_table
 from scoopmart.sources.datasets import Dataset, IncompleteDataset, find_rows
+from scoopmart.sources.documents import write_documents
 from scoopmart.sources.keyed_table import KeyedTable, id_blocks
 from scoopmart.sources.tables import ShopTables
 from tests.stops import data_files, stop_while_overwriting
@@ -56,6 +59,21 @@ def test_a_write_that_fails_is_not_taken_for_a_dataset(dataset, rows):
         dataset.read()
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_files_that_spark_did_not_write_are_never_replaced(spark, rows, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    path = str(tmp_path / target)
+    writers = [
+        Dataset(spark, path).replace,
+        partial(write_csv_table, path=path),
+        partial(write_documents, path=path),
+    ]
+    for write in writers:
+        with pytest.raises(FileExistsError):
+            write(rows((1, "a")))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_manifest_that_was_cut_short_counts_as_none(dataset):
     Path(dataset.path).mkdir()
     Path(dataset.manifest_path).write_text('{"schema": {"fie')
