@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -15,6 +17,8 @@ from scoopmart.functions.shop import look_up
 from scoopmart.operators.enrich import dated
 from scoopmart.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 # k-means spends most of its passes on the last few points. It is stopped early, and started again
 # with a tighter tolerance only if a cluster is needlessly empty or too few points have settled.
 _CLUSTERING_TOLERANCES = (0.015, 0.005, 0.001, 0.0, 0.0)
@@ -56,6 +60,8 @@ def customer_clusters(tickets: DataFrame, clusters: int = 4, seed: int = 7) -> D
         complete = len(means) == clusters or len(means) == points.select("point").distinct().count()
         if complete and _settled_share(assigned, means) >= _SETTLED_SHARE:
             break
+    else:
+        log.warning("the clusters have not settled after %d attempts", attempt + 1)
     numbers = {found: number for number, found in enumerate(sorted(means, key=means.get))}
     return assigned.select(*measured.columns, look_up("prediction", numbers, None).alias("cluster"))
 
@@ -98,7 +104,7 @@ def segment_classifier(
     }
     described = buyers.withColumn("today", F.lit(today).cast("date")).selectExpr(
         "*",
-        "double(length(bin(purchases)) - 1) AS doublings",
+        "double(floor(log2(purchases))) AS doublings",
         *(f"{formula} AS {name}" for name, formula in measures.items()),
     )
     stages = [

@@ -15,7 +15,7 @@ from scoopmart.operators.quality import row_count_report, with_total
 from scoopmart.plans.forecasting import forecast_and_plan
 from scoopmart.plans.recipes import Recipes
 from scoopmart.plans.warehouse import DATASETS, Warehouse, datasets_in
-from scoopmart.session import run_together
+from scoopmart.session import run_concurrently, run_together
 from scoopmart.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
@@ -65,6 +65,7 @@ def build_datasets(
     """Store the named silver datasets side by side, then the gold ones from the stored silver."""
     if not names:
         return
+    run_concurrently(shop.spark, shop.require, schemas.SOURCE_TABLES)
     # Feeds merged into the old tickets must not be used to update the new figures.
     warehouse.ledger.withdraw()
     recipes = Recipes(shop, rules, silver=warehouse)

@@ -92,8 +92,8 @@ class Warehouse:
     def ledger(self) -> KeyedTable:
         """The tickets of the last refresh with all later feeds merged in; see ``incremental``.
 
-        ``sent_at`` and ``message_id`` name a ticket's current message. ``change`` says whether
-        feeds have ``inserted`` it, ``updated`` it, or left it ``unchanged``.
+        ``day`` is a ticket's date; ``sent_at`` and ``message_id`` name its current message.
+        ``change`` says whether feeds have ``inserted`` it, ``updated`` it or left it ``unchanged``.
         """
         return self._table_by_id("ticket_ledger", "ticket_id")
 

@@ -156,7 +156,7 @@ def incremental_period_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored monthly and weekly KPIs up to date with the feed."""
     warehouse, effect = _fed_warehouse(spark, folder, ["period_sales"])
     periods = warehouse.read("period_sales").drop("year", "month", "month_name", "week")
-    return _mark_touched(periods, effect.periods().drop("year"))
+    return _mark_touched(periods, effect.periods())
 
 
 INCREMENTAL_PERIOD_SALES_SQL = f"""{_AFTER_FEED}

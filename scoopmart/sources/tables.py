@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopmart import schemas
+from scoopmart import files, schemas
 from scoopmart.schemas import Table
+from scoopmart.sources.datasets import IncompleteDataset
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,15 @@ class ShopTables:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
+    def require(self, table: Table) -> None:
+        """Raise if a table is still being written, or lacks a column, which would read as null."""
+        path = self.path(table)
+        if files.exists(self.spark, f"{path}/_temporary"):
+            raise IncompleteDataset(f"{path} has not been written completely")
+        stored = {name.lower() for name in self.spark.read.parquet(path).columns}
+        if missing := [name for name in table.columns if name not in stored]:
+            raise ValueError(f"{path} lacks the columns {missing}")
+
     def source_tables(self) -> dict[str, DataFrame]:
         """The six source tables by name."""
         return {table.name: self.read(table) for table in schemas.SOURCE_TABLES}

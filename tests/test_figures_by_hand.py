@@ -66,6 +66,18 @@ def test_enriched_tickets_count_lines_and_default_the_weather(shop):
     ]
 
 
+def test_an_anonymous_ticket_stays_in_silver_and_cards_but_not_in_gold_groups(spark, shop):
+    anonymous = frame(spark, schemas.TICKETS, [(9, "2024-01-01 10:00:00", None, None, 49)])
+    tickets = shop.tickets.union(anonymous)
+    sold = enrich.enrich_tickets(tickets, shop.lines, shop.customers, shop.daily_context)
+
+    assert values(sold.where("ticket_id = 9"), "customer_name", "holiday") == [(None, "New Year")]
+    assert (None, 0, 49, 1) in values(charts.payment_by_weekday(sold))
+    assert values(sales.payment_mix(sold)) == values(sales.payment_mix(shop.tickets))
+    segments = customers.segment_performance(sold, shop.customers)
+    assert values(segments, "segment", "revenue_pct") == [("new", 25.64), ("vip", 74.36)]
+
+
 def test_profiles_include_customers_who_never_bought(shop):
     profiles = enrich.customer_profiles(shop.customers, shop.tickets)
     assert values(profiles, "customer_id", "summary.*") == [

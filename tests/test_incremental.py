@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -92,6 +93,14 @@ def test_a_year_that_loses_its_only_ticket_disappears_and_others_stay_put(spark,
     assert warehouse.ledger.read().where("ticket_id = 9000").first().change == "inserted"
 
 
+def test_only_the_days_of_touched_periods_are_read_again(spark, refreshed, capsys):
+    effect = incremental.FeedEffect(frame(spark, schemas.TICKETS, [(2, "2024-12-30 23:59:59")]))
+    reread = refreshed.ledger.read().where(effect.in_touched_periods())
+    reread.explain("formatted")
+    assert "GreaterThanOrEqual(day,2024-12-01)" in capsys.readouterr().out
+    assert values(reread, "day") == [(date(2024, 1, 1),), (date(2024, 12, 30),)]
+
+
 def test_after_a_refresh_the_old_ledger_is_not_used(warehouse, shop):
     refresh.build_datasets(shop, warehouse, ["customer_profiles"])
     with pytest.raises(IncompleteDataset, match="must first be started"):

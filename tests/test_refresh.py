@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from scoopmart import schemas
 from scoopmart.config import DEFAULT_RULES
 from scoopmart.functions.frames import as_report
 from scoopmart.plans import dashboard, exporting, forecasting, refresh
@@ -19,7 +21,7 @@ from scoopmart.sources.datasets import Dataset, IncompleteDataset
 from scoopmart.sources.tables import ShopTables
 from tests import shops
 from tests.stops import data_files
-from tests.support import values, write_shop
+from tests.support import values, write_shop, write_table
 
 QUERIES = all_queries()
 
@@ -89,6 +91,20 @@ def test_changed_sources_or_rules_make_datasets_stale(spark, tmp_path):
     assert refresh.fingerprint(shop, DEFAULT_RULES) != first
 
 
+def test_unfit_sources_are_refused_before_anything_is_replaced(spark, filled, tmp_path):
+    shop = ShopTables(spark, write_shop(tmp_path / "shop", shops.TINY))
+    before = data_files(filled.folder)
+    write_table(Path(shop.path(schemas.SHIFTS)), schemas.DAILY_CONTEXT, [])
+    with pytest.raises(ValueError, match="lacks the columns .'shift', 'staff'"):
+        refresh.refresh_analytics(shop, filled)
+    assert data_files(filled.folder) == before
+
+    half_loaded = ShopTables(spark, str(tmp_path / "half-loaded"))
+    Path(half_loaded.path(schemas.TICKETS), "_temporary").mkdir(parents=True)
+    with pytest.raises(IncompleteDataset):
+        half_loaded.require(schemas.TICKETS)
+
+
 def test_empty_sources_empty_the_kpis_but_leave_the_forecast(spark, empty_shop, filled, caplog):
     caplog.set_level("INFO", "scoopmart")
     planned = values(filled.read("production_plan"))
