@@ -1,29 +1,20 @@
-"""Exact distinct counts of ids that shuffle bits instead of ids.
-
-Group by the wanted keys and ``id_word``, aggregate with ``ids_in_word``, and sum that per key. Up
-to 64 neighbouring ids then travel as one row, and a key with most of the ids is still spread over
-all tasks. Ids that lie far apart cost what ``count_distinct`` would.
-"""
+"""Exact distinct counts of ids that shuffle bits instead of ids."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def id_word(column: str) -> Column:
-    """The run of 64 ids to which an id belongs."""
-    return F.shiftright(column, 6)
-
-
-def ids_in_word(column: str) -> Column:
-    """The aggregate number of distinct non-null ids in a group that shares its ``id_word``."""
-    return F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({column} & 63)))), 0)")
-
-
 def count_distinct_ids(frame: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Per key, the number of distinct non-null values of an id column, under ``name``."""
-    words = frame.groupBy(*keys, id_word(column)).agg(ids_in_word(column).alias(name))
+    """Per key, the number of distinct non-null values of an id column, under ``name``.
+
+    Each id sets one bit in the word of its 64 neighbours, which then travel as one row. A key with
+    most of the ids is still spread over all tasks, and ids that lie far apart cost about what
+    ``count_distinct`` would.
+    """
+    ids_in_word = F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({column} & 63)))), 0)")
+    words = frame.groupBy(*keys, F.shiftright(column, 6)).agg(ids_in_word.alias(name))
     return words.groupBy(*keys).agg(F.sum(name).alias(name))

@@ -5,6 +5,7 @@ Here a basket is the set of distinct products on one ticket id, whatever the qua
 
 from __future__ import annotations
 
+import logging
 import math
 from decimal import Decimal
 
@@ -12,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopmart.functions import kernels
+from scoopmart.functions.distinct import count_distinct_ids
 from scoopmart.functions.frames import stack
 from scoopmart.operators.joins import join_lookup
 from scoopmart.workspace import cached, checkpoint
 
+log = logging.getLogger(__name__)
+
 
 def product_sets(lines: DataFrame) -> DataFrame:
     """One row per basket, with its product ids in ascending order as ``items``."""
@@ -56,20 +60,17 @@ def frequent_baskets(
 ) -> DataFrame:
     """All sets of products, of any size, that enough baskets contain.
 
-    Sets grow by one product per pass, and only frequent sets grow. Between passes a basket is kept
-    as the frequent sets in it, each with the products that may still follow, and equal such rows
-    are merged. Unlike a tree per product, this never gathers one product's baskets in one task.
+    Rare products are removed before baskets are formed, which bounds a basket's size however many
+    lines its ticket has. Sets then grow by one product per pass, and only frequent sets grow.
+    Between passes a basket is kept as the frequent sets in it (``chosen``), each with the products
+    that may still follow (``rest``), and equal such rows are merged. Unlike a tree per product,
+    this never gathers one product's baskets in one task.
     """
-    growing = checkpoint(
-        product_sets(lines).groupBy("items").count().selectExpr(
-            "CAST(array() AS ARRAY<BIGINT>) AS chosen", "items AS rest", "count AS baskets"
-        )
-    )
-    all_baskets = growing.agg(F.sum("baskets")).first()[0] or 0
+    all_baskets = count_distinct_ids(lines, [], "ticket_id", "baskets").first()[0] or 0
     needed = max(min_baskets, math.ceil(min_support * all_baskets))
     basket_count = F.sum("baskets").alias("baskets")
 
-    found = []
+    growing, found = _distinct_baskets(lines, needed), []
     while True:
         grown = growing.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
             "array_append(chosen, item) AS chosen",
@@ -77,15 +78,13 @@ def frequent_baskets(
             "baskets",
         )
         counted = grown.groupBy("chosen").agg(basket_count)
-        frequent = checkpoint(counted.where(f"baskets >= {needed}"))
-        found.append(frequent)
-        with cached(frequent.select("chosen")) as survivors:
-            if not survivors.count():
+        found.append(checkpoint(counted.where(F.col("baskets") >= needed)))
+        with cached(found[-1].select("chosen")) as frequent:
+            if not frequent.count():
                 break
-            extendable = join_lookup(
-                grown.where("size(rest) > 0"), survivors, "chosen", "inner", row_key=["rest"]
-            )
-            growing = checkpoint(extendable.groupBy("chosen", "rest").agg(basket_count))
+            unfinished = grown.where("size(rest) > 0")
+            kept = join_lookup(unfinished, frequent, "chosen", "inner", row_key=["rest"])
+            growing = checkpoint(kept.groupBy("chosen", "rest").agg(basket_count))
 
     return stack(found).selectExpr(
         "array_join(CAST(chosen AS ARRAY<STRING>), ',') AS product_ids",
@@ -93,3 +92,16 @@ def frequent_baskets(
         "baskets",
         f"try_divide(baskets, {all_baskets}) AS support",
     )
+
+
+def _distinct_baskets(lines: DataFrame, needed: int) -> DataFrame:
+    """Each different basket with its count, less the products that have too few lines to matter."""
+    common = lines.groupBy("product_id").count().where(F.col("count") >= needed).drop("count")
+    with cached(common):
+        log.info("%d products may be in %d baskets or more", common.count(), needed)
+        sets = product_sets(join_lookup(lines, common, "product_id", "inner"))
+        return checkpoint(
+            sets.groupBy("items").count().selectExpr(
+                "CAST(array() AS ARRAY<BIGINT>) AS chosen", "items AS rest", "count AS baskets"
+            )
+        )

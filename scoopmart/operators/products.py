@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
 from scoopmart.functions.calendar import month_period_of, month_start
-from scoopmart.functions.distinct import count_distinct_ids, id_word, ids_in_word
+from scoopmart.functions.distinct import count_distinct_ids
 from scoopmart.functions.exact import mean, ratio, sum_or_zero
+from scoopmart.functions.frames import stack
 from scoopmart.functions.ranking import position
 from scoopmart.functions.shop import LINE_REVENUE
 from scoopmart.operators.enrich import dated, dated_lines, derive_flavor
@@ -52,14 +53,17 @@ def product_performance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def product_daily_series(tickets: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each product's units, revenue and tickets on every day from its first sale to its last."""
-    words = dated_lines(tickets, lines).groupBy("product_id", "day", id_word("ticket_id")).agg(
+    """Each product's units, revenue and tickets on every day from its first sale to its last.
+
+    Every line counts as a ticket, and the few that repeat a product on their ticket are subtracted
+    again. All measures are then plain sums, which collapse right after the join.
+    """
+    repeats = lines.groupBy("ticket_id", "product_id").agg((1 - F.count("*")).alias("tickets"))
+    counted = stack([lines.withColumn("tickets", F.lit(1)), repeats.where("tickets < 0")])
+    sold = dated_lines(tickets, counted).groupBy("product_id", "day").agg(
         sum_or_zero("quantity").alias("units"),
         sum_or_zero(LINE_REVENUE).alias("revenue"),
-        ids_in_word("ticket_id").alias("tickets"),
-    )
-    sold = words.groupBy("product_id", "day").agg(
-        *(F.sum(name).alias(name) for name in ("units", "revenue", "tickets"))
+        F.sum("tickets").alias("tickets"),
     )
     return fill_gaps(sold, ["product_id"], "day", "1 day")
 

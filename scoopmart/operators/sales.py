@@ -143,17 +143,22 @@ def sales_filter_cube(
         {"once_a_year": first_within("year"), "once_a_shift": first_within("shift")}
     )
     filters = ("year", "segment", "shift")
+    cells = marked.groupBy(*filters).agg(
+        *(F.sum(name).alias(name) for name in ("revenue", "tickets")),
+        *(F.count(name).alias(name) for name in ("once", "once_a_year", "once_a_shift")),
+        F.count("customer_id").alias("once_a_cell"),
+    )
     chosen = {name: F.grouping(name) == 0 for name in filters}
     grain = F.concat_ws("+", *(F.when(chosen[name], name) for name in filters))
     unique_customers = (
-        F.when(chosen["year"] & chosen["shift"], F.count("customer_id"))
-        .when(chosen["year"], F.count("once_a_year"))
-        .when(chosen["shift"], F.count("once_a_shift"))
-        .otherwise(F.count("once"))
+        F.when(chosen["year"] & chosen["shift"], F.sum("once_a_cell"))
+        .when(chosen["year"], F.sum("once_a_year"))
+        .when(chosen["shift"], F.sum("once_a_shift"))
+        .otherwise(F.sum("once"))
     )
-    cube = marked.cube(*filters).agg(
+    cube = cells.cube(*filters).agg(
         grain.alias("grain"),
-        sum_or_zero("revenue").alias("revenue"),
+        F.sum("revenue").alias("revenue"),
         F.sum("tickets").alias("tickets"),
         unique_customers.alias("unique_customers"),
     )

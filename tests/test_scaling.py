@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopmart import files, schemas, workspace
+from scoopmart.operators.affinity import frequent_baskets
 from scoopmart.operators.joins import fits_broadcast, hot_keys, join_lookup
 from scoopmart.queries import all_queries
 from scoopmart.session import run_concurrently
@@ -87,6 +88,13 @@ def test_spark_can_split_a_ticket_of_many_lines(spark, configure, one_huge_ticke
     assert re.search(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[ticket_id", plan(result))
 
 
+def test_a_ticket_with_countless_rare_products_does_not_burden_frequent_sets(spark):
+    ordinary = spark.range(20).selectExpr("id AS ticket_id", "explode(array(1L, 2L)) AS product_id")
+    rare = spark.range(3, 500_000).selectExpr("0L AS ticket_id", "id AS product_id")
+    found = frequent_baskets(ordinary.union(rare))
+    assert values(found) == [("1", 1, 20, 1), ("1,2", 2, 20, 1), ("2", 1, 20, 1)]
+
+
 def test_a_small_lookup_is_broadcast_without_counting_keys(spark, skewed_facts, plan):
     lookup = spark.range(10).toDF("customer_id")
     explained = plan(join_lookup(skewed_facts, lookup, "customer_id"))
