@@ -23,11 +23,12 @@ from scoopmart.plans import (
     loading,
     refresh,
 )
-from scoopmart.plans.warehouse import DATASETS, Warehouse, datasets_in
+from scoopmart.plans.warehouse import Warehouse, datasets_in
 from scoopmart.queries import all_queries
 from scoopmart.session import build_session
 from scoopmart.sources.csv_records import stage_csv_files
 from scoopmart.sources.database import Database
+from scoopmart.sources.datasets import IncompleteDataset
 from scoopmart.sources.keyed_table import IDS_PER_BLOCK
 from scoopmart.sources.tables import ShopTables
 from scoopmart.streaming.csv_lines import CsvLineIngest
@@ -116,9 +117,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _export_documents(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export all stored datasets as JSON Lines."""
-    warehouse = _warehouse(spark, args)
-    datasets = {name: warehouse.read(name) for name in DATASETS}
-    return exporting.export_documents(datasets, args.target)
+    return exporting.export_documents(_warehouse(spark, args).read_all(), args.target)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -228,7 +227,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoopmart").setLevel(logging.INFO)
-    report = args.command(build_session(args.master), args)
+    try:
+        report = args.command(build_session(args.master), args)
+    except (IncompleteDataset, FileExistsError, ValueError) as refusal:
+        raise SystemExit(f"scoopmart: {refusal}") from refusal
     if report is not None:
         report.show(args.show, truncate=False)
     return 0

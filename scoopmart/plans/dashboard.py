@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators import cards
-from scoopmart.plans.warehouse import Warehouse
+from scoopmart.plans.warehouse import DATASETS, Warehouse
 from scoopmart.session import run_concurrently
 from scoopmart.sources.datasets import Dataset
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Filters:
@@ -24,50 +26,52 @@ class Filters:
     shift: str = "afternoon"
     week: str = "2024-W19"
 
+    def __post_init__(self) -> None:
+        if not str(self.year).isdecimal():
+            raise ValueError(f"the year must be a number, not {self.year!r}")
+
 
-def dashboard_cards(warehouse: Warehouse, filters: Filters) -> dict[str, Callable[[], DataFrame]]:
-    """How each card is made. A filter narrows only the cards that are about its subject."""
-    read = warehouse.read
-    in_year = F.col("year") == int(filters.year)
-    in_segment = F.col("segment") == filters.segment
-    in_shift = F.col("shift") == filters.shift
+def dashboard_cards(warehouse: Warehouse, filters: Filters) -> dict[str, DataFrame]:
+    """The rows of each card. A filter narrows only the cards that are about its subject."""
+    stored = warehouse.read_all()
+    periods, profiles = stored["period_sales"], stored["customer_profiles"]
+    of_year = periods.where(F.col("year") == int(filters.year))
+    of_segment = profiles.where(F.col("segment") == filters.segment)
+    of_shift = stored["shift_load"].where(F.col("shift") == filters.shift)
     return {
-        "card_week_indicators": lambda: cards.week_indicators(
-            read("period_sales"), read("customer_profiles"), filters.week
-        ),
-        "card_year_by_month": lambda: cards.year_by_month(read("period_sales").where(in_year)),
-        "card_segment_totals": lambda: cards.segment_totals(
-            read("customer_profiles").where(in_segment), read("segment_performance")
-        ),
-        "card_spend_by_business_type": lambda: cards.spend_by_business_type(
-            read("customer_profiles").where(in_segment)
-        ),
-        "card_shift_productivity": lambda: cards.shift_productivity(
-            read("shift_load").where(in_shift)
-        ),
-        "card_traffic_by_hour": lambda: cards.traffic_by_hour(read("hourly_traffic")),
-        "card_payment_by_weekday": lambda: cards.payment_by_weekday(read("enrich_tickets")),
-        "card_payment_rankings": lambda: cards.payment_rankings(read("payment_mix")),
-        "card_category_revenue": lambda: cards.category_revenue(read("product_performance")),
-        "card_product_rankings": lambda: cards.product_rankings(read("product_performance")),
-        "card_wholesale_rankings": lambda: cards.wholesale_rankings(read("wholesale_report")),
-        "card_flavor_list_margin": lambda: cards.flavor_list_margin(read("product_catalog")),
-        "card_category_list_margin": lambda: cards.category_list_margin(read("product_catalog")),
-        "card_basket_report": lambda: read("basket_report"),
-        "card_forecast_overview": lambda: cards.forecast_overview(read("forecast_sales")),
-        "card_production_by_flavor": lambda: cards.production_by_flavor(read("production_plan")),
-        "production_plan": lambda: cards.production_plan(read("production_plan")),
+        "card_week_indicators": cards.week_indicators(periods, profiles, filters.week),
+        "card_year_by_month": cards.year_by_month(of_year),
+        "card_segment_totals": cards.segment_totals(of_segment, stored["segment_performance"]),
+        "card_spend_by_business_type": cards.spend_by_business_type(of_segment),
+        "card_shift_productivity": cards.shift_productivity(of_shift),
+        "card_traffic_by_hour": cards.traffic_by_hour(stored["hourly_traffic"]),
+        "card_payment_by_weekday": cards.payment_by_weekday(stored["enrich_tickets"]),
+        "card_payment_rankings": cards.payment_rankings(stored["payment_mix"]),
+        "card_category_revenue": cards.category_revenue(stored["product_performance"]),
+        "card_product_rankings": cards.product_rankings(stored["product_performance"]),
+        "card_wholesale_rankings": cards.wholesale_rankings(stored["wholesale_report"]),
+        "card_flavor_list_margin": cards.flavor_list_margin(stored["product_catalog"]),
+        "card_category_list_margin": cards.category_list_margin(stored["product_catalog"]),
+        "card_basket_report": stored["basket_report"],
+        "card_forecast_overview": cards.forecast_overview(stored["forecast_sales"]),
+        "card_production_by_flavor": cards.production_by_flavor(stored["production_plan"]),
+        "production_plan": cards.production_plan(stored["production_plan"]),
     }
 
 
 def refresh_dashboard(warehouse: Warehouse, target: str, filters: Filters) -> DataFrame:
-    """Store every card's rows under ``target/<card>``, and return how many each has."""
-    spark, make = warehouse.spark, dashboard_cards(warehouse, filters)
+    """Store every card's rows under ``target/<card>``, and return how many each has.
+
+    If any dataset is incomplete, the cards of the last delivery all stay as they are.
+    """
+    spark, rows = warehouse.spark, dashboard_cards(warehouse, filters)
+    if len({warehouse.inputs_of(name) for name in DATASETS} - {None}) > 1:
+        log.warning("the datasets stem from different refreshes, so cards may not agree")
 
     def deliver(card: str) -> tuple[str, int]:
         delivered = Dataset(spark, f"{target}/{card}")
-        delivered.replace(make[card]())
+        delivered.replace(rows[card])
         return card, delivered.read().count()
 
-    counts = run_concurrently(spark, deliver, make)
+    counts = run_concurrently(spark, deliver, rows)
     return local_frame(spark, counts, "card string, row_count bigint")

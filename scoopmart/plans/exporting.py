@@ -84,9 +84,10 @@ def publish_datasets(warehouse: Warehouse, connector: str, options: Mapping[str,
     """
     if not any("{dataset}" in value for value in options.values()):
         raise ValueError("no option contains {dataset}, so the datasets would overwrite each other")
+    stored = warehouse.read_all()
 
     def publish(name: str) -> None:
         address = {key: value.replace("{dataset}", name) for key, value in options.items()}
-        warehouse.read(name).write.format(connector).options(**address).mode("overwrite").save()
+        stored[name].write.format(connector).options(**address).mode("overwrite").save()
 
-    run_concurrently(warehouse.spark, publish, DATASETS)
+    run_concurrently(warehouse.spark, publish, stored)

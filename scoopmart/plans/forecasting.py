@@ -15,14 +15,13 @@ from scoopmart.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 
-def forecast_and_plan(
-    warehouse: Warehouse, rules: ShopRules = DEFAULT_RULES, inputs: str | None = None
-) -> DataFrame:
+def forecast_and_plan(warehouse: Warehouse, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Replace the stored forecast and production plan; return the five products to make most.
 
     Without a history that determines the model nothing is replaced, and without sold products only
     the forecast is. The job then logs why and returns no rows.
     """
+    inputs = warehouse.inputs_of("period_sales")
     if _store_forecast(warehouse, rules, inputs) and _store_plan(warehouse, rules, inputs):
         months, plan = warehouse.read("forecast_sales"), warehouse.read("production_plan")
     else:

@@ -26,7 +26,7 @@ def refresh_analytics(
 ) -> DataFrame:
     """Replace the three silver and eight gold datasets, and return an audit of what was stored."""
     names = datasets_in("silver", "gold")
-    build_datasets(shop, warehouse, names, rules)
+    build_datasets(shop, warehouse, names, rules, fingerprint(shop, rules))
     return with_total(warehouse.audit(names), "dataset", ["row_count"])
 
 
@@ -45,13 +45,13 @@ def refresh_and_forecast(
     inputs = fingerprint(shop, rules)
     analytics = datasets_in("silver", "gold")
     wanted = analytics if stop_after is None else analytics[: analytics.index(stop_after) + 1]
-    stale = [name for name in DATASETS if not warehouse.is_current(name, inputs)]
+    stale = [name for name in DATASETS if warehouse.inputs_of(name) != inputs]
     build_datasets(shop, warehouse, [name for name in wanted if name in stale], rules, inputs)
     if stop_after is not None:
         log.info("stopped after %s", stop_after)
         return None
     if stale:
-        forecast_and_plan(warehouse, rules, inputs)
+        forecast_and_plan(warehouse, rules)
     return warehouse.audit(DATASETS)
 
 
@@ -71,12 +71,11 @@ def build_datasets(
     recipes = Recipes(shop, rules, silver=warehouse)
 
     def log_source_sizes() -> None:
-        for size in row_count_report(shop.source_tables()).collect():
+        for size in sorted(row_count_report(shop.source_tables()).collect()):
             log.info("read %s: %d rows", size.table_name, size.row_count)
 
     def build(name: str) -> None:
         warehouse.store(name, getattr(recipes, name)(), inputs)
-        log.info("stored %s", name)
 
     def builds(layer: str) -> list[partial]:
         return [partial(build, name) for name in datasets_in(layer) if name in names]

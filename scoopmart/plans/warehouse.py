@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,9 +15,12 @@ from scoopmart.operators.baskets import BASKET_SHAPES
 from scoopmart.operators.forecast import FORECAST_SCHEMA
 from scoopmart.operators.production import PLAN_SCHEMA
 from scoopmart.operators.wholesale import WHOLESALE_SHAPES
+from scoopmart.session import run_concurrently
 from scoopmart.sources.datasets import Dataset
 from scoopmart.sources.keyed_table import IDS_PER_BLOCK, KeyedTable, id_blocks
 
+log = logging.getLogger(__name__)
+
 
 class RepeatedKey(ValueError):
     """A dataset came out with two rows for one key."""
@@ -105,7 +109,7 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame, inputs: str | None = None) -> None:
         """Replace a dataset. It counts as stored only if its key proves unique.
 
-        ``inputs`` is a fingerprint of what the rows were made from; see ``is_current``.
+        ``inputs`` is a fingerprint of what the rows were made from.
         """
         key = DATASETS[name].key
 
@@ -114,10 +118,11 @@ class Warehouse:
                 raise RepeatedKey(f"{name} is not unique: {repeated.asDict()}")
 
         self.dataset(name).replace(rows, require_unique_key, inputs=inputs)
+        log.info("stored %s", name)
 
-    def is_current(self, name: str, inputs: str) -> bool:
-        """Whether a dataset has been stored completely from the inputs with this fingerprint."""
-        return (self.dataset(name).manifest() or {}).get("inputs") == inputs
+    def inputs_of(self, name: str) -> str | None:
+        """The fingerprint that a dataset was stored with; None unless it is complete."""
+        return (self.dataset(name).manifest() or {}).get("inputs")
 
     def read(self, name: str) -> DataFrame:
         """A stored dataset. One whose writing was cut short raises ``IncompleteDataset``."""
@@ -126,6 +131,10 @@ class Warehouse:
             return local_frame(self.spark, [], schema)
         return dataset.read()
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """All datasets by name."""
+        return dict(zip(DATASETS, run_concurrently(self.spark, self.read, DATASETS)))
+
     def audit(self, names: Iterable[str]) -> DataFrame:
         """The layer, rows and control sum of each ``dataset``, measured on what is stored."""
         measured = {

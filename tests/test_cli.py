@@ -68,6 +68,14 @@ def test_a_query_is_shown_or_written(spark, run, tiny_shop, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/mix").count() == 4
 
 
+@pytest.mark.parametrize(
+    ("options", "message"), [([], "not been stored"), (["--year", "last"], "must be a number")]
+)
+def test_a_refusal_is_one_line(run, tmp_path, options, message):
+    with pytest.raises(SystemExit, match=message):
+        run("dashboard", tmp_path / "nowhere", tmp_path / "cards", *options)
+
+
 def test_help_describes_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

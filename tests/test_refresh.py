@@ -159,6 +159,22 @@ def test_the_dashboard_delivers_the_rows_of_each_card(spark, odd_shop, undisturb
     run_concurrently(spark, compare, report)
 
 
+def test_no_card_is_delivered_while_a_dataset_is_incomplete(filled, tmp_path):
+    filled.dataset("shift_load").withdraw()
+    with pytest.raises(IncompleteDataset):
+        dashboard.refresh_dashboard(filled, f"{tmp_path}/cards", dashboard.Filters())
+    assert not (tmp_path / "cards").exists()
+
+
+def test_the_dashboard_warns_of_datasets_from_different_refreshes(
+    filled, undisturbed, tmp_path, caplog
+):
+    filled.store("payment_mix", undisturbed.read("payment_mix"), inputs="other sources")
+    report = dashboard.refresh_dashboard(filled, f"{tmp_path}/cards", dashboard.Filters("1999"))
+    assert "different refreshes" in caplog.text
+    assert values(report.where("row_count = 0"), "card") == [("card_year_by_month",)]
+
+
 def test_cards_are_empty_while_there_is_no_forecast(spark, tiny_shop):
     report = dict(values(QUERIES["dashboard_refresh"](spark, tiny_shop)))
     assert {card for card, rows in report.items() if rows == 0} == {
