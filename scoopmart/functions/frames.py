@@ -41,6 +41,12 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def times_as_text(frame: DataFrame) -> DataFrame:
+    """Spell out the timestamps, with a fraction of a second only where there is one."""
+    times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
+    return frame.withColumns({name: F.col(name).cast("string") for name in times})
+
+
 def as_report(frame: DataFrame) -> DataFrame:
     """A finished result for charts and notebooks: its decimal columns become doubles."""
     return frame.selectExpr(

@@ -1,4 +1,4 @@
-"""The streaming jobs, each backfilled from a whole stored table in several batches."""
+"""The streaming jobs, each run over a whole stored table that is replayed in several batches."""
 
 from __future__ import annotations
 

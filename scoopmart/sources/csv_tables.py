@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoopmart import files
+from scoopmart.functions.frames import times_as_text
 
 # RFC 4180 quoting. By default Spark would escape with backslashes and trim what it writes.
 _DIALECT = {
@@ -25,9 +25,7 @@ def write_csv_table(rows: DataFrame, path: str, *, append: bool = False) -> None
     """Replace or extend a folder of CSV files. Null and empty text both become an empty field."""
     if not append:
         files.require_replaceable(rows.sparkSession, path)
-    # As text, a timestamp shows a fraction of a second only if it has one.
-    times = {name: F.col(name).cast("string") for name, t in rows.dtypes if t == "timestamp_ntz"}
-    writer = rows.withColumns(times).write.mode("append" if append else "overwrite")
+    writer = times_as_text(rows).write.mode("append" if append else "overwrite")
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 

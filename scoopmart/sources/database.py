@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoopmart import schemas
-from scoopmart.functions.frames import normalize_columns
+from scoopmart.functions.frames import normalize_columns, times_as_text
 from scoopmart.schemas import Field, Table
 
 log = logging.getLogger(__name__)
@@ -58,8 +58,12 @@ class Database:
                 upperBound=highest,
                 numPartitions=self.readers,
             )
+        # For most databases, Spark would shift a timestamp by the JVM's zone; text it leaves alone.
+        times = [column.name for column in table.fields if column.data_type == schemas.SHOP_TIME]
+        as_text = ", ".join(f"`{self._column_name(name)}` STRING" for name in times)
         declared = {self._column_name(name): name for name in table.columns}
-        return normalize_columns(reader.load(), declared).to(table.schema)
+        rows = normalize_columns(reader.load(customSchema=as_text), declared)
+        return rows.select(*(F.col(column.name).cast(column.data_type) for column in table.fields))
 
     def count(self, table: Table) -> int:
         """The rows of a table, counted by the database."""
@@ -106,20 +110,28 @@ class Database:
         return [f"DELETE FROM {name}" for name in names]
 
     def load(self, table: Table, rows: DataFrame) -> None:
-        """Add rows with unique keys to a table that does not hold those keys yet.
+        """Fill an emptied table with rows whose keys are unique, each exactly once.
 
-        A task that is run again after its executor was lost may have committed already, and then
-        fails on the primary key. The load carries on with the rows that are still missing.
+        A task that is run again after its executor was lost may have committed already. If it then
+        fails on the primary key, the load carries on with the rows that are still missing. If the
+        table has no such key and takes them twice, the load starts over.
         """
-        missing = rows
+        expected, missing = rows.count(), rows
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
             try:
-                return self._append(table, missing)
+                self._append(table, missing)
             except (Py4JJavaError, PySparkException):
                 if attempt == _LOAD_ATTEMPTS:
                     raise
                 log.warning("loading %s failed; going on with its missing rows", table.name)
                 missing = rows.join(self.read(table), list(table.key), "left_anti")
+                continue
+            if self.count(table) == expected:
+                return
+            log.warning("%s does not hold its %d rows; loading it again", table.name, expected)
+            self.empty([table])
+            missing = rows
+        raise RuntimeError(f"{table.name} could not be loaded in {_LOAD_ATTEMPTS} attempts")
 
     def execute(self, statements: Sequence[str]) -> None:
         """Run statements in one transaction."""
@@ -135,7 +147,7 @@ class Database:
 
     def _append(self, table: Table, rows: DataFrame) -> None:
         rows = rows.select(*table.columns)
-        for part in _without_null_text(rows, table) if self._is_derby else [rows]:
+        for part in _without_null_text(times_as_text(rows)) if self._is_derby else [rows]:
             # In key order, each connection fills its own stretch of the primary index.
             ordered = part.repartitionByRange(self.writers, *table.key)
             ordered = ordered.sortWithinPartitions(*table.key)
@@ -208,13 +220,13 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
             yield database
 
 
-def _without_null_text(rows: DataFrame, table: Table) -> list[DataFrame]:
+def _without_null_text(rows: DataFrame) -> list[DataFrame]:
     """The rows in groups by which text columns are null, each group without those columns.
 
     Spark sends null text as a CLOB, which Derby refuses for a VARCHAR column. A column that an
     insert leaves out becomes null just the same.
     """
-    nulls = [f"if({name} IS NULL, '{name}', NULL)" for name in table.text_columns]
-    pattern = F.concat_ws(",", *map(F.expr, nulls))
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    pattern = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in texts))
     patterns = rows.agg(F.collect_set(pattern)).first()[0]
     return [rows.where(pattern == names).drop(*names.split(",")) for names in sorted(patterns)]

@@ -13,21 +13,31 @@ from scoopmart.schemas import Table
 from scoopmart.sources.tables import ShopTables
 from scoopmart.workspace import scratch_folder
 
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The files that are in a folder or land there later, read with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
+
+
+def land(rows: DataFrame, folder: str, min_files: int = 1) -> None:
+    """Add rows to a landing folder, for example to backfill a live job with past sales."""
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_files))
+    writer.mode("append").parquet(folder)
 
 
 @contextmanager
 def replay(shop: ShopTables, table: Table, batches: int = 3) -> Iterator[DataFrame]:
-    """All rows of a stored table as a stream of about ``batches`` batches, to backfill a live job.
+    """All rows of a stored table as a stream of about ``batches`` batches.
 
     A table of enough files is streamed from where it lies. One of too few is first cut into more,
-    which last for the length of the block.
+    which last for the length of the block. Spark ties a job to the folder that it first read, so a
+    job that is to go on with live files gets its past from ``land`` instead.
     """
     spark, rows = shop.spark, shop.read(table)
 
@@ -37,8 +47,7 @@ def replay(shop: ShopTables, table: Table, batches: int = 3) -> Iterator[DataFra
 
     if len(rows.inputFiles()) > batches:
         yield stream_of(shop.path(table))
-        return
-    with scratch_folder(spark, "replay") as scratch:
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        writer.parquet(f"{scratch}/files")
-        yield stream_of(f"{scratch}/files")
+    else:
+        with scratch_folder(spark, "replay") as scratch:
+            land(rows, scratch, batches)
+            yield stream_of(scratch)

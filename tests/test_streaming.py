@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from scoopmart.schemas import Table
 from scoopmart.sources.tables import ShopTables
 from scoopmart.streaming.csv_lines import CsvLineIngest
 from scoopmart.streaming.feed import EnrichedTickets, WeekIndicators
-from scoopmart.streaming.landing import replay, watch_folder
+from scoopmart.streaming.landing import land, replay, watch_folder
 from scoopmart.streaming.tickets import CustomerSummary, HourlySales, ProductDemand
 from tests import shops
 from tests.stops import stop_while_overwriting
@@ -32,7 +33,10 @@ class Landing:
 
     def drop(self, table: Table, rows: Sequence[tuple]) -> DataFrame:
         self.files += 1
-        write_table(self.folder / table.name / f"{self.files}.parquet", table, rows)
+        # Spark does not see a hidden file, so a running job never reads one half written.
+        hidden = self.folder / table.name / ".incoming"
+        write_table(hidden, table, rows)
+        hidden.rename(hidden.with_name(f"{self.files}.parquet"))
         return watch_folder(self.spark, str(self.folder / table.name), table.schema)
 
 
@@ -144,6 +148,30 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files):
     assert sorted(row for batch in delivered for row in batch) == records
 
 
+def test_a_backfilled_job_goes_on_from_its_landing_folder(spark, landing, tmp_path, tiny_shop):
+    job = CustomerSummary(spark, f"{tmp_path}/job")
+    tickets = landing.drop(schemas.TICKETS, [])
+    land(ShopTables(spark, tiny_shop).tickets, f"{landing.folder}/tickets")
+    job.catch_up(tickets)
+
+    query = job.start(tickets, every="100 milliseconds")
+    try:
+        landing.drop(schemas.TICKETS, [(6, "2025-01-01 10:00:00", 2, "cash", 10)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert values(job.read(), "customer_id", "total_spent") == [(1, 261), (2, 100)]
+
+
+def test_a_file_with_an_old_modification_time_is_not_passed_over(spark, landing, tmp_path):
+    job = CustomerSummary(spark, f"{tmp_path}/job")
+    job.catch_up(landing.drop(schemas.TICKETS, [(1, None, 7, "cash", 1)]))
+    tickets = landing.drop(schemas.TICKETS, [(2, None, 7, "cash", 2)])
+    os.utime(landing.folder / "tickets" / "2.parquet", (1_000_000, 1_000_000))
+    assert values(job.catch_up(tickets), "total_spent") == [(3,)]
+
+
 def test_tables_without_their_checkpoint_are_not_added_to(spark, landing, tmp_path):
     job = CustomerSummary(spark, f"{tmp_path}/job")
     Path(job.customers.path).mkdir(parents=True)

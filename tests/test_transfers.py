@@ -21,7 +21,8 @@ from scoopmart.sources.csv_tables import read_csv_table, write_csv_table
 from scoopmart.sources.database import Database, embedded_database
 from scoopmart.sources.datasets import Dataset
 from scoopmart.sources.tables import ShopTables
-from tests.support import in_order, values
+from tests import shops
+from tests.support import frame, in_order, values
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -166,11 +167,26 @@ def test_reloaded_and_refused_rows_make_up_the_source(spark, shop, tiny_shop, da
     ]
 
 
-def test_a_load_goes_on_after_part_of_it_was_already_committed(shop, database):
-    database.create_missing([schemas.PRODUCTS])
-    database.load(schemas.PRODUCTS, shop.products.where("product_id < 3"))
-    database.load(schemas.PRODUCTS, shop.products)
-    assert values(database.read(schemas.PRODUCTS)) == values(shop.products)
+@pytest.mark.parametrize("table", [schemas.PRODUCTS, schemas.SHIFTS], ids=["keyed", "unkeyed"])
+def test_rows_that_a_lost_task_had_committed_arrive_once(spark, tiny_shop, database, table):
+    rows = ShopTables(spark, tiny_shop).read(table)
+    database.create_missing([table])
+    database.load(table, frame(spark, table, shops.TINY[table.name][:2]))
+    database.load(table, rows)
+    assert values(database.read(table)) == values(rows)
+
+
+def test_database_times_are_not_shifted_by_the_zone_of_the_jvm(spark, database):
+    zones, booked = spark._jvm.java.util.TimeZone, "2024-11-03 05:30:00.000001"
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        database.create_missing([schemas.CUSTOMERS, schemas.TICKETS])
+        database.execute([f"INSERT INTO tickets (ticket_id, ts) VALUES (1, '{booked}')"])
+        database.load(schemas.TICKETS, frame(spark, schemas.TICKETS, [(2, booked)]))
+        assert values(database.read(schemas.TICKETS).selectExpr("string(ts)")) == [(booked,)] * 2
+    finally:
+        zones.setDefault(usual)
 
 
 def test_a_database_with_its_own_names_is_read_in_parallel(spark, tiny_shop, database):
