@@ -183,7 +183,9 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     add("load", _load, "staged", "target").add_argument(
-        "--csv-files", action="store_true", help="STAGED holds a folder of CSV files per table"
+        "--csv-files",
+        action="store_true",
+        help="STAGED holds a folder of CSV files per table, with one record on each line",
     )
     add("export-csv", _export_csv, "source", "target").add_argument(
         "--batches", type=int, default=2, help="in how many parts tickets and lines are written"

@@ -151,29 +151,25 @@ def fit_models(
     ``from_period``, a series is fitted anew at that period, counted from 1, and at each later one,
     on its past alone.
     """
-    series = Window.partitionBy(*keys)
-    in_time = series.orderBy("start")
-    past = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_season = in_time.rowsBetween(1 - cadence.season, Window.currentRow)
-    values = ", ".join(f"double({name})" for name in (*cadence.features, *targets))
-    sample = F.expr(f"if(trainable, array({values}), NULL)")
-    is_origin = (
-        F.lead("start").over(in_time).isNull()
-        if from_period is None
-        else F.col("t") >= from_period - 1
-    )
-    origins = (
+    sample = ", ".join(f"double({name})" for name in (*cadence.features, *targets))
+    period = f"struct(start, double({targets[0]}) AS value, array({sample}) AS sample)"
+    shortest = max(cadence.minimum_periods, from_period or 0)
+    series = (
         forecast_features(history, keys, targets[0], cadence)
-        .select(
-            *keys,
-            F.col("start").alias("origin"),
-            "t",
-            F.collect_list(F.col(targets[0]).cast("double")).over(last_season).alias("recent"),
-            F.collect_list(sample).over(past).alias("samples"),
-            is_origin.alias("is_origin"),
-        )
-        .where("is_origin")
-        .selectExpr("* EXCEPT (is_origin)", "bigint(size(samples)) AS training_rows")
+        .groupBy(*keys)
+        .agg(F.expr(f"sort_array(collect_list({period})) AS periods"))
+        .where(F.size("periods") >= shortest)
+    )
+    first_fit = "size(periods)" if from_period is None else shortest
+    fits = series.selectExpr("*", f"explode(sequence({first_fit}, size(periods))) AS seen")
+    season = cadence.season
+    origins = fits.selectExpr(
+        *keys,
+        "periods[seen - 1].start AS origin",
+        "seen - 1 AS t",
+        f"slice(periods.value, seen - {season} + 1, {season}) AS recent",
+        f"slice(periods.sample, {season} + 1, seen - {season}) AS samples",
+        f"bigint(seen - {season}) AS training_rows",
     )
     doubles = T.ArrayType(T.DoubleType())
     fitted = [T.StructField("weights", T.ArrayType(doubles)), T.StructField("r2", doubles)]

@@ -13,14 +13,16 @@ from statistics import fmean
 import pytest
 from pyspark.sql.types import StructType
 
+from scoopmart import schemas
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators import baskets, charts, forecast, production
 from scoopmart.plans.recipes import Recipes
 from scoopmart.queries import all_queries
 from scoopmart.queries.baskets import BASKET_SUMMARY_SQL
 from scoopmart.queries.products import PRODUCT_PERFORMANCE_SQL
+from scoopmart.sources.tables import ShopTables
 from tests import plain_forecast as plain
-from tests.support import assert_rows_equal, in_order, run_sql, values
+from tests.support import assert_rows_equal, frame, in_order, run_sql, values
 
 QUERIES = all_queries()
 MONTH = "date_trunc('month', ts)::DATE"
@@ -178,6 +180,13 @@ def test_weeks_are_forecast_from_whole_weeks_only(spark, folder):
     check(spark, folder, "forecast_weekly_sales", wanted)
 
 
+def test_a_mistyped_year_makes_a_long_series_but_no_slow_one(spark, odd_shop):
+    stray = frame(spark, schemas.TICKETS, [(0, "0202-01-01 12:00:00", 1, "cash", 1)])
+    weeks = forecast.forecast_weekly_sales(ShopTables(spark, odd_shop).tickets.union(stray))
+    mondays = [(date(2024, 12, 30) + timedelta(weeks=ahead),) for ahead in range(13)]
+    assert values(weeks, "week_start") == mondays
+
+
 def plain_backtest(folder: str) -> list[tuple]:
     history = [row[:2] for row in shop_history(folder)]
     actuals, rows = {start: float(revenue) for start, revenue in history}, []
