@@ -25,6 +25,8 @@ _MONTH = "false, year(day), month(day)"
 _WEEK = "true, year(day), weekofyear(day)"
 _ISO_WEEK = "true, extract(YEAROFWEEK FROM day), weekofyear(day)"
 
+_FILTERS = ("year", "segment", "shift")
+
 
 def daily_sales(tickets: DataFrame) -> DataFrame:
     """The ``revenue`` and ``tickets`` of each day with sales, and how many are ``priced``."""
@@ -130,6 +132,27 @@ def sales_filter_cube(
     few rows per coarser grain turns every exact distinct count into a plain count, so the eight
     grains cost no further shuffle of customers.
     """
+    chosen = {name: F.grouping(name) == 0 for name in _FILTERS}
+    grain = F.concat_ws("+", *(F.when(chosen[name], name) for name in _FILTERS))
+    unique_customers = (
+        F.when(chosen["year"] & chosen["shift"], F.sum("once_a_cell"))
+        .when(chosen["year"], F.sum("once_a_year"))
+        .when(chosen["shift"], F.sum("once_a_shift"))
+        .otherwise(F.sum("once"))
+    )
+    cube = _filter_cells(tickets, customers, rules).cube(*_FILTERS).agg(
+        grain.alias("grain"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("tickets").alias("tickets"),
+        unique_customers.alias("unique_customers"),
+    )
+    return cube.selectExpr(
+        "if(grain = '', 'all', grain) AS grain", *_FILTERS, "revenue", "tickets", "unique_customers"
+    )
+
+
+def _filter_cells(tickets: DataFrame, customers: DataFrame, rules: ShopRules) -> DataFrame:
+    """Sales per year, segment and shift, each customer counted in one cell of every grain."""
     visits = dated(tickets).groupBy(
         "customer_id", F.year("day").alias("year"), shift_at("hour(ts)", rules).alias("shift")
     ).agg(*ticket_subtotals())
@@ -142,29 +165,11 @@ def sales_filter_cube(
     marked = marked.withColumn("once", first_within()).withColumns(
         {"once_a_year": first_within("year"), "once_a_shift": first_within("shift")}
     )
-    filters = ("year", "segment", "shift")
-    cells = marked.groupBy(*filters).agg(
+    return marked.groupBy(*_FILTERS).agg(
         *(F.sum(name).alias(name) for name in ("revenue", "tickets")),
         *(F.count(name).alias(name) for name in ("once", "once_a_year", "once_a_shift")),
         F.count("customer_id").alias("once_a_cell"),
     )
-    chosen = {name: F.grouping(name) == 0 for name in filters}
-    grain = F.concat_ws("+", *(F.when(chosen[name], name) for name in filters))
-    unique_customers = (
-        F.when(chosen["year"] & chosen["shift"], F.sum("once_a_cell"))
-        .when(chosen["year"], F.sum("once_a_year"))
-        .when(chosen["shift"], F.sum("once_a_shift"))
-        .otherwise(F.sum("once"))
-    )
-    cube = cells.cube(*filters).agg(
-        grain.alias("grain"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("tickets").alias("tickets"),
-        unique_customers.alias("unique_customers"),
-    )
-    return cube.selectExpr(
-        "if(grain = '', 'all', grain) AS grain", *filters, "revenue", "tickets", "unique_customers"
-    )
 
 
 def daily_profit(

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
@@ -76,19 +76,7 @@ def segment_classifier(
     ``predicted_segment`` is null.
     """
     labels = F.lit(list(rules.segments))
-    label = F.array_position(labels, F.col("segment")) - 1
-    held_out = F.expr(f"label IS NOT NULL AND pmod(hash(customer_id, {seed}), 5) = 0")
-    history = tickets.groupBy("customer_id").agg(
-        F.count("*").alias("purchases"),
-        F.expr("double(sum(total) / nullif(count(total), 0)) AS avg_ticket"),
-        F.to_date(F.min("ts")).alias("first_day"),
-        F.to_date(F.max("ts")).alias("last_day"),
-    )
-    buyers = checkpoint(
-        customers.select("customer_id", "segment", F.when(label >= 0, label).alias("label"))
-        .join(history, "customer_id")
-        .withColumn("held_out", held_out)
-    )
+    buyers = checkpoint(_labelled_buyers(customers, tickets, labels, seed))
     trains = "label IS NOT NULL AND NOT held_out"
     today, examples = buyers.selectExpr("max(last_day)", f"count_if({trains})").first()
     kept = ("customer_id", "segment", "purchases", "held_out")
@@ -124,6 +112,22 @@ def held_out_accuracy(classified: DataFrame) -> DataFrame:
     )
 
 
+def _labelled_buyers(
+    customers: DataFrame, tickets: DataFrame, labels: Column, seed: int
+) -> DataFrame:
+    """Each buyer's purchase history, their segment's place in ``labels``, and if it is held out."""
+    history = tickets.groupBy("customer_id").agg(
+        F.count("*").alias("purchases"),
+        F.avg("total").cast("double").alias("avg_ticket"),
+        F.to_date(F.min("ts")).alias("first_day"),
+        F.to_date(F.max("ts")).alias("last_day"),
+    )
+    label = F.array_position(labels, F.col("segment")) - 1
+    labelled = customers.select("customer_id", "segment", F.when(label >= 0, label).alias("label"))
+    held_out = F.expr(f"label IS NOT NULL AND pmod(hash(customer_id, {seed}), 5) = 0")
+    return labelled.join(history, "customer_id").withColumn("held_out", held_out)
+
+
 def _cluster_means(assigned: DataFrame, dimensions: int) -> dict[int, list[float]]:
     mean_point = F.array(*(F.expr(f"avg(point[{axis}])") for axis in range(dimensions)))
     return dict(assigned.groupBy("prediction").agg(mean_point).collect())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -26,7 +27,8 @@ def refresh_analytics(
 ) -> DataFrame:
     """Replace the three silver and eight gold datasets, and return an audit of what was stored."""
     names = datasets_in("silver", "gold")
-    build_datasets(shop, warehouse, names, rules, fingerprint(shop, rules))
+    # A mark of its own keeps datasets that feeds have changed from passing for this run's work.
+    build_datasets(shop, warehouse, names, rules, inputs=uuid.uuid4().hex)
     return with_total(warehouse.audit(names), "dataset", ["row_count"])
 
 

@@ -116,6 +116,8 @@ class Database:
         fails on the primary key, the load carries on with the rows that are still missing. If the
         table has no such key and takes them twice, the load starts over.
         """
+        if self.count(table):
+            raise ValueError(f"{table.name} must be emptied before it is loaded")
         expected, missing = rows.count(), rows
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
             try:

@@ -129,6 +129,7 @@ class ProductDemand(LiveJob):
         return self.demand.read().drop(BATCH_ID)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """Figures go first: a line stops waiting only once it has been counted."""
         with cached(batch):
             blocks = self.arrivals.blocks_of(batch)
             # What a stopped attempt at this batch stored is left out: the batch brings it again.

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from scoopmart import schemas
 from scoopmart.functions.frames import local_frame
@@ -15,6 +16,7 @@ from scoopmart.operators import screening
 from scoopmart.plans import database_sync, exporting, loading
 from scoopmart.plans.recipes import Recipes
 from scoopmart.queries import transfers
+from scoopmart.schemas import Table
 from scoopmart.sources import documents
 from scoopmart.sources.csv_records import stage_csv_files
 from scoopmart.sources.csv_tables import read_csv_table, write_csv_table
@@ -168,12 +170,29 @@ def test_reloaded_and_refused_rows_make_up_the_source(spark, shop, tiny_shop, da
 
 
 @pytest.mark.parametrize("table", [schemas.PRODUCTS, schemas.SHIFTS], ids=["keyed", "unkeyed"])
-def test_rows_that_a_lost_task_had_committed_arrive_once(spark, tiny_shop, database, table):
-    rows = ShopTables(spark, tiny_shop).read(table)
+def test_rows_of_a_lost_task_arrive_once(spark, tiny_shop, database, monkeypatch, caplog, table):
+    rows, append = ShopTables(spark, tiny_shop).read(table), Database._append
+    committed_by_lost_tasks = [frame(spark, table, shops.TINY[table.name][:2])]
+
+    def append_after_a_loss(self: Database, table: Table, missing: DataFrame) -> None:
+        while committed_by_lost_tasks:
+            append(self, table, committed_by_lost_tasks.pop())
+        append(self, table, missing)
+
+    monkeypatch.setattr(Database, "_append", append_after_a_loss)
     database.create_missing([table])
-    database.load(table, frame(spark, table, shops.TINY[table.name][:2]))
     database.load(table, rows)
+
     assert values(database.read(table)) == values(rows)
+    assert table.name in caplog.text
+
+
+def test_a_table_that_holds_rows_is_not_loaded(shop, database):
+    database.create_missing([schemas.PRODUCTS])
+    database.execute(["INSERT INTO products (product_id) VALUES (500)"])
+    with pytest.raises(ValueError, match="must be emptied"):
+        database.load(schemas.PRODUCTS, shop.products)
+    assert values(database.read(schemas.PRODUCTS), "product_id") == [(500,)]
 
 
 def test_database_times_are_not_shifted_by_the_zone_of_the_jvm(spark, database):
@@ -182,8 +201,8 @@ def test_database_times_are_not_shifted_by_the_zone_of_the_jvm(spark, database):
     zones.setDefault(zones.getTimeZone("America/New_York"))
     try:
         database.create_missing([schemas.CUSTOMERS, schemas.TICKETS])
-        database.execute([f"INSERT INTO tickets (ticket_id, ts) VALUES (1, '{booked}')"])
         database.load(schemas.TICKETS, frame(spark, schemas.TICKETS, [(2, booked)]))
+        database.execute([f"INSERT INTO tickets (ticket_id, ts) VALUES (1, '{booked}')"])
         assert values(database.read(schemas.TICKETS).selectExpr("string(ts)")) == [(booked,)] * 2
     finally:
         zones.setDefault(usual)
