@@ -12,7 +12,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoopmart.llm import bpe, embedding_dedup, line_dedup, secret_scan, simhash, substring_dedup
+from scoopmart.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    quality,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from scoopmart.llm.vocabulary import Vocabulary, load_vocabulary
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -67,6 +78,11 @@ def default_vocabulary(folder: str | None = None) -> Vocabulary:
     return load_vocabulary(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in one of ``folds`` parts, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, counts and a digest of the base rules' secrets, and all rules' spans."""
     found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
@@ -92,6 +108,21 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_dedup.embedding_groups(read_table(spark, folder, "embeddings"), threshold=0.95)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its toxicity by a model that did not see the labels of one fifth of them."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    unseen = held_out(folds=5, fold=0)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~unseen)))
+    return scored.select("doc_id", unseen.alias("held_out"), "score", "predicted")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language by a model that did not see one quarter of them."""
+    docs, unseen = read_table(spark, folder, "documents"), held_out(folds=4, fold=2)
+    guessed = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~unseen)))
+    return guessed.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of their decoded text."""
     docs = read_table(spark, folder, "documents")
@@ -115,6 +146,18 @@ def deduped_substrings(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item, and the closest copy that it has."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its quality by a model that learned from heuristics, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    return quality.score_quality(docs, quality.fit_quality(docs))
+
+
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its fingerprint and the group of those within four bits of one another."""
     docs = read_table(spark, folder, "documents")
