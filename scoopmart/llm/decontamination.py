@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from scoopmart.llm.alignment import MATCH, align
 from scoopmart.llm.arrays import from_lists, offsets_of, ranges, to_lists
 from scoopmart.llm.frames import (
+    HOT_KEYS,
     ROW_KEY,
     ROW_KEY_SCHEMA,
     keyed_rows,
@@ -36,6 +37,7 @@ from scoopmart.workspace import checkpoint
 _CONTEXT_WORDS = 4
 # An edited copy is looked for up to so many times the item's length from its seeds.
 _REACH = 1.5
+_BROADCAST_WORDS = 1 << 20
 _PASSAGE_SCHEMA = (
     f"{ROW_KEY_SCHEMA}, start long, passage array<long>, hits array<struct<seed: long, at: long>>"
 )
@@ -150,10 +152,9 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFra
         .agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
     )
     wanted = items.join(met.groupBy("item").agg(F.count("*").alias("uses")), "item")
-    pairs = look_up(met, wanted.drop("seeds"), "item").join(
-        passages.drop("hits"), [*ROW_KEY, "start"]
-    )
-    scored = pairs.mapInArrow(
+    hot_items = max(1, min(HOT_KEYS, _BROADCAST_WORDS // (longest + 1)))
+    pairs = look_up(met, checkpoint(wanted.drop("seeds")), "item", hot_items)
+    scored = pairs.join(passages.drop("hits"), [*ROW_KEY, "start"]).mapInArrow(
         _align_pairs,
         f"{ROW_KEY_SCHEMA}, item long, item_id long, "
         "similarity double, score long, start_word long, end_word long",

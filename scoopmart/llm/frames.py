@@ -22,8 +22,7 @@ ROW_KEY_SCHEMA = "row_id long, text_hash int"
 # Stands in for a null id, and sorts after all others.
 NO_ID = (1 << 63) - 1
 
-# A key that is not among so many busiest keys holds less than one in so many rows.
-_HOT_KEYS = 4096
+HOT_KEYS = 4096
 
 
 def document_text() -> Column:
@@ -52,15 +51,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs, F.struct("*").alias("row")).select(*ROW_KEY, "row")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows, of which any number may share a key, to a table with one row for each key.
+def look_up(rows: DataFrame, table: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """Inner join of rows, of which any number may share a key, to a table with one row per key.
 
-    The table's column ``uses`` says how many rows have the key. A fixed number of the busiest
-    keys are broadcast, and only the rows of the others are shuffled. Both frames are read twice,
-    so they should be cheap to read.
+    The table's column ``uses`` says how many rows have the key. Keys with more than one in
+    ``hot_keys`` of all uses, of which there can only be fewer than that, are broadcast, and only
+    the rows of the others are shuffled. Both frames are read more than once.
     """
-    hot = F.broadcast(table.orderBy(F.desc("uses"), key).limit(_HOT_KEYS))
-    others = rows.join(hot, key, "left_anti").join(table, key, how)
+    hot = F.broadcast(table.where(F.col("uses") > table.agg(F.sum("uses") / hot_keys).scalar()))
+    others = rows.join(hot, key, "left_anti").join(table, key)
     return rows.join(hot, key).unionByName(others)
 
 

@@ -126,7 +126,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: i
     labelled = distinct.join(components, "node", "left").select(
         "fingerprint", "uses", F.coalesce("component_id", "node").alias("component_id")
     )
-    return look_up(rows, labelled, "fingerprint")
+    return look_up(rows, checkpoint(labelled), "fingerprint")
 
 
 def _link_tiles(
