@@ -61,9 +61,12 @@ def dedup_substrings(docs: DataFrame, window: int = 35) -> DataFrame:
 def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The stretches whose anchor stands more than once.
 
-    Where an anchor has several signatures, at least one stretch of each is marked ``varied``.
+    Where an anchor has several signatures, at least one stretch of each is marked ``varied``. The
+    sort makes a task that is run again form the same batches, and so give the same salts.
     """
-    stretches = texts.mapInArrow(partial(_salted_stretches, window=window), _STRETCH_SCHEMA)
+    stretches = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
+        partial(_salted_stretches, window=window), _STRETCH_SCHEMA
+    )
     together = Window.partitionBy("anchor", "salt")
     shared = (F.col("salt") > 0) | (F.sum("repeats").over(together) > 1)
     differ = F.min("signature").over(together) != F.max("signature").over(together)
@@ -73,10 +76,11 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
 
 def _unrepeated_windows(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
     """Per row, as ``cleared``, the windows that share their anchor and yet stand only once."""
+    place = (*ROW_KEY, "start", "windows")
     distinct = shared.groupBy("anchor", "signature").agg(
         F.sum("repeats").alias("copies"),
         F.max("varied").alias("varied"),
-        *(F.first(name).alias(name) for name in (*ROW_KEY, "start", "windows")),
+        *(F.min_by(name, F.xxhash64(*place)).alias(name) for name in place),
     )
     stretches = F.collect_list(F.struct("start", "windows", "anchor", "copies")).alias("stretches")
     open_stretches = distinct.where("varied").groupBy(*ROW_KEY).agg(stretches)
