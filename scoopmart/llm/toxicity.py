@@ -31,9 +31,11 @@ _TYPICAL_WORDS = 200
 # The G statistic at which a lean towards toxic texts is significant, with p = 0.001.
 _MIN_G = 10.83
 _MAX_FEATURES = 20_000
+# One text is at most so many pieces of evidence for a feature, however often it repeats it.
+_MAX_EVIDENCE = 3
 # Features whose odds are so many natural logarithms higher in toxic texts count in full.
 _FULL_LEAN = 4.0
-_L1, _L2 = 0.2, 0.02
+_L1, _L2 = 0.05, 0.02
 
 
 @dataclass(frozen=True)
@@ -138,9 +140,10 @@ def _telling_features(counts: Sparse, toxic: np.ndarray) -> tuple[np.ndarray, np
 
     Without this, the thousands of harmless words of a long text would drown its few insults.
     """
-    in_toxic = counts.columns[(toxic > 0)[counts.rows]]
+    evidence = np.minimum(counts.values, _MAX_EVIDENCE)
+    in_toxic = np.repeat(counts.columns, evidence * (toxic > 0)[counts.rows])
     features, bad = np.unique(np.append(in_toxic, _LENGTH_FEATURE), return_counts=True)
-    everywhere = np.sort(np.append(counts.columns, np.int32(_LENGTH_FEATURE)))
+    everywhere = np.sort(np.append(np.repeat(counts.columns, evidence), np.int32(_LENGTH_FEATURE)))
     both = np.searchsorted(everywhere, features, "right") - np.searchsorted(everywhere, features)
     good, share = both - bad, (len(in_toxic) + 1) / (len(everywhere) + 1)
     g = 2 * bad * np.log(bad / (both * share))
