@@ -81,8 +81,8 @@ def embedding_groups(
     Returns for every row ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id
     that links lead to) and ``kept`` (whether that is its own). A vector that is null, empty or zero
     or has a null or non-finite component links with nothing, and neither do vectors of different
-    lengths. A repeated row is a copy like any other. Rows without an id link like others; a group
-    of only those has a null id.
+    lengths. A repeated row is a copy like any other. A row without an id cannot be linked to: it is
+    kept as a group of its own, with a null id.
 
     Equal vectors are searched once. A task holds about ``tile_rows`` residents at a time and emits
     link counts and a spanning forest, never the pairs. ``block_size`` is a power of two.
@@ -90,10 +90,11 @@ def embedding_groups(
     if block_size.bit_count() != 1 or not -1 <= threshold <= 1:
         raise ValueError("block_size must be a power of two and threshold a cosine")
     digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
+    linkable = F.col("vec_id").isNotNull() & _is_usable(F.col("embedding"))
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         id_or_last("vec_id").alias("row_id"),
-        F.when(_is_usable(F.col("embedding")), digest).alias("digest"),
+        F.when(linkable, digest).alias("digest"),
         F.col("embedding").alias("embedding"),
     )
     distinct = checkpoint(
@@ -238,7 +239,8 @@ def _tile_links(
     for left, right, pairs in _range_join(points[:, block].copy(), *sides, space.budget):
         pairs &= ~resident[right] | (vectors[left, None] < vectors[right])
         for earlier in range(block):
-            pairs &= _squared_distances(points[left, earlier], points[right, earlier]) > space.budget
+            there = _squared_distances(points[left, earlier], points[right, earlier])
+            pairs &= there > space.budget
         pairs &= units[left] @ units[right].T >= space.threshold
         down, across = np.nonzero(pairs)
         yield left[down], right[across]

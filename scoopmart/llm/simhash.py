@@ -43,7 +43,7 @@ def simhash_groups(
     text shorter than a shingle is its own shingle, and one that is null or has no word gets the
     fingerprint 0. Fingerprints that differ in at most ``max_distance`` bits are linked, and
     ``component_id`` is the smallest ``doc_id`` that links lead to. Repeated rows get repeated
-    results. Rows without an id link like others; a group of only those has a null id.
+    results. A row without an id cannot be linked to: it is a group of its own, with a null id.
 
     Equal fingerprints are searched once. A bucket with more than ``tile_rows`` distinct ones is
     spread over several tasks, which emit a spanning forest and never the pairs.
@@ -119,14 +119,16 @@ def near_links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFr
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
     fingerprint = per_text(partial(fingerprints, shingle_words=shingle_words), "long")
     rows = checkpoint(keyed_texts(docs, fingerprint.alias("fingerprint")).drop("text"))
+    named = rows.where("doc_id IS NOT NULL")
     distinct = checkpoint(
-        rows.groupBy("fingerprint").agg(F.min("row_id").alias("node"), F.count("*").alias("uses"))
+        named.groupBy("fingerprint").agg(F.min("row_id").alias("node"), F.count("*").alias("uses"))
     )
     components = connected_components(near_links(distinct, max_distance, tile_rows))
     labelled = distinct.join(components, "node", "left").select(
         "fingerprint", "uses", F.coalesce("component_id", "node").alias("component_id")
     )
-    return look_up(rows, checkpoint(labelled), "fingerprint")
+    alone = rows.where("doc_id IS NULL").withColumn("component_id", F.col("row_id"))
+    return look_up(named, checkpoint(labelled), "fingerprint").drop("uses").unionByName(alone)
 
 
 def _link_tiles(
