@@ -34,6 +34,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
     ``with_decoded`` adds what ``decode`` makes of them as ``decoded``, in the same pass. A special
     token in a text gets its own id. A null or empty text has no ids. Every row is encoded on its
     own, whatever its id. Of equal pairs that overlap, the leftmost merges.
+
+    The ids are those of the ``tokenizers`` library, except for the newest Unicode characters, on
+    which its tables and Python's differ.
     """
 
     def encode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:

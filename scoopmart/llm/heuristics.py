@@ -16,7 +16,7 @@ from scoopmart.llm.words import split_words
 BAD, ABSTAIN, GOOD = range(3)
 
 # The label model's prior weighs as much as this share of the texts.
-_PRIOR_SHARE = 0.01
+_PRIOR_SHARE = 0.003
 
 
 def _table(characters: str) -> np.ndarray:
@@ -86,6 +86,10 @@ class Labeller:
         return np.select(cases, [ABSTAIN, BAD, GOOD], ABSTAIN)
 
 
+def _ends_in_a_doubled_mark(facts: WordFacts) -> np.ndarray:
+    return _PUNCTUATION[facts.last] & (facts.last == facts.before_last)
+
+
 def _is_not_prose(facts: WordFacts) -> np.ndarray:
     ends_in_letters = _LOWER[facts.last] | _LOWER[facts.before_last] | (facts.lengths <= 2)
     return ~(_LETTER[facts.first] & ends_in_letters)
@@ -102,7 +106,7 @@ def _is_overused(facts: WordFacts) -> np.ndarray:
 LABELLERS = (
     Labeller("symbols", lambda f: _SYMBOL[f.first] | _SYMBOL[f.last], 0.03, 0.25),
     Labeller("unlettered_ends", lambda f: ~_LETTER[f.last] & ~_LETTER[f.before_last], 0.1, 0.35),
-    Labeller("doubled_marks", lambda f: _PUNCTUATION[f.last] & (f.last == f.before_last), 0.02, 0.2),
+    Labeller("doubled_marks", _ends_in_a_doubled_mark, 0.02, 0.2),
     Labeller("capitals", lambda f: _UPPER[f.first] & _UPPER[f.second], 0.05, 0.3),
     Labeller("not_prose", _is_not_prose, 0.15, 0.35),
     Labeller("no_function_words", _is_no_function_word, 0.85, 0.93, min_words=20),

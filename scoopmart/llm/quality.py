@@ -76,9 +76,10 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """For every row ``doc_id``, the ``score`` of its whole text, and ``kept``: from ``threshold`` up.
+    """For every row ``doc_id``, the ``score`` of its whole text, and whether it is ``kept``.
 
-    A text that is null or has no word scores 0. Every row is scored on its own, whatever its id.
+    A text is kept from a score of ``threshold`` up; one that is null or has no word scores 0. Every
+    row is scored on its own, whatever its id.
     """
     scored = docs.select("doc_id", _score(model).alias("score"))
     return scored.withColumn("kept", F.col("score") >= threshold)

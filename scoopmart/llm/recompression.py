@@ -25,7 +25,7 @@ _GROWTH = 4 / 3
 
 
 class Symbols(NamedTuple):
-    """Names, the words ``first`` to ``last`` that they stand for, and contexts ``low`` to ``high``."""
+    """Each stands for the words ``first`` to ``last``, in the context ``low`` to ``high``."""
 
     names: np.ndarray
     first: np.ndarray
@@ -115,7 +115,7 @@ def _highest_over_ranges(
 ) -> np.ndarray:
     """For each position, the highest value whose range holds it.
 
-    A range is two overlapping blocks of a power of two, and blocks hand their value to their halves.
+    A range is two overlapping blocks of a power of two, and a block hands its value to its halves.
     """
     power = np.frexp(ends - starts)[1].astype(np.int64) - 1
     blocks = np.zeros((power.max(initial=0) + 1, size), dtype=values.dtype)

@@ -114,7 +114,10 @@ def train(counts: Sparse, swapped: Sparse, toxic: np.ndarray, fairness: float) -
 
     def penalty_gradient(weights: np.ndarray) -> np.ndarray:
         unfairness = changes.transposed_times(paired * changes.times(weights), len(weights))
-        return 2 * fairness * unfairness + _L1 * np.sign(weights) + _L2 * weights
+        gradient = 2 * fairness * unfairness + _L1 * np.sign(weights) + _L2 * weights
+        # Length may excuse a text, but must not accuse it.
+        gradient[_LENGTH_FEATURE] += len(toxic) * max(weights[_LENGTH_FEATURE], 0)
+        return gradient
 
     weights, bias = fit_logistic(inputs, toxic, len(features), penalty_gradient)
     return ToxicityModel(features, weights * scales, bias)

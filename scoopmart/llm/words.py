@@ -22,7 +22,7 @@ def _byte_table(separators: str, fold_case: bool) -> bytes:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``offsets[t]:offsets[t + 1]``.
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` begins with word ``offsets[t]``.
 
     Every word is followed by a space, and eight bytes can be read from anywhere in it.
     """
