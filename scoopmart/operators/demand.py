@@ -18,6 +18,7 @@ from scoopmart.functions.shop import is_holiday
 from scoopmart.operators.sales import daily_sales
 from scoopmart.workspace import checkpoint
 
+_FIT_ITERATIONS = 100
 _FACTOR_SCHEMA = "term string, multiplier double, days bigint"
 
 
@@ -74,7 +75,7 @@ def demand_factor_model(
 
     Every open day with both weather readings is one observation. The ``intercept`` is the tickets
     of an ordinary day, and ``heat`` multiplies once per degree. There are no rows if the days do
-    not tell the terms apart, as when it never rained.
+    not tell the terms apart, as when it never rained. A fit that does not converge raises.
     """
     terms = {"heat": _heat(rules), **_conditions(rules)}
     observed = daily_context.dropna(subset=["temperature", "precipitation"])
@@ -91,10 +92,12 @@ def demand_factor_model(
         return local_frame(tickets.sparkSession, [], _FACTOR_SCHEMA)
 
     regression = GeneralizedLinearRegression(
-        family="poisson", link="log", labelCol="tickets", regParam=0.0, tol=1e-9, maxIter=100
+        family="poisson", link="log", labelCol="tickets", tol=1e-9, maxIter=_FIT_ITERATIONS
     )
     assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
     model = regression.fit(assembler.transform(observations))
+    if model.summary.numIterations >= _FIT_ITERATIONS:
+        raise ArithmeticError(f"the demand factors have not converged in {_FIT_ITERATIONS} passes")
     coefficients = zip(["intercept", *terms], [model.intercept, *model.coefficients])
     days = int(gram[0, 0])
     rows = [(term, math.exp(coefficient), days) for term, coefficient in coefficients]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -19,17 +20,19 @@ from scoopmart.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-# k-means spends most of its passes on the last few points. It is stopped early, and started again
-# with a tighter tolerance only if a cluster is needlessly empty or too few points have settled.
-_CLUSTERING_TOLERANCES = (0.015, 0.005, 0.001, 0.0, 0.0)
+# k-means spends most of its passes on the last few points. It is stopped early, and carried on
+# from its centres only while a cluster is needlessly empty or too few points have settled.
+_ROUGH_TOLERANCE = 0.015
 _SETTLED_SHARE = 0.985
+_CLASSIFIER_ITERATIONS = 200
 
 
 def customer_clusters(tickets: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
     """Buyers grouped by k-means on the standardized logarithms of frequency, spend and recency.
 
     Only dated tickets with a positive total count. Clusters are numbered from the one that buys
-    least often to the one that buys most often.
+    least often to the one that buys most often. The result is always settled: nearly every buyer is
+    nearest to their own cluster's mean, and no cluster is empty while points differ.
     """
     buyers = checkpoint(
         dated(tickets)
@@ -52,16 +55,9 @@ def customer_clusters(tickets: DataFrame, clusters: int = 4, seed: int = 7) -> D
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     scaled = scaler.fit(unscaled).transform(unscaled)
     points = scaled.withColumn("point", vector_to_array("features"))
-    for attempt, tolerance in enumerate(_CLUSTERING_TOLERANCES):
-        # The block solver fails when there are fewer distinct points than clusters.
-        k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=300, tol=tolerance, solver="row")
-        assigned = k_means.fit(points).transform(points)
-        means = _cluster_means(assigned, len(measures))
-        complete = len(means) == clusters or len(means) == points.select("point").distinct().count()
-        if complete and _settled_share(assigned, means) >= _SETTLED_SHARE:
-            break
-    else:
-        log.warning("the clusters have not settled after %d attempts", attempt + 1)
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, tol=_ROUGH_TOLERANCE, solver="row")
+    assigned, means = _settled(k_means.fit(points).transform(points), clusters, len(measures))
     numbers = {found: number for number, found in enumerate(sorted(means, key=means.get))}
     return assigned.select(*measured.columns, look_up("prediction", numbers, None).alias("cluster"))
 
@@ -98,9 +94,13 @@ def segment_classifier(
     stages = [
         OneHotEncoder(inputCol="doublings", outputCol="frequency_band", handleInvalid="keep"),
         VectorAssembler(inputCols=[*measures, "frequency_band"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.002, maxIter=40, tol=1e-4),
+        LogisticRegression(
+            family="multinomial", regParam=0.002, maxIter=_CLASSIFIER_ITERATIONS, tol=1e-4
+        ),
     ]
     model = Pipeline(stages=stages).fit(described.where(trains))
+    if model.stages[-1].summary.totalIterations >= _CLASSIFIER_ITERATIONS:
+        log.warning("the segment classifier has not converged in %d passes", _CLASSIFIER_ITERATIONS)
     predicted = F.get(labels, F.col("prediction").cast("int"))
     return model.transform(described).select(*kept, predicted.alias("predicted_segment"))
 
@@ -128,17 +128,30 @@ def _labelled_buyers(
     return labelled.join(history, "customer_id").withColumn("held_out", held_out)
 
 
-def _cluster_means(assigned: DataFrame, dimensions: int) -> dict[int, list[float]]:
+def _settled(
+    assigned: DataFrame, clusters: int, dimensions: int
+) -> tuple[DataFrame, dict[int, list[float]]]:
+    """Carry k-means on until it has settled. Every pass lowers the squared error, so this ends."""
     mean_point = F.array(*(F.expr(f"avg(point[{axis}])") for axis in range(dimensions)))
-    return dict(assigned.groupBy("prediction").agg(mean_point).collect())
-
-
-def _settled_share(assigned: DataFrame, means: dict[int, list[float]]) -> float:
-    """The share of points to which no other cluster's mean is nearer than their own cluster's."""
-    distances = {
-        cluster: " + ".join(f"pow(point[{axis}] - ({at}D), 2)" for axis, at in enumerate(mean))
-        for cluster, mean in means.items()
-    }
-    own = " ".join(f"WHEN {cluster} THEN {distance}" for cluster, distance in distances.items())
-    nearest = f"array_min(array({', '.join(distances.values())}))"
-    return assigned.selectExpr(f"avg(double(CASE prediction {own} END <= {nearest}))").first()[0]
+    points = assigned.drop("prediction")
+    while True:
+        means = dict(assigned.groupBy("prediction").agg(mean_point).collect())
+        nearest = _nearest(means)
+        if len(means) < clusters and len(means) < points.select("point").distinct().count():
+            unused = min(set(range(clusters)) - set(means))
+            means[unused] = points.agg(F.max_by("point", nearest["distance"])).first()[0]
+        else:
+            stays = (nearest["cluster"] == F.col("prediction")).cast("double")
+            if assigned.agg(F.avg(stays)).first()[0] >= _SETTLED_SHARE:
+                return assigned, means
+        assigned = points.withColumn("prediction", _nearest(means)["cluster"])
+
+
+def _nearest(means: dict[int, Sequence[float]]) -> Column:
+    """The squared ``distance`` from a point to the nearest mean, and that mean's ``cluster``."""
+
+    def distance(mean: Sequence[float]) -> str:
+        return " + ".join(f"pow(point[{axis}] - ({at}D), 2)" for axis, at in enumerate(mean))
+
+    each = (f"struct({distance(mean)} AS distance, {n} AS cluster)" for n, mean in means.items())
+    return F.expr(f"array_min(array({', '.join(each)}))")

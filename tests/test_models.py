@@ -21,7 +21,9 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_buyers_lie_nearest_to_their_own_cluster(spark, folder):
+@pytest.mark.parametrize("tolerance", [0.015, 1e9], ids=["usual start", "start after one pass"])
+def test_buyers_lie_nearest_to_their_own_cluster(spark, folder, monkeypatch, tolerance):
+    monkeypatch.setattr(segmentation, "_ROUGH_TOLERANCE", tolerance)
     rows = values(customers.customer_clusters(spark, folder))
     measures = run_sql(
         folder,
@@ -48,6 +50,21 @@ def test_there_are_as_many_clusters_as_distinct_buyers_up_to_four(spark, totals)
     assert len(pairs) == len({cluster for _, cluster in pairs}) == len(set(totals))
 
 
+def test_empty_clusters_are_filled_from_the_farthest_points(spark):
+    points = spark.range(30).selectExpr("array(double(id div 10)) AS point", "0 AS prediction")
+    _, means = segmentation._settled(points, clusters=4, dimensions=1)
+    assert sorted(means.values()) == [[0], [1], [2]]
+
+
+def test_a_fit_that_runs_out_of_passes_is_not_passed_off(spark, odd_shop, monkeypatch, caplog):
+    monkeypatch.setattr(demand, "_FIT_ITERATIONS", 2)
+    monkeypatch.setattr(segmentation, "_CLASSIFIER_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        operations.demand_factor_model(spark, odd_shop)
+    customers.segment_classifier(spark, odd_shop)
+    assert "not converged" in caplog.text
+
+
 def test_two_buyers_who_differ_in_everything_make_two_clusters(spark, tiny_shop):
     clustered = customers.customer_clusters(spark, tiny_shop)
     assert values(clustered) == [(1, 3, 87, 0, 1), (2, 2, 45, 305, 0)]
