@@ -118,6 +118,7 @@ class Database:
         """
         if self.count(table):
             raise ValueError(f"{table.name} must be emptied before it is loaded")
+        self._require_storable_times(table, rows)
         expected, missing = rows.count(), rows
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
             try:
@@ -147,6 +148,16 @@ class Database:
                 raise
             connection.commit()
 
+    def _require_storable_times(self, table: Table, rows: DataFrame) -> None:
+        """Derby would move a time that daylight saving skips in the JVM's zone by an hour."""
+        zone = self.spark._jvm.java.time.ZoneId.systemDefault()
+        if not self._is_derby or zone.getRules().isFixedOffset():
+            return
+        for name in (f.name for f in table.fields if f.data_type == schemas.SHOP_TIME):
+            stored = f"convert_timezone('UTC', '{zone}', convert_timezone('{zone}', 'UTC', {name}))"
+            if moved := rows.where(f"{stored} <> {name}").first():
+                raise ValueError(f"Derby cannot store {moved[name]} in {zone}; run the JVM in UTC")
+
     def _append(self, table: Table, rows: DataFrame) -> None:
         rows = rows.select(*table.columns)
         for part in _without_null_text(times_as_text(rows)) if self._is_derby else [rows]:
