@@ -81,13 +81,11 @@ def count_companions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         basket_end = np.repeat(np.cumsum(sizes), sizes)
         places_by_product = np.split(np.argsort(codes), np.cumsum(holders)[:-1])
 
-        cells = []
         for product, places in zip(products, places_by_product):
             lengths = basket_end[places] - places
             rest_of_basket = np.arange(lengths.sum()) + np.repeat(
                 basket_end[places] - np.cumsum(lengths), lengths
             )
             companions, counts = np.unique(codes[rest_of_basket], return_counts=True)
-            cells.append(np.stack([np.full(len(counts), product), products[companions], counts]))
-        if cells:
-            yield pa.record_batch(list(np.hstack(cells)), names)
+            cells = [np.full(len(counts), product), products[companions], counts]
+            yield pa.record_batch(cells, names)

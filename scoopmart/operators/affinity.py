@@ -27,15 +27,27 @@ def product_sets(lines: DataFrame) -> DataFrame:
     return lines.groupBy("ticket_id").agg(items).select("items")
 
 
-def product_pairs(lines: DataFrame) -> DataFrame:
+def product_pairs(lines: DataFrame, basket_part: int = 1024) -> DataFrame:
     """Every two products that share a basket, with the confidence both ways and the lift.
 
     Tasks count co-occurrences over whole batches of baskets, so no basket is expanded into rows of
-    pairs, and what is shuffled after the baskets follows the size of the catalog.
+    pairs, and what is shuffled after the baskets follows the size of the catalog. A ticket with
+    more than ``basket_part`` lines is cut into parts, which needs doing only if there are that many
+    products at all.
     """
-    partial_counts = product_sets(lines).mapInArrow(
-        kernels.count_companions, "product_a bigint, product_b bigint, baskets bigint"
-    )
+    if lines.select("product_id").distinct().count() <= basket_part:
+        partial_counts = _pairs_of_whole_baskets(lines)
+    else:
+        sizes = lines.groupBy("ticket_id").agg(F.ceil(F.count("*") / basket_part).alias("parts"))
+        large = checkpoint(sizes.where("parts > 1"))
+        marked = join_lookup(lines, large, "ticket_id", row_key=["product_id"])
+        partial_counts = stack(
+            [
+                _pairs_of_whole_baskets(marked.where("parts IS NULL")),
+                pairs_of_large_baskets(marked.where("parts IS NOT NULL")),
+                large.selectExpr("1L AS baskets"),
+            ]
+        )
     cells = checkpoint(
         partial_counts.groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets"))
     )
@@ -55,6 +67,28 @@ def product_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
+def pairs_of_large_baskets(lines: DataFrame) -> DataFrame:
+    """The pairs of baskets that are cut into ``parts``, every two of which meet in some task."""
+    own, other = F.pmod(F.xxhash64("product_id"), F.col("parts")), F.col("other")
+    tiles = lines.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "ticket_id", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
+        F.when(own <= other, F.col("product_id")).alias("a"),
+        F.when(own >= other, F.col("product_id")).alias("b"),
+    )
+    # A fixed number of partitions, which Spark would otherwise merge for their few input rows.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ("ticket_id", "low", "high")
+    return (
+        tiles.repartition(partitions, *tile)
+        .groupBy(*tile)
+        .agg(F.collect_set("a").alias("a"), F.collect_set("b").alias("b"))
+        .withColumn("a", F.explode("a"))
+        .withColumn("b", F.explode("b"))
+        .where("low < high OR a <= b")
+        .selectExpr("least(a, b) AS product_a", "greatest(a, b) AS product_b", "1L AS baskets")
+    )
+
+
 def frequent_baskets(
     lines: DataFrame, min_support: Decimal = Decimal("0.001"), min_baskets: int = 10
 ) -> DataFrame:
@@ -94,6 +128,12 @@ def frequent_baskets(
     )
 
 
+def _pairs_of_whole_baskets(lines: DataFrame) -> DataFrame:
+    return product_sets(lines).mapInArrow(
+        kernels.count_companions, "product_a bigint, product_b bigint, baskets bigint"
+    )
+
+
 def _distinct_baskets(lines: DataFrame, needed: int) -> DataFrame:
     """Each different basket with its count, less the products that have too few lines to matter."""
     common = lines.groupBy("product_id").count().where(F.col("count") >= needed).drop("count")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 _SLICES_PER_PARTITION = 4
 _MINIMUM_SLICES = 256
+# Eight megabytes of ids.
+_BROADCAST_IDS = 1_000_000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -25,8 +27,10 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = max(_MINIMUM_SLICES, _SLICES_PER_PARTITION * partitions)
-    slice_rows = facts.agg(F.expr(f"count(*) div {slices} + 1")).scalar()
-    sized = facts.groupBy(key).count().select(key, F.ceil(F.col("count") / slice_rows))
+    # Both uses of the counts share one shuffle, so the facts are scanned once.
+    counts = facts.groupBy(key).count()
+    slice_rows = counts.agg(F.expr(f"sum(count) div {slices} + 1")).scalar()
+    sized = counts.select(key, F.ceil(F.col("count") / slice_rows))
     return sized.toDF(key, "pieces").where("pieces > 1")
 
 
@@ -58,3 +62,14 @@ def join_lookup(
     salted_facts = facts.join(hot, key, "left").withColumn("salt", salt).drop("pieces")
     salted_lookup = lookup.join(hot, key, "left").withColumn("salt", every_salt).drop("pieces")
     return salted_facts.join(salted_lookup, [key, "salt"], how).drop("salt")
+
+
+def only_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of a table whose id also stands in ``wanted``, which is counted and so read twice.
+
+    Up to a fixed number the ids are broadcast, so that a small change never shuffles a large table.
+    """
+    ids, count = wanted.select(column).distinct(), wanted.count()
+    if count > _BROADCAST_IDS:
+        return join_lookup(table, ids, column, "inner", row_key=table.columns)
+    return table.join(F.broadcast(ids), column, "left_semi") if count else table.limit(0)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopmart import files, schemas, workspace
-from scoopmart.operators.affinity import frequent_baskets
+from scoopmart.operators.affinity import frequent_baskets, pairs_of_large_baskets, product_pairs
 from scoopmart.operators.joins import fits_broadcast, hot_keys, join_lookup
 from scoopmart.queries import all_queries
 from scoopmart.session import run_concurrently
 from scoopmart.sources.database import embedded_database
 from tests import shops
+from tests.costs import measured
 from tests.support import values, write_table
 
 QUERIES = all_queries()
@@ -38,8 +39,10 @@ def skewed_facts(spark) -> DataFrame:
     return spark.range(FACT_ROWS).selectExpr("id AS ticket_id", customer)
 
 
-def test_only_keys_with_a_large_share_are_hot(skewed_facts):
-    assert values(hot_keys(skewed_facts, "customer_id"), "customer_id") == [(1,), (None,)]
+def test_one_scan_finds_the_keys_with_a_large_share(spark, skewed_facts, tmp_path):
+    with measured(spark, tmp_path / "events") as cost:
+        assert values(hot_keys(skewed_facts, "customer_id"), "customer_id") == [(1,), (None,)]
+    assert cost.read == FACT_ROWS
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -95,6 +98,17 @@ def test_a_ticket_with_countless_rare_products_does_not_burden_frequent_sets(spa
     assert values(found) == [("1", 1, 20, 1), ("1,2", 2, 20, 1), ("2", 1, 20, 1)]
 
 
+def test_the_pairs_of_a_huge_basket_are_spread_over_tasks_and_stay_the_same(spark):
+    ordinary = spark.range(1, 20).selectExpr("id AS ticket_id", "stack(2, 1L, id) AS product_id")
+    huge = spark.range(310).selectExpr("0L AS ticket_id", "id % 300 AS product_id")
+    lines = ordinary.union(huge)
+    assert values(product_pairs(lines, basket_part=32)) == values(product_pairs(lines))
+
+    pairs = pairs_of_large_baskets(huge.withColumn("parts", F.lit(10)))
+    task_rows = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(task_rows) < 0.3 * sum(task_rows)
+
+
 def test_a_small_lookup_is_broadcast_without_counting_keys(spark, skewed_facts, plan):
     lookup = spark.range(10).toDF("customer_id")
     explained = plan(join_lookup(skewed_facts, lookup, "customer_id"))
