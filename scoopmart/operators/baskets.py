@@ -11,7 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoopmart.functions.exact import mean, percent, ratio, sum_or_zero
+from scoopmart.functions.distinct import count_distinct_ids
+from scoopmart.functions.exact import percent, ratio, sum_or_zero
 from scoopmart.functions.frames import stack, stack_tagged
 from scoopmart.functions.ranking import over_report
 from scoopmart.operators.quantiles import exact_quantiles
@@ -33,8 +34,10 @@ BASKET_SHAPES = {
 
 def mean_basket_size(lines: DataFrame) -> DataFrame:
     """``avg_lines`` and ``avg_units`` of ``basket_summary`` alone, which need no tickets."""
-    return _sizes(lines).agg(
-        mean("line_count").alias("avg_lines"), mean("units").alias("avg_units")
+    sums = lines.agg(F.count("*").alias("lines"), sum_or_zero("quantity").alias("units"))
+    return stack([sums, count_distinct_ids(lines, [], "ticket_id", "baskets")]).agg(
+        ratio("sum(lines)", "sum(baskets)").alias("avg_lines"),
+        ratio("sum(units)", "sum(baskets)").alias("avg_units"),
     )
 
 
@@ -50,7 +53,8 @@ def basket_size_distribution(tickets: DataFrame, lines: DataFrame) -> DataFrame:
 
 def basket_by_segment(tickets: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Mean lines, units and total per basket for each customer segment."""
-    return _by_segment(_baskets(tickets, lines).groupBy("customer_id").agg(*_tally()), customers)
+    by_customer = _baskets(tickets, lines).groupBy("customer_id").agg(*_tally())
+    return _by_segment(by_customer.join(customers, "customer_id"))
 
 
 def basket_report(tickets: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -60,11 +64,18 @@ def basket_report(tickets: DataFrame, lines: DataFrame, customers: DataFrame) ->
     grouped = _baskets(tickets, lines).groupingSets([[name] for name in grains], *grains)
     tallies = checkpoint(grouped.agg(grain.alias("grain"), *_tally()))
     by_total, by_line_count, by_customer = (tallies.where(f"grain = '{name}'") for name in grains)
+    return report_of_tallies(by_total, by_line_count, by_customer.join(customers, "customer_id"))
+
+
+def report_of_tallies(
+    by_total: DataFrame, by_line_count: DataFrame, by_customer: DataFrame
+) -> DataFrame:
+    """``basket_report`` from the tallies of each total, number of lines and customer."""
     return stack_tagged(
         {
             "overall": _summary(by_total),
             "by_line_count": _distribution(by_line_count),
-            "by_segment": _by_segment(by_customer, customers),
+            "by_segment": _by_segment(by_customer),
         }
     )
 
@@ -117,6 +128,5 @@ def _distribution(by_line_count: DataFrame) -> DataFrame:
     )
 
 
-def _by_segment(by_customer: DataFrame, customers: DataFrame) -> DataFrame:
-    segments = customers.where("segment IS NOT NULL").select("customer_id", "segment")
-    return by_customer.join(segments, "customer_id").groupBy("segment").agg(*_means_of_tallies())
+def _by_segment(by_customer: DataFrame) -> DataFrame:
+    return by_customer.where("segment IS NOT NULL").groupBy("segment").agg(*_means_of_tallies())

@@ -6,26 +6,33 @@ with a large share of all sales weighs no more in the join than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
-from scoopmart.functions.exact import mean, percent
+from scoopmart.functions.calendar import month_period_of, month_start
+from scoopmart.functions.exact import mean, percent, sum_or_zero
 from scoopmart.functions.ranking import over_report
 from scoopmart.functions.shop import ticket_measures, ticket_subtotals
-from scoopmart.operators.enrich import derive_flavor
+from scoopmart.operators.enrich import dated, derive_flavor
+from scoopmart.operators.series import fill_gaps
+from scoopmart.workspace import checkpoint
 
 
 def segment_performance(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales and revenue share of each segment that has sales, beside its registered customers."""
     buyers = tickets.groupBy("customer_id").agg(*ticket_subtotals())
+    return segments_of_accounts(customers.join(buyers, "customer_id", "left"))
+
+
+def segments_of_accounts(accounts: DataFrame) -> DataFrame:
+    """``segment_performance`` from the customers, each with their ticket subtotals."""
     segments = (
-        customers.where("segment IS NOT NULL")
-        .join(buyers, "customer_id", "left")
+        accounts.where("segment IS NOT NULL")
         .groupBy("segment")
         .agg(
             *ticket_measures(),
-            F.count("tickets").alias("unique_customers"),
+            F.expr("count_if(tickets > 0) AS unique_customers"),
             F.count("*").alias("registered_customers"),
             mean("declared_avg_ticket").alias("declared_avg_ticket"),
         )
@@ -38,6 +45,34 @@ def segment_performance(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     ).orderBy(F.desc("revenue"), "segment")
 
 
+def customer_retention(tickets: DataFrame) -> DataFrame:
+    """How many of each month's first-time buyers buy in every month since, and what they spend.
+
+    A cohort has a row for each month up to the last with any sale, also if none of it came.
+    """
+    visits = dated(tickets).where("customer_id IS NOT NULL")
+    months = visits.groupBy("customer_id", month_start("day").alias("month"))
+    joined = F.min("month").over(Window.partitionBy("customer_id"))
+    active = checkpoint(
+        months.agg(sum_or_zero("total").alias("revenue"))
+        .withColumn("joined", joined)
+        .groupBy("joined", "month")
+        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+    )
+    last_month = F.lit(active.agg(F.max("month")).first()[0]).cast("date")
+    # No later month can have more of a cohort than its first.
+    size = F.max("active_customers").over(Window.partitionBy("joined"))
+    cohorts = fill_gaps(active, ["joined"], "month", "1 month", last_month)
+    return cohorts.withColumn("cohort_customers", size).select(
+        month_period_of("joined").alias("cohort"),
+        F.expr("12 * (year(month) - year(joined)) + month(month) - month(joined) AS months_since"),
+        "cohort_customers",
+        "active_customers",
+        percent("active_customers", "cohort_customers").alias("retention_pct"),
+        "revenue",
+    )
+
+
 def declared_versus_actual(
     customers: DataFrame, tickets: DataFrame, lines: DataFrame, rules: ShopRules = DEFAULT_RULES
 ) -> DataFrame:

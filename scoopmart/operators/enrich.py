@@ -123,12 +123,16 @@ def customer_profiles(customers: DataFrame, tickets: DataFrame) -> DataFrame:
         F.max("ts").alias("last_order_ts"),
         F.min("ts").alias("first_order_ts"),
     )
+    return as_profiles(customers.join(history, "customer_id", "left"))
+
+
+def as_profiles(accounts: DataFrame) -> DataFrame:
+    """``customer_profiles`` from the customers, each with their five purchase measures."""
     summary = F.struct(
         _zero_if_null("total_spent"), _zero_if_null("purchases"), _zero_if_null("avg_ticket"),
         "last_order_ts", "first_order_ts",
     )
-    profiles = customers.join(history, "customer_id", "left")
-    return profiles.select(*schemas.CUSTOMERS.columns, summary.alias("summary"))
+    return accounts.select(*schemas.CUSTOMERS.columns, summary.alias("summary"))
 
 
 def sales_line_detail(

@@ -17,8 +17,8 @@ from scoopmart.operators.joins import join_lookup
 from scoopmart.operators.series import fill_gaps
 
 
-def product_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Totals and means over the lines of each product that the catalog lists with a category.
+def product_subtotals(lines: DataFrame) -> DataFrame:
+    """Sums and counts over each product's lines, which add up over different tickets.
 
     Distinct tickets are counted apart from the sums: those then collapse before their shuffle, and
     the one shuffle that grows with sales carries nothing but ids.
@@ -26,24 +26,35 @@ def product_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     sums = lines.groupBy("product_id").agg(
         sum_or_zero(LINE_REVENUE).alias("revenue"),
         sum_or_zero("quantity").alias("units"),
-        mean("unit_price").alias("avg_price"),
-        mean("quantity").alias("avg_quantity"),
+        F.count("quantity").alias("counted_lines"),
+        sum_or_zero("unit_price").alias("prices"),
+        F.count("unit_price").alias("priced_lines"),
     )
     reach = count_distinct_ids(lines, ["product_id"], "ticket_id", "tickets")
+    return sums.join(reach, "product_id", "left")
+
+
+def product_sales(subtotals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The subtotals, means, cost and margin of the products that the catalog gives a category."""
     listed = catalog.where("category IS NOT NULL").select(
         "product_id", "flavor", "category", "unit_cost"
     )
-    return (
-        sums.join(listed, "product_id")
-        .join(reach, "product_id", "left")
-        .selectExpr("*", "coalesce(unit_cost * units, 0) AS cost")
-        .selectExpr("*", "revenue - cost AS gross_margin")
-    )
+    return subtotals.join(listed, "product_id").select(
+        "*",
+        ratio("prices", "priced_lines").alias("avg_price"),
+        ratio("units", "counted_lines").alias("avg_quantity"),
+        F.expr("coalesce(unit_cost * units, 0) AS cost"),
+    ).selectExpr("*", "revenue - cost AS gross_margin")
 
 
 def product_performance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Revenue, cost, margin and units of each sold product, ranked by revenue."""
-    return product_sales(lines, catalog).select(
+    return ranked_by_revenue(product_subtotals(lines), catalog)
+
+
+def ranked_by_revenue(subtotals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``product_performance`` from ``product_subtotals``."""
+    return product_sales(subtotals, catalog).select(
         "product_id", "flavor", "category",
         position(F.desc("revenue"), "product_id").alias("sales_rank"),
         "revenue", "cost", "gross_margin",

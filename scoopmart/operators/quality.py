@@ -76,6 +76,12 @@ def null_cells(frame: DataFrame) -> Column:
     return F.expr(" + ".join(f"count(*) - count(`{name}`)" for name in frame.columns))
 
 
+def text_chars(frame: DataFrame) -> Column:
+    """The aggregate number of code points over all text columns of a frame."""
+    lengths = [f"coalesce(length({name}), 0L)" for name, kind in frame.dtypes if kind == "string"]
+    return sum_or_zero(" + ".join(lengths) or "0L")
+
+
 def with_total(report: DataFrame, label: str, summed: Sequence[str]) -> DataFrame:
     """Add a row labelled ``total`` that sums some columns of a report and leaves the rest null."""
     columns = [
@@ -136,10 +142,16 @@ def double_rung_tickets(tickets: DataFrame) -> DataFrame:
     return repeats.select(*schemas.TICKETS.columns, "first_ticket_id")
 
 
+def plain_label(column: str) -> Column:
+    """A label without what its spellings may differ in: case, accents on vowels, outer spaces."""
+    return F.translate(F.lower(F.trim(column)), "áéíóúü", "aeiouu")
+
+
 def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The labels that differ only in case or outer spaces from a commoner one, ``usual_label``.
+    """The labels that differ only in case, accents or outer spaces from a commoner one.
 
-    Text compares exactly, so each of these splits off a group of its own in the KPIs.
+    That one is their ``usual_label``. Text compares exactly, so each of these splits off a group of
+    its own in the KPIs.
     """
 
     def spellings(table: str, columns: Sequence[str]) -> DataFrame:
@@ -147,7 +159,7 @@ def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
         return cells.groupBy("column_name", "label").agg(F.count("*").alias("row_count"))
 
     counted = {table: spellings(table, columns) for table, columns in LABEL_COLUMNS.items()}
-    alike = Window.partitionBy("table_name", "column_name", F.lower(F.trim("label")))
+    alike = Window.partitionBy("table_name", "column_name", plain_label("label"))
     usual = F.first("label").over(alike.orderBy(F.desc("row_count"), "label"))
     compared = stack_tagged(counted, "table_name").withColumn("usual_label", usual)
     return compared.where("label <> usual_label")

@@ -27,6 +27,13 @@ _ISO_WEEK = "true, extract(YEAROFWEEK FROM day), weekofyear(day)"
 
 _FILTERS = ("year", "segment", "shift")
 
+# The columns that each kind of row in the period sales fills.
+_PERIOD_MEASURES = ("revenue", "tickets", "avg_ticket", "unique_customers")
+PERIOD_SHAPES = {
+    "monthly": ("period", "year", "month", "month_name", *_PERIOD_MEASURES),
+    "weekly": ("period", "year", "week", *_PERIOD_MEASURES),
+}
+
 
 def daily_sales(tickets: DataFrame) -> DataFrame:
     """The ``revenue`` and ``tickets`` of each day with sales, and how many are ``priced``."""
@@ -82,6 +89,11 @@ def hourly_traffic(tickets: DataFrame, rules: ShopRules = DEFAULT_RULES) -> Data
     cut at quantiles of the rounded averages; an hour on a cut takes the higher class.
     """
     clock_hours = dated(tickets).groupBy("day", F.hour("ts").alias("hour")).agg(*ticket_subtotals())
+    return traffic_of_hours(clock_hours, rules)
+
+
+def traffic_of_hours(clock_hours: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """``hourly_traffic`` from the ticket subtotals of each ``day`` and ``hour``."""
     same_weekday = Window.partitionBy("weekday")
     cells = (
         clock_hours.withColumn("weekday", F.weekday("day"))
@@ -105,8 +117,12 @@ def hourly_traffic(tickets: DataFrame, rules: ShopRules = DEFAULT_RULES) -> Data
 
 def payment_mix(tickets: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Volume, share and estimated fees of each payment method. Tickets without one are left out."""
-    methods = tickets.where("payment_method IS NOT NULL").groupBy("payment_method")
-    measured = methods.agg(*ticket_subtotals()).withColumns(
+    return mix_of_methods(tickets.groupBy("payment_method").agg(*ticket_subtotals()), rules)
+
+
+def mix_of_methods(methods: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """``payment_mix`` from the ticket subtotals of each ``payment_method``."""
+    measured = methods.where("payment_method IS NOT NULL").withColumns(
         {
             "avg_ticket": ratio("revenue", "priced"),
             "all_tickets": over_report(F.sum("tickets")),

@@ -26,7 +26,14 @@ def shift_load(
     shifts: DataFrame, tickets: DataFrame, rules: ShopRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each worked shift's cost, beside the tickets that its hours bring on an average open day."""
-    usual_demand = _sales_by_window(tickets, rules).groupBy(*_WINDOW).agg(
+    return load_of_hours(shifts, _as_hours(tickets), rules)
+
+
+def load_of_hours(
+    shifts: DataFrame, clock_hours: DataFrame, rules: ShopRules = DEFAULT_RULES
+) -> DataFrame:
+    """``shift_load`` from the ticket subtotals of each ``day`` and ``hour``."""
+    usual_demand = _sales_by_window(clock_hours, rules).groupBy(*_WINDOW).agg(
         mean("tickets").alias("avg_shift_tickets")
     )
     # One row per span of hours in the rules.
@@ -43,7 +50,7 @@ def shift_actual_load(
     """The tickets and revenue that each shift really had, per employee and against its wages."""
     loaded = (
         shift_costs(shifts, rules)
-        .join(_sales_by_window(tickets, rules), ["day", *_WINDOW], "left")
+        .join(_sales_by_window(_as_hours(tickets), rules), ["day", *_WINDOW], "left")
         .fillna({"tickets": 0, "revenue": 0})
     )
     return loaded.select(
@@ -97,15 +104,19 @@ def staffing_baseline(
     )
 
 
-def _sales_by_window(tickets: DataFrame, rules: ShopRules) -> DataFrame:
+def _as_hours(tickets: DataFrame) -> DataFrame:
+    return dated(tickets).selectExpr("day", "hour(ts) AS hour", "1L AS tickets", "total AS revenue")
+
+
+def _sales_by_window(clock_hours: DataFrame, rules: ShopRules) -> DataFrame:
     """Tickets and revenue for every open day and every span of hours that a shift can have."""
     windows = [
         f"struct({start} AS start_hour, {end} AS end_hour,"
-        f" count(*) FILTER (WHERE hour >= {start} AND hour < {end}) AS tickets,"
-        f" sum(total) FILTER (WHERE hour >= {start} AND hour < {end}) AS revenue)"
+        f" sum(if(hour >= {start} AND hour < {end}, tickets, 0)) AS tickets,"
+        f" sum(revenue) FILTER (WHERE hour >= {start} AND hour < {end}) AS revenue)"
         for start, end in rules.shift_windows
     ]
-    days = dated(tickets).withColumn("hour", F.hour("ts")).groupBy("day")
+    days = clock_hours.groupBy("day")
     return days.agg(F.array(*map(F.expr, windows)).alias("windows")).select(
         "day", F.inline("windows")
     )

@@ -10,7 +10,7 @@ from scoopmart.functions.exact import mean, sum_or_zero
 from scoopmart.functions.frames import stack_tagged
 from scoopmart.functions.ranking import position
 from scoopmart.operators.enrich import dated_lines
-from scoopmart.operators.products import product_sales
+from scoopmart.operators.products import product_sales, product_subtotals
 
 _ACCOUNT = ("customer_id", "name", "segment", "business_type", "purchase_frequency")
 
@@ -28,7 +28,12 @@ def wholesale_products(
     lines: DataFrame, catalog: DataFrame, rules: ShopRules = DEFAULT_RULES
 ) -> DataFrame:
     """Units, revenue and margin of each product's wholesale lines, ranked by units."""
-    sold = product_sales(_wholesale_lines(lines, rules), catalog)
+    return ranked_by_units(product_subtotals(wholesale_lines(lines, rules)), catalog)
+
+
+def ranked_by_units(subtotals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``wholesale_products`` from the ``product_subtotals`` of the wholesale lines."""
+    sold = product_sales(subtotals, catalog)
     ranked = sold.withColumn("rank", position(F.desc("units"), "product_id"))
     return ranked.select(*WHOLESALE_SHAPES["by_product"])
 
@@ -40,7 +45,7 @@ def wholesale_customers(
 
     The whole ticket counts, retail lines included, so this does not add up to the products.
     """
-    wholesale_tickets = _wholesale_lines(lines, rules).select("ticket_id").distinct()
+    wholesale_tickets = wholesale_lines(lines, rules).select("ticket_id").distinct()
     spending = (
         tickets.join(wholesale_tickets, "ticket_id", "left_semi")
         .groupBy("customer_id")
@@ -50,9 +55,13 @@ def wholesale_customers(
             mean("total").alias("avg_ticket"),
         )
     )
+    return best_accounts(spending.join(customers.select(*_ACCOUNT), "customer_id"), rules)
+
+
+def best_accounts(accounts: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """``wholesale_customers`` from the wholesale buyers, each with their three measures."""
     order = (F.desc("total_spent"), "customer_id")
-    accounts = spending.join(customers.select(*_ACCOUNT).dropna(), "customer_id")
-    best = accounts.orderBy(*order).limit(rules.top_wholesale_customers)
+    best = accounts.dropna(subset=_ACCOUNT).orderBy(*order).limit(rules.top_wholesale_customers)
     return best.withColumn("rank", position(*order)).select(*WHOLESALE_SHAPES["by_customer"])
 
 
@@ -70,7 +79,7 @@ def wholesale_reorder_frequency(
     calendar.
     """
     order_days = (
-        dated_lines(tickets, _wholesale_lines(lines, rules))
+        dated_lines(tickets, wholesale_lines(lines, rules))
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id", "product_id", "day")
         .agg(F.sum("quantity").alias("units"))
@@ -87,5 +96,6 @@ def wholesale_reorder_frequency(
     )
 
 
-def _wholesale_lines(lines: DataFrame, rules: ShopRules) -> DataFrame:
+def wholesale_lines(lines: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """The lines that were sold in the wholesale channel."""
     return lines.where(F.col("channel") == rules.wholesale_channel)
