@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scoopmart import schemas
 from scoopmart.functions.exact import sum_or_zero
 from scoopmart.functions.frames import stack_tagged
-from scoopmart.operators.quality import null_cells, with_total
+from scoopmart.operators.quality import null_cells, text_chars, with_total
 from scoopmart.plans.warehouse import DATASETS, Warehouse
 from scoopmart.schemas import Table
 from scoopmart.session import run_concurrently
@@ -48,12 +48,11 @@ def export_source_tables(shop: ShopTables, target: str, batches: int = 2) -> Dat
         for number, part in enumerate(parts):
             write_csv_table(part, path, append=number > 0)
 
-        characters = " + ".join(f"coalesce(length({name}), 0L)" for name in table.text_columns)
         file_bytes = csv_file_sizes(spark, path).agg(sum_or_zero("length")).first()[0]
         return read_csv_table(spark, path, table.schema).agg(
             F.count("*").alias("row_count"),
             null_cells(rows).alias("null_cells"),
-            sum_or_zero(characters).alias("text_chars"),
+            text_chars(rows).alias("text_chars"),
             F.lit(file_bytes).cast("bigint").alias("file_bytes"),
         )
 

@@ -9,7 +9,7 @@ from scoopmart import files
 from scoopmart.functions.frames import times_as_text
 
 # RFC 4180 quoting. By default Spark would escape with backslashes and trim what it writes.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -26,13 +26,13 @@ def write_csv_table(rows: DataFrame, path: str, *, append: bool = False) -> None
     if not append:
         files.require_replaceable(rows.sparkSession, path)
     writer = times_as_text(rows).write.mode("append" if append else "overwrite")
-    writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    writer.options(**DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files by a declared schema, failing on a wrong header or a record that won't fit."""
     return spark.read.schema(schema).options(
-        **_DIALECT,
+        **DIALECT,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
