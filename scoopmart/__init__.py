@@ -5,4 +5,4 @@ DataFrames into DataFrames, ``plans`` and ``streaming`` compose them into batch
 ``queries`` offers every result as a function of a session and a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

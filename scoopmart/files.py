@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from contextlib import closing, suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,14 @@ def is_vacant(spark: SparkSession, path: str) -> bool:
     return not file_system.exists(hadoop_path) or len(file_system.listStatus(hadoop_path)) == 0
 
 
+def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The first path in a folder that matches a glob pattern, such as ``/*/part-*``."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, wanted = locate(spark, literal + pattern)
+    matches = file_system.globStatus(wanted)
+    return matches[0].getPath().toString() if matches else None
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless a path is vacant or a folder of Spark's output, and so safe to write over.
 
@@ -39,7 +49,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         matches = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return len(file_system.listStatus(folder, matches))
 
-    if entries("{part-*,*=*,_*,.*.crc,.spark-staging-*}") < entries("*"):
+    if entries("{part-*,v[01],*=*,_*,.*.crc,.spark-staging-*}") < entries("*"):
         raise FileExistsError(f"{path} holds files that Spark did not write; choose another target")
 
 
@@ -56,24 +66,23 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
-    """Store a small JSON value, in place of an earlier one."""
-    file_system, hadoop_path = locate(spark, path)
-    stream = file_system.create(hadoop_path, True)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
+    """Store a small JSON value in place of an earlier one, twice, lest a stop spoil it."""
+    for copy in reversed(_copies_of(path)):
+        file_system, hadoop_path = locate(spark, copy)
+        with closing(file_system.create(hadoop_path, True)) as stream:
+            stream.write(json.dumps(content).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> Any:
-    """What ``write_note`` stored; None if nothing was, or if a stop cut the writing short."""
-    file_system, hadoop_path = locate(spark, path)
-    if not file_system.exists(hadoop_path):
-        return None
-    stream = file_system.open(hadoop_path)
-    try:
-        return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
-        return None
-    finally:
-        stream.close()
+    """What ``write_note`` stored; None if nothing was."""
+    for copy in _copies_of(path):
+        file_system, hadoop_path = locate(spark, copy)
+        if not file_system.exists(hadoop_path):
+            break
+        with closing(file_system.open(hadoop_path)) as stream, suppress(json.JSONDecodeError):
+            return json.loads(stream.readAllBytes())
+    return None
+
+
+def _copies_of(note: str) -> tuple[str, str]:
+    return note, f"{note}.next"

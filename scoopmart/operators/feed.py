@@ -30,10 +30,10 @@ def newer_versions(stored: DataFrame, winners: DataFrame, carry: Sequence[str] =
 
     ``before`` holds the stored values and is null for a new ticket. ``differs`` is false for a
     message that only repeats them. A stored ticket that came from no message loses to any.
-    ``carry`` names further stored columns to take along.
+    ``carry`` names further stored columns to take along. Narrow ``stored`` to the winners' tickets
+    first: an outer join cannot broadcast its winners, and would shuffle all of it.
     """
-    # An outer join cannot broadcast its winners; narrowing first spares the table the shuffle.
-    held = stored.join(winners, "ticket_id", "left_semi").selectExpr(
+    held = stored.selectExpr(
         "ticket_id", *carry, f"{_VALUES} AS before", f"{_VERSION} AS held_version"
     )
     return (

@@ -10,6 +10,7 @@ from scoopmart.config import DEFAULT_RULES, ShopRules
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators import forecast, production
 from scoopmart.plans.warehouse import Warehouse
+from scoopmart.sources.datasets import Manifest
 from scoopmart.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -21,8 +22,9 @@ def forecast_and_plan(warehouse: Warehouse, rules: ShopRules = DEFAULT_RULES) ->
     Without a history that determines the model nothing is replaced, and without sold products only
     the forecast is. The job then logs why and returns no rows.
     """
-    inputs = warehouse.inputs_of("period_sales")
-    if _store_forecast(warehouse, rules, inputs) and _store_plan(warehouse, rules, inputs):
+    warehouse.settle()
+    origin = warehouse.origin_of("period_sales")
+    if _store_forecast(warehouse, rules, origin) and _store_plan(warehouse, rules, origin):
         months, plan = warehouse.read("forecast_sales"), warehouse.read("production_plan")
     else:
         months = local_frame(warehouse.spark, [], forecast.FORECAST_SCHEMA)
@@ -33,7 +35,7 @@ def forecast_and_plan(warehouse: Warehouse, rules: ShopRules = DEFAULT_RULES) ->
     )
 
 
-def _store_forecast(warehouse: Warehouse, rules: ShopRules, inputs: str | None) -> bool:
+def _store_forecast(warehouse: Warehouse, rules: ShopRules, origin: Manifest) -> bool:
     history = forecast.history_from_periods(warehouse.read("period_sales"))
     coverage = forecast.history_coverage(history).first()
     if coverage is None or not coverage.enough_history:
@@ -54,16 +56,16 @@ def _store_forecast(warehouse: Warehouse, rules: ShopRules, inputs: str | None)
         log.warning("no forecast: the history does not tell trend, season and past revenue apart")
         return False
     log.info("training R² is %.4f for revenue and %.4f for tickets", *model.r2)
-    warehouse.store("forecast_sales", forecast.forecast_sales(models, rules=rules), inputs)
+    warehouse.store("forecast_sales", forecast.forecast_sales(models, rules=rules), **origin)
     return True
 
 
-def _store_plan(warehouse: Warehouse, rules: ShopRules, inputs: str | None) -> bool:
+def _store_plan(warehouse: Warehouse, rules: ShopRules, origin: Manifest) -> bool:
     performance = warehouse.read("product_performance")
     if performance.isEmpty():
         log.warning("no production plan: no products were sold")
         return False
     basket = warehouse.read("basket_report").where("kind = 'overall'")
     plan = production.production_plan(performance, warehouse.read("forecast_sales"), basket, rules)
-    warehouse.store("production_plan", plan, inputs)
+    warehouse.store("production_plan", plan, **origin)
     return True

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoopmart.config import DEFAULT_RULES, ShopRules
 from scoopmart.operators import (
@@ -18,7 +20,7 @@ from scoopmart.operators import (
     staffing,
     wholesale,
 )
-from scoopmart.plans.warehouse import Warehouse
+from scoopmart.session import session_rules
 from scoopmart.sources.tables import ShopTables
 
 
@@ -26,18 +28,18 @@ from scoopmart.sources.tables import ShopTables
 class Recipes:
     """One method per dataset of the warehouse, under the dataset's name.
 
-    With a ``silver`` warehouse, gold builds on the sales and the catalog that are stored there.
-    Without one, everything is computed from the source tables and nothing need be stored.
+    Gold builds on the stored sales and catalog if ``silver`` has them under their names. Otherwise
+    everything is computed from the source tables and nothing need be stored.
     """
 
     shop: ShopTables
     rules: ShopRules = DEFAULT_RULES
-    silver: Warehouse | None = None
+    silver: Mapping[str, DataFrame] | None = None
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str) -> Recipes:
-        """The recipes for a folder of source tables, under the default rules."""
-        return cls(ShopTables(spark, folder))
+        """The recipes for a folder of source tables, under the session's rules."""
+        return cls(ShopTables(spark, folder), session_rules(spark))
 
     def enrich_tickets(self) -> DataFrame:
         shop = self.shop
@@ -54,6 +56,11 @@ class Recipes:
     def period_sales(self) -> DataFrame:
         return sales.period_sales(self._sales(), self.rules)
 
+    def period_sales_around(self, period: str) -> DataFrame:
+        """The periods of only that year with which a label such as ``2024-W19`` begins."""
+        year = F.lit(str(period)[:4]).try_cast("int")
+        return sales.period_sales(self._sales().where(F.year("ts") == year), self.rules)
+
     def hourly_traffic(self) -> DataFrame:
         return sales.hourly_traffic(self._sales(), self.rules)
 
@@ -90,7 +97,7 @@ class Recipes:
         )
 
     def _sales(self) -> DataFrame:
-        return self.silver.read("enrich_tickets") if self.silver else self.shop.tickets
+        return self.silver["enrich_tickets"] if self.silver else self.shop.tickets
 
     def _catalog(self) -> DataFrame:
-        return self.silver.read("product_catalog") if self.silver else self.product_catalog()
+        return self.silver["product_catalog"] if self.silver else self.product_catalog()

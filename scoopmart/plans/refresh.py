@@ -25,10 +25,14 @@ log = logging.getLogger(__name__)
 def refresh_analytics(
     shop: ShopTables, warehouse: Warehouse, rules: ShopRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace the three silver and eight gold datasets, and return an audit of what was stored."""
+    """Replace the three silver and eight gold datasets, and return an audit of what was stored.
+
+    They change together, so a refresh that fails leaves the whole warehouse as it was.
+    """
     names = datasets_in("silver", "gold")
-    # A mark of its own keeps datasets that feeds have changed from passing for this run's work.
-    build_datasets(shop, warehouse, names, rules, inputs=uuid.uuid4().hex)
+    with warehouse.changing() as changed:
+        # A mark of its own keeps datasets that feeds have changed from passing for this run's work.
+        build_datasets(shop, changed, names, rules, inputs=uuid.uuid4().hex)
     return with_total(warehouse.audit(names), "dataset", ["row_count"])
 
 
@@ -44,6 +48,7 @@ def refresh_and_forecast(
     the same call does only what is left. ``stop_after`` names a silver or gold dataset at which to
     break off on purpose; there is no audit then.
     """
+    warehouse.settle()
     inputs = fingerprint(shop, rules)
     analytics = datasets_in("silver", "gold")
     wanted = analytics if stop_after is None else analytics[: analytics.index(stop_after) + 1]
@@ -52,7 +57,7 @@ def refresh_and_forecast(
     if stop_after is not None:
         log.info("stopped after %s", stop_after)
         return None
-    if stale:
+    if stale or warehouse.behind():
         forecast_and_plan(warehouse, rules)
     return warehouse.audit(DATASETS)
 
@@ -70,20 +75,20 @@ def build_datasets(
     run_concurrently(shop.spark, shop.require, schemas.SOURCE_TABLES)
     # Feeds merged into the old tickets must not be used to update the new figures.
     warehouse.ledger.withdraw()
-    recipes = Recipes(shop, rules, silver=warehouse)
 
     def log_source_sizes() -> None:
         for size in sorted(row_count_report(shop.source_tables()).collect()):
             log.info("read %s: %d rows", size.table_name, size.row_count)
 
-    def build(name: str) -> None:
-        warehouse.store(name, getattr(recipes, name)(), inputs)
-
-    def builds(layer: str) -> list[partial]:
-        return [partial(build, name) for name in datasets_in(layer) if name in names]
+    def build(name: str, recipes: Recipes) -> None:
+        warehouse.store(name, getattr(recipes, name)(), inputs=inputs)
 
-    run_together(shop.spark, *builds("silver"), log_source_sizes)
-    run_together(shop.spark, *builds("gold"))
+    silver, gold = ([n for n in datasets_in(layer) if n in names] for layer in ("silver", "gold"))
+    builds = (partial(build, name, Recipes(shop, rules)) for name in silver)
+    run_together(shop.spark, *builds, log_source_sizes)
+    if gold:
+        stored = {name: warehouse.read(name) for name in ("enrich_tickets", "product_catalog")}
+        run_concurrently(shop.spark, partial(build, recipes=Recipes(shop, rules, stored)), gold)
 
 
 def fingerprint(shop: ShopTables, rules: ShopRules) -> str:

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoopmart import files, schemas
 from scoopmart.functions.exact import sum_or_zero
 from scoopmart.functions.frames import local_frame, stack_tagged
 from scoopmart.operators.baskets import BASKET_SHAPES
 from scoopmart.operators.forecast import FORECAST_SCHEMA
 from scoopmart.operators.production import PLAN_SCHEMA
+from scoopmart.operators.sales import PERIOD_SHAPES
 from scoopmart.operators.wholesale import WHOLESALE_SHAPES
-from scoopmart.session import run_concurrently
-from scoopmart.sources.datasets import Dataset
+from scoopmart.schemas import Table
+from scoopmart.session import run_concurrently, run_together
+from scoopmart.sources.datasets import Manifest, VersionedDataset
 from scoopmart.sources.keyed_table import IDS_PER_BLOCK, KeyedTable, id_blocks
 
 log = logging.getLogger(__name__)
@@ -46,7 +52,7 @@ DATASETS = {
     "enrich_tickets": DatasetSpec("silver", ["ticket_id"], "total"),
     "product_catalog": DatasetSpec("silver", ["product_id"], "unit_margin"),
     "customer_profiles": DatasetSpec("silver", ["customer_id"], "summary.total_spent"),
-    "period_sales": DatasetSpec("gold", ["kind", "period"]),
+    "period_sales": DatasetSpec("gold", ["kind", "period"], shapes=PERIOD_SHAPES),
     "hourly_traffic": DatasetSpec("gold", ["hour", "weekday"]),
     "product_performance": DatasetSpec("gold", ["product_id"]),
     "segment_performance": DatasetSpec("gold", ["segment"]),
@@ -74,42 +80,90 @@ def datasets_in(*layers: str) -> list[str]:
 class Warehouse:
     """A folder with one Parquet dataset per name in ``DATASETS``.
 
-    ``ids_per_block`` sizes the partitions of the tables that the ticket feed updates.
+    Between refreshes it also keeps *books*, its own copy of the source tables with all later
+    deliveries merged in, and *tallies* of them; see ``maintenance``. ``ids_per_block`` sizes the
+    partitions of the tables that deliveries update.
     """
 
     spark: SparkSession
     folder: str
     ids_per_block: int = IDS_PER_BLOCK
+    held_back: dict[str, Manifest | None] | None = field(default=None, compare=False)
 
-    def dataset(self, name: str) -> Dataset | KeyedTable:
+    def dataset(self, name: str) -> VersionedDataset | KeyedTable:
         """Where and how a dataset is stored, laid out for the way it is searched or updated."""
-        path, key = f"{self.folder}/{name}", DATASETS[name].key
         if name == "enrich_tickets":
-            return Dataset(self.spark, path, ["year"], ["customer_segment", "payment_method"])
+            month, searched = ["year", "month"], ["customer_segment", "payment_method"]
+            table = self._table(name, [*month, "ticket_id"], "coalesce(100 * year + month, 0)")
+            return replace(table, partition_by=month, sort_by=searched)
         if name == "customer_profiles":
-            return self._table_by_id(name, "customer_id")
+            return self._table_by_id(name, ["customer_id"])
         if name == "period_sales":
-            return KeyedTable(self.spark, path, key, "left(period, 4)")
-        return Dataset(self.spark, path)
+            return self._table(name, DATASETS[name].key, "left(period, 4)")
+        return self._whole(name)
+
+    def book(self, table: Table) -> VersionedDataset | KeyedTable:
+        """The warehouse's copy of a source table; in blocks of ids if it grows with sales."""
+        if table in schemas.GROWING_TABLES:
+            return self._table_by_id(f"books/{table.name}", table.key)
+        return self._whole(f"books/{table.name}")
 
     @property
     def ledger(self) -> KeyedTable:
-        """The tickets of the last refresh with all later feeds merged in; see ``incremental``.
+        """The book of tickets.
 
         ``day`` is a ticket's date; ``sent_at`` and ``message_id`` name its current message.
-        ``change`` says whether feeds have ``inserted`` it, ``updated`` it or left it ``unchanged``.
+        ``change`` says whether feeds have ``inserted`` it, ``updated`` it or left it ``unchanged``,
+        and ``booked`` keeps the values that it had before its first message.
         """
-        return self._table_by_id("ticket_ledger", "ticket_id")
+        return self.book(schemas.TICKETS)
+
+    @property
+    def accounts(self) -> KeyedTable:
+        """The tallies of each customer."""
+        return self._table_by_id("tallies/accounts", ["customer_id"])
+
+    @property
+    def sales_tallies(self) -> VersionedDataset:
+        """The tallies of each clock hour, payment method, total and number of lines."""
+        return self._whole("tallies/sales")
+
+    @property
+    def product_tallies(self) -> VersionedDataset:
+        """The tallies of each product, over all lines and over the wholesale ones."""
+        return self._whole("tallies/products")
 
     @property
     def unaddressed_messages(self) -> KeyedTable:
         """The feed messages that could not be applied because they name no ticket."""
-        return self._table_by_id("unaddressed_messages", "message_id")
+        return self._table_by_id("unaddressed_messages", ["message_id"])
 
-    def store(self, name: str, rows: DataFrame, inputs: str | None = None) -> None:
-        """Replace a dataset. It counts as stored only if its key proves unique.
+    @contextmanager
+    def changing(self) -> Iterator[Warehouse]:
+        """The warehouse as it will be. What is stored in that takes effect when the block ends.
 
-        ``inputs`` is a fingerprint of what the rows were made from.
+        Until then, and if the block fails, all others read what they read before. Each table may be
+        written once.
+        """
+        self.settle()
+        changed = replace(self, held_back={})
+        yield changed
+        journal = {path.removeprefix(self.folder): new for path, new in changed.held_back.items()}
+        files.write_note(self.spark, self._journal_path, journal)
+        self.settle()
+
+    def settle(self) -> None:
+        """Switch the manifests of a finished change, or those that a stop has left of them."""
+        if pending := self._pending():
+            switches = (partial(files.write_note, self.spark, *each) for each in pending.items())
+            run_together(self.spark, *switches)
+            files.write_note(self.spark, self._journal_path, {})
+
+    def store(self, name: str, rows: DataFrame, **notes: Any) -> None:
+        """Replace a dataset, but only if its key proves unique.
+
+        Of the notes, ``inputs`` is a fingerprint of the source tables and rules that the rows were
+        made from, and ``deliveries`` lists what they include beyond those.
         """
         key = DATASETS[name].key
 
@@ -117,12 +171,21 @@ class Warehouse:
             if repeated := written.groupBy(*key).count().where("count > 1").first():
                 raise RepeatedKey(f"{name} is not unique: {repeated.asDict()}")
 
-        self.dataset(name).replace(rows, require_unique_key, inputs=inputs)
+        self.dataset(name).replace(rows, require_unique_key, **notes)
         log.info("stored %s", name)
 
+    def origin_of(self, name: str) -> dict[str, Any]:
+        """The ``inputs`` and ``deliveries`` of a dataset; None and none unless it is complete."""
+        manifest = self.dataset(name).manifest() or {}
+        return {"inputs": manifest.get("inputs"), "deliveries": manifest.get("deliveries", [])}
+
     def inputs_of(self, name: str) -> str | None:
         """The fingerprint that a dataset was stored with; None unless it is complete."""
-        return (self.dataset(name).manifest() or {}).get("inputs")
+        return self.origin_of(name)["inputs"]
+
+    def behind(self, names: Iterable[str] = DATASETS) -> list[str]:
+        """The datasets that a delivery has outdated, and that have not been made again since."""
+        return [name for name in names if (self.dataset(name).manifest() or {}).get("behind")]
 
     def read(self, name: str) -> DataFrame:
         """A stored dataset. One whose writing was cut short raises ``IncompleteDataset``."""
@@ -132,8 +195,9 @@ class Warehouse:
         return dataset.read()
 
     def read_all(self) -> dict[str, DataFrame]:
-        """All datasets by name."""
-        return dict(zip(DATASETS, run_concurrently(self.spark, self.read, DATASETS)))
+        """All datasets by name, as of the same change."""
+        settled = replace(self, held_back=self._pending())
+        return dict(zip(DATASETS, run_concurrently(self.spark, settled.read, DATASETS)))
 
     def audit(self, names: Iterable[str]) -> DataFrame:
         """The layer, rows and control sum of each ``dataset``, measured on what is stored."""
@@ -147,6 +211,20 @@ class Warehouse:
         }
         return stack_tagged(measured, "dataset")
 
-    def _table_by_id(self, name: str, column: str) -> KeyedTable:
-        blocks = id_blocks(column, self.ids_per_block)
-        return KeyedTable(self.spark, f"{self.folder}/{name}", [column], blocks)
+    @property
+    def _journal_path(self) -> str:
+        return f"{self.folder}/_JOURNAL.json"
+
+    def _pending(self) -> dict[str, Manifest | None]:
+        journal = files.read_note(self.spark, self._journal_path) or {}
+        return {f"{self.folder}{path}": manifest for path, manifest in journal.items()}
+
+    def _whole(self, name: str) -> VersionedDataset:
+        return VersionedDataset(self.spark, f"{self.folder}/{name}", held_back=self.held_back)
+
+    def _table(self, name: str, key: Sequence[str], block_rule: str) -> KeyedTable:
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, key, block_rule, held_back=self.held_back)
+
+    def _table_by_id(self, name: str, key: Sequence[str]) -> KeyedTable:
+        return self._table(name, key, id_blocks(key[0], self.ids_per_block))

@@ -134,6 +134,9 @@ DAILY_CONTEXT = Table(
 # The six tables of the shop's books, every parent before its children.
 SOURCE_TABLES = (PRODUCTS, CUSTOMERS, SHIFTS, DAILY_CONTEXT, TICKETS, TICKET_LINES)
 
+# Those of them that grow with sales.
+GROWING_TABLES = (CUSTOMERS, TICKETS, TICKET_LINES)
+
 HOLIDAY_RULES = Table(
     "holiday_rules",
     (

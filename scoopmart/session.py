@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from scoopmart.config import ShopRules
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,8 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# JSON with the business rules in which the queries of a session differ from the defaults.
+RULES_SETTING = "spark.scoopmart.rules"
+
 _CONCURRENT_STEPS = 8
-_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(
@@ -39,16 +42,23 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting of the session another value for the length of the block."""
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, before)
+def session_rules(spark: SparkSession) -> ShopRules:
+    """The default rules, changed by what the session has in ``RULES_SETTING``."""
+    return ShopRules.from_json(spark.conf.get(RULES_SETTING, "{}"))
+
+
+def on_own_session(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The frame in a copy of its session, with ``settings`` that no other job will see."""
+    spark, own = frame.sparkSession, frame.sparkSession.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    view = f"handover_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return own.sql(f"SELECT * FROM global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoopmart import files, schemas
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators.quality import row_count_report
 from scoopmart.sources.tables import ShopTables
+from scoopmart.workspace import new_work_folder
 
 
 def register_tables(shop: ShopTables, namespace: str, location: str) -> None:
@@ -31,6 +36,17 @@ def register_tables(shop: ShopTables, namespace: str, location: str) -> None:
     )
 
 
+@contextmanager
+def passing_namespace(shop: ShopTables) -> Iterator[str]:
+    """A fresh namespace with the source tables, dropped after the block. Their files stay."""
+    namespace = f"shop_{uuid.uuid4().hex}"
+    try:
+        register_tables(shop, namespace, new_work_folder(shop.spark, "catalog"))
+        yield namespace
+    finally:
+        shop.spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+
+
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     """The names of a namespace's base tables, views left out."""
     listed = spark.catalog.listTables(namespace)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoopmart import files
 
+Manifest = dict[str, Any]
+Check = Callable[[DataFrame], None]
+
 
 class IncompleteDataset(RuntimeError):
     """A dataset was never stored, or the run that was storing it stopped."""
@@ -25,6 +28,8 @@ class Dataset:
     keep their place and type. ``partition_by`` lets filters skip folders, and ``sort_by`` lets
     them skip row groups within a file. Rows are not shuffled for the write, so every task writes a
     file to each folder that it has rows for: partition by columns with few values.
+
+    The files are replaced in place, so that any Parquet reader can take the folder as it is.
     """
 
     spark: SparkSession
@@ -36,10 +41,17 @@ class Dataset:
     def manifest_path(self) -> str:
         return f"{self.path}/_MANIFEST.json"
 
-    def manifest(self) -> dict[str, Any] | None:
+    def manifest(self) -> Manifest | None:
         """The schema and the notes that the dataset was stored with; None unless it is complete."""
         return files.read_note(self.spark, self.manifest_path)
 
+    def complete_manifest(self) -> Manifest:
+        """The manifest, or else ``IncompleteDataset``."""
+        manifest = self.manifest()
+        if manifest is None:
+            raise IncompleteDataset(f"{self.path} has not been stored completely")
+        return manifest
+
     def is_stored(self) -> bool:
         return self.manifest() is not None
 
@@ -47,49 +59,116 @@ class Dataset:
         """Whether any run has started to store the dataset, whether or not it finished."""
         return files.exists(self.spark, self.path)
 
-    def replace(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any
-    ) -> None:
+    def replace(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
         """Store ``rows`` in place of all earlier ones, with ``notes`` added to the manifest.
 
-        ``check`` is given the written rows. If it raises, the dataset stays incomplete.
+        ``check`` is given the written rows. If it raises, they do not count as stored.
         """
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         files.require_replaceable(self.spark, self.path)
-        self.withdraw()
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        notes |= self._make_room()
+        self.writer(rows, "static").mode("overwrite").parquet(self.folder(notes))
         if check:
-            check(self._scan(rows.schema))
+            check(self._scan(self.folder(notes), rows.schema))
         self.mark_stored(rows.schema, **notes)
 
+    def writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        """A writer that gives rows the dataset's layout."""
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        return writer.partitionBy(*self.partition_by)
+
     def mark_stored(self, schema: T.StructType, **notes: Any) -> None:
         """Declare the files now in the folder, if any, to be the whole dataset."""
-        files.write_note(self.spark, self.manifest_path, {**notes, "schema": schema.jsonValue()})
+        self._switch({**notes, "schema": schema.jsonValue()})
+
+    def annotate(self, **notes: Any) -> None:
+        """Change some notes of the manifest, all at once."""
+        self._switch(self.complete_manifest() | notes)
 
     def withdraw(self) -> None:
         """Make the dataset count as not stored. Its files stay until it is replaced."""
         if self.is_stored():
-            files.write_note(self.spark, self.manifest_path, None)
+            self._switch(None)
 
-    def schema(self) -> T.StructType:
-        manifest = self.manifest()
-        if manifest is None:
-            raise IncompleteDataset(f"{self.path} has not been stored completely")
-        return T.StructType.fromJson(manifest["schema"])
+    def folder(self, manifest: Manifest) -> str:
+        """Where the files lie that a manifest describes."""
+        return self.path
 
-    def read(self) -> DataFrame:
-        return self._scan(self.schema())
+    def read(self, manifest: Manifest | None = None) -> DataFrame:
+        """The stored rows, by a manifest that was read before or else by the present one."""
+        manifest = manifest or self.complete_manifest()
+        return self._scan(self.folder(manifest), T.StructType.fromJson(manifest["schema"]))
+
+    def _make_room(self) -> Manifest:
+        self.withdraw()
+        return {}
 
-    def _scan(self, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+    def _switch(self, manifest: Manifest | None) -> None:
+        files.write_note(self.spark, self.manifest_path, manifest)
+
+    def _scan(self, folder: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
+@dataclass(frozen=True)
+class VersionedDataset(Dataset):
+    """A dataset whose last good rows stay readable while it is replaced, and if that fails.
+
+    It has two subfolders, ``v0`` and ``v1``. New rows go to the one that is not in use, and the
+    manifest then names it. With ``held_back``, new manifests go there and not to storage, so that
+    the owner of that mapping can switch several datasets together.
+    """
+
+    held_back: dict[str, Manifest | None] | None = field(default=None, compare=False)
+
+    def manifest(self) -> Manifest | None:
+        if self.manifest_path in (self.held_back or {}):
+            return self.held_back[self.manifest_path]
+        return super().manifest()
+
+    def folder(self, manifest: Manifest) -> str:
+        return f"{self.path}/v{manifest.get('version', 0)}"
+
+    def _make_room(self) -> Manifest:
+        in_use = super().manifest() or {}
+        return {"version": 1 - in_use.get("version", 1)}
+
+    def _switch(self, manifest: Manifest | None) -> None:
+        if self.held_back is None:
+            super()._switch(manifest)
+        else:
+            self.held_back[self.manifest_path] = manifest
+
+
+@dataclass(frozen=True)
+class Between:
+    """The values from ``low`` up to, but without, ``high``. Either may be left open."""
+
+    low: Any = None
+    high: Any = None
 
 
 def find_rows(
-    rows: DataFrame, equal_to: Mapping[str, Any], columns: Sequence[str] = ("*",)
+    rows: DataFrame, conditions: Mapping[str, Any], columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """The given columns of the rows that match every filter exactly. Null matches nothing."""
-    for column, value in equal_to.items():
-        rows = rows.where(F.col(column) == F.lit(value))
+    """The given columns of the rows that meet every condition: a value, or a ``Between``.
+
+    Text compares exactly, null matches nothing, and times are taken without a zone.
+    """
+    types = dict(rows.dtypes)
+
+    def literal(column: str, value: Any) -> Column:
+        is_time = value is not None and types.get(column) == "timestamp_ntz"
+        return F.lit(str(value)).cast(types[column]) if is_time else F.lit(value)
+
+    for column, wanted in conditions.items():
+        if not isinstance(wanted, Between):
+            rows = rows.where(F.col(column) == literal(column, wanted))
+            continue
+        rows = rows.where(F.col(column).isNotNull())
+        if wanted.low is not None:
+            rows = rows.where(F.col(column) >= literal(column, wanted.low))
+        if wanted.high is not None:
+            rows = rows.where(F.col(column) < literal(column, wanted.high))
     return rows.select(*columns)

@@ -14,17 +14,19 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'
 _ANY_OBJECT = "map<string, string>"
 
 
-def to_documents(rows: DataFrame, shapes: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def to_documents(
+    rows: DataFrame, shapes: Mapping[str, Sequence[str]] | None = None, tag: str = "kind"
+) -> DataFrame:
     """One JSON ``document`` per row, with structs nested and nulls written out.
 
-    For a tagged dataset, ``shapes`` gives the columns of each ``kind``; a document then carries
-    its kind and those columns only.
+    For a tagged dataset, ``shapes`` gives the columns for each value of its ``tag``; a document
+    then carries its tag and those columns only.
     """
     if shapes is None:
         return rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("document"))
-    kind = F.col("kind")
+    kind = F.col(tag)
     by_shape = [
-        F.when(kind == name, F.to_json(F.struct("kind", *columns), _JSON_OPTIONS))
+        F.when(kind == name, F.to_json(F.struct(tag, *columns), _JSON_OPTIONS))
         for name, columns in shapes.items()
     ]
     unknown = F.raise_error(F.concat_ws(" ", F.lit("no shape is declared for kind"), kind))
@@ -32,11 +34,11 @@ def to_documents(rows: DataFrame, shapes: Mapping[str, Sequence[str]] | None = N
 
 
 def write_documents(
-    rows: DataFrame, path: str, shapes: Mapping[str, Sequence[str]] | None = None
+    rows: DataFrame, path: str, shapes: Mapping[str, Sequence[str]] | None = None, tag: str = "kind"
 ) -> None:
     """Replace a folder's content by the documents of ``to_documents``."""
     files.require_replaceable(rows.sparkSession, path)
-    to_documents(rows, shapes).write.mode("overwrite").text(path)
+    to_documents(rows, shapes, tag).write.mode("overwrite").text(path)
 
 
 def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

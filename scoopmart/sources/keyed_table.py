@@ -1,9 +1,9 @@
-"""Upserts into a partitioned Parquet folder, rewriting only the partitions that they touch."""
+"""Upserts into a partitioned Parquet folder, writing once only the partitions that they touch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,57 +12,54 @@ from pyspark.sql import types as T
 
 from scoopmart import files
 from scoopmart.functions.frames import local_frame
-from scoopmart.sources.datasets import Dataset, IncompleteDataset
+from scoopmart.operators.joins import only_ids
+from scoopmart.sources.datasets import Check, IncompleteDataset, Manifest, VersionedDataset
 from scoopmart.workspace import cached
 
-BLOCK = "block"
-BATCH_ID = "batch_id"
 IDS_PER_BLOCK = 100_000
 MAX_BLOCKS = 8192
+_CUSTOMER_NARROWING = 16
+
+_PLACE = ("slot", "block")
 
 
 def id_blocks(column: str, ids_per_block: int = IDS_PER_BLOCK) -> str:
     """A block rule that keeps neighbouring ids together, in at most ``MAX_BLOCKS`` blocks.
 
-    Ids follow booking order and changes mostly concern recent ones, so they touch few blocks.
+    Ids follow booking order and changes mostly concern recent ones, so they touch few blocks. That
+    does not hold for customers, who get narrower blocks and fill more of them as they become more.
     """
-    return f"pmod({column} div {ids_per_block}, {MAX_BLOCKS})"
-
-
-def with_batch_id(rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-    """Add the column in which a table notes the micro-batch that last changed each row."""
-    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+    width = ids_per_block // _CUSTOMER_NARROWING if column == "customer_id" else ids_per_block
+    return f"pmod({column} div {max(width, 1)}, {MAX_BLOCKS})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A dataset with one row per key, partitioned into blocks by a SQL expression over the key.
 
-    Spark's dynamic partition overwrite drops a partition before it moves the new one in, so a stop
-    in between would lose rows. New blocks are therefore written to a staging folder first and
-    noted as pending; ``open`` repeats an overwrite that did not finish. One job writes at a time.
+    A block has two slots. A change is written to the slots that are not in use and takes effect
+    when the manifest names them, so a stop at any point leaves the table as it was. One job writes
+    at a time.
 
-    ``block_rule`` lays out a new table. A stored table keeps the rule that it was stored with.
+    ``block_rule`` lays out a new table. A stored table keeps the rule that it was stored with. The
+    other fields are those of ``VersionedDataset``, and apply within each block. The columns in
+    ``partition_by`` have one value per block, and only serve to let filters skip folders.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     block_rule: str
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    held_back: dict[str, Manifest | None] | None = field(default=None, compare=False)
 
     @property
-    def _data(self) -> Dataset:
-        return Dataset(self.spark, self.path, [BLOCK], self.key)
-
-    @property
-    def _staged(self) -> Dataset:
-        return Dataset(self.spark, f"{self.path}/_staged/blocks", [BLOCK], self.key)
-
-    @property
-    def _pending_path(self) -> str:
-        return f"{self.path}/_PENDING.json"
+    def _data(self) -> VersionedDataset:
+        layout = [*_PLACE, *self.partition_by], self.sort_by or self.key
+        return VersionedDataset(self.spark, self.path, *layout, self.held_back)
 
-    def manifest(self) -> dict[str, Any] | None:
+    def manifest(self) -> Manifest | None:
         return self._data.manifest()
 
     def is_stored(self) -> bool:
@@ -71,52 +68,67 @@ class KeyedTable:
     def was_begun(self) -> bool:
         return self._data.was_begun()
 
+    def annotate(self, **notes: Any) -> None:
+        self._data.annotate(**notes)
+
     def withdraw(self) -> None:
         self._data.withdraw()
 
-    def replace(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any
-    ) -> None:
+    def replace(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
         """Store ``rows`` in place of the whole table; see ``Dataset.replace``."""
-        blocked = _gathered_by_block(rows, self.block_rule)
-        self._data.replace(blocked, check, block_rule=self.block_rule, **notes)
-
-    def open(self, like: DataFrame | None = None) -> None:
-        """Get ready to write: finish a stopped change, or start an empty table ``like`` a frame."""
-        if not self.is_stored():
-            if like is None or files.exists(self.spark, self._staged.path):
-                raise IncompleteDataset(f"{self.path} has not been stored completely")
-            schema = _with_block(like, self.block_rule).schema
-            self._data.mark_stored(schema, block_rule=self.block_rule)
-        elif pending := files.read_note(self.spark, self._pending_path):
-            self._publish(pending)
+        self._data.replace(_placed(rows, self._new_layout()), check, **self._new_layout(), **notes)
+
+    def open(self, like: DataFrame) -> None:
+        """Start an empty table with the columns of a frame, unless the table is stored."""
+        if self.is_stored():
+            return
+        folder = self._data.folder({"version": 0})
+        if not files.is_vacant(self.spark, folder):
+            raise IncompleteDataset(f"{self.path} has rows but no manifest")
+        files.make_folder(self.spark, folder)
+        layout = self._new_layout()
+        self._data.mark_stored(_placed(like, layout).schema, version=0, **layout)
 
     def read(self) -> DataFrame:
-        self._require_settled()
-        return self._data.read().drop(BLOCK)
+        manifest = self._data.complete_manifest()
+        in_use = f"slot = {_slot(manifest)} AND NOT {_block_among(manifest['emptied'])}"
+        return self._data.read(manifest).where(in_use).drop(*_PLACE)
 
     def blocks_of(self, rows: DataFrame) -> list[int]:
         """The blocks to which the keys of ``rows`` belong. The block rule bounds their number."""
-        blocks = _with_block(rows, self._stored_rule()).agg(F.collect_set(BLOCK))
-        return sorted(blocks.first()[0])
+        rule = self._data.complete_manifest()["block_rule"]
+        return sorted(rows.selectExpr(f"collect_set(int({rule}))").first()[0])
 
     def read_blocks(self, blocks: Sequence[int]) -> DataFrame:
         """The rows of some blocks, without listing the files of the others."""
-        self._require_settled()
-        paths = [_block_path(self.path, block) for block in blocks]
-        present = [path for path in paths if files.exists(self.spark, path)]
-        if not present:
-            return self._no_rows()
-        return self.spark.read.schema(self._row_schema()).parquet(*present)
-
-    def replace_blocks(self, blocks: Sequence[int], rows: DataFrame) -> None:
+        manifest = self._data.complete_manifest()
+        schema = T.StructType.fromJson(manifest["schema"]).toNullable()
+        paths = [self._block_path(manifest, b) for b in blocks if b not in manifest["emptied"]]
+        if present := [path for path in paths if files.exists(self.spark, path)]:
+            reader = self.spark.read.schema(schema).option("basePath", self._data.folder(manifest))
+            return reader.parquet(*present).select(*schema.names).drop(*_PLACE)
+        return local_frame(self.spark, [], schema).drop(*_PLACE)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose id, the first column of the key, stands in a frame that is at hand."""
+        return only_ids(self.read_blocks(self.blocks_of(wanted)), wanted, self.key[0])
+
+    def replace_blocks(self, blocks: Sequence[int], rows: DataFrame, **notes: Any) -> None:
         """Make ``rows``, which may be computed from the table, the whole content of ``blocks``."""
-        if blocks:
-            self._require_settled()
-            rows = rows.to(self._row_schema())
-            self._staged.replace(_gathered_by_block(rows, self._stored_rule()))
-            files.write_note(self.spark, self._pending_path, list(blocks))
-            self._publish(blocks)
+        if not blocks:
+            return
+        manifest = self._data.complete_manifest()
+        manifest = manifest | {"moved": sorted(set(manifest["moved"]) ^ set(blocks))}
+        # A dynamic overwrite passes over a block that has no rows left, and leaves what was there.
+        stale = {block: self._first_file(manifest, block) for block in blocks}
+        self._write(rows, manifest, "overwrite")
+        emptied = [block for block in manifest["emptied"] if block not in stale]
+        emptied += [block for block in blocks if self._first_file(manifest, block) == stale[block]]
+        self.annotate(moved=manifest["moved"], emptied=emptied, **notes)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table whose blocks are never replaced. A repeated call adds them again."""
+        self._write(rows, self._data.complete_manifest(), "append")
 
     def upsert(self, rows: DataFrame, in_place_of: DataFrame | None = None) -> None:
         """Store ``rows`` in place of those with the same keys, null being equal to null.
@@ -129,51 +141,39 @@ class KeyedTable:
             kept = _without_keys(self.read_blocks(blocks), keys, self.key)
             self.replace_blocks(blocks, kept.unionByName(rows))
 
+    def includes(self, batch_id: int) -> bool:
+        """Whether a micro-batch, or a later one, has been stored."""
+        return self._data.complete_manifest().get("batch_id", -1) >= batch_id
+
     def accumulate(self, additions: DataFrame, measures: Mapping[str, str], batch_id: int) -> None:
         """Fold one micro-batch into running figures, exactly once.
 
         ``measures`` names the aggregate, such as ``sum`` or ``max``, that combines each column.
-        Each row notes in ``batch_id`` the last batch that changed it, so a batch that is run again
-        after a stop leaves the row as it is.
         """
-        subtotals = additions.groupBy(*self.key).agg(
-            *(F.expr(f"{how}({name}) AS {name}") for name, how in measures.items())
-        )
-        seen = f"max({BATCH_ID}) >= {batch_id}"
-        combined = [
-            f"if({seen}, {how}({name}) FILTER (WHERE {BATCH_ID} IS NOT NULL), {how}({name}))"
-            f" AS {name}"
-            for name, how in measures.items()
-        ]
-        last_batch = f"max(coalesce({BATCH_ID}, {batch_id})) AS {BATCH_ID}"
-        with cached(subtotals):
+        if self.includes(batch_id):
+            return
+        combined = [F.expr(f"{how}({name}) AS {name}") for name, how in measures.items()]
+        with cached(additions.groupBy(*self.key).agg(*combined)) as subtotals:
             blocks = self.blocks_of(subtotals)
-            both = self.read_blocks(blocks).unionByName(subtotals, allowMissingColumns=True)
-            folded = both.groupBy(*self.key).agg(*map(F.expr, [*combined, last_batch]))
-            self.replace_blocks(blocks, folded)
+            both = self.read_blocks(blocks).unionByName(subtotals)
+            self.replace_blocks(blocks, both.groupBy(*self.key).agg(*combined), batch_id=batch_id)
 
-    def _publish(self, blocks: Sequence[int]) -> None:
-        writer = self._staged.read().sortWithinPartitions(BLOCK, *self.key).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(self.path)
-        for block in blocks:
-            # A dynamic overwrite passes over partitions that have no rows left.
-            if not files.exists(self.spark, _block_path(self._staged.path, block)):
-                self._no_rows().write.mode("overwrite").parquet(_block_path(self.path, block))
-        files.write_note(self.spark, self._pending_path, [])
+    def _new_layout(self) -> Manifest:
+        """``moved`` lists the blocks that are in their second slot, ``emptied`` those in none."""
+        return {"block_rule": self.block_rule, "moved": [], "emptied": []}
 
-    def _require_settled(self) -> None:
-        if files.read_note(self.spark, self._pending_path):
-            raise IncompleteDataset(f"a change to {self.path} is unfinished; run its job again")
+    def _block_path(self, manifest: Manifest, block: int) -> str:
+        return f"{self._data.folder(manifest)}/slot={int(block in manifest['moved'])}/block={block}"
 
-    def _stored_rule(self) -> str:
-        return (self.manifest() or {}).get("block_rule", self.block_rule)
+    def _first_file(self, manifest: Manifest, block: int) -> str | None:
+        below = "/*" * len(self.partition_by)
+        return files.first_match(self.spark, self._block_path(manifest, block), f"{below}/part-*")
 
-    def _row_schema(self) -> T.StructType:
-        fields = self._data.schema().toNullable()
-        return T.StructType([field for field in fields if field.name != BLOCK])
-
-    def _no_rows(self) -> DataFrame:
-        return local_frame(self.spark, [], self._row_schema())
+    def _write(self, rows: DataFrame, manifest: Manifest, mode: str) -> None:
+        stored = T.StructType.fromJson(manifest["schema"]).toNullable()
+        rows = rows.to(T.StructType([column for column in stored if column.name not in _PLACE]))
+        writer = self._data.writer(_placed(rows, manifest), "dynamic")
+        writer.mode(mode).parquet(self._data.folder(manifest))
 
 
 def _without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -182,14 +182,15 @@ def _without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataF
     return rows.alias("kept").join(keys.alias("gone"), F.expr(same_key), "left_anti")
 
 
-def _with_block(rows: DataFrame, rule: str) -> DataFrame:
-    return rows.selectExpr("*", f"CAST({rule} AS INT) AS {BLOCK}")
+def _block_among(blocks: Collection[int]) -> str:
+    return f"block IN ({', '.join(map(str, blocks))})" if blocks else "false"
 
 
-def _gathered_by_block(rows: DataFrame, rule: str) -> DataFrame:
-    """Rebalancing gives each block few files, yet splits a block that holds most of the rows."""
-    return _with_block(rows, rule).hint("rebalance", BLOCK)
+def _slot(manifest: Manifest) -> str:
+    return f"int({_block_among(manifest['moved'])})"
 
 
-def _block_path(folder: str, block: int) -> str:
-    return f"{folder}/{BLOCK}={block}"
+def _placed(rows: DataFrame, manifest: Manifest) -> DataFrame:
+    """Rebalancing gives each block few files, yet splits a block that holds most of the rows."""
+    blocked = rows.selectExpr("*", f"int({manifest['block_rule']}) AS block")
+    return blocked.hint("rebalance", "block").selectExpr("*", f"{_slot(manifest)} AS slot")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -13,12 +14,15 @@ from scoopmart.functions.calendar import week_period
 from scoopmart.functions.exact import ratio
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators import enrich, feed
+from scoopmart.operators.joins import only_ids
 from scoopmart.schemas import TICKET_FEED
 from scoopmart.session import run_together
-from scoopmart.sources.keyed_table import KeyedTable, with_batch_id
+from scoopmart.sources.keyed_table import KeyedTable
 from scoopmart.streaming.job import LiveJob
 from scoopmart.workspace import cached
 
+log = logging.getLogger(__name__)
+
 
 class FeedJob(LiveJob):
     """A job that keeps the latest version of every ticket, however late an older one arrives."""
@@ -41,7 +45,7 @@ class FeedJob(LiveJob):
         """
 
         def store_addressed(batch: DataFrame, batch_id: int) -> None:
-            stored = self.tickets.read_blocks(self.tickets.blocks_of(batch))
+            stored = self.tickets.rows_for(batch)
             with cached(feed.newer_versions(stored, feed.latest_versions(batch))) as newer:
                 if newer.count():
                     store_newer(newer, batch_id)
@@ -61,12 +65,17 @@ class EnrichedTickets(FeedJob):
     def sink(
         self, messages: DataFrame, customers: DataFrame, daily_context: DataFrame
     ) -> DataStreamWriter:
-        def enriched(versions: DataFrame) -> DataFrame:
+        def enriched(versions: DataFrame, buyers: DataFrame) -> DataFrame:
             tickets = versions.select(*TICKET_FEED.columns)
-            return enrich.add_context(tickets, customers, daily_context, self.rules)
+            return enrich.add_context(tickets, buyers, daily_context, self.rules)
+
+        def store(newer: DataFrame, batch_id: int) -> None:
+            with cached(only_ids(customers, newer, "customer_id")) as buyers:
+                log.info("batch %d has tickets of %d customers", batch_id, buyers.count())
+                self.tickets.upsert(enriched(newer, buyers), newer)
 
-        self.tickets.open(like=enriched(local_frame(self.spark, [], TICKET_FEED.schema)))
-        return self.follow(messages, lambda newer, _: self.tickets.upsert(enriched(newer), newer))
+        self.tickets.open(like=enriched(local_frame(self.spark, [], TICKET_FEED.schema), customers))
+        return self.follow(messages, store)
 
     def read(self) -> DataFrame:
         return self.tickets.read()
@@ -87,7 +96,7 @@ class WeekIndicators(FeedJob):
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         self.tickets.open(like=messages)
-        self.weeks.open(like=with_batch_id(self._additions(messages.withColumn("sign", F.lit(1)))))
+        self.weeks.open(like=self._additions(messages.withColumn("sign", F.lit(1))))
         return self.follow(messages, self._store)
 
     def read(self) -> DataFrame:

@@ -10,8 +10,9 @@ from scoopmart.functions.calendar import hour_start
 from scoopmart.functions.exact import ratio, sum_or_zero
 from scoopmart.functions.frames import stack
 from scoopmart.functions.shop import LINE_REVENUE, fee_rate
-from scoopmart.session import changed_setting
-from scoopmart.sources.keyed_table import BATCH_ID, KeyedTable, with_batch_id
+from scoopmart.operators.joins import join_lookup, only_ids
+from scoopmart.session import on_own_session
+from scoopmart.sources.keyed_table import KeyedTable
 from scoopmart.streaming.job import LiveJob
 from scoopmart.workspace import cached
 
@@ -31,8 +32,8 @@ class HourlySales(LiveJob):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         # A stream keeps one state store per shuffle partition, and commits each in every batch.
-        with changed_setting(self.spark, "spark.sql.shuffle.partitions", self._STATE_PARTITIONS):
-            return super().start(*streams, every=every)
+        few = {"spark.sql.shuffle.partitions": self._STATE_PARTITIONS}
+        return super().start(*(on_own_session(stream, few) for stream in streams), every=every)
 
     def sink(self, tickets: DataFrame) -> DataStreamWriter:
         figures = (
@@ -76,7 +77,7 @@ class CustomerSummary(LiveJob):
             "ts AS first_order_ts",
             "ts AS last_order_ts",
         )
-        self.customers.open(like=with_batch_id(additions))
+        self.customers.open(like=additions)
         return additions.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
@@ -94,19 +95,25 @@ class ProductDemand(LiveJob):
     """Lines, units and revenue per day and product, from separate streams of tickets and lines.
 
     A stream-to-stream join without a watermark would keep every line for ever. This job keeps the
-    day of each ticket, and a line only for as long as its ticket has not arrived.
+    day of each ticket, which it only ever appends, and a line only for as long as its ticket has
+    not arrived.
     """
 
     _MEASURES = dict.fromkeys(("line_count", "units", "wholesale_units", "revenue"), "sum")
 
     @property
     def demand(self) -> KeyedTable:
-        return self.table("product_demand", ["day", "product_id"], "year(day)")
+        return self.table("product_demand", ["day", "product_id"], "100 * year(day) + month(day)")
 
     @property
-    def arrivals(self) -> KeyedTable:
-        """Tickets that have arrived (``is_ticket``), and the lines that wait for theirs."""
-        return self.table_by_id("arrivals", "ticket_id")
+    def ticket_days(self) -> KeyedTable:
+        """The day of each ticket that has arrived; twice, if its batch was repeated."""
+        return self.table_by_id("ticket_days", "ticket_id")
+
+    @property
+    def waiting(self) -> KeyedTable:
+        """The lines whose ticket has not arrived, summed per ticket and product."""
+        return self.table_by_id("waiting_lines", "ticket_id")
 
     def sink(self, tickets: DataFrame, lines: DataFrame) -> DataStreamWriter:
         headers = tickets.selectExpr("ticket_id", "true AS is_ticket", "to_date(ts) AS day")
@@ -121,31 +128,34 @@ class ProductDemand(LiveJob):
             f"CAST(coalesce({LINE_REVENUE}, 0) AS DECIMAL(28,2)) AS revenue",
         )
         both = stack([headers, items])
-        self.arrivals.open(like=with_batch_id(both))
-        self.demand.open(like=with_batch_id(both.select(*self.demand.key, *self._MEASURES)))
+        self.ticket_days.open(like=headers.drop("is_ticket"))
+        self.waiting.open(like=items.drop("is_ticket"))
+        self.demand.open(like=both.select(*self.demand.key, *self._MEASURES))
         return both.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self.demand.read().drop(BATCH_ID)
+        return self.demand.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         """Figures go first: a line stops waiting only once it has been counted."""
+        if self.waiting.includes(batch_id):
+            return
         with cached(batch):
-            blocks = self.arrivals.blocks_of(batch)
-            # What a stopped attempt at this batch stored is left out: the batch brings it again.
-            earlier = self.arrivals.read_blocks(blocks).where(F.col(BATCH_ID) < batch_id)
-            arrived = earlier.unionByName(with_batch_id(batch, batch_id))
-            tickets = arrived.where("is_ticket")
-            with cached(self._subtotals(arrived.where("NOT is_ticket"), tickets)) as subtotals:
+            blocks = self.waiting.blocks_of(batch)
+            self.ticket_days.append(batch.where("is_ticket"))
+            new_lines = batch.where("NOT is_ticket").drop("is_ticket", "day")
+            lines = self.waiting.read_blocks(blocks).unionByName(new_lines)
+            days = only_ids(self.ticket_days.read_blocks(blocks), lines, "ticket_id").distinct()
+            with cached(self._subtotals(lines, days)) as subtotals:
                 self.demand.accumulate(subtotals.where("day IS NOT NULL"), self._MEASURES, batch_id)
-                waiting = subtotals.where("ticket_id IS NOT NULL")
-                self.arrivals.replace_blocks(blocks, tickets.unionByName(waiting))
+                left = subtotals.where("ticket_id IS NOT NULL")
+                self.waiting.replace_blocks(blocks, left, batch_id=batch_id)
 
-    def _subtotals(self, lines: DataFrame, tickets: DataFrame) -> DataFrame:
+    def _subtotals(self, lines: DataFrame, days: DataFrame) -> DataFrame:
         """Lines summed per product: by ``day`` if their ticket is there, else by ``ticket_id``."""
-        days = tickets.selectExpr("ticket_id", "day", "true AS found")
-        placed = lines.drop("day").join(days, "ticket_id", "left")
+        arrived = days.withColumn("found", F.lit(True))
+        placed = join_lookup(lines, arrived, "ticket_id", row_key=["product_id", "revenue"])
         awaited = F.expr("if(found, NULL, ticket_id) AS ticket_id")
-        return placed.groupBy(awaited, "is_ticket", "day", "product_id", BATCH_ID).agg(
+        return placed.groupBy(awaited, "day", "product_id").agg(
             *(F.sum(name).alias(name) for name in self._MEASURES)
         )

@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
+from scoopmart.sources.datasets import Manifest
 from scoopmart.sources.keyed_table import KeyedTable
 
 
 @contextmanager
 def stop_while_overwriting(table: KeyedTable) -> Iterator[None]:
-    """Expect the block to fail when it changes ``table``, with the old blocks already ruined."""
-    publish = KeyedTable._publish
+    """Expect the block to fail when it changes ``table``, with all that it overwrote ruined."""
+    write = KeyedTable._write
 
-    def ruin_and_stop(self: KeyedTable, blocks: Sequence[int]) -> None:
+    def ruin_and_stop(self: KeyedTable, rows: DataFrame, manifest: Manifest, mode: str) -> None:
         if self.path != table.path:
-            return publish(self, blocks)
-        for block in blocks:
-            for file in Path(self.path).glob(f"block={block}/*.parquet"):
-                file.write_bytes(b"")
+            return write(self, rows, manifest, mode)
+        before = data_files(self.path)
+        write(self, rows, manifest, mode)
+        for file in data_files(self.path) - before if mode == "overwrite" else ():
+            file.write_bytes(b"ruined")
         raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(KeyedTable, "_publish", ruin_and_stop)
+        patch.setattr(KeyedTable, "_write", ruin_and_stop)
         yield
 
 
 def data_files(folder: str) -> set[Path]:
     """The Parquet files under a folder. Their names change whenever they are rewritten."""
-    return {file for file in Path(folder).rglob("*.parquet") if "_staged" not in file.parts}
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def rewritten_since(before: set[Path], folder: str) -> set[str]:
+    """The subfolders that have got new files."""
+    return {file.relative_to(folder).parts[0] for file in data_files(folder) - before}

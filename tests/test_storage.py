@@ -8,10 +8,17 @@ from pathlib import Path
 
 import pytest
 
+from scoopmart import files
 from scoopmart.functions.frames import local_frame, normalize_columns
 from scoopmart.sources import catalog
 from scoopmart.sources.csv_tables import write_csv_table
-from scoopmart.sources.datasets import Dataset, IncompleteDataset, find_rows
+from scoopmart.sources.datasets import (
+    Between,
+    Dataset,
+    IncompleteDataset,
+    VersionedDataset,
+    find_rows,
+)
 from scoopmart.sources.documents import write_documents
 from scoopmart.sources.keyed_table import KeyedTable, id_blocks
 from scoopmart.sources.tables import ShopTables
@@ -59,6 +66,23 @@ def test_a_write_that_fails_is_not_taken_for_a_dataset(dataset, rows):
         dataset.read()
 
 
+def test_a_versioned_dataset_keeps_its_rows_through_a_failed_write(spark, rows, tmp_path):
+    dataset = VersionedDataset(spark, str(tmp_path))
+    for label in "abc":
+        dataset.replace(rows((1, label)))
+    failing = spark.range(3).selectExpr("id", "string(raise_error('on purpose')) AS label")
+    with pytest.raises(Exception, match="on purpose"):
+        dataset.replace(failing)
+    assert values(dataset.read()) == [(1, "c")]
+    assert {entry.name for entry in tmp_path.iterdir() if entry.is_dir()} == {"v0", "v1"}
+
+
+def test_a_note_survives_a_stop_while_it_is_written(spark, tmp_path):
+    files.write_note(spark, f"{tmp_path}/note", {"rows": 1})
+    (tmp_path / "note").write_text("")
+    assert files.read_note(spark, f"{tmp_path}/note") == {"rows": 1}
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
 def test_files_that_spark_did_not_write_are_never_replaced(spark, rows, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep me")
@@ -84,27 +108,39 @@ def test_filters_compare_exactly_and_null_matches_nothing(rows):
     stored = rows((1, "a"), (2, "A"), (3, "a "), (4, None))
     assert values(find_rows(stored, {"label": "a"}, ["id"])) == [(1,)]
     assert values(find_rows(stored, {"label": None})) == []
+    assert values(find_rows(stored, {"label": Between(), "id": Between(2)}, ["id"])) == [(2,), (3,)]
 
 
 def test_an_upsert_rewrites_only_the_blocks_that_it_touches(table, rows):
     before = data_files(table.path)
     table.upsert(rows((2, None), (31, "e")))
     assert values(table.read()) == [(1, "a"), (2, None), (11, "c"), (21, "d"), (31, "e")]
-    assert {file.parent.name for file in before & data_files(table.path)} == {"block=1", "block=2"}
+    written = [file.parent.name for file in data_files(table.path) - before]
+    assert sorted(written) == ["block=0", "block=3"] and before < data_files(table.path)
 
 
-def test_keys_without_a_new_row_are_removed_even_if_their_block_empties(spark, table, rows):
+def test_keys_without_a_new_row_are_removed_even_if_their_block_empties(table, rows):
+    table.upsert(rows((11, "y")))
     table.upsert(rows((1, "z")), in_place_of=rows((1, None), (11, None)))
     assert values(table.read()) == [(1, "z"), (2, "b"), (21, "d")]
-    assert spark.read.parquet(table.path).count() == 3
+    assert values(table.read_blocks([0, 1])) == [(1, "z"), (2, "b")]
+    table.upsert(rows((12, "x")))
+    assert values(table.read_blocks([1])) == [(12, "x")]
+
+
+def test_blocks_with_folders_of_their_own_can_be_changed_again_and_again(spark, rows, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/table", ["id"], "coalesce(id, 0)", partition_by=["id"])
+    table.replace(rows((None, "a"), (1, "a"), (2, "a")))
+    table.upsert(rows((None, "b"), (1, "b")))
+    table.upsert(rows((None, "c")), in_place_of=rows((None, None), (1, None)))
+    assert values(table.read()) == [(2, "a"), (None, "c")]
 
 
 def test_a_stop_in_the_middle_of_an_overwrite_loses_no_row(table, rows):
     with stop_while_overwriting(table):
         table.upsert(rows((2, "z")))
-    with pytest.raises(IncompleteDataset):
-        table.read()
-    table.open()
+    assert values(table.read()) == [(1, "a"), (2, "b"), (11, "c"), (21, "d")]
+    table.upsert(rows((2, "z")))
     assert values(table.read()) == [(1, "a"), (2, "z"), (11, "c"), (21, "d")]
 
 
@@ -118,12 +154,12 @@ def test_a_repeated_batch_is_not_added_again(spark, tmp_path):
         return local_frame(spark, given, "id bigint, units bigint, largest bigint")
 
     table = KeyedTable(spark, str(tmp_path), ["id"], id_blocks("id", 10))
-    table.open(like=batch().selectExpr("*", "0L AS batch_id"))
+    table.open(like=batch())
     measures = {"units": "sum", "largest": "max"}
     table.accumulate(batch((1, 2, 2), (1, 3, 3), (2, 1, None)), measures, 0)
     for _ in range(2):
         table.accumulate(batch((1, 1, 1), (30, 4, 4)), measures, 1)
-    assert values(table.read()) == [(1, 6, 3, 1), (2, 1, None, 0), (30, 4, 4, 1)]
+    assert values(table.read()) == [(1, 6, 3), (2, 1, None), (30, 4, 4)]
 
 
 def test_column_names_are_lower_cased_and_renamed(spark):
@@ -142,3 +178,10 @@ def test_a_namespace_lists_its_base_tables_but_no_views(spark, tiny_shop, tmp_pa
         "customers", "daily_context", "products", "shifts", "ticket_lines", "tickets",
     ]
     assert values(catalog.table_inventory(spark, "default")) == [("total", 0, 0)]
+
+
+def test_a_passing_namespace_is_dropped_and_its_files_stay(spark, tiny_shop):
+    with catalog.passing_namespace(ShopTables(spark, tiny_shop)) as namespace:
+        assert spark.catalog.databaseExists(namespace)
+    assert not spark.catalog.databaseExists(namespace)
+    assert ShopTables(spark, tiny_shop).tickets.count() == 5

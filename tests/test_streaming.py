@@ -19,8 +19,9 @@ from scoopmart.streaming.feed import EnrichedTickets, WeekIndicators
 from scoopmart.streaming.landing import land, replay, watch_folder
 from scoopmart.streaming.tickets import CustomerSummary, HourlySales, ProductDemand
 from tests import shops
+from tests.costs import measured
 from tests.stops import stop_while_overwriting
-from tests.support import assert_matches_sql, run_sql, values, write_table
+from tests.support import assert_matches_sql, frame, run_sql, values, write_table
 
 ROWS = shops.odd_tables()
 
@@ -63,7 +64,7 @@ def messages(*ids: int) -> list[tuple]:
     ids=["hourly sales", "customer summary"],
 )
 def test_late_tickets_after_a_stop(spark, landing, tmp_path, odd_shop, job_type, table, statement):
-    job = job_type(spark, f"{tmp_path}/job", ids_per_block=4)
+    job = job_type(spark, f"{tmp_path}/job", ids_per_block=64)
     job.catch_up(landing.drop(schemas.TICKETS, ROWS["tickets"][::2]))
     tickets = landing.drop(schemas.TICKETS, ROWS["tickets"][1::2])
     with stop_while_overwriting(getattr(job, table)):
@@ -71,7 +72,7 @@ def test_late_tickets_after_a_stop(spark, landing, tmp_path, odd_shop, job_type,
     assert_final(job.catch_up(tickets), statement, odd_shop)
 
 
-@pytest.mark.parametrize("table", ["demand", "arrivals"])
+@pytest.mark.parametrize("table", ["ticket_days", "demand", "waiting"])
 def test_lines_wait_for_their_tickets_and_no_longer(spark, landing, tmp_path, odd_shop, table):
     job = ProductDemand(spark, f"{tmp_path}/job", ids_per_block=500)
 
@@ -80,13 +81,13 @@ def test_lines_wait_for_their_tickets_and_no_longer(spark, landing, tmp_path, od
         return [landing.drop(source, ROWS[source.name][first::2]) for source in both]
 
     job.catch_up(*drop_half(0))
-    assert job.arrivals.read().where("NOT is_ticket").count() > 100
+    assert job.waiting.read().count() > 100
     streams = drop_half(1)
     with stop_while_overwriting(getattr(job, table)):
         job.catch_up(*streams)
 
     assert_final(job.catch_up(*streams), live.STREAM_PRODUCT_DEMAND_SQL, odd_shop)
-    assert values(job.arrivals.read().where("NOT is_ticket"), "ticket_id") == [(777,)]
+    assert values(job.waiting.read(), "ticket_id") == [(777,)]
 
 
 @pytest.mark.parametrize("table", ["weeks", "tickets"])
@@ -177,3 +178,50 @@ def test_tables_without_their_checkpoint_are_not_added_to(spark, landing, tmp_pa
     Path(job.customers.path).mkdir(parents=True)
     with pytest.raises(RuntimeError, match="no checkpoint"):
         job.start(landing.drop(schemas.TICKETS, []))
+
+
+def test_hourly_sales_leave_the_callers_partitions_alone(spark, configure, landing, tmp_path):
+    configure("spark.sql.shuffle.partitions", "50")
+    job = HourlySales(spark, f"{tmp_path}/job")
+    query = job.start(landing.drop(schemas.TICKETS, shops.TINY["tickets"]))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+
+
+MANY_TICKETS = [(n, f"2024-0{1 + n % 3}-01", n, "cash", 1) for n in range(12_000)]
+
+
+def test_a_small_batch_rewrites_one_block_of_customers_once(spark, configure, landing, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = CustomerSummary(spark, f"{tmp_path}/job", ids_per_block=16_000)
+    job.catch_up(landing.drop(schemas.TICKETS, MANY_TICKETS))
+    with measured(spark, tmp_path / "events") as cost:
+        job.catch_up(landing.drop(schemas.TICKETS, [(12_000, None, 5, "cash", 1)]))
+    assert cost.written == 1000 and cost.shuffled < 2100
+
+
+def test_a_small_batch_moves_none_of_the_stored_tickets(spark, configure, landing, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = ProductDemand(spark, f"{tmp_path}/job")
+
+    def drop(tickets: list[tuple], sold_on: Sequence[int]) -> DataFrame:
+        lines = landing.drop(schemas.TICKET_LINES, [(n, 1, 1, 1, 1) for n in sold_on])
+        return job.catch_up(landing.drop(schemas.TICKETS, tickets), lines)
+
+    drop(MANY_TICKETS, range(1, 12_000))
+    with measured(spark, tmp_path / "events") as cost:
+        demand = drop([(12_000, "2024-01-01")], [0, 12_000])
+    assert values(demand, "units") == [(4000,), (4000,), (4001,)]
+    assert cost.written == 2 and cost.shuffled < 100
+
+
+def test_a_small_batch_shuffles_only_its_own_customers(spark, configure, landing, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = EnrichedTickets(spark, f"{tmp_path}/job")
+    customers = frame(spark, schemas.CUSTOMERS, [(n, f"No. {n}") for n in range(12_000)])
+    feed = landing.drop(schemas.TICKET_FEED, messages(2))
+    with measured(spark, tmp_path / "events") as cost:
+        sales = job.catch_up(feed, customers, frame(spark, schemas.DAILY_CONTEXT, []))
+    assert values(sales, "customer_name") == [("No. 2",)]
+    assert cost.shuffled < 100
