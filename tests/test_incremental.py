@@ -1,24 +1,29 @@
-"""Feeds applied in pieces, twice or with stops give what a full refresh would."""
+"""Deliveries made in pieces, twice or with stops give what a full refresh would."""
 
 from __future__ import annotations
 
 import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from scoopmart import schemas
+from scoopmart.config import DEFAULT_RULES
 from scoopmart.functions.frames import as_report
 from scoopmart.operators import enrich, sales
-from scoopmart.plans import incremental, refresh
+from scoopmart.plans import dashboard, forecasting, incremental, maintenance, refresh
 from scoopmart.plans.recipes import Recipes
-from scoopmart.plans.warehouse import Warehouse
+from scoopmart.plans.warehouse import Warehouse, datasets_in
 from scoopmart.queries.jobs import MERGE_TICKET_FEED_SQL
+from scoopmart.session import run_concurrently
 from scoopmart.sources.datasets import IncompleteDataset
 from scoopmart.sources.tables import ShopTables
-from tests.stops import data_files, stop_while_overwriting
-from tests.support import assert_matches_sql, frame, values
+from tests.costs import measured
+from tests.stops import data_files, rewritten_since, stop_while_overwriting
+from tests.support import assert_matches_sql, frame, values, write_shop
+
+ANALYTICS = datasets_in("silver", "gold")
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +36,7 @@ def refreshed(spark, shop, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("refreshed")), ids_per_block=500)
     warehouse.store("period_sales", Recipes(shop).period_sales())
     warehouse.store("customer_profiles", Recipes(shop).customer_profiles())
-    incremental.start_ledger(warehouse, shop.tickets)
+    maintenance.open_books(warehouse, {"tickets": shop.tickets, "customers": shop.customers})
     return warehouse
 
 
@@ -40,6 +45,25 @@ def warehouse(refreshed, tmp_path) -> Warehouse:
     return replace(refreshed, folder=str(shutil.copytree(refreshed.folder, tmp_path / "copy")))
 
 
+@pytest.fixture(scope="module")
+def fully_refreshed(spark, shop, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("whole")), ids_per_block=500)
+    refresh.refresh_and_forecast(shop, warehouse)
+    maintenance.open_books(warehouse, shop.source_tables())
+    return warehouse
+
+
+@pytest.fixture
+def whole(fully_refreshed, tmp_path) -> Warehouse:
+    copy = shutil.copytree(fully_refreshed.folder, tmp_path / "copy")
+    return replace(fully_refreshed, folder=str(copy))
+
+
+def send(warehouse: Warehouse, message_id: int, *ticket: object) -> None:
+    message = (message_id, "2025-01-01", *ticket)
+    incremental.apply_feed(warehouse, frame(warehouse.spark, schemas.TICKET_FEED, [message]))
+
+
 def assert_fully_applied(warehouse: Warehouse, shop: ShopTables) -> None:
     tickets = warehouse.ledger.read().select(*schemas.TICKETS.columns, "change")
     assert_matches_sql(as_report(tickets), MERGE_TICKET_FEED_SQL, shop.folder)
@@ -50,6 +74,63 @@ def assert_fully_applied(warehouse: Warehouse, shop: ShopTables) -> None:
     assert values(warehouse.unaddressed_messages.read(), "message_id") == [(7,)]
 
 
+def assert_equal_to_a_refresh_of_its_books(warehouse: Warehouse, folder) -> None:
+    spark = warehouse.spark
+    books = {t.name: values(warehouse.book(t).read(), *t.columns) for t in schemas.SOURCE_TABLES}
+    recipes = Recipes(ShopTables(spark, write_shop(folder, books)))
+
+    def compare(name: str) -> None:
+        assert values(warehouse.read(name)) == values(getattr(recipes, name)()), name
+
+    run_concurrently(spark, compare, ANALYTICS)
+
+
+def test_after_a_feed_all_datasets_agree_and_only_the_forecast_is_behind(whole, shop, tmp_path):
+    incremental.apply_feed(whole, shop.feed)
+
+    assert_equal_to_a_refresh_of_its_books(whole, tmp_path / "merged")
+    spent = dashboard.serve_chart(whole, "spend_by_business_type", "vip").groupBy().sum()
+    revenue = dashboard.serve_chart(whole, "segment_revenue", "vip")
+    assert values(spent) == values(revenue, "revenue")
+    delivery = maintenance.delivery_name("feed", shop.feed.orderBy("total"))
+    assert all(whole.origin_of(name)["deliveries"] == [delivery] for name in ANALYTICS)
+    assert whole.behind() == ["forecast_sales", "production_plan"]
+    forecasting.forecast_and_plan(whole)
+    assert whole.behind() == []
+
+
+def test_a_branch_adopts_dangling_rows_and_is_appended_once_despite_a_stop(spark, whole, tmp_path):
+    records = [
+        ("customers", "404,Known at last,cafe,vip,weekly,1,lime,Sur"),
+        ("customers", "2,Stored already,,,,,,"),
+        ("tickets", "777,2024-10-01 10:00:00,404,qr,20"),
+        ("tickets", "778,2024-10-01 10:00:00,405,qr,20"),
+        ("ticket_lines", "11,76,2,3,5,wholesale"),
+        ("ticket_lines", "11,76,1,3,5,wholesale"),
+        ("ticket_lines", "778,1,1,1,1,counter"),
+    ]
+    staged = frame(
+        spark, schemas.CSV_RECORDS, [(n, t, "f", n, line) for n, (t, line) in enumerate(records, 2)]
+    )
+    with stop_while_overwriting(whole.ledger):
+        incremental.append_branch(whole, staged)
+    delivery = incremental.append_branch(whole, staged)
+    before = data_files(whole.folder)
+    incremental.append_branch(whole, staged)
+
+    assert data_files(whole.folder) == before
+    assert_equal_to_a_refresh_of_its_books(whole, tmp_path / "enlarged")
+    assert values(whole.read("enrich_tickets").where("customer_id = 404"), "customer_name") == [
+        ("Known at last",), ("Known at last",),
+    ]
+    refused = (incremental.refused_records(whole, delivery, t) for t in schemas.GROWING_TABLES)
+    assert [values(records.read(), "line_no", "reason") for records in refused] == [
+        [(3, "customer_id:duplicate")],
+        [(5, "customer_id:orphan")],
+        [(7, "ticket_id,product_id,flavor_id:duplicate"), (8, "ticket_id:orphan")],
+    ]
+
+
 def test_applying_a_feed_again_touches_nothing(warehouse, shop):
     incremental.apply_feed(warehouse, shop.feed)
     before = data_files(warehouse.folder)
@@ -58,8 +139,7 @@ def test_applying_a_feed_again_touches_nothing(warehouse, shop):
 
     assert_fully_applied(warehouse, shop)
     assert effect.versions.isEmpty()
-    rewritten = {file.parent.parent.name for file in data_files(warehouse.folder) - before}
-    assert rewritten <= {"unaddressed_messages"}
+    assert rewritten_since(before, warehouse.folder) <= {"unaddressed_messages"}
 
 
 def test_older_messages_in_a_later_feed_change_nothing(warehouse, shop):
@@ -68,24 +148,31 @@ def test_older_messages_in_a_later_feed_change_nothing(warehouse, shop):
     assert_fully_applied(warehouse, shop)
 
 
+def test_a_correction_that_is_taken_back_is_no_change(warehouse, refreshed):
+    changes = []
+    for message_id, total in enumerate([9, 2.50]):
+        send(warehouse, message_id, 6, "2024-05-06 14:00:00", None, "qr", total)
+        changes.append(warehouse.ledger.read().where("ticket_id = 6").first().change)
+    assert changes == ["updated", "unchanged"]
+    assert values(warehouse.read("period_sales")) == values(refreshed.read("period_sales"))
+
+
 @pytest.mark.parametrize("stopped_in", ["period_sales", "customer_profiles", "ledger"])
-def test_a_stopped_run_is_finished_by_the_next(warehouse, shop, stopped_in):
+def test_a_stopped_run_changes_nothing_until_the_next(warehouse, refreshed, shop, stopped_in):
     table = warehouse.ledger if stopped_in == "ledger" else warehouse.dataset(stopped_in)
     with stop_while_overwriting(table):
         incremental.apply_feed(warehouse, shop.feed)
+    for name in ("period_sales", "customer_profiles"):
+        assert values(warehouse.read(name)) == values(refreshed.read(name))
     incremental.apply_feed(warehouse, shop.feed)
     assert_fully_applied(warehouse, shop)
 
 
-def test_a_year_that_loses_its_only_ticket_disappears_and_others_stay_put(spark, warehouse):
-    def send(message_id: int, ts: str) -> None:
-        message = (message_id, "2025-01-01", 9000, ts, 8, "cash", 5)
-        incremental.apply_feed(warehouse, frame(spark, schemas.TICKET_FEED, [message]))
-
+def test_a_year_that_loses_its_only_ticket_disappears_and_others_stay_put(warehouse):
     stored = [warehouse.dataset("period_sales").path, warehouse.ledger.path]
     before = [data_files(path) for path in stored]
-    send(1, "2052-01-10 10:00:00")
-    send(2, "2025-01-10 10:00:00")
+    send(warehouse, 1, 9000, "2052-01-10 10:00:00", 8, "cash", 5)
+    send(warehouse, 2, 9000, "2025-01-10 10:00:00", 8, "cash", 5)
 
     later = warehouse.read("period_sales").where("year > 2024")
     assert values(later, "period", "tickets") == [("2025-01", 1), ("2025-W02", 1)]
@@ -94,13 +181,43 @@ def test_a_year_that_loses_its_only_ticket_disappears_and_others_stay_put(spark,
 
 
 def test_only_the_days_of_touched_periods_are_read_again(spark, refreshed, capsys):
-    effect = incremental.FeedEffect(frame(spark, schemas.TICKETS, [(2, "2024-12-30 23:59:59")]))
+    effect = maintenance.Effect(frame(spark, schemas.TICKETS, [(2, "2024-12-30 23:59:59")]))
     reread = refreshed.ledger.read().where(effect.in_touched_periods())
     reread.explain("formatted")
     assert "GreaterThanOrEqual(day,2024-12-01)" in capsys.readouterr().out
     assert values(reread, "day") == [(date(2024, 1, 1),), (date(2024, 12, 30),)]
 
 
+def test_updating_a_profile_shuffles_no_untouched_tickets(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tickets = spark.range(60_000).selectExpr(
+        "id AS ticket_id",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE AS ts",
+        "id % 3 AS customer_id",
+        "'cash' AS payment_method",
+        "CAST(1 AS DECIMAL(10,2)) AS total",
+    )
+    customers = frame(spark, schemas.CUSTOMERS, [(0,), (1,), (2,)])
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", ids_per_block=3000)
+    warehouse.store("customer_profiles", enrich.customer_profiles(customers, tickets))
+    maintenance.open_books(warehouse, {"tickets": tickets, "customers": customers})
+
+    with measured(spark, tmp_path / "events") as cost:
+        send(warehouse, 1, 0, "2024-01-01", 1, "cash", 5)
+
+    profiles = values(warehouse.read("customer_profiles"), "customer_id", "summary.*")
+    assert [(spent, count, first) for _, spent, count, *_, first in profiles[:2]] == [
+        (19_999, 19_999, datetime(2024, 1, 1, 0, 3)), (20_005, 20_001, datetime(2024, 1, 1)),
+    ]
+    # Only the one block of the ledger that holds the ticket moves.
+    assert cost.written < 3100 and cost.shuffled < 2 * 3100
+
+
+def test_a_delivery_under_other_rules_is_refused(warehouse, shop):
+    with pytest.raises(ValueError, match="other rules"):
+        incremental.apply_feed(warehouse, shop.feed, replace(DEFAULT_RULES, fee_rates={}))
+
+
 def test_after_a_refresh_the_old_ledger_is_not_used(warehouse, shop):
     refresh.build_datasets(shop, warehouse, ["customer_profiles"])
     with pytest.raises(IncompleteDataset, match="must first be started"):
