@@ -9,26 +9,30 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopmart import schemas
-from scoopmart.config import DEFAULT_RULES, ShopRules
+from scoopmart import schemas, spanish
 from scoopmart.plans import (
+    cleaning,
     dashboard,
     database_sync,
     exporting,
     forecasting,
     incremental,
     loading,
+    maintenance,
+    publishing,
     refresh,
+    searching,
 )
 from scoopmart.plans.warehouse import Warehouse, datasets_in
 from scoopmart.queries import all_queries
-from scoopmart.session import build_session
-from scoopmart.sources.csv_records import stage_csv_files
+from scoopmart.session import RULES_SETTING, build_session, session_rules
+from scoopmart.sources.csv_files import CsvLayout
 from scoopmart.sources.database import Database
-from scoopmart.sources.datasets import IncompleteDataset
+from scoopmart.sources.datasets import Between, IncompleteDataset
 from scoopmart.sources.keyed_table import IDS_PER_BLOCK
 from scoopmart.sources.tables import ShopTables
 from scoopmart.streaming.csv_lines import CsvLineIngest
@@ -57,19 +61,40 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
-    return Database(spark, **json.loads(Path(args.database).read_text("utf-8")))
+    return Database(spark, **_settings(args.database))
+
+
+def _settings(path: str) -> dict[str, Any]:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
+
+
+def _with_open_books(spark: SparkSession, args: Arguments) -> Warehouse:
+    warehouse = _warehouse(spark, args)
+    if args.start_from:
+        tables = ShopTables(spark, args.start_from).source_tables()
+        maintenance.open_books(warehouse, tables, args.rules)
+    return warehouse
 
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Check staged CSV lines and load them into the six source tables."""
-    if args.csv_files:
-        staged = {
-            table.name: stage_csv_files(spark, f"{args.staged}/{table.name}", table)
-            for table in schemas.SOURCE_TABLES
-        }
-    else:
-        staged = ShopTables(spark, args.staged).staged_lines()
-    return loading.load_source_tables(staged, ShopTables(spark, args.target))
+    """Check CSV records and load them into the six source tables."""
+    target = ShopTables(spark, args.target)
+    if args.names == "spanish":
+        return loading.load_csv_folder(args.staged, target, spanish.CSV_LAYOUT)
+    if args.names or args.csv_files:
+        layout = CsvLayout(**_settings(args.names)) if args.names else CsvLayout()
+        return loading.load_csv_folder(args.staged, target, layout)
+    return loading.load_source_tables(ShopTables(spark, args.staged).staged_lines(), target)
+
+
+def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the source tables without double-rung sales and odd spellings."""
+    shop = ShopTables(spark, args.source)
+    return cleaning.clean_source_tables(shop, ShopTables(spark, args.target))
 
 
 def _export_csv(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -115,6 +140,20 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     return dashboard.refresh_dashboard(_warehouse(spark, args), args.target, filters)
 
 
+def _chart(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show one chart of the dashboard, from its stored dataset."""
+    return dashboard.serve_chart(_warehouse(spark, args), args.name, args.choice)
+
+
+def _search(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the stored sales that meet all conditions."""
+    conditions = {
+        column: Between(*(end or None for end in text.split("..", 1))) if ".." in text else text
+        for column, text in _pairs(args.conditions).items()
+    }
+    return searching.search_sales(_warehouse(spark, args), conditions, args.columns.split(","))
+
+
 def _export_documents(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export all stored datasets as JSON Lines."""
     return exporting.export_documents(_warehouse(spark, args).read_all(), args.target)
@@ -122,17 +161,27 @@ def _export_documents(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Copy all stored datasets to another store through a Spark connector."""
-    options = dict(option.split("=", 1) for option in args.option)
-    exporting.publish_datasets(_warehouse(spark, args), args.connector, options)
+    exporting.publish_datasets(_warehouse(spark, args), args.connector, _pairs(args.option))
+
+
+def _publish_collections(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Export all stored datasets as JSON Lines under the names that a dashboard reads."""
+    naming = publishing.Naming(**_settings(args.names)) if args.names else spanish.DASHBOARD_NAMING
+    return publishing.publish_collections(_warehouse(spark, args), args.target, naming)
 
 
 def _apply_feed(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge till messages into the stored tickets, period KPIs and customer profiles."""
-    warehouse = _warehouse(spark, args)
-    if args.start_from:
-        incremental.start_ledger(warehouse, ShopTables(spark, args.start_from).tickets)
+    """Merge till messages into the stored tickets and all silver and gold datasets."""
     messages = spark.read.schema(schemas.TICKET_FEED.schema).parquet(args.feed)
-    return incremental.apply_feed(warehouse, messages, args.rules).periods().orderBy("period")
+    effect = incremental.apply_feed(_with_open_books(spark, args), messages, args.rules)
+    return effect.periods().orderBy("period")
+
+
+def _append_branch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add another branch's staged customers, tickets and lines to all silver and gold datasets."""
+    warehouse = _with_open_books(spark, args)
+    incremental.append_branch(warehouse, ShopTables(spark, args.staged).csv_records, args.rules)
+    return warehouse.audit(datasets_in("silver", "gold"))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -149,7 +198,11 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Show the result of a named query, or write it to a new Parquet folder."""
-    result = all_queries()[args.name](spark, args.source)
+    query, filters = all_queries()[args.name], _pairs(args.filter)
+    parameters = inspect.signature(query).parameters.values()
+    if unknown := filters.keys() - {p.name for p in parameters if isinstance(p.default, str)}:
+        raise ValueError(f"{args.name} has no filter {sorted(unknown)}")
+    result = query(spark, args.source, **filters)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -162,8 +215,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument(
         "--rules",
-        type=lambda path: ShopRules.from_json(Path(path).read_text("utf-8")),
-        default=DEFAULT_RULES,
+        dest="rules_json",
+        metavar="FILE",
+        type=lambda path: Path(path).read_text("utf-8"),
         help="a JSON file with the business rules in which the jobs differ from the defaults",
     )
     parser.add_argument(
@@ -182,11 +236,14 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(location, metavar=location.upper())
         return subparser
 
-    add("load", _load, "staged", "target").add_argument(
-        "--csv-files",
-        action="store_true",
-        help="STAGED holds a folder of CSV files per table, with one record on each line",
+    load = add("load", _load, "staged", "target")
+    load.add_argument(
+        "--csv-files", action="store_true", help="STAGED holds a folder of CSV files per table"
+    )
+    load.add_argument(
+        "--names", help="STAGED holds CSV files under other names: 'spanish', or a JSON file"
     )
+    add("clean", _clean, "source", "target")
     add("export-csv", _export_csv, "source", "target").add_argument(
         "--batches", type=int, default=2, help="in how many parts tickets and lines are written"
     )
@@ -200,13 +257,26 @@ def build_parser() -> argparse.ArgumentParser:
     cards = add("dashboard", _dashboard, "warehouse", "target")
     for choice in fields(dashboard.Filters):
         cards.add_argument(f"--{choice.name}", default=choice.default, help="default: %(default)s")
+    chart = add("chart", _chart, "warehouse")
+    chart.add_argument("name", choices=dashboard.CHARTS, metavar="NAME", help="%(choices)s")
+    chart.add_argument("choice", nargs="?", help="its week, year, segment or shift; default: all")
+    search = add("search", _search, "warehouse")
+    search.add_argument("conditions", nargs="*", help="COLUMN=VALUE or COLUMN=[FROM]..[BELOW]")
+    search.add_argument("--columns", default="*", help="separated by commas")
     add("export-documents", _export_documents, "warehouse", "target")
+    add("publish-collections", _publish_collections, "warehouse", "target").add_argument(
+        "--names", metavar="FILE", help="a JSON file with other names than the Spanish ones"
+    )
     add("publish", _publish, "warehouse", "connector").add_argument(
         "--option", action="append", required=True, metavar="KEY=VALUE"
     )
-    add("apply-feed", _apply_feed, "warehouse", "feed").add_argument(
-        "--start-from", metavar="SOURCE", help="first reset the stored tickets, after a refresh"
-    )
+    for delivery in (
+        add("apply-feed", _apply_feed, "warehouse", "feed"),
+        add("append-branch", _append_branch, "warehouse", "staged"),
+    ):
+        delivery.add_argument(
+            "--start-from", metavar="SOURCE", help="the last refresh's tables; needed once after it"
+        )
 
     live = add("stream", _stream)
     live.add_argument("job", choices=_LIVE_JOBS)
@@ -220,6 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", choices=queries, metavar="NAME", help=listing.replace("%", "%%"))
     query.add_argument("source", metavar="SOURCE")
+    query.add_argument("--filter", action="append", default=[], metavar="KEY=VALUE")
     query.add_argument("--output", help="a folder that does not exist yet")
     return parser
 
@@ -229,10 +300,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoopmart").setLevel(logging.INFO)
+    spark = build_session(args.master)
+    usual_rules = spark.conf.get(RULES_SETTING, "{}")
+    spark.conf.set(RULES_SETTING, args.rules_json or usual_rules)
     try:
-        report = args.command(build_session(args.master), args)
+        args.rules = session_rules(spark)
+        report = args.command(spark, args)
     except (IncompleteDataset, FileExistsError, ValueError) as refusal:
         raise SystemExit(f"scoopmart: {refusal}") from refusal
+    finally:
+        spark.conf.set(RULES_SETTING, usual_rules)
     if report is not None:
         report.show(args.show, truncate=False)
     return 0

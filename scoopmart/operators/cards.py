@@ -13,10 +13,10 @@ from scoopmart.functions.exact import mean, ratio, sortable_mean, sum_or_zero
 from scoopmart.functions.ranking import over_report, position
 
 
-def week_totals(period_sales: DataFrame, week: str) -> DataFrame:
-    """One week's revenue, tickets and revenue per ticket; no row if it has no sales."""
-    return period_sales.where((F.col("kind") == "weekly") & (F.col("period") == week)).select(
-        "revenue", "tickets", ratio("revenue", "tickets").alias("avg_ticket")
+def week_totals(period_sales: DataFrame) -> DataFrame:
+    """The revenue, tickets and revenue per ticket of each week with sales."""
+    return period_sales.where("kind = 'weekly'").select(
+        "period", "revenue", "tickets", ratio("revenue", "tickets").alias("avg_ticket")
     )
 
 
@@ -27,7 +27,7 @@ def customer_count(profiles: DataFrame) -> DataFrame:
 
 def week_indicators(period_sales: DataFrame, profiles: DataFrame, week: str) -> DataFrame:
     """The headline numbers, one row per ``indicator``."""
-    of_week = week_totals(period_sales, week).selectExpr(
+    of_week = week_totals(period_sales).where(F.col("period") == week).selectExpr(
         "explode(map('week_revenue', revenue, 'week_tickets', tickets,"
         " 'week_avg_ticket', avg_ticket)) AS (indicator, value)"
     )

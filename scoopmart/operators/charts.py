@@ -1,41 +1,44 @@
 """What each chart of the dashboard draws: its rows, in its order, for one choice of filter.
 
-The first argument is the stored dataset that the chart reads.
+The first argument is the stored dataset that the chart reads. A filter compares exactly, as text.
+Without one, a chart gives its rows for every value of its filter, named in the column ``choice``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopmart.operators import cards
 
 
-def week_revenue(period_sales: DataFrame, week: str) -> DataFrame:
+def week_revenue(period_sales: DataFrame, week: str | None = None) -> DataFrame:
     """The revenue of one week."""
-    return cards.week_totals(period_sales, week).select("revenue")
+    return _chosen(cards.week_totals(period_sales), "period", week, ["revenue"])
 
 
-def week_avg_ticket(period_sales: DataFrame, week: str) -> DataFrame:
+def week_avg_ticket(period_sales: DataFrame, week: str | None = None) -> DataFrame:
     """The revenue per ticket of one week."""
-    return cards.week_totals(period_sales, week).select("avg_ticket")
+    return _chosen(cards.week_totals(period_sales), "period", week, ["avg_ticket"])
 
 
-def week_tickets(period_sales: DataFrame, week: str) -> DataFrame:
+def week_tickets(period_sales: DataFrame, week: str | None = None) -> DataFrame:
     """The tickets of one week."""
-    return cards.week_totals(period_sales, week).select("tickets")
+    return _chosen(cards.week_totals(period_sales), "period", week, ["tickets"])
 
 
-def year_tickets_by_month(period_sales: DataFrame, year: int | str) -> DataFrame:
+def year_tickets_by_month(period_sales: DataFrame, year: int | str | None = None) -> DataFrame:
     """One year's tickets, month by month."""
-    months = cards.year_by_month(period_sales.where(F.col("year") == int(year)))
-    return months.orderBy("month").select("month", "year", "tickets")
+    months = cards.year_by_month(period_sales).orderBy("year", "month")
+    return _chosen(months, "year", year, ["month", "year", "tickets"])
 
 
-def year_revenue_by_month(period_sales: DataFrame, year: int | str) -> DataFrame:
+def year_revenue_by_month(period_sales: DataFrame, year: int | str | None = None) -> DataFrame:
     """One year's revenue, month by month."""
-    months = period_sales.where((F.col("kind") == "monthly") & (F.col("year") == int(year)))
-    return months.orderBy("month").select("month", "year", "revenue")
+    months = period_sales.where("kind = 'monthly'").orderBy("year", "month")
+    return _chosen(months, "year", year, ["month", "year", "revenue"])
 
 
 def traffic_by_hour(hourly_traffic: DataFrame) -> DataFrame:
@@ -43,30 +46,32 @@ def traffic_by_hour(hourly_traffic: DataFrame) -> DataFrame:
     return cards.traffic_by_hour(hourly_traffic).orderBy("hour")
 
 
-def segment_revenue(segment_performance: DataFrame, segment: str) -> DataFrame:
+def segment_revenue(segment_performance: DataFrame, segment: str | None = None) -> DataFrame:
     """The revenue of one segment."""
-    return segment_performance.where(F.col("segment") == segment).select("segment", "revenue")
+    return _chosen(segment_performance, "segment", segment, ["segment", "revenue"])
 
 
-def spend_by_business_type(customer_profiles: DataFrame, segment: str) -> DataFrame:
+def spend_by_business_type(customer_profiles: DataFrame, segment: str | None = None) -> DataFrame:
     """What each business type within one segment has spent."""
-    spend = cards.spend_by_business_type(customer_profiles).where(F.col("segment") == segment)
-    return spend.orderBy("business_type").select("business_type", "total_spent")
+    spend = cards.spend_by_business_type(customer_profiles).orderBy("segment", "business_type")
+    return _chosen(spend, "segment", segment, ["business_type", "total_spent"])
 
 
-def segment_customer_count(customer_profiles: DataFrame, segment: str) -> DataFrame:
+def segment_customer_count(customer_profiles: DataFrame, segment: str | None = None) -> DataFrame:
     """The number of customers in one segment."""
-    return cards.segment_sizes(customer_profiles).where(F.col("segment") == segment)
+    sizes = cards.segment_sizes(customer_profiles)
+    return _chosen(sizes, "segment", segment, sizes.columns)
 
 
-def shift_productivity(shift_load: DataFrame, shift: str) -> DataFrame:
+def shift_productivity(shift_load: DataFrame, shift: str | None = None) -> DataFrame:
     """Mean demand, staff and demand per employee of one shift."""
-    return cards.shift_productivity(shift_load).where(F.col("shift") == shift)
+    shifts = cards.shift_productivity(shift_load)
+    return _chosen(shifts, "shift", shift, shifts.columns)
 
 
-def shift_avg_staff(shift_load: DataFrame, shift: str) -> DataFrame:
+def shift_avg_staff(shift_load: DataFrame, shift: str | None = None) -> DataFrame:
     """The mean staff of one shift."""
-    return shift_productivity(shift_load, shift).select("shift", "avg_staff")
+    return shift_productivity(shift_load, shift).drop("avg_tickets", "tickets_per_staff")
 
 
 def payment_by_weekday(sales: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def basket_histogram(basket_report: DataFrame) -> DataFrame:
 
 def segment_basket(basket_report: DataFrame) -> DataFrame:
     """The typical ticket of each segment."""
-    segments = basket_report.where("kind = 'by_segment'")
+    segments = basket_report.where("kind = 'by_segment'").orderBy("segment")
     return segments.select("segment", "avg_ticket", "avg_lines", "avg_units")
 
 
@@ -166,7 +171,7 @@ def next_month_revenue(forecast_sales: DataFrame, month: int | None = None) -> D
 
 def production_table(production_plan: DataFrame) -> DataFrame:
     """The production plan, product by product."""
-    return production_plan.select(
+    return production_plan.orderBy("sales_rank").select(
         "period", "flavor", "category", "sales_rank", "mix_pct", "daily_units"
     )
 
@@ -181,3 +186,10 @@ def production_by_flavor(production_plan: DataFrame) -> DataFrame:
     """The daily units of each flavor, the most first."""
     flavors = cards.production_by_flavor(production_plan).orderBy(F.desc("daily_units"), "flavor")
     return flavors.select("flavor", "daily_units")
+
+
+def _chosen(rows: DataFrame, by: str, choice: object, columns: Sequence[str]) -> DataFrame:
+    value = F.col(by).cast("string")
+    if choice is None:
+        return rows.select(value.alias("choice"), *columns)
+    return rows.where(value == str(choice)).select(*columns)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoopmart.functions.frames import local_frame
-from scoopmart.operators import cards
+from scoopmart.functions.frames import local_frame, stack_tagged
+from scoopmart.operators import cards, charts
 from scoopmart.plans.warehouse import DATASETS, Warehouse
 from scoopmart.session import run_concurrently
 from scoopmart.sources.datasets import Dataset
@@ -31,6 +32,93 @@ class Filters:
             raise ValueError(f"the year must be a number, not {self.year!r}")
 
 
+@dataclass(frozen=True)
+class Chart:
+    """How a chart is drawn from its ``dataset``.
+
+    One that takes a filter names the columns with its ``figures``, and the one that labels them.
+    """
+
+    draw: Callable[..., DataFrame]
+    dataset: str
+    figures: Sequence[str] = ()
+    labelled_by: str | None = None
+
+
+CHARTS = {
+    chart.draw.__name__: chart
+    for chart in (
+        Chart(charts.week_revenue, "period_sales", ["revenue"]),
+        Chart(charts.week_tickets, "period_sales", ["tickets"]),
+        Chart(charts.week_avg_ticket, "period_sales", ["avg_ticket"]),
+        Chart(charts.year_revenue_by_month, "period_sales", ["revenue"], "month"),
+        Chart(charts.year_tickets_by_month, "period_sales", ["tickets"], "month"),
+        Chart(charts.segment_customer_count, "customer_profiles", ["customers"]),
+        Chart(charts.segment_revenue, "segment_performance", ["revenue"]),
+        Chart(charts.spend_by_business_type, "customer_profiles", ["total_spent"], "business_type"),
+        Chart(charts.shift_avg_staff, "shift_load", ["avg_staff"]),
+        Chart(
+            charts.shift_productivity,
+            "shift_load",
+            ["avg_tickets", "avg_staff", "tickets_per_staff"],
+        ),
+        Chart(cards.customer_count, "customer_profiles"),
+        Chart(charts.traffic_by_hour, "hourly_traffic"),
+        Chart(charts.payment_by_weekday, "enrich_tickets"),
+        Chart(charts.payment_transactions, "payment_mix"),
+        Chart(charts.payment_fees, "payment_mix"),
+        Chart(charts.category_revenue, "product_performance"),
+        Chart(charts.product_profitability, "product_performance"),
+        Chart(charts.popular_products, "product_performance"),
+        Chart(charts.flavor_list_margin, "product_catalog"),
+        Chart(charts.category_list_margin, "product_catalog"),
+        Chart(charts.wholesale_best_sellers, "wholesale_report"),
+        Chart(charts.wholesale_avg_quantity, "wholesale_report"),
+        Chart(charts.wholesale_margins, "wholesale_report"),
+        Chart(charts.basket_overview, "basket_report"),
+        Chart(charts.basket_histogram, "basket_report"),
+        Chart(charts.segment_basket, "basket_report"),
+        Chart(charts.forecast_overview, "forecast_sales"),
+        Chart(charts.forecast_peak_tickets, "forecast_sales"),
+        Chart(charts.next_month_revenue, "forecast_sales"),
+        Chart(charts.production_table, "production_plan"),
+        Chart(charts.production_today, "production_plan"),
+        Chart(charts.production_by_flavor, "production_plan"),
+    )
+}
+
+
+def serve_chart(warehouse: Warehouse, name: str, choice: str | None = None) -> DataFrame:
+    """A chart's rows in display order, from its own stored dataset alone.
+
+    ``choice`` is the week, year, segment or shift of a chart that takes one. An unknown choice
+    gives no rows, and none gives the rows of all choices.
+    """
+    chart = CHARTS[name]
+    if choice is not None and not chart.figures:
+        raise ValueError(f"{name} takes no filter")
+    if warehouse.behind([chart.dataset]):
+        log.warning("%s is behind the latest delivery", chart.dataset)
+    rows = warehouse.read(chart.dataset)
+    return chart.draw(rows, choice) if chart.figures else chart.draw(rows)
+
+
+def filtered_figures(warehouse: Warehouse) -> DataFrame:
+    """Every figure of the charts that take a filter, by ``chart``, ``choice`` and ``label``."""
+
+    def figures(name: str, chart: Chart) -> DataFrame:
+        label = chart.labelled_by or ("figure" if len(chart.figures) > 1 else "''")
+        named = ", ".join(f"'{figure}', double({figure})" for figure in chart.figures)
+        return (
+            serve_chart(warehouse, name)
+            .selectExpr("*", f"explode(map({named})) AS (figure, value)")
+            .selectExpr("choice", f"string({label}) AS label", "value")
+        )
+
+    filtered = {name: figures(name, chart) for name, chart in CHARTS.items() if chart.figures}
+    return stack_tagged(filtered, "chart")
+
+
 def dashboard_cards(warehouse: Warehouse, filters: Filters) -> dict[str, DataFrame]:
     """The rows of each card. A filter narrows only the cards that are about its subject."""
     stored = warehouse.read_all()
@@ -67,6 +155,8 @@ def refresh_dashboard(warehouse: Warehouse, target: str, filters: Filters) -> Da
     spark, rows = warehouse.spark, dashboard_cards(warehouse, filters)
     if len({warehouse.inputs_of(name) for name in DATASETS} - {None}) > 1:
         log.warning("the datasets stem from different refreshes, so cards may not agree")
+    if behind := warehouse.behind():
+        log.warning("behind the latest delivery until they are made again: %s", ", ".join(behind))
 
     def deliver(card: str) -> tuple[str, int]:
         delivered = Dataset(spark, f"{target}/{card}")

@@ -20,7 +20,8 @@ from scoopmart.sources.tables import ShopTables
 def card_week_indicators(spark: SparkSession, folder: str, week: str = Filters.week) -> DataFrame:
     """The headline numbers: one week's revenue, tickets and mean ticket, and all customers."""
     data = Recipes.over(spark, folder)
-    return as_report(cards.week_indicators(data.period_sales(), data.customer_profiles(), week))
+    periods = data.period_sales_around(week)
+    return as_report(cards.week_indicators(periods, data.customer_profiles(), week))
 
 
 CARD_WEEK_INDICATORS_SQL = f"""

@@ -31,7 +31,8 @@ from scoopmart.sources.tables import ShopTables
 
 def week_revenue(spark: SparkSession, folder: str, week: str = Filters.week) -> DataFrame:
     """The revenue of one week."""
-    return as_report(charts.week_revenue(Recipes.over(spark, folder).period_sales(), week))
+    periods = Recipes.over(spark, folder).period_sales_around(week)
+    return as_report(charts.week_revenue(periods, week))
 
 
 WEEK_REVENUE_SQL = f"""
@@ -41,7 +42,8 @@ SELECT value AS revenue FROM ({CARD_WEEK_INDICATORS_SQL}) WHERE indicator = 'wee
 
 def week_avg_ticket(spark: SparkSession, folder: str, week: str = Filters.week) -> DataFrame:
     """The revenue per ticket of one week."""
-    return as_report(charts.week_avg_ticket(Recipes.over(spark, folder).period_sales(), week))
+    periods = Recipes.over(spark, folder).period_sales_around(week)
+    return as_report(charts.week_avg_ticket(periods, week))
 
 
 WEEK_AVG_TICKET_SQL = f"""
@@ -51,7 +53,8 @@ SELECT value AS avg_ticket FROM ({CARD_WEEK_INDICATORS_SQL}) WHERE indicator = '
 
 def week_tickets(spark: SparkSession, folder: str, week: str = Filters.week) -> DataFrame:
     """The tickets of one week."""
-    return charts.week_tickets(Recipes.over(spark, folder).period_sales(), week)
+    periods = Recipes.over(spark, folder).period_sales_around(week)
+    return charts.week_tickets(periods, week)
 
 
 WEEK_TICKETS_SQL = f"""
@@ -69,7 +72,8 @@ CUSTOMER_COUNT_SQL = "SELECT count(*) AS customers FROM customers HAVING count(*
 
 def year_tickets_by_month(spark: SparkSession, folder: str, year: str = Filters.year) -> DataFrame:
     """One year's tickets, month by month."""
-    return charts.year_tickets_by_month(Recipes.over(spark, folder).period_sales(), year)
+    periods = Recipes.over(spark, folder).period_sales_around(year)
+    return charts.year_tickets_by_month(periods, year)
 
 
 YEAR_TICKETS_BY_MONTH_SQL = f"""
@@ -80,7 +84,8 @@ ORDER BY month
 
 def year_revenue_by_month(spark: SparkSession, folder: str, year: str = Filters.year) -> DataFrame:
     """One year's revenue, month by month."""
-    return as_report(charts.year_revenue_by_month(Recipes.over(spark, folder).period_sales(), year))
+    periods = Recipes.over(spark, folder).period_sales_around(year)
+    return as_report(charts.year_revenue_by_month(periods, year))
 
 
 YEAR_REVENUE_BY_MONTH_SQL = f"""

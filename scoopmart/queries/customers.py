@@ -20,6 +20,7 @@ from scoopmart.queries.sql_parts import (
     rounded,
     whole,
 )
+from scoopmart.session import session_rules
 from scoopmart.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
@@ -49,8 +50,10 @@ FROM sold JOIN registered USING (segment)
 
 def declared_versus_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's declared favorite flavor and mean ticket, beside what they really buy."""
-    shop = ShopTables(spark, folder)
-    return as_report(customers.declared_versus_actual(shop.customers, shop.tickets, shop.lines))
+    shop, rules = ShopTables(spark, folder), session_rules(spark)
+    return as_report(
+        customers.declared_versus_actual(shop.customers, shop.tickets, shop.lines, rules)
+    )
 
 
 DECLARED_VERSUS_ACTUAL_SQL = f"""
@@ -74,8 +77,8 @@ FROM customers LEFT JOIN favorites USING (customer_id) LEFT JOIN spending USING
 
 def wholesale_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred customers who spend most on tickets with wholesale lines."""
-    shop = ShopTables(spark, folder)
-    return as_report(wholesale.wholesale_customers(shop.tickets, shop.lines, shop.customers))
+    shop, rules = ShopTables(spark, folder), session_rules(spark)
+    return as_report(wholesale.wholesale_customers(shop.tickets, shop.lines, shop.customers, rules))
 
 
 WHOLESALE_CUSTOMERS_SQL = f"""
@@ -104,8 +107,8 @@ SELECT 'by_customer' AS kind, * FROM ({WHOLESALE_CUSTOMERS_SQL})
 
 def wholesale_reorder_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Which products each wholesale customer orders, and how often."""
-    shop = ShopTables(spark, folder)
-    return as_report(wholesale.wholesale_reorder_frequency(shop.tickets, shop.lines))
+    shop, rules = ShopTables(spark, folder), session_rules(spark)
+    return as_report(wholesale.wholesale_reorder_frequency(shop.tickets, shop.lines, rules))
 
 
 WHOLESALE_REORDER_FREQUENCY_SQL = f"""
@@ -121,6 +124,31 @@ GROUP BY customer_id, product_id
 """
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's first-time buyers come back in every later month."""
+    return as_report(customers.customer_retention(ShopTables(spark, folder).tickets))
+
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH visits AS (
+    SELECT customer_id, total, date_trunc('month', ts) AS month,
+           min(date_trunc('month', ts)) OVER (PARTITION BY customer_id) AS joined
+    FROM tickets WHERE ts IS NOT NULL AND customer_id IS NOT NULL
+), cohorts AS (
+    SELECT joined, count(DISTINCT customer_id) AS size FROM visits GROUP BY joined
+), grid AS (
+    SELECT *, unnest(generate_series(joined, (SELECT max(month) FROM visits), INTERVAL 1 MONTH))
+              AS month
+    FROM cohorts
+)
+SELECT strftime(joined, '%Y-%m') AS cohort, date_diff('month', joined, month)::INT AS months_since,
+       size AS cohort_customers, count(DISTINCT customer_id) AS active_customers,
+       {rounded("100 * count(DISTINCT customer_id)", "size")} AS retention_pct,
+       {amount("total")} AS revenue
+FROM grid LEFT JOIN visits USING (joined, month) GROUP BY joined, month, size
+"""
+
+
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers in four clusters by recency, frequency and spend."""
     return segmentation.customer_clusters(ShopTables(spark, folder).tickets)
@@ -129,7 +157,7 @@ def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def segment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The segment that each buyer's purchases suggest; logs the accuracy on those held out."""
     shop = ShopTables(spark, folder)
-    classified = segmentation.segment_classifier(shop.customers, shop.tickets)
+    classified = segmentation.segment_classifier(shop.customers, shop.tickets, session_rules(spark))
     score = segmentation.held_out_accuracy(classified).first()
     log.info("segment accuracy on %d held-out customers: %s", score.held_out, score.accuracy)
     return classified

@@ -11,6 +11,7 @@ from scoopmart.operators import cards, forecast, production, products
 from scoopmart.plans.recipes import Recipes
 from scoopmart.queries.products import PRODUCT_PERFORMANCE_SQL
 from scoopmart.queries.sql_parts import DATED_LINES, amount, rounded
+from scoopmart.session import session_rules
 from scoopmart.sources.tables import ShopTables
 
 
@@ -77,13 +78,14 @@ def forecast_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """The three-month forecast, fitted separately for every customer location."""
-    return forecast.forecast_each(_history_by("location", spark, folder), ["location"])
+    rules = session_rules(spark)
+    return forecast.forecast_each(_history_by("location", spark, folder), ["location"], rules)
 
 
 def forecast_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's own units for the next three months."""
-    shop = ShopTables(spark, folder)
-    return forecast.forecast_units(products.monthly_units(shop.tickets, shop.lines))
+    shop, rules = ShopTables(spark, folder), session_rules(spark)
+    return forecast.forecast_units(products.monthly_units(shop.tickets, shop.lines), rules)
 
 
 def forecast_weekly_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,13 +96,14 @@ def forecast_weekly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly revenue forecast, measured on months that it had not seen."""
     history = forecast.monthly_history(ShopTables(spark, folder).tickets)
-    return as_report(forecast.forecast_backtest(history))
+    return as_report(forecast.forecast_backtest(history, rules=session_rules(spark)))
 
 
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the forecast has beaten the same month of last year, one to three months ahead."""
     history = forecast.monthly_history(ShopTables(spark, folder).tickets)
-    return forecast.forecast_accuracy(forecast.forecast_backtest(history))
+    rules = session_rules(spark)
+    return forecast.forecast_accuracy(forecast.forecast_backtest(history, rules=rules))
 
 
 def product_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,69 +2,108 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoopmart import schemas
-from scoopmart.functions.frames import as_report
-from scoopmart.plans import dashboard, forecasting, incremental, refresh
+from scoopmart.functions.frames import as_report, stack_tagged
+from scoopmart.plans import dashboard, forecasting, incremental, maintenance, publishing, refresh
 from scoopmart.plans.dashboard import Filters
+from scoopmart.plans.exporting import id_ranges
 from scoopmart.plans.recipes import Recipes
-from scoopmart.plans.warehouse import Warehouse
+from scoopmart.plans.searching import search_sales
+from scoopmart.plans.warehouse import Warehouse, datasets_in
 from scoopmart.queries.baskets import BASKET_REPORT_SQL
+from scoopmart.queries.cards import (
+    CARD_SEGMENT_TOTALS_SQL,
+    CARD_SHIFT_PRODUCTIVITY_SQL,
+    CARD_SPEND_BY_BUSINESS_TYPE_SQL,
+    CARD_YEAR_BY_MONTH_SQL,
+)
 from scoopmart.queries.customers import SEGMENT_PERFORMANCE_SQL, WHOLESALE_REPORT_SQL
 from scoopmart.queries.operations import SHIFT_LOAD_SQL
 from scoopmart.queries.products import PRODUCT_PERFORMANCE_SQL
 from scoopmart.queries.sales import HOURLY_TRAFFIC_SQL, PAYMENT_MIX_SQL, PERIOD_SALES_SQL
 from scoopmart.queries.silver import CUSTOMER_PROFILES_SQL, ENRICH_TICKETS_SQL, PRODUCT_CATALOG_SQL
-from scoopmart.queries.sql_parts import WINNING_MESSAGES, amount
-from scoopmart.session import run_together
-from scoopmart.sources.datasets import find_rows
+from scoopmart.queries.sql_parts import WINNING_MESSAGES, amount, rounded
+from scoopmart.queries.transfers import FIRST_VALID_RECORDS
+from scoopmart.schemas import Table
+from scoopmart.session import run_concurrently, session_rules
+from scoopmart.sources.datasets import Between
 from scoopmart.sources.tables import ShopTables
-from scoopmart.workspace import new_work_folder
+from scoopmart.spanish import DASHBOARD_NAMING
+from scoopmart.workspace import checkpoint, new_work_folder
+
+_ANALYTICS = datasets_in("silver", "gold")
 
 
 def _warehouse_with(
-    shop: ShopTables, datasets: Sequence[str] = (), *, ledger: bool = False
+    shop: ShopTables, datasets: Iterable[str] = (), books: Sequence[Table] = ()
 ) -> Warehouse:
     """A fresh warehouse that holds just what a job starts from."""
     warehouse = Warehouse(shop.spark, new_work_folder(shop.spark, "warehouse"))
+    recipes = Recipes.over(shop.spark, shop.folder)
 
     def store(name: str) -> None:
-        warehouse.store(name, getattr(Recipes(shop), name)())
+        warehouse.store(name, getattr(recipes, name)())
 
-    steps = [partial(store, name) for name in datasets]
-    if ledger:
-        steps.append(partial(incremental.start_ledger, warehouse, shop.tickets))
-    run_together(shop.spark, *steps)
+    run_concurrently(shop.spark, store, datasets)
+    if books:
+        maintenance.open_books(warehouse, {t.name: shop.read(t) for t in books}, recipes.rules)
+    return warehouse
+
+
+def _whole_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    shop = ShopTables(spark, folder)
+    warehouse = _warehouse_with(shop)
+    refresh.refresh_and_forecast(shop, warehouse, session_rules(spark))
     return warehouse
 
 
 def refresh_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """Store the silver and gold datasets, and audit what was stored."""
     shop = ShopTables(spark, folder)
-    return as_report(refresh.refresh_analytics(shop, _warehouse_with(shop)))
+    return as_report(refresh.refresh_analytics(shop, _warehouse_with(shop), session_rules(spark)))
+
+
+# Each dataset's layer, control column and rows.
+_DATASET_SQL = {
+    "enrich_tickets": ("silver", "total", ENRICH_TICKETS_SQL),
+    "product_catalog": ("silver", "unit_margin", PRODUCT_CATALOG_SQL),
+    "customer_profiles": ("silver", "total_spent", CUSTOMER_PROFILES_SQL),
+    "period_sales": ("gold", "revenue", PERIOD_SALES_SQL),
+    "hourly_traffic": ("gold", "revenue", HOURLY_TRAFFIC_SQL),
+    "product_performance": ("gold", "revenue", PRODUCT_PERFORMANCE_SQL),
+    "segment_performance": ("gold", "revenue", SEGMENT_PERFORMANCE_SQL),
+    "payment_mix": ("gold", "revenue", PAYMENT_MIX_SQL),
+    "wholesale_report": ("gold", "revenue", WHOLESALE_REPORT_SQL),
+    "shift_load": ("gold", "shift_cost", SHIFT_LOAD_SQL),
+    "basket_report": ("gold", "tickets", BASKET_REPORT_SQL),
+}
+
+
+def _audit_sql(dataset: str, layer: str, control: str | None) -> str:
+    control_sum = amount(f"{control}::DECIMAL(30, 2)") if control else "NULL::DOUBLE"
+    return f"""SELECT '{dataset}' AS dataset, '{layer}' AS layer, count(*) AS row_count,
+                      {control_sum} AS control_sum"""
+
+
+def _changes_sql(changed_tables: str, datasets: dict[str, tuple[str, str | None, str]]) -> str:
+    """The audit of datasets over the tables that a ``WITH`` clause puts in the sources' place."""
+    return " UNION ALL ".join(
+        f"""(WITH later AS ({changed_tables} FROM ({rows})),
+                  changed AS (FROM later EXCEPT FROM ({rows}))
+             {_audit_sql(dataset, layer, control)}, (SELECT count(*) FROM changed) AS changed_rows
+             FROM later)"""
+        for dataset, (layer, control, rows) in datasets.items()
+    )
 
 
 _AUDITS = " UNION ALL ".join(
-    f"""SELECT '{dataset}' AS dataset, '{layer}' AS layer, count(*) AS row_count,
-               {amount(f"{control}::DECIMAL(30, 2)")} AS control_sum FROM ({rows})"""
-    for dataset, layer, control, rows in (
-        ("enrich_tickets", "silver", "total", ENRICH_TICKETS_SQL),
-        ("product_catalog", "silver", "unit_margin", PRODUCT_CATALOG_SQL),
-        ("customer_profiles", "silver", "total_spent", CUSTOMER_PROFILES_SQL),
-        ("period_sales", "gold", "revenue", PERIOD_SALES_SQL),
-        ("hourly_traffic", "gold", "revenue", HOURLY_TRAFFIC_SQL),
-        ("product_performance", "gold", "revenue", PRODUCT_PERFORMANCE_SQL),
-        ("segment_performance", "gold", "revenue", SEGMENT_PERFORMANCE_SQL),
-        ("payment_mix", "gold", "revenue", PAYMENT_MIX_SQL),
-        ("wholesale_report", "gold", "revenue", WHOLESALE_REPORT_SQL),
-        ("shift_load", "gold", "shift_cost", SHIFT_LOAD_SQL),
-        ("basket_report", "gold", "tickets", BASKET_REPORT_SQL),
-    )
+    f"{_audit_sql(dataset, layer, control)} FROM ({rows})"
+    for dataset, (layer, control, rows) in _DATASET_SQL.items()
 )
 
 REFRESH_ANALYTICS_SQL = f"""
@@ -77,25 +116,61 @@ def forecast_and_plan(spark: SparkSession, folder: str) -> DataFrame:
     """From stored KPIs, store the forecast and the plan; name the five products to make most."""
     kpis = ("period_sales", "product_performance", "basket_report")
     warehouse = _warehouse_with(ShopTables(spark, folder), kpis)
-    return as_report(forecasting.forecast_and_plan(warehouse))
+    return as_report(forecasting.forecast_and_plan(warehouse, session_rules(spark)))
 
 
 def full_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Break off a refresh in the middle of the gold layer, resume it, and count what is stored."""
     shop = ShopTables(spark, folder)
-    warehouse = _warehouse_with(shop)
-    refresh.refresh_and_forecast(shop, warehouse, stop_after="product_performance")
-    return refresh.refresh_and_forecast(shop, warehouse).drop("control_sum")
+    warehouse, rules = _warehouse_with(shop), session_rules(spark)
+    refresh.refresh_and_forecast(shop, warehouse, rules, stop_after="product_performance")
+    return refresh.refresh_and_forecast(shop, warehouse, rules).drop("control_sum")
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, filters: Filters = Filters()) -> DataFrame:
     """After a refresh, deliver every card for one choice of filters, and count its rows."""
-    shop = ShopTables(spark, folder)
-    warehouse = _warehouse_with(shop)
-    refresh.refresh_and_forecast(shop, warehouse)
+    warehouse = _whole_warehouse(spark, folder)
     return dashboard.refresh_dashboard(warehouse, new_work_folder(spark, "dashboard"), filters)
 
 
+def serve_stored_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """From stored datasets, the charts that take a filter, for every value of their filter."""
+    needed = {chart.dataset for chart in dashboard.CHARTS.values() if chart.figures}
+    return dashboard.filtered_figures(_warehouse_with(ShopTables(spark, folder), needed))
+
+
+SERVE_STORED_CHARTS_SQL = f"""
+WITH weeks AS (FROM ({PERIOD_SALES_SQL}) WHERE kind = 'weekly'),
+     months AS ({CARD_YEAR_BY_MONTH_SQL}),
+     segments AS ({CARD_SEGMENT_TOTALS_SQL}),
+     spend AS ({CARD_SPEND_BY_BUSINESS_TYPE_SQL}),
+     worked AS ({CARD_SHIFT_PRODUCTIVITY_SQL})
+""" + " UNION ALL ".join(
+    f"""SELECT '{chart}' AS chart, {choice} AS choice, {label}::VARCHAR AS label,
+               {value}::DOUBLE AS value FROM {rows}"""
+    for chart, rows, choice, label, value in (
+        ("week_revenue", "weeks", "period", "''", "revenue"),
+        ("week_tickets", "weeks", "period", "''", "tickets"),
+        ("week_avg_ticket", "weeks", "period", "''", rounded("revenue", "tickets")),
+        ("year_revenue_by_month", "months", "year", "month", "revenue"),
+        ("year_tickets_by_month", "months", "year", "month", "tickets"),
+        ("segment_customer_count", "segments", "segment", "''", "customers"),
+        ("segment_revenue", "segments WHERE revenue IS NOT NULL", "segment", "''", "revenue"),
+        ("spend_by_business_type", "spend", "segment", "business_type", "total_spent"),
+        ("shift_avg_staff", "worked", "shift", "''", "avg_staff"),
+        ("shift_productivity", "worked", "shift", "'avg_tickets'", "avg_tickets"),
+        ("shift_productivity", "worked", "shift", "'avg_staff'", "avg_staff"),
+        ("shift_productivity", "worked", "shift", "'tickets_per_staff'", "tickets_per_staff"),
+    )
+)
+
+
+def publish_dashboard_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all stored datasets under the Spanish dashboard's names, and report on the files."""
+    warehouse, target = _whole_warehouse(spark, folder), new_work_folder(spark, "collections")
+    return as_report(publishing.publish_collections(warehouse, target, DASHBOARD_NAMING))
+
+
 def stored_sales_lookup(
     spark: SparkSession,
     folder: str,
@@ -107,7 +182,7 @@ def stored_sales_lookup(
     warehouse = _warehouse_with(ShopTables(spark, folder), ["enrich_tickets"])
     wanted = {"year": year, "customer_segment": segment, "payment_method": payment_method}
     columns = ["ticket_id", "ts", "customer_id", "total", "line_count", "temperature"]
-    return as_report(find_rows(warehouse.read("enrich_tickets"), wanted, columns))
+    return as_report(search_sales(warehouse, wanted, columns))
 
 
 STORED_SALES_LOOKUP_SQL = f"""
@@ -115,6 +190,34 @@ SELECT ticket_id, ts, customer_id, total, line_count, temperature FROM ({ENRICH_
 WHERE year = 2024 AND customer_segment = 'vip' AND payment_method = 'credit'
 """
 
+_SEARCHES = {
+    "one_month": {"year": 2024, "month": 5},
+    "every_february": {"month": 2},
+    "turn_of_year": {"ts": Between("2023-12-24 14:00:00", "2024-01-06 20:00:00")},
+    "hot_days": {"ts": Between(low="2024-01-01 00:00:00"), "temperature": Between(low=28)},
+}
+_FOUND = (
+    "ticket_id", "ts", "customer_id", "customer_segment", "total", "line_count", "temperature",
+)
+
+
+def search_stored_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the silver sales, then search them by month, by time span and by temperature."""
+    warehouse = _warehouse_with(ShopTables(spark, folder), ["enrich_tickets"])
+    found = {name: search_sales(warehouse, wanted, _FOUND) for name, wanted in _SEARCHES.items()}
+    return as_report(stack_tagged(found, "search_name"))
+
+
+SEARCH_STORED_SALES_SQL = f"WITH sales AS ({ENRICH_TICKETS_SQL})" + " UNION ALL ".join(
+    f"SELECT '{name}' AS search_name, {', '.join(_FOUND)} FROM sales WHERE {condition}"
+    for name, condition in (
+        ("one_month", "year = 2024 AND month = 5"),
+        ("every_february", "month = 2"),
+        ("turn_of_year", "ts >= '2023-12-24 14:00:00' AND ts < '2024-01-06 20:00:00'"),
+        ("hot_days", "year >= 2024 AND temperature >= 28"),
+    )
+)
+
 # After this, ``tickets`` stands for the merged tickets and ``versions`` for what changed in them.
 _AFTER_FEED = f"""
 WITH booked AS (SELECT * FROM main.tickets),
@@ -126,10 +229,11 @@ WITH booked AS (SELECT * FROM main.tickets),
 
 def _fed_warehouse(
     spark: SparkSession, folder: str, datasets: Sequence[str] = ()
-) -> tuple[Warehouse, incremental.FeedEffect]:
+) -> tuple[Warehouse, maintenance.Effect]:
     shop = ShopTables(spark, folder)
-    warehouse = _warehouse_with(shop, datasets, ledger=True)
-    return warehouse, incremental.apply_feed(warehouse, shop.feed)
+    accounts = [schemas.CUSTOMERS] if "customer_profiles" in datasets else []
+    warehouse = _warehouse_with(shop, datasets, books=[schemas.TICKETS, *accounts])
+    return warehouse, incremental.apply_feed(warehouse, shop.feed, session_rules(spark))
 
 
 def _mark_touched(rows: DataFrame, touched: DataFrame) -> DataFrame:
@@ -181,3 +285,42 @@ SELECT customer_id, total_spent, purchases, avg_ticket, first_order_ts, last_ord
        EXISTS (FROM versions WHERE versions.customer_id = profiles.customer_id) AS touched
 FROM ({CUSTOMER_PROFILES_SQL}) profiles
 """
+
+
+def apply_feed_to_warehouse(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
+    """Apply the feed to all silver and gold datasets in several deliveries, and audit them."""
+    shop = ShopTables(spark, folder)
+    warehouse = _warehouse_with(shop, _ANALYTICS, schemas.SOURCE_TABLES)
+    before = checkpoint(maintenance.row_digests(warehouse))
+    for messages in id_ranges(shop.feed, "message_id", deliveries):
+        incremental.apply_feed(warehouse, messages, session_rules(spark))
+    return as_report(maintenance.audit_changes(warehouse, before))
+
+
+APPLY_FEED_TO_WAREHOUSE_SQL = _changes_sql(_AFTER_FEED, _DATASET_SQL)
+
+
+def append_branch_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Append another branch's staged books to the tables and all datasets, and audit them."""
+    shop = ShopTables(spark, folder)
+    warehouse = _warehouse_with(shop, _ANALYTICS, schemas.SOURCE_TABLES)
+    before = checkpoint(maintenance.row_digests(warehouse, schemas.GROWING_TABLES))
+    incremental.append_branch(warehouse, shop.csv_records, session_rules(spark))
+    return as_report(maintenance.audit_changes(warehouse, before, schemas.GROWING_TABLES))
+
+
+def _enlarged_sql(table: Table) -> str:
+    has_parents = "".join(
+        f" AND ({key.column} IS NULL OR {key.column} IN (SELECT {key.column} FROM {key.parent}))"
+        for key in table.foreign_keys
+    )
+    return f"""{table.name} AS (
+        FROM main.{table.name} UNION ALL
+        SELECT {", ".join(table.columns)} FROM {FIRST_VALID_RECORDS[table.name]}
+        ANTI JOIN main.{table.name} USING ({", ".join(table.key)}) WHERE true{has_parents})"""
+
+
+APPEND_BRANCH_BOOKS_SQL = _changes_sql(
+    "WITH " + ", ".join(map(_enlarged_sql, schemas.GROWING_TABLES)),
+    _DATASET_SQL | {t.name: ("bronze", None, f"FROM {t.name}") for t in schemas.GROWING_TABLES},
+)

@@ -8,13 +8,14 @@ from scoopmart.functions.frames import as_report
 from scoopmart.operators import demand, sales, staffing
 from scoopmart.queries.sales import HOURLY_TRAFFIC_SQL
 from scoopmart.queries.sql_parts import SHIFTS_WITH_HOURS, amount, mean, rounded
+from scoopmart.session import session_rules
 from scoopmart.sources.tables import ShopTables
 
 
 def shift_load(spark: SparkSession, folder: str) -> DataFrame:
     """Each worked shift's cost, beside the average demand of its hours per employee."""
     shop = ShopTables(spark, folder)
-    return as_report(staffing.shift_load(shop.shifts, shop.tickets))
+    return as_report(staffing.shift_load(shop.shifts, shop.tickets, session_rules(spark)))
 
 
 SHIFT_LOAD_SQL = f"""
@@ -35,7 +36,7 @@ FROM counted
 def shift_actual_load(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets and revenue that each shift really had, per employee and against its wages."""
     shop = ShopTables(spark, folder)
-    return as_report(staffing.shift_actual_load(shop.shifts, shop.tickets))
+    return as_report(staffing.shift_actual_load(shop.shifts, shop.tickets, session_rules(spark)))
 
 
 SHIFT_ACTUAL_LOAD_SQL = f"""
@@ -50,8 +51,9 @@ GROUP BY day, shift, staff, shift_cost
 
 def peak_hour_staffing(spark: SparkSession, folder: str) -> DataFrame:
     """How many employees each hour of the week needs, against the usual staff."""
-    shop = ShopTables(spark, folder)
-    return as_report(staffing.peak_hour_staffing(sales.hourly_traffic(shop.tickets), shop.shifts))
+    shop, rules = ShopTables(spark, folder), session_rules(spark)
+    traffic = sales.hourly_traffic(shop.tickets, rules)
+    return as_report(staffing.peak_hour_staffing(traffic, shop.shifts, rules))
 
 
 PEAK_HOUR_STAFFING_SQL = f"""
@@ -73,7 +75,7 @@ FROM paced
 def staffing_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The staff that each day and shift should have by rule, against the staff on duty."""
     shop = ShopTables(spark, folder)
-    return staffing.staffing_baseline(shop.daily_context, shop.shifts)
+    return staffing.staffing_baseline(shop.daily_context, shop.shifts, session_rules(spark))
 
 
 STAFFING_BASELINE_SQL = """
@@ -89,7 +91,7 @@ LEFT JOIN shifts USING (day, shift)
 def expected_demand(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets expected each day from heat, rain, holiday and weekday, beside those sold."""
     shop = ShopTables(spark, folder)
-    return as_report(demand.expected_demand(shop.daily_context, shop.tickets))
+    return as_report(demand.expected_demand(shop.daily_context, shop.tickets, session_rules(spark)))
 
 
 EXPECTED_DEMAND_SQL = """
@@ -107,8 +109,8 @@ FROM daily_context
 
 def weather_sales_effect(spark: SparkSession, folder: str) -> DataFrame:
     """How daily sales differ with heat, rain and holidays."""
-    shop = ShopTables(spark, folder)
-    return as_report(demand.weather_sales_effect(shop.daily_context, shop.tickets))
+    shop, rules = ShopTables(spark, folder), session_rules(spark)
+    return as_report(demand.weather_sales_effect(shop.daily_context, shop.tickets, rules))
 
 
 WEATHER_SALES_EFFECT_SQL = f"""
@@ -127,4 +129,4 @@ FROM daily_context JOIN tickets ON ts::DATE = day GROUP BY heat, rain, is_holida
 def demand_factor_model(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly heat, rain, holidays and weekdays multiply demand, learned from the sales."""
     shop = ShopTables(spark, folder)
-    return demand.demand_factor_model(shop.daily_context, shop.tickets)
+    return demand.demand_factor_model(shop.daily_context, shop.tickets, session_rules(spark))

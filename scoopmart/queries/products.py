@@ -16,6 +16,7 @@ from scoopmart.queries.sql_parts import (
     rounded,
     whole,
 )
+from scoopmart.session import session_rules
 from scoopmart.sources.tables import ShopTables
 
 _REVENUE = f"coalesce(sum({LINE_REVENUE}), 0)"
@@ -25,7 +26,7 @@ _COST = "coalesce(sum(unit_cost::DECIMAL(30, 2) * quantity), 0)"
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, cost, margin, units and sales rank of each sold product."""
     shop = ShopTables(spark, folder)
-    catalog = enrich.product_catalog(shop.products)
+    catalog = enrich.product_catalog(shop.products, session_rules(spark))
     return as_report(products.product_performance(shop.lines, catalog))
 
 
@@ -45,8 +46,8 @@ WHERE category IS NOT NULL GROUP BY product_id, category
 def wholesale_products(spark: SparkSession, folder: str) -> DataFrame:
     """Which products sell most in the wholesale channel, and at what margin."""
     shop = ShopTables(spark, folder)
-    catalog = enrich.product_catalog(shop.products)
-    return as_report(wholesale.wholesale_products(shop.lines, catalog))
+    catalog = enrich.product_catalog(shop.products, session_rules(spark))
+    return as_report(wholesale.wholesale_products(shop.lines, catalog, session_rules(spark)))
 
 
 WHOLESALE_PRODUCTS_SQL = f"""
@@ -117,7 +118,8 @@ FROM {DATED_LINES} JOIN recipes USING (product_id) WHERE ingredient <> '' GROUP
 
 def variant_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every flavor in every category, with its id, cost, price and ingredients."""
-    return as_report(products.variant_grid(ShopTables(spark, folder).products))
+    rules = session_rules(spark)
+    return as_report(products.variant_grid(ShopTables(spark, folder).products, rules))
 
 
 VARIANT_GRID_SQL = f"""

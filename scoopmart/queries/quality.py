@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scoopmart import schemas
 from scoopmart.functions.frames import as_report
 from scoopmart.operators import quality, screening
+from scoopmart.plans import cleaning
 from scoopmart.queries.sql_parts import LINE_REVENUE
 from scoopmart.sources import catalog
 from scoopmart.sources.tables import ShopTables
-from scoopmart.workspace import new_work_folder
+from scoopmart.workspace import checkpoint, new_work_folder
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,13 +121,47 @@ _SPELLINGS = " UNION ALL ".join(
     for column in columns
 )
 
+_PLAIN = "translate(lower(trim({}, ' ')), 'áéíóúü', 'aeiouu')"
+
 LABEL_VARIANTS_SQL = f"""
-SELECT *, first(label) OVER (PARTITION BY table_name, column_name, lower(trim(label, ' '))
+SELECT *, first(label) OVER (PARTITION BY table_name, column_name, {_PLAIN.format("label")}
                              ORDER BY row_count DESC, label) AS usual_label
 FROM ({_SPELLINGS}) QUALIFY label <> usual_label
 """
 
 
+def clean_source_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tables without double-rung sales and odd spellings, and count the changes."""
+    target = ShopTables(spark, new_work_folder(spark, "cleaned-tables"))
+    return as_report(cleaning.clean_source_tables(ShopTables(spark, folder), target))
+
+
+def _cleaning_sql(table: str) -> str:
+    gone = "ticket_id IN (SELECT ticket_id FROM repeats)" if table == "tickets" else "false"
+    is_odd = " OR ".join(
+        f"""{column} IN (SELECT label FROM variants
+                         WHERE table_name = '{table}' AND column_name = '{column}')"""
+        for column in quality.LABEL_COLUMNS.get(table, ())
+    )
+    if table == "shifts":
+        is_odd += f" AND count(*) OVER (PARTITION BY day, {_PLAIN.format('shift')}) = 1"
+    return f"""
+        SELECT '{table}' AS table_name, count(*) AS source_rows, count(*) FILTER (gone) AS removed,
+               count(*) FILTER (NOT gone) AS stored_rows,
+               count(*) FILTER (is_odd AND NOT gone) AS respelled,
+               coalesce(sum({"total" if table == "tickets" else 0}) FILTER (gone), 0)::DOUBLE
+                   AS removed_revenue
+        FROM (SELECT *, {gone} AS gone, {is_odd or "false"} AS is_odd FROM {table})
+    """
+
+
+CLEAN_SOURCE_TABLES_SQL = f"""
+WITH variants AS ({LABEL_VARIANTS_SQL}),
+     repeats AS (FROM ({DOUBLE_RUNG_TICKETS_SQL}) ANTI JOIN ticket_lines USING (ticket_id))
+{"UNION ALL".join(_cleaning_sql(table.name) for table in schemas.SOURCE_TABLES)}
+"""
+
+
 def row_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """The columns and rows of each source table, and their total."""
     return quality.row_count_report(ShopTables(spark, folder).source_tables())
@@ -149,9 +182,8 @@ FROM ({_TABLE_SIZES}) sizes GROUP BY ROLLUP (sizes.table_name)
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Register the source tables in a fresh namespace, and size the base tables that it lists."""
-    namespace = f"shop_{uuid.uuid4().hex}"
-    catalog.register_tables(ShopTables(spark, folder), namespace, new_work_folder(spark, "catalog"))
-    return catalog.table_inventory(spark, namespace)
+    with catalog.passing_namespace(ShopTables(spark, folder)) as namespace:
+        return checkpoint(catalog.table_inventory(spark, namespace))
 
 
 TABLE_INVENTORY_SQL = ROW_COUNT_REPORT_SQL

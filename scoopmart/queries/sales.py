@@ -14,6 +14,7 @@ from scoopmart.queries.sql_parts import (
     amount,
     rounded,
 )
+from scoopmart.session import session_rules
 from scoopmart.sources.datasets import Dataset
 from scoopmart.sources.tables import ShopTables
 from scoopmart.workspace import new_work_folder
@@ -23,7 +24,7 @@ _PERIOD_MEASURES = f"{TICKET_MEASURES}, count(DISTINCT customer_id) AS unique_cu
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, tickets, mean ticket and distinct customers of each month."""
-    return as_report(sales.monthly_sales(ShopTables(spark, folder).tickets))
+    return as_report(sales.monthly_sales(ShopTables(spark, folder).tickets, session_rules(spark)))
 
 
 MONTHLY_SALES_SQL = f"""
@@ -60,7 +61,7 @@ FROM tickets WHERE ts IS NOT NULL GROUP BY ALL
 
 def period_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly and weekly sales in one tagged dataset."""
-    return as_report(sales.period_sales(ShopTables(spark, folder).tickets))
+    return as_report(sales.period_sales(ShopTables(spark, folder).tickets, session_rules(spark)))
 
 
 PERIOD_SALES_SQL = f"""
@@ -71,7 +72,7 @@ FROM ({MONTHLY_SALES_SQL} UNION ALL BY NAME {WEEKLY_SALES_SQL})
 
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Average traffic of each hour of the week, classed as peak, normal or low."""
-    return as_report(sales.hourly_traffic(ShopTables(spark, folder).tickets))
+    return as_report(sales.hourly_traffic(ShopTables(spark, folder).tickets, session_rules(spark)))
 
 
 HOURLY_TRAFFIC_SQL = f"""
@@ -93,7 +94,7 @@ FROM (SELECT *, round(avg_tickets * 100) AS level FROM cells)
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, share and estimated fees of each payment method."""
-    return as_report(sales.payment_mix(ShopTables(spark, folder).tickets))
+    return as_report(sales.payment_mix(ShopTables(spark, folder).tickets, session_rules(spark)))
 
 
 PAYMENT_MIX_SQL = f"""
@@ -109,7 +110,7 @@ FROM tickets WHERE payment_method IS NOT NULL GROUP BY payment_method
 def sales_filter_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales for every combination of the year, segment and shift filters, each also left open."""
     shop = ShopTables(spark, folder)
-    return as_report(sales.sales_filter_cube(shop.tickets, shop.customers))
+    return as_report(sales.sales_filter_cube(shop.tickets, shop.customers, session_rules(spark)))
 
 
 SALES_FILTER_CUBE_SQL = f"""
@@ -129,8 +130,10 @@ GROUP BY CUBE (year, segment, shift) HAVING count(*) > 0
 
 def daily_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's profit after product cost, payment fees and labor."""
-    shop = ShopTables(spark, folder)
-    return as_report(sales.daily_profit(shop.tickets, shop.lines, shop.products, shop.shifts))
+    shop, rules = ShopTables(spark, folder), session_rules(spark)
+    return as_report(
+        sales.daily_profit(shop.tickets, shop.lines, shop.products, shop.shifts, rules)
+    )
 
 
 DAILY_PROFIT_SQL = f"""

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from scoopmart.functions.frames import as_report
 from scoopmart.operators import enrich, series
 from scoopmart.queries.sql_parts import FLAVOR, amount, mean, rounded
+from scoopmart.session import session_rules
 from scoopmart.sources.tables import ShopTables
 
 
 def add_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Every ticket with the calendar parts of its time."""
-    return as_report(enrich.add_calendar(ShopTables(spark, folder).tickets))
+    rules = session_rules(spark)
+    return as_report(enrich.add_calendar(ShopTables(spark, folder).tickets, rules=rules))
 
 
 ADD_CALENDAR_SQL = """
@@ -26,7 +28,7 @@ FROM tickets
 
 def derive_flavor(spark: SparkSession, folder: str) -> DataFrame:
     """Every sold line with the flavor that its product id encodes."""
-    return as_report(enrich.derive_flavor(ShopTables(spark, folder).lines))
+    return as_report(enrich.derive_flavor(ShopTables(spark, folder).lines, session_rules(spark)))
 
 
 DERIVE_FLAVOR_SQL = f"""
@@ -36,7 +38,8 @@ SELECT * REPLACE (unit_price::DOUBLE AS unit_price), {FLAVOR} AS flavor FROM tic
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every product with its flavor and its margin at list price."""
-    return as_report(enrich.product_catalog(ShopTables(spark, folder).products))
+    rules = session_rules(spark)
+    return as_report(enrich.product_catalog(ShopTables(spark, folder).products, rules))
 
 
 PRODUCT_CATALOG_SQL = f"""
@@ -50,9 +53,9 @@ FROM products
 
 def enrich_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Every ticket with its calendar, customer, weather and number of lines."""
-    shop = ShopTables(spark, folder)
+    shop, rules = ShopTables(spark, folder), session_rules(spark)
     return as_report(
-        enrich.enrich_tickets(shop.tickets, shop.lines, shop.customers, shop.daily_context)
+        enrich.enrich_tickets(shop.tickets, shop.lines, shop.customers, shop.daily_context, rules)
     )
 
 

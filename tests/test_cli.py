@@ -10,10 +10,11 @@ import pytest
 from scoopmart import schemas
 from scoopmart.cli import main
 from scoopmart.plans.warehouse import Warehouse
+from scoopmart.queries.transfers import FITTING_SOURCE_ROWS
 from scoopmart.sources.database import embedded_database
 from scoopmart.sources.tables import ShopTables
 from tests import shops
-from tests.support import values, write_table
+from tests.support import in_order, run_sql, values, write_shop, write_table
 
 SPANISH_RULES = Path(__file__).parent.parent / "examples" / "spanish_rules.json"
 
@@ -41,6 +42,27 @@ def test_tables_pass_through_csv_files_and_a_database(spark, run, tiny_shop, tmp
         assert values(bronze.read(table)) == values(source.read(table))
 
 
+def test_the_csv_export_of_odd_tables_loads_back_without_losing_a_valid_row(
+    spark, run, odd_shop, tmp_path
+):
+    run("export-csv", odd_shop, tmp_path / "csv")
+    run("load", "--csv-files", tmp_path / "csv", tmp_path / "loaded")
+    for table in schemas.SOURCE_TABLES:
+        valid = run_sql(odd_shop, f"{FITTING_SOURCE_ROWS} FROM kept_{table.name}").fetchall()
+        loaded = ShopTables(spark, f"{tmp_path}/loaded").read(table).collect()
+        assert in_order(loaded) == in_order(tuple(v if v != "" else None for v in r) for r in valid)
+
+
+def test_a_query_follows_the_rules_and_filters_that_it_is_given(run, tmp_path):
+    lines = [(1, 1, 1, 2, 40, "Mayoreo")]
+    spanish = write_shop(tmp_path, {**shops.TINY, "ticket_lines": lines})
+    assert "Vainilla" in run("--rules", SPANISH_RULES, "query", "wholesale_products", spanish)
+    assert "80.0" not in run("query", "wholesale_products", spanish)
+    assert "180.0" in run("query", "week_revenue", spanish, "--filter", "week=2024-W01")
+    with pytest.raises(SystemExit, match="has no filter"):
+        run("query", "week_revenue", spanish, "--filter", "year=2024")
+
+
 def test_a_warehouse_is_built_fed_and_served(spark, run, tiny_shop, tmp_path):
     warehouse, feed = tmp_path / "warehouse", tmp_path / "feed.parquet"
     write_table(feed, schemas.TICKET_FEED, [(1, "2025-01-01", 4, "2024-03-01", 2, "cash", 50)])
@@ -51,6 +73,8 @@ def test_a_warehouse_is_built_fed_and_served(spark, run, tiny_shop, tmp_path):
     months = Warehouse(spark, str(warehouse)).read("period_sales").where("kind = 'monthly'")
     assert values(months, "month_name") == [("Diciembre",), ("Enero",), ("Marzo",)]
     assert "card_week_indicators" in run("dashboard", warehouse, tmp_path / "cards", "--year", 2023)
+    assert "90.00" in run("chart", warehouse, "segment_revenue", "new")
+    assert "|50.00|" in run("search", warehouse, "ts=2024-03-01..", "total=20..", "--columns=total")
     fields = run("--show", 999, "export-documents", warehouse, tmp_path / "json")
     assert "summary.purchases" in fields
     with pytest.raises(SystemExit, match="no production plan"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 from scoopmart import schemas
 from scoopmart.config import DEFAULT_RULES
 from scoopmart.functions.frames import as_report
-from scoopmart.plans import dashboard, exporting, forecasting, refresh
+from scoopmart.plans import dashboard, exporting, forecasting, publishing, refresh
 from scoopmart.plans.recipes import Recipes
 from scoopmart.plans.warehouse import DATASETS, RepeatedKey, Warehouse
 from scoopmart.queries import all_queries
 from scoopmart.session import run_concurrently
 from scoopmart.sources.datasets import Dataset, IncompleteDataset
 from scoopmart.sources.tables import ShopTables
+from scoopmart.spanish import DASHBOARD_NAMING
 from tests import shops
-from tests.stops import data_files
+from tests.stops import data_files, rewritten_since
 from tests.support import values, write_shop, write_table
 
 QUERIES = all_queries()
@@ -127,17 +129,35 @@ def test_without_sold_products_only_the_forecast_is_replaced(filled, undisturbed
 
     assert forecasting.forecast_and_plan(filled).collect() == []
 
-    assert {file.parent.name for file in data_files(filled.folder) - before} == {"forecast_sales"}
+    assert rewritten_since(before, filled.folder) == {"forecast_sales"}
     assert "from 2021-01 to 2024-12" in caplog.text
     assert "for revenue and" in caplog.text
     assert "no products were sold" in caplog.text
 
 
-def test_a_dataset_with_a_repeated_key_is_not_stored(filled, undisturbed):
+def test_a_dataset_with_a_repeated_key_does_not_replace_the_last_good_one(filled, undisturbed):
     methods = undisturbed.read("payment_mix")
     with pytest.raises(RepeatedKey, match="payment_mix"):
         filled.store("payment_mix", methods.union(methods))
-    assert not filled.dataset("payment_mix").is_stored()
+    assert values(filled.read("payment_mix")) == values(methods)
+
+
+def test_a_refresh_that_fails_changes_no_dataset(spark, filled, undisturbed, tmp_path):
+    repeated = {**shops.TINY, "tickets": shops.TINY["tickets"] * 2}
+    with pytest.raises(RepeatedKey, match="enrich_tickets"):
+        refresh.refresh_analytics(ShopTables(spark, write_shop(tmp_path / "in", repeated)), filled)
+    assert contents(filled) == contents(undisturbed)
+
+
+def test_a_change_that_stops_between_its_manifests_is_read_and_finished_whole(filled, monkeypatch):
+    names = ["payment_mix", "shift_load"]
+    with monkeypatch.context() as patch, filled.changing() as changed:
+        for name in names:
+            changed.store(name, filled.read(name).limit(1))
+        patch.setattr(Warehouse, "settle", lambda _: None)
+    assert [filled.read_all()[name].count() for name in names] == [1, 1]
+    filled.settle()
+    assert [filled.read(name).count() for name in names] == [1, 1]
 
 
 def test_the_dashboard_delivers_the_rows_of_each_card(spark, odd_shop, undisturbed, tmp_path):
@@ -189,3 +209,34 @@ def test_datasets_are_published_through_any_connector(spark, undisturbed, tmp_pa
     assert {folder.name for folder in tmp_path.iterdir()} == set(DATASETS)
     with pytest.raises(ValueError, match="overwrite each other"):
         exporting.publish_datasets(undisturbed, "orc", {"path": str(tmp_path)})
+
+
+def test_collections_are_published_under_the_dashboards_names(undisturbed, tmp_path):
+    published = publishing.publish_collections(undisturbed, str(tmp_path), DASHBOARD_NAMING)
+    report = {(collection, tag): rest for collection, tag, *rest in values(published)}
+    audit = {name: rest for name, _, *rest in values(undisturbed.audit(DATASETS))}
+
+    def documents(collection: str) -> list[dict]:
+        parts = (file.read_text("utf-8") for file in tmp_path.glob(f"{collection}/part-*"))
+        return [json.loads(line) for part in parts for line in part.splitlines()]
+
+    assert published.columns == ["collection", "tipo", "documents", "amount_field", "amount"]
+    assert sum(count for count, *_ in report.values()) == sum(count for count, _ in audit.values())
+    for collection, tag, dataset, field in (
+        ("ventas_completas", "", "enrich_tickets", "total"),
+        ("clientes_perfil", "", "customer_profiles", "resumen.total_gastado"),
+        ("kpi_metodos_pago", "", "payment_mix", "monto_total"),
+        ("predicciones_ventas", "mensual", "forecast_sales", "total_ventas"),
+    ):
+        assert report[collection, tag] == [audit[dataset][0], field, audit[dataset][1]]
+    assert report["kpi_mayoreo", "por_producto"][2] == audit["wholesale_report"][1]
+    assert report["kpi_mayoreo", "por_cliente"][1] == "total_gastado"
+    assert report["kpi_ticket_composicion", "resumen_global"] == [1, None, None]
+    periods = {(d["tipo"], "mes" in d, "semana" in d) for d in documents("kpi_ventas_temporales")}
+    assert periods == {("mensual", True, False), ("semanal", False, True)}
+    assert list(documents("predicciones_produccion")[0]["base_calculo"]) == [
+        "tickets_dia_estimados", "unidades_prom_ticket",
+    ]
+    columns = {column for rows in undisturbed.read_all().values() for column in rows.columns}
+    fields = {field for name, _ in report for document in documents(name) for field in document}
+    assert fields & columns == {"avg_tickets", "payment_method", "total"}

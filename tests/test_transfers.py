@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -13,18 +14,19 @@ from pyspark.sql import DataFrame
 from scoopmart import schemas
 from scoopmart.functions.frames import local_frame
 from scoopmart.operators import screening
-from scoopmart.plans import database_sync, exporting, loading
+from scoopmart.plans import cleaning, database_sync, exporting, loading
 from scoopmart.plans.recipes import Recipes
 from scoopmart.queries import transfers
 from scoopmart.schemas import Table
 from scoopmart.sources import documents
-from scoopmart.sources.csv_records import stage_csv_files
+from scoopmart.sources.csv_files import read_csv_files, stage_csv_files
 from scoopmart.sources.csv_tables import read_csv_table, write_csv_table
 from scoopmart.sources.database import Database, embedded_database
 from scoopmart.sources.datasets import Dataset
 from scoopmart.sources.tables import ShopTables
+from scoopmart.spanish import CSV_LAYOUT
 from tests import shops
-from tests.support import frame, in_order, values
+from tests.support import frame, in_order, values, write_shop
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -97,6 +99,74 @@ def test_staged_lines_are_numbered_across_splits_and_files(spark, configure, tmp
     assert values(staged) == [(at, "tickets", *line) for at, line in enumerate(numbered, 1)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_quoted_breaks_stay_and_an_unclosed_quote_costs_one_record(
+    spark, configure, tmp_path, ending
+):
+    configure("spark.sql.files.maxPartitionBytes", "70")
+    texts = ["a\nb", "\n", '"q"\r\n\n,"', "x\ry", "a\n1,b,2,3,c\nz", ",,\n,,", ",,\n,,", "plain"]
+    records = ['{},c,1,2,"{}"'.format(n, text.replace('"', '""')) for n, text in enumerate(texts)]
+    # Corrupted on purpose.
+    unclosed = ['90,"c,1,2,milk', '91,c,1,2,"milk']
+    header = ",".join(schemas.PRODUCTS.columns).upper()
+    lines = [header, records[0], unclosed[0], "8,c,1,2,bare", *records[1:5]]
+    lines += [unclosed[1], *records[5:]]
+    (tmp_path / "products").write_bytes(ending.join(lines).encode())
+
+    parsed = read_csv_files(spark, str(tmp_path), schemas.PRODUCTS)
+
+    accepted = values(parsed.where(screening.IS_ACCEPTED), "product_id", "ingredients")
+    assert accepted == list(enumerate([*texts, "bare"]))
+    assert values(parsed.where(screening.IS_REJECTED), "line_no", "raw_line") == [
+        (4, unclosed[0]), (15, unclosed[1]),
+    ]
+
+
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, tmp_path):
+    sound = [f"{n},2024-01-01 10:00:00.5,1,cash,1" for n in range(3000)]
+    lines = [",".join(schemas.TICKETS.columns), '-1,,1,"cash,1', *sound, '-2,,1,cash",1']
+    (tmp_path / "tickets").write_text("\n".join(lines))
+    parsed = read_csv_files(spark, str(tmp_path), schemas.TICKETS)
+    assert values(parsed.groupBy("outcome").count()) == [("accepted", 3000), ("invalid", 2)]
+
+
+def test_named_files_are_read_by_their_headers(spark, tmp_path):
+    path = tmp_path / "Variables_Externas.csv"
+    header = "\ufeffTEMPERATURA,fecha,Precipitacion,Eventos_Festivos_Locales"
+    path.write_text(f"{header}\n21.5,2024-01-01,,Año Nuevo\n", "utf-8")
+    parsed = read_csv_files(spark, str(tmp_path), schemas.DAILY_CONTEXT, CSV_LAYOUT)
+    assert values(parsed, *schemas.DAILY_CONTEXT.columns) == [
+        (date(2024, 1, 1), 21.5, None, "Año Nuevo")
+    ]
+    path.write_text("Fecha,Temperatura\n")
+    with pytest.raises(ValueError, match="must have the one header"):
+        read_csv_files(spark, str(tmp_path), schemas.DAILY_CONTEXT, CSV_LAYOUT)
+
+
+def test_cleaning_removes_repeats_without_lines_and_mends_labels_but_no_keys(spark, tmp_path):
+    sale, first, second = ("2024-01-01 10:00:00", 1, "cash", 5), date(2024, 1, 1), date(2024, 1, 2)
+    tables = {
+        "tickets": [(1, *sale), (2, *sale), (3, *sale), (4, None, 404, "Cash ", -1)],
+        "ticket_lines": [(3, 1, 1)],
+        "shifts": [(first, "night"), (first, "Night"), (second, "NIGHT"), ("2024-01-03", "night")],
+    }
+    shop = ShopTables(spark, write_shop(tmp_path, tables))
+    target = ShopTables(spark, f"{tmp_path}/cleaned")
+
+    report = {name: rest for name, *rest in values(cleaning.clean_source_tables(shop, target))}
+
+    assert (report["tickets"], report["shifts"]) == ([4, 1, 3, 1, 5], [4, 0, 4, 1, 0])
+    assert values(target.tickets, "ticket_id", "payment_method") == [(n, "cash") for n in (1, 3, 4)]
+    assert values(target.shifts, "day", "shift")[:3] == [
+        (first, "Night"), (first, "night"), (second, "night"),
+    ]
+    removed = cleaning.removed_tickets(target).read()
+    assert values(removed, "ticket_id", "first_ticket_id") == [(2, 1)]
+    assert cleaning.replaced_spellings(target).read().count() == 3
+    with pytest.raises(ValueError, match="cannot take the place"):
+        cleaning.clean_source_tables(shop, shop)
+
+
 def test_a_load_keeps_rejects_with_their_reason_and_can_be_repeated(spark, shop, tmp_path):
     target = ShopTables(spark, str(tmp_path))
     for _ in range(2):
@@ -159,8 +229,14 @@ def test_reloaded_and_refused_rows_make_up_the_source(spark, shop, tiny_shop, da
     refused, bronze = f"{tmp_path}/refused", ShopTables(spark, f"{tmp_path}/bronze")
     database_sync.reload_database_tables(ShopTables(spark, tiny_shop), database, refused)
     database_sync.reload_database_tables(shop, database, refused)
-    database_sync.extract_database_tables(database, bronze)
-
+    report = values(database_sync.extract_database_tables(database, bronze))
+
+    for table, (name, *figures) in zip(sorted(schemas.SOURCE_TABLES, key=lambda t: t.name), report):
+        cells = [cell for row in values(bronze.read(table)) for cell in row]
+        days = [date(cell.year, cell.month, cell.day) for cell in cells if isinstance(cell, date)]
+        span = min(days, default=None), max(days, default=None)
+        assert name == table.name
+        assert figures == [len(cells) / len(table.fields), cells.count(None), *span]
     for table in schemas.SOURCE_TABLES:
         left_out = Dataset(spark, f"{refused}/{table.name}").read().select(*table.columns)
         assert values(bronze.read(table).unionByName(left_out)) == values(shop.read(table))
@@ -204,6 +280,10 @@ def test_database_times_are_not_shifted_by_the_zone_of_the_jvm(spark, database):
         database.load(schemas.TICKETS, frame(spark, schemas.TICKETS, [(2, booked)]))
         database.execute([f"INSERT INTO tickets (ticket_id, ts) VALUES (1, '{booked}')"])
         assert values(database.read(schemas.TICKETS).selectExpr("string(ts)")) == [(booked,)] * 2
+        database.empty([schemas.TICKETS])
+        skipped = frame(spark, schemas.TICKETS, [(3, "2024-03-10 02:30:00")])
+        with pytest.raises(ValueError, match="cannot store 2024-03-10 02:30:00"):
+            database.load(schemas.TICKETS, skipped)
     finally:
         zones.setDefault(usual)
 
