@@ -21,6 +21,8 @@ from scoopmart.workspace import checkpoint
 _SPLIT = ["file_path", "split_start"]
 # A longer span that has whole records among its lines is taken for two stray quotes.
 _PLAUSIBLE_SPAN = 1 << 16
+# A carriage return belongs to the text inside a record, but not at its end.
+_AS_LAST_LINE = r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def stage_csv_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
         f"'{table.name}' AS table_name",
         "file_name",
         "line_no",
-        r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line) AS raw_line",
+        f"{_AS_LAST_LINE} AS raw_line",
     )
 
 
@@ -124,13 +126,13 @@ def _record_spans(lines: DataFrame, width: int) -> DataFrame:
     """
     left_open = """if(odd = 1, '', '"') || raw_line || '"' AS piece"""
     opening_or_inner = f"struct(span, false AS closes, {left_open})"
-    closing = """struct(span - 1 AS span, true AS closes, '"' || raw_line AS piece)"""
+    closing = f"""struct(span - 1 AS span, true AS closes, '"' || {_AS_LAST_LINE} AS piece)"""
     pieces = lines.selectExpr(
         "file_path", "record_id", "raw_line",
         f"inline(slice(array({opening_or_inner}, {closing}), 1, 1 + odd))",
     ).withColumn("fields", F.expr(f"array_size({split_fields('piece')})"))
     well_formed = f"any(closes) AND count(fields) = count(*) AND sum(fields - 1) + 1 = {width}"
-    swallows = f"any(array_size({split_fields('raw_line')}) <=> {width})"
+    swallows = f"any(array_size({split_fields(_AS_LAST_LINE)}) <=> {width})"
     plausible = f"sum(length(raw_line)) <= {_PLAUSIBLE_SPAN} OR NOT {swallows}"
     spans = pieces.where("span > 0").groupBy("file_path", "span").agg(
         F.min("record_id").alias("first_id"),
