@@ -24,7 +24,7 @@ from scoopmart.llm.frames import keyed_texts, map_texts
 from scoopmart.llm.vocabulary import Vocabulary
 
 # A word is merged once per portion, so portions are larger here than for other operators.
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 3 << 19
 _PORTION_IDS = 1 << 20
 
 
