@@ -239,4 +239,4 @@ def test_collections_are_published_under_the_dashboards_names(undisturbed, tmp_p
     ]
     columns = {column for rows in undisturbed.read_all().values() for column in rows.columns}
     fields = {field for name, _ in report for document in documents(name) for field in document}
-    assert fields & columns == {"avg_tickets", "payment_method", "total"}
+    assert fields & columns == {"avg_tickets", "mix_pct", "payment_method", "total"}

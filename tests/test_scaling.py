@@ -100,7 +100,7 @@ def test_a_ticket_with_countless_rare_products_does_not_burden_frequent_sets(spa
 
 def test_the_pairs_of_a_huge_basket_are_spread_over_tasks_and_stay_the_same(spark):
     ordinary = spark.range(1, 20).selectExpr("id AS ticket_id", "stack(2, 1L, id) AS product_id")
-    huge = spark.range(310).selectExpr("0L AS ticket_id", "id % 300 AS product_id")
+    huge = spark.range(310).selectExpr("id div 310 AS ticket_id", "id % 300 AS product_id")
     lines = ordinary.union(huge)
     assert values(product_pairs(lines, basket_part=32)) == values(product_pairs(lines))
 
