@@ -31,15 +31,15 @@ from scoopmart.llm.frames import (
     map_texts,
     per_text,
 )
-from scoopmart.llm.words import SpanHasher, Words, plain_words
+from scoopmart.llm.words import SpanHasher, plain_words
 from scoopmart.workspace import checkpoint
 
 _CONTEXT_WORDS = 4
 # An edited copy is looked for up to so many times the item's length from its seeds.
 _REACH = 1.5
 _BROADCAST_WORDS = 1 << 20
-_PASSAGE_SCHEMA = (
-    f"{ROW_KEY_SCHEMA}, start long, passage array<long>, hits array<struct<seed: long, at: long>>"
+_PASSAGES = (
+    "array<struct<start: long, passage: array<long>, hits: array<struct<seed: long, at: long>>>>"
 )
 
 
@@ -109,23 +109,17 @@ def find_contamination(
     copies goes to the smaller id too. Repeated rows get repeated results.
     """
     best = F.min(
-        F.struct((-F.col("similarity")), "item_id", "similarity", "score", "start_word", "end_word")
+        F.struct(-F.col("similarity"), "item_id", "similarity", "score", "start_word", "end_word")
     )
-    found = (
-        _copies(docs, benchmark, rules)
-        .groupBy(*ROW_KEY)
-        .agg(F.size(F.collect_set("item")).alias("n_items"), best.alias("best"))
-    )
-    return (
-        keyed_texts(docs)
-        .join(found, ROW_KEY, "left")
-        .select(
-            "doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
-            F.coalesce("best.similarity", F.lit(0.0)).alias("similarity"),
-            *(f"best.{name}" for name in ("item_id", "score", "start_word", "end_word")),
-        )
+    rows, copies = _search(docs, benchmark, rules)
+    n_items = F.size(F.collect_set("item")).alias("n_items")
+    found = copies.groupBy(*ROW_KEY).agg(n_items, best.alias("best"))
+    return rows.join(found, ROW_KEY, "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce("best.similarity", F.lit(0.0)).alias("similarity"),
+        *(f"best.{name}" for name in ("item_id", "score", "start_word", "end_word")),
     )
 
 
@@ -133,18 +127,22 @@ def without_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The rows of ``docs``, with all columns, in which ``find_contamination`` finds no copy."""
-    copies = _copies(docs, benchmark, rules).select(*ROW_KEY)
+    _, copies = _search(docs, benchmark, rules)
     return keyed_rows(docs).join(copies, ROW_KEY, "left_anti").select("row.*")
 
 
-def _copies(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    texts, items = keyed_texts(docs), checkpoint(_items(benchmark, rules.seed_words))
-    rare = checkpoint(_rare_seeds(texts, items, rules))
+def _search(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules
+) -> tuple[DataFrame, DataFrame]:
+    """The keys of all rows, which spare the caller a third pass over the texts, and the copies."""
+    items = checkpoint(_items(benchmark, rules.seed_words))
+    rare = checkpoint(_rare_seeds(keyed_texts(docs), items, rules))
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
     cut = partial(
         _passages, seeds=_SeedFilter.of(rare), size=rules.seed_words, reach=int(_REACH * longest)
     )
-    passages = checkpoint(map_texts(texts, cut, _PASSAGE_SCHEMA))
+    rows = checkpoint(keyed_texts(docs, per_text(cut, _PASSAGES).alias("passages")).drop("text"))
+    passages = rows.select(*ROW_KEY, F.inline("passages"))
     met = checkpoint(
         look_up(passages.select(*ROW_KEY, "start", F.inline("hits")), rare, "seed")
         .withColumn("item", F.explode("items"))
@@ -159,7 +157,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFra
         f"{ROW_KEY_SCHEMA}, item long, item_id long, "
         "similarity double, score long, start_word long, end_word long",
     )
-    return scored.where(
+    return rows, scored.where(
         (F.col("similarity") >= rules.min_similarity) | (F.col("score") >= rules.min_score)
     )
 
@@ -216,7 +214,7 @@ class _Hits:
     """The n-grams of a batch that pass a filter: their ``seeds``, words ``at`` and ``rows``."""
 
     def __init__(self, texts: pa.Array, seeds: _SeedFilter, size: int) -> None:
-        self.words: Words = plain_words(texts)
+        self.words = plain_words(texts)
         self.hashes, self.size = self.words.hashes(), size
         self.name_of = SpanHasher(self.hashes)
         starts = self.words.gram_starts(size)
@@ -237,22 +235,21 @@ def _contexts(batch: pa.RecordBatch, seeds: _SeedFilter, size: int) -> pa.Record
     return pa.record_batch({"seed": hits.seeds, "context": contexts})
 
 
-def _passages(batch: pa.RecordBatch, seeds: _SeedFilter, size: int, reach: int) -> pa.RecordBatch:
-    """The words within ``reach`` of each hit; where those overlap, they are one passage."""
-    hits = _Hits(batch["text"], seeds, size)
+def _passages(texts: pa.Array, seeds: _SeedFilter, size: int, reach: int) -> pa.Array:
+    """Per text, the words within ``reach`` of each hit; those that overlap are one passage."""
+    hits = _Hits(texts, seeds, size)
     starts, ends = hits.widened(reach)
     bounds = np.append(np.flatnonzero(starts >= np.append(0, ends)[:-1]), len(starts))
     starts, ends, rows = starts[bounds[:-1]], ends[bounds[1:] - 1], hits.rows[bounds[:-1]]
     words = hits.hashes[ranges(starts, ends - starts)].view(np.int64)
     at = hits.at - hits.words.offsets[hits.rows]
-    return pa.record_batch(
-        {
-            **{name: batch[name].take(rows) for name in ROW_KEY},
-            "start": starts - hits.words.offsets[rows],
-            "passage": to_lists(words, offsets_of(ends - starts)),
-            "hits": to_lists(pa.StructArray.from_arrays([hits.seeds, at], ["seed", "at"]), bounds),
-        }
-    )
+    fields = {
+        "start": starts - hits.words.offsets[rows],
+        "passage": to_lists(words, offsets_of(ends - starts)),
+        "hits": to_lists(pa.StructArray.from_arrays([hits.seeds, at], ["seed", "at"]), bounds),
+    }
+    of_text = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return to_lists(pa.record_batch(fields).to_struct_array(), of_text)
 
 
 def _align_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
