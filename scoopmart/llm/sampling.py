@@ -22,19 +22,18 @@ class SampleBound:
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
     """``doc_id``, whole ``text`` and ``label`` of documents, drawn by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``label``; a row with a null in either is passed over. A document
-    is drawn once, with the highest of its labels and texts if it has several. The sample depends
-    on neither the order nor the partitioning of the rows, and only drawn texts are shuffled.
+    ``labels`` has a ``doc_id`` of ``docs`` and a ``label``; a row with a null in either is passed
+    over. A document is drawn once, with the highest of its labels and texts if it has several. The
+    sample depends on neither order nor partitioning, and only what may be drawn is shuffled.
     """
     draw = F.xxhash64("doc_id")
     drawn = (
         labels.select("doc_id", "label")
         .dropna()
+        .orderBy(draw, "doc_id", F.desc("label"))
+        .limit(bound.rows)
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(draw, "doc_id")
-        .limit(bound.rows)
     )
     texts = checkpoint(
         docs.select("doc_id", "text")

@@ -65,7 +65,8 @@ def fit_toxicity(
     plain classifier. Null labels are passed over, and of two for one document toxic wins. With
     nothing to learn from, all texts get the same score, below one half.
     """
-    sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), bound)
+    marked = labels.select("doc_id", F.col("toxic").alias("label"))
+    sample = labelled_sample(docs, marked.join(docs, "doc_id", "left_semi"), bound)
     swapped = per_text(partial(swap_identities, groups=identity_groups), "string")
     counts = per_text(lambda texts: feature_counts(texts).to_arrow(), COUNTS_SCHEMA)
     rows = (
