@@ -41,9 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of the longest path. A node has at most one link from each batch, and a parent
     with very many children is broadcast, so no component ever gathers in one task.
     """
-    links = links.distinct()
     while True:
-        links = checkpoint(map_groups(links, ["node"], _contract, LINK_SCHEMA))
+        links = checkpoint(map_groups(links.distinct(), ["node"], _contract, LINK_SCHEMA))
         nodes = checkpoint(_describe_nodes(links))
         if nodes.where("unsettled").isEmpty():
             return nodes.select("node", F.coalesce("lowest", "node").alias("component_id"))
