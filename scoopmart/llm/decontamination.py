@@ -2,7 +2,7 @@
 
 1. Every n-gram of a test item is a seed. One pass over the corpus counts the different contexts
    that each seed stands in. A stock phrase has many, while a leak has few however often it was
-   copied, so copying cannot make a leak look common.
+   copied, whole or in excerpts, so copying cannot make a leak look common.
 2. A second pass cuts out the passages around the rare seeds, and those are joined to the items
    on the seeds. Both passes test n-grams against a filter of fixed size and shuffle no other text.
 3. Smith-Waterman alignment scores each passage against each item that it met.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoopmart.llm.alignment import MATCH, align
-from scoopmart.llm.arrays import from_lists, offsets_of, ranges, to_lists
+from scoopmart.llm.arrays import from_lists, offsets_of, ranges, run_offsets, to_lists
 from scoopmart.llm.frames import (
     HOT_KEYS,
     ROW_KEY,
@@ -230,8 +230,11 @@ class _Hits:
 
 
 def _contexts(batch: pa.RecordBatch, seeds: _SeedFilter, size: int) -> pa.RecordBatch:
+    """Hits in a run as long as a context are quoted, and all quotations count as one context."""
     hits = _Hits(batch["text"], seeds, size)
     contexts = hits.name_of(*hits.widened(_CONTEXT_WORDS))
+    runs = np.diff(run_offsets(hits.rows, hits.at - np.arange(len(hits.at))))
+    contexts[np.repeat(runs > 2 * _CONTEXT_WORDS, runs)] = 0
     return pa.record_batch({"seed": hits.seeds, "context": contexts})
 
 

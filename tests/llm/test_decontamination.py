@@ -84,6 +84,13 @@ def test_an_item_in_a_third_of_the_documents_is_not_taken_for_a_stock_phrase(spa
     assert values(kept, "doc_id", "text") == [row for row in rows if row[0] % 3]
 
 
+def test_many_different_excerpts_do_not_make_an_item_look_common(spark):
+    rows = [(n, around(ITEMS[1][6 + n % 17 :][:14], n)) for n in range(170)]
+    rules = MatchRules(seed_contexts=5)
+    found = find_contamination(documents(spark, rows), benchmark(spark), rules)
+    assert values(found, "contaminated", "item_id") == [(True, 1)] * len(rows)
+
+
 @pytest.mark.parametrize("empty", ["documents", "benchmark"])
 def test_an_empty_table_has_no_copies(spark, empty):
     rows = [] if empty == "documents" else [(1, around(ITEMS[1], 1)), (2, None)]
