@@ -29,12 +29,9 @@ def without_common_lines(
     docs: DataFrame, min_documents: int = 10, min_length: int = 1
 ) -> DataFrame:
     """All rows and columns of ``docs``, with the ``text`` that ``dedup_lines`` leaves."""
-    others = [name for name in docs.columns if name != "text"]
-    carried = F.struct(*(F.col(f"`{name}`") for name in others)).alias("carried")
-    cleaned = _cleaned(docs, min_documents, min_length, carried)
-    return cleaned.select(
-        *(F.col("carried")[name].alias(name) if name in others else name for name in docs.columns)
-    )
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = _cleaned(docs, min_documents, min_length, without_text)
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _cleaned(docs: DataFrame, min_documents: int, min_length: int, *carried: Column) -> DataFrame:

@@ -51,5 +51,11 @@ def test_documents_keep_their_columns_and_their_short_lines(spark):
     ]
 
 
+def test_columns_with_quotes_or_equal_names_are_kept(spark):
+    docs = spark.sql("SELECT 1 AS `a``b`, 2 AS twin, 3 AS twin, 'x' AS text, 4L AS doc_id")
+    cleaned = without_common_lines(docs)
+    assert (cleaned.columns, values(cleaned)) == (docs.columns, [(1, 2, 3, "x", 4)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
