@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from scoopmart.llm.frames import document_text
 from scoopmart.workspace import checkpoint
 
+# Turns are estimates, so twice the wanted documents and so many more are considered.
+_SPARE_TURNS = 64
+_IN_TURN = ("turn", "doc_id")
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -19,35 +23,48 @@ class SampleBound:
     text_bytes: int = 24 << 20
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, balanced: bool = False
+) -> DataFrame:
     """``doc_id``, whole ``text`` and ``label`` of documents, drawn by a hash of their id.
 
     ``labels`` has a ``doc_id`` of ``docs`` and a ``label``; a row with a null in either is passed
-    over. A document is drawn once, with the highest of its labels and texts if it has several. The
-    sample depends on neither order nor partitioning, and only what may be drawn is shuffled.
+    over. A document is drawn once, with the highest of its drawn labels and of its texts if it has
+    several. If ``balanced``, every label gets about the same number of documents, or all that it
+    has. The sample depends on neither order nor partitioning, and only what may be drawn is
+    shuffled, so no step grows with the corpus but the scans.
     """
-    draw = F.xxhash64("doc_id")
     drawn = (
-        labels.select("doc_id", "label")
-        .dropna()
-        .orderBy(draw, "doc_id", F.desc("label"))
-        .limit(bound.rows)
+        _with_turns(labels.select("doc_id", "label").dropna(), bound, balanced)
+        .where(F.col("turn") <= 2 * bound.rows + _SPARE_TURNS)
         .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
+        .agg(F.max("label").alias("label"), F.min("turn").alias("turn"))
+        .orderBy(*_IN_TURN)
+        .limit(bound.rows)
     )
     texts = checkpoint(
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", "label")
+        .groupBy("doc_id", "label", "turn")
         .agg(F.max(document_text()).alias("text"))
     )
-    sizes = texts.select("doc_id", F.octet_length("text").alias("size"))
-    so_far = F.sum("size").over(Window.orderBy(draw, "doc_id"))
+    sizes = texts.select(*_IN_TURN, F.octet_length("text").alias("size"))
+    so_far = F.sum("size").over(Window.orderBy(*_IN_TURN))
     fitting = (
         sizes.where(F.col("size") <= bound.text_bytes)
-        .orderBy(draw, "doc_id")
+        .orderBy(*_IN_TURN)
         .limit(bound.rows)
         .withColumn("fits", so_far <= bound.text_bytes)
         .where("fits")
     )
-    return texts.join(F.broadcast(fitting), "doc_id", "left_semi")
+    return texts.drop("turn").join(F.broadcast(fitting), "doc_id", "left_semi")
+
+
+def _with_turns(labels: DataFrame, bound: SampleBound, balanced: bool) -> DataFrame:
+    """A row's ``turn`` is about how many ids, of its label if ``balanced``, have a lower hash."""
+    share_before = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    ids = F.approx_count_distinct("doc_id").alias("ids")
+    if not balanced:
+        return labels.withColumn("turn", share_before * labels.agg(ids).first().ids)
+    sizes = labels.groupBy("label").agg(ids).orderBy(F.desc("ids"), "label").limit(bound.rows)
+    return labels.join(F.broadcast(sizes), "label").withColumn("turn", share_before * F.col("ids"))

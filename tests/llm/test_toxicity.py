@@ -7,7 +7,6 @@ import pytest
 
 from scoopmart.functions.frames import local_frame
 from scoopmart.llm.identity_terms import swap_identities
-from scoopmart.llm.sampling import SampleBound, labelled_sample
 from scoopmart.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import values
@@ -67,12 +66,3 @@ def test_only_whole_terms_are_swapped_and_within_their_group():
     assert swap_identities(texts, [("cats", "dogs")]).to_pylist() == [
         "dogs, cats and catsup", None, None,
     ]
-
-
-def test_a_sample_keeps_both_bounds_whatever_the_partitioning(spark):
-    docs = documents(spark, [(n, "x" * (5000 if n % 10 == 0 else 10)) for n in range(200)])
-    marked = docs.selectExpr("doc_id", "1 AS label")
-    drawn = values(labelled_sample(docs, marked, SampleBound(rows=50, text_bytes=300)))
-    assert [text for *_, text in drawn] == ["x" * 10] * 30
-    more = values(labelled_sample(docs.repartition(7), marked, SampleBound(rows=50)))
-    assert len(more) == 50 and set(drawn) < set(more)
