@@ -20,6 +20,7 @@ from scoopmart.llm.sampling import SampleBound, labelled_sample
 from scoopmart.llm.words import utf8_bytes
 
 UNDETERMINED = "und"
+_ENOUGH_TEXTS = 100
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,12 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of up to ``bound`` documents.
 
+    Every language has the same claim on the sample, so a common one cannot crowd out a rare one.
     Rows without an id, a language or a letter teach nothing. A model that had nothing to learn
     from calls every text ``und``.
     """
-    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), bound)
-    rows = sample.toArrow().sort_by("doc_id")
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    rows = labelled_sample(docs, labels, bound, balanced=True).toArrow().sort_by("doc_id")
     rows = rows.filter(_has_letter(rows["text"]))
     return train(rows["text"].combine_chunks(), rows["label"].to_pylist(), settings)
 
@@ -89,7 +91,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def train(texts: pa.Array, labels: Sequence[str], settings: NetworkSettings) -> LanguageModel:
-    """Train on windows from random places, with every language drawn equally often."""
+    """Train on windows from random places.
+
+    Languages with enough texts are drawn equally often. A label on only a few, which may well be a
+    slip, is drawn less in proportion.
+    """
     languages, classes, sizes = np.unique(
         labels or [UNDETERMINED], return_inverse=True, return_counts=True
     )
@@ -98,7 +104,8 @@ def train(texts: pa.Array, labels: Sequence[str], settings: NetworkSettings) ->
         len(languages), settings.widths, settings.filters_per_width, settings.embedding_size, random
     )
     padded = _PaddedTexts(texts, settings.window_bytes)
-    chances = 1 / (sizes[classes] * len(languages))
+    chances = 1 / np.maximum(sizes[classes], _ENOUGH_TEXTS)
+    chances /= chances.sum()
 
     def gradients() -> list[np.ndarray]:
         drawn = random.choice(len(texts), settings.windows_per_step, p=chances)

@@ -6,11 +6,13 @@ import random
 from dataclasses import astuple
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scoopmart.functions.frames import local_frame
 from scoopmart.llm.byte_cnn import ByteCnn
-from scoopmart.llm.language_id import NetworkSettings, fit_languages, identify_languages
+from scoopmart.llm.language_id import NetworkSettings, fit_languages, identify_languages, train
+from scoopmart.llm.sampling import SampleBound
 from tests.llm.corpora import documents, odd_rows
 from tests.support import values
 
@@ -57,6 +59,22 @@ def test_odd_rows_and_a_long_text_with_a_misleading_start(spark, model):
     assert all(0 <= score <= 1 for *_, score in guessed)
 
 
+def test_a_rare_language_is_learned_beside_one_that_would_fill_the_sample(spark):
+    rows = [(n, speak("aa", 20, n), "aa") for n in range(5000)]
+    rows += [(n, speak("bb", 20, n), "bb") for n in range(5000, 5010)]
+    docs = local_frame(spark, rows, LABELLED)
+    model = fit_languages(docs, NetworkSettings(steps=100), SampleBound(rows=40))
+    unseen = pa.array([speak("aa", 20, -1), speak("bb", 20, -2)])
+    assert model.predict(unseen).field("lang_pred").to_pylist() == ["aa", "bb"]
+
+
+def test_a_stray_label_does_not_take_over_its_language():
+    _, texts, languages = zip(*spoken(range(900)), (900, speak("aa", 500, 900), "AA"))
+    model = train(pa.array(texts), languages, NetworkSettings(steps=100))
+    unseen = pa.array([speak("aa", 2 + n % 20, n) for n in range(1000, 1200)])
+    assert model.predict(unseen).field("lang_pred").unique().to_pylist() == ["aa"]
+
+
 def test_with_nothing_to_learn_from_every_text_is_undetermined(spark):
     untaught = fit_languages(local_frame(spark, [], LABELLED))
     assert values(identify_languages(documents(spark, [(1, "kla")]), untaught)) == [(1, "und", 0)]
