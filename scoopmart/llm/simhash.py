@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoopmart.functions.frames import stack
 from scoopmart.llm.arrays import owners_of, ranges
 from scoopmart.llm.components import LINK_SCHEMA, connected_components, merge_roots, spanning_links
 from scoopmart.llm.frames import (
@@ -30,6 +31,8 @@ from scoopmart.llm.words import split_words
 from scoopmart.workspace import checkpoint
 
 _SHINGLE_SEED = 42
+# Each covering halves the bits in which a bucket's fingerprints differ: to 32, to 16 and to 8.
+_MAX_COVERINGS = 3
 _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
 
 
@@ -46,7 +49,8 @@ def simhash_groups(
     results. A row without an id cannot be linked to: it is a group of its own, with a null id.
 
     Equal fingerprints are searched once. A bucket with more than ``tile_rows`` distinct ones is
-    spread over several tasks, which emit a spanning forest and never the pairs.
+    spread over several tasks, which emit a spanning forest and never the pairs, and one with far
+    more is hashed again.
     """
     groups = _groups(docs, shingle_words, max_distance, tile_rows)
     component_id = F.nullif("component_id", F.lit(NO_ID)).alias("component_id")
@@ -81,7 +85,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 
 
-def covering_masks(radius: int) -> list[int]:
+def covering_masks(radius: int, seed: int = 0) -> list[int]:
     """``2 ** (radius + 1) - 1`` signed masks, of which one avoids any ``radius`` given bits.
 
     Every bit gets a vector of ``radius + 1`` binary digits, and the mask of a vector ``v`` holds
@@ -89,31 +93,50 @@ def covering_masks(radius: int) -> list[int]:
     leaves some ``v`` orthogonal to them all.
     """
     vectors = np.arange(1, 2 << radius)
-    of_bit = np.resize(np.random.default_rng(0).permutation(vectors), 64)
+    of_bit = np.random.default_rng(seed).permutation(np.resize(vectors, 64))
     held = np.bitwise_count(vectors[:, None] & of_bit) & 1
     return np.packbits(held, axis=1, bitorder="little").view("<i8").ravel().tolist()
 
 
 def near_links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     """Links that connect each ``node`` to all whose ``fingerprint`` is within ``max_distance``."""
-    buckets = [
-        F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask))
-        for table, mask in enumerate(covering_masks(max_distance))
-    ]
-    entries = distinct.select("node", "fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    shared = checkpoint(entries.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1"))
+    link = partial(_link_tiles, max_distance=max_distance)
+    tiles = candidate_tiles(distinct, max_distance, tile_rows)
+    return map_groups(tiles, ["bucket", "tile"], link, LINK_SCHEMA)
+
+
+def candidate_tiles(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Rows by ``bucket`` and ``tile``, such that any two within ``max_distance`` share a tile.
 
-    # A bucket is cut into parts, and every two of its parts meet in one tile.
+    Cutting a bucket into tiles copies each row once per part, which grows with the square of its
+    size. Where that would be more copies than there are masks, the bucket is covered by a further
+    family of masks instead. A close pair agrees on one mask of every family, so it stays together.
+    """
+    entries, tiles = distinct.select("node", "fingerprint", F.lit(0).alias("bucket")), []
+    for covering in range(1, _MAX_COVERINGS + 1):
+        masks = covering_masks(max_distance, seed=covering)
+        buckets = (
+            F.xxhash64("bucket", F.lit(table), F.col("fingerprint").bitwiseAND(mask))
+            for table, mask in enumerate(masks)
+        )
+        entries = entries.withColumn("bucket", F.explode(F.array(*buckets)))
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("uses"))
+        shared = checkpoint(sizes.where("uses > 1"))
+        placed, crowded = look_up(entries, shared, "bucket"), F.col("uses") > len(masks) * tile_rows
+        if covering == _MAX_COVERINGS or shared.where(crowded).isEmpty():
+            break
+        tiles.append(_cut_into_tiles(placed.where(~crowded), tile_rows))
+        entries = checkpoint(placed.where(crowded).drop("uses"))
+    return stack([*tiles, _cut_into_tiles(placed, tile_rows)])
+
+
+def _cut_into_tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
+    """A bucket is cut into parts, and every two of its parts meet in one tile."""
     parts = F.ceil(F.col("uses") / tile_rows)
     own = F.pmod(F.xxhash64("fingerprint"), parts)
     tile = F.least(own, F.col("other")) * parts + F.greatest(own, F.col("other"))
-    tiles = (
-        look_up(entries, shared, "bucket")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("bucket", tile.alias("tile"), "node", "fingerprint")
-    )
-    link = partial(_link_tiles, max_distance=max_distance)
-    return map_groups(tiles, ["bucket", "tile"], link, LINK_SCHEMA)
+    copies = placed.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return copies.select("bucket", tile.alias("tile"), "node", "fingerprint")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:

@@ -57,11 +57,25 @@ def test_a_crowded_bucket_loses_no_link_when_it_is_cut_into_tiles(spark):
     assert near and smallest_reachable(links) == smallest_reachable(near)
 
 
+def test_a_bucket_with_all_fingerprints_is_hashed_again_and_loses_no_link(spark):
+    chance, unmasked = random.Random(3), ~simhash.covering_masks(4, seed=1)[0]
+    prints = np.unique([signed(chance.getrandbits(64)) & unmasked for _ in range(4000)])
+    distinct = local_frame(spark, enumerate(prints.tolist()), "node long, fingerprint long")
+    distances = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64))
+    near = np.argwhere((distances > 0) & (distances <= 4)).tolist()
+
+    # Tiles alone would take 500 copies of each.
+    assert simhash.candidate_tiles(distinct, 4, tile_rows=8).count() < 20 * len(prints)
+    links = values(simhash.near_links(distinct, 4, tile_rows=8))
+    assert len(near) > 20 and smallest_reachable(links) == smallest_reachable(near)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("radius", [1, 2, 4])
-def test_some_mask_avoids_every_choice_of_bits(radius):
+def test_some_mask_avoids_every_choice_of_bits(radius, seed):
     bits = np.array(list(combinations(range(64), radius)))
     differences = np.bitwise_or.reduce(1 << bits, axis=1)
-    avoided = [differences & mask == 0 for mask in simhash.covering_masks(radius)]
+    avoided = [differences & mask == 0 for mask in simhash.covering_masks(radius, seed)]
     assert np.logical_or.reduce(avoided).all()
 
 
