@@ -1,6 +1,8 @@
 """From raw documents to tokens: drop junk, boilerplate, near copies and test items, then encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
+It reads whole texts of any length, and makes no rows of no documents. All but the last hand on
+every column, whatever its name.
 """
 
 from __future__ import annotations
@@ -18,28 +20,44 @@ from scoopmart.workspace import new_work_folder, scratch_folder
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a quality classifier accepts that was trained on these documents' weak labels."""
+    """Keep what a quality classifier accepts that was trained on these documents' weak labels.
+
+    A text that is null or has no word goes. Each row is judged on its own, whatever its id.
+    """
     return without_junk(docs, fit_quality(docs))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents have. A document left empty stays."""
+    """Remove the lines that ten or more documents have. A document left empty stays.
+
+    A null text becomes empty. Rows with the same id all stay, and count as one document.
+    """
     cleaned = without_common_lines(docs, min_documents=10)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash fingerprints within four bits."""
+    """Keep the first document of each group of SimHash fingerprints within four bits.
+
+    Null and empty texts are copies of one another. A repeated row stays once, and a row without an
+    id is a group of its own.
+    """
     return without_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``, edited or not."""
+    """Drop the documents that hold an item of the table ``benchmark``, edited or not.
+
+    Null and empty texts stay, and so do all if there are no items. Repeated rows fare alike.
+    """
     return without_contamination(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, their number, and a digest of the text that they decode to."""
+    """Each document's token ``ids``, their number, and a digest of the text that they decode to.
+
+    A null or empty text has no tokens. Each row is encoded on its own, whatever its id.
+    """
     return encode(docs, default_vocabulary(), with_decoded=True).select(
         "doc_id",
         "ids",

@@ -10,9 +10,11 @@ from scoopmart.functions.frames import local_frame
 from scoopmart.llm.bpe import encode
 from scoopmart.llm.queries import default_vocabulary
 from tests.llm.corpora import documents, prose, words
-from tests.support import values
+from tests.support import in_order, values
 
 ITEM, FOOTER = prose(30, seed=777), "All rights are with the makers."
+NULL, EMPTY, REPEATED, NAMELESS = (1, None), (2, ""), (3, prose(100, 3)), (None, prose(100, 4))
+ODD_ROWS = [NULL, EMPTY, REPEATED, REPEATED, NAMELESS]
 
 
 @pytest.fixture
@@ -55,5 +57,27 @@ def test_the_length_follows_the_cleaned_text(spark):
     assert values(cleaned) == [(n, f"line {n}", 6) for n in range(10)]
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.drop_junk, [REPEATED, REPEATED, NAMELESS]),
+        (corpus_pipeline.drop_common_lines, [(1, ""), EMPTY, REPEATED, REPEATED, NAMELESS]),
+        (corpus_pipeline.drop_near_duplicates, [NULL, REPEATED, NAMELESS]),
+        (corpus_pipeline.drop_test_items, ODD_ROWS),
+    ],
+)
+def test_a_stage_on_its_own_takes_odd_rows_and_keeps_all_columns(spark, tables, stage, kept):
+    folder = tables(ODD_ROWS, [(1, ITEM)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = stage(spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    assert values(result, "doc_id", "text") == in_order(kept)
+
+
+def test_null_and_empty_texts_have_no_tokens(spark):
+    tokens = corpus_pipeline.tokenize(spark, documents(spark, [NULL, EMPTY, EMPTY]), "")
+    assert values(tokens, "doc_id", "n_tokens") == [(1, 0), (2, 0), (2, 0)]
+
+
 def test_empty_tables_give_no_tokens(spark, tables):
     assert corpus_pipeline.run(spark, tables([], [])).collect() == []
