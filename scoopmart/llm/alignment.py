@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from scoopmart.llm.arrays import offsets_of
+
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # A cell holds its score above these bits, and below them the column where its alignment began.
@@ -27,3 +29,14 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     end = int(best.argmax())
     score, start = divmod(int(best[end]), 1 << _START_BITS)
     return score, start, end
+
+
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that ``align`` cannot exceed, at the cost of a few rows of its table.
+
+    Every word of ``passage`` that ``item`` has anywhere is taken to match, whatever the order.
+    """
+    known = np.sort(item)
+    shared = known.searchsorted(passage, "right") > known.searchsorted(passage)
+    totals = offsets_of(np.where(shared, MATCH, max(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(totals)).max())

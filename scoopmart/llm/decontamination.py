@@ -1,11 +1,12 @@
 """Finding training documents that hold test items, copied exactly or with edits.
 
 1. Every n-gram of a test item is a seed. One pass over the corpus counts the different contexts
-   that each seed stands in. A stock phrase has many, while a leak has few however often it was
-   copied, whole or in excerpts, so copying cannot make a leak look common.
-2. A second pass cuts out the passages around the rare seeds, and those are joined to the items
-   on the seeds. Both passes test n-grams against a filter of fixed size and shuffle no other text.
-3. Smith-Waterman alignment scores each passage against each item that it met.
+   that each seed stands in. A stock phrase has many, but so has a leak that was edited in many
+   ways, so a seed is never dropped for its contexts.
+2. A second pass cuts out the passages around the seeds, and those are joined to the items on the
+   seeds. Both passes test n-grams against a filter of fixed size and shuffle no other text.
+3. Smith-Waterman alignment scores each passage against each item that it met. If they met on no
+   rare seed, an upper bound of the score first rules out the pairs that cannot be a copy.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoopmart.llm.alignment import MATCH, align
+from scoopmart.llm.alignment import MATCH, align, score_bound
 from scoopmart.llm.arrays import from_lists, offsets_of, ranges, run_offsets, to_lists
 from scoopmart.llm.frames import (
     HOT_KEYS,
@@ -48,8 +49,9 @@ class MatchRules:
     """What makes a seed rare, and an alignment a copy.
 
     A seed is rare if at most ``seed_items`` different items have it, and it has no more contexts
-    than ``seed_contexts`` plus ``seed_contexts_per_document`` for each document. The
-    ``rarest_seeds`` of an item count as rare in any case.
+    than ``seed_contexts`` plus ``seed_contexts_per_document`` for each document. Contexts decide
+    how much is aligned, never what is found. The ``rarest_seeds`` of an item are used however many
+    items have them.
 
     An equal word scores 2, and a changed, added or missing one -1. An alignment is a copy if it
     has ``min_similarity`` of the item's perfect score, which a third of the words changed still
@@ -64,6 +66,9 @@ class MatchRules:
     min_similarity: float = 0.5
     min_score: int = 26
 
+    def is_copy(self, score: int, item_words: int) -> bool:
+        return score >= self.min_score or score / (MATCH * item_words) >= self.min_similarity
+
 
 @dataclass(frozen=True)
 class _SeedFilter:
@@ -136,30 +141,31 @@ def _search(
 ) -> tuple[DataFrame, DataFrame]:
     """The keys of all rows, which spare the caller a third pass over the texts, and the copies."""
     items = checkpoint(_items(benchmark, rules.seed_words))
-    rare = checkpoint(_rare_seeds(keyed_texts(docs), items, rules))
+    seeds = checkpoint(_found_seeds(keyed_texts(docs), items, rules))
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
     cut = partial(
-        _passages, seeds=_SeedFilter.of(rare), size=rules.seed_words, reach=int(_REACH * longest)
+        _passages, seeds=_SeedFilter.of(seeds), size=rules.seed_words, reach=int(_REACH * longest)
     )
     rows = checkpoint(keyed_texts(docs, per_text(cut, _PASSAGES).alias("passages")).drop("text"))
     passages = rows.select(*ROW_KEY, F.inline("passages"))
     met = checkpoint(
-        look_up(passages.select(*ROW_KEY, "start", F.inline("hits")), rare, "seed")
+        look_up(passages.select(*ROW_KEY, "start", F.inline("hits")), seeds, "seed")
         .withColumn("item", F.explode("items"))
         .groupBy(*ROW_KEY, "start", "item")
-        .agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
+        .agg(
+            F.min("at").alias("first_hit"),
+            F.max("at").alias("last_hit"),
+            F.bool_or("rare").alias("rare"),
+        )
     )
     wanted = items.join(met.groupBy("item").agg(F.count("*").alias("uses")), "item")
     hot_items = max(1, min(HOT_KEYS, _BROADCAST_WORDS // (longest + 1)))
     pairs = look_up(met, checkpoint(wanted.drop("seeds")), "item", hot_items)
-    scored = pairs.join(passages.drop("hits"), [*ROW_KEY, "start"]).mapInArrow(
-        _align_pairs,
+    return rows, pairs.join(passages.drop("hits"), [*ROW_KEY, "start"]).mapInArrow(
+        partial(_copies, rules=rules),
         f"{ROW_KEY_SCHEMA}, item long, item_id long, "
         "similarity double, score long, start_word long, end_word long",
     )
-    return rows, scored.where(
-        (F.col("similarity") >= rules.min_similarity) | (F.col("score") >= rules.min_score)
-    )
 
 
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -184,8 +190,8 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     )
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    """Per rare ``seed`` that the corpus has, its ``items`` and its number of ``uses`` there."""
+def _found_seeds(texts: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Per ``seed`` that the corpus has, its ``items``, its ``uses`` there and if it is ``rare``."""
     seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
     find = partial(_contexts, seeds=_SeedFilter.of(seeds), size=rules.seed_words)
     in_corpus = (
@@ -203,10 +209,14 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: MatchRules) -> DataFr
     rarity = Window.partitionBy("item").orderBy("uses", "contexts", "seed")
     return (
         look_up(seeds, counts, "seed")
-        .withColumn("rare", is_rare | (F.row_number().over(rarity) <= rules.rarest_seeds))
-        .where("rare AND hits > 0")
+        .withColumn("rarest", F.row_number().over(rarity) <= rules.rarest_seeds)
+        .where(f"(uses <= {rules.seed_items} OR rarest) AND hits > 0")
         .groupBy("seed")
-        .agg(F.collect_list("item").alias("items"), F.max("hits").alias("uses"))
+        .agg(
+            F.collect_list("item").alias("items"),
+            F.max("hits").alias("uses"),
+            F.bool_or(is_rare).alias("rare"),
+        )
     )
 
 
@@ -255,26 +265,33 @@ def _passages(texts: pa.Array, seeds: _SeedFilter, size: int, reach: int) -> pa.
     return to_lists(pa.record_batch(fields).to_struct_array(), of_text)
 
 
-def _align_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _copies(batches: Iterable[pa.RecordBatch], rules: MatchRules) -> Iterator[pa.RecordBatch]:
+    """The pairs of a passage and an item that align well enough, with their scores and places."""
+
     def each_list(lists: pa.ListArray) -> list[np.ndarray]:
         values, offsets = from_lists(lists)
         return np.split(values.to_numpy(), offsets[1:-1])
 
     for batch in batches:
-        items, found = each_list(batch["words"]), []
-        places = (batch[name].to_pylist() for name in ("start", "first_hit", "last_hit"))
-        for item, passage, start, first, last in zip(items, each_list(batch["passage"]), *places):
+        lists = (each_list(batch[name]) for name in ("words", "passage"))
+        hits = (batch[name].to_pylist() for name in ("start", "first_hit", "last_hit", "rare"))
+        found = []
+        for pair, (item, passage, start, first, last, rare) in enumerate(zip(*lists, *hits)):
             reach = int(_REACH * len(item))
             low = max(first - reach, start)
-            score, begin, end = align(item, passage[low - start : last + reach - start])
-            found.append((score, low + begin, low + end))
-        scores, begins, ends = np.array(found).T.copy()
-        yield pa.record_batch(
-            {
-                **{name: batch[name] for name in (*ROW_KEY, "item", "item_id")},
-                "similarity": scores / [MATCH * len(item) for item in items],
-                "score": scores,
-                "start_word": begins,
-                "end_word": ends,
-            }
-        )
+            near = passage[low - start : last + reach - start]
+            if rare or rules.is_copy(score_bound(item, near), len(item)):
+                score, begin, end = align(item, near)
+                if rules.is_copy(score, len(item)):
+                    found.append((pair, len(item), score, low + begin, low + end))
+        if found:
+            pairs, lengths, scores, begins, ends = np.array(found).T.copy()
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(pairs) for name in (*ROW_KEY, "item", "item_id")},
+                    "similarity": scores / (MATCH * lengths),
+                    "score": scores,
+                    "start_word": begins,
+                    "end_word": ends,
+                }
+            )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scoopmart.functions.frames import local_frame
-from scoopmart.llm.alignment import align
+from scoopmart.llm.alignment import align, score_bound
 from scoopmart.llm.decontamination import MatchRules, find_contamination, without_contamination
 from tests.llm.corpora import assert_columns_kept, documents, odd_rows, prose, words
 from tests.support import values
@@ -38,6 +40,33 @@ def around(passage, seed: int, before: int = 60) -> str:
     return f"{prose(before, seed)} {' '.join(passage)} {prose(60, seed + 1000)}"
 
 
+def aligned_in_full(texts, items) -> list[tuple]:
+    """What ``found_copies`` should give, by aligning every whole text with every item."""
+    rules, wanted = MatchRules(), []
+    for doc_id, text in enumerate(texts):
+        scores = [plain_score(item, text) for item in items]
+        copies = [
+            (-similarity, item_id, score)
+            for item_id, (item, score) in enumerate(zip(items, scores))
+            if (similarity := score / (2 * len(item))) >= rules.min_similarity
+            or score >= rules.min_score
+        ]
+        if copies:
+            wanted.append((doc_id, len(copies), *min(copies)[1:]))
+    return wanted
+
+
+def found_copies(spark, texts, items, rules=MatchRules()) -> list[tuple]:
+    """The id, number of items, best item and score of each flagged text; its place is checked."""
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    table = benchmark(spark, list(enumerate(map(" ".join, items))))
+    flagged = find_contamination(docs, table, rules).where("contaminated")
+    found = values(flagged, "doc_id", "n_items", "item_id", "score", "start_word", "end_word")
+    for doc_id, _, item_id, score, start, end in found:
+        assert plain_score(items[item_id], texts[doc_id][start:end]) == score
+    return [row[:4] for row in found]
+
+
 @settings(deadline=None, database=None)
 @given(*[st.lists(st.integers(0, 3), max_size=25)] * 2)
 def test_alignment_matches_the_full_table(item, passage):
@@ -45,6 +74,12 @@ def test_alignment_matches_the_full_table(item, passage):
     assert score == plain_score(item, passage) == plain_score(item, passage[start:end])
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 9), max_size=25)] * 2)
+def test_no_alignment_exceeds_the_bound(item, passage):
+    assert score_bound(np.array(item), np.array(passage)) >= plain_score(item, passage)
+
+
 def test_exact_edited_and_partial_copies_among_odd_rows(spark):
     reworded = ["changed" if at % 6 == 5 else word for at, word in enumerate(ITEMS[2])]
     spliced = [*ITEMS[3][:12], "added", "words", *ITEMS[3][12:22], *ITEMS[3][25:]]
@@ -91,6 +126,35 @@ def test_many_different_excerpts_do_not_make_an_item_look_common(spark):
     assert values(found, "contaminated", "item_id") == [(True, 1)] * len(rows)
 
 
+def test_thousands_of_differently_edited_copies_match_aligning_every_document(spark):
+    # The edits are made up for the test: each copy has words of its own in a few places.
+    def edited(n: int) -> list[str]:
+        changed = random.Random(n).sample(range(len(ITEMS[1])), 6)
+        return [f"edit{n}x{at}" if at in changed else word for at, word in enumerate(ITEMS[1])]
+
+    excerpts = [ITEMS[1][at : at + size] for size in (12, 13) for at in range(24)]
+    leaks = [*map(edited, range(2000)), *excerpts]
+    texts = [[*words(8, n), *leak, *words(8, n + 5000)] for n, leak in enumerate(leaks, 1000)]
+    wanted = aligned_in_full(texts, [ITEMS[1]])
+    assert 2000 < len(wanted) < len(texts)
+    found = found_copies(spark, texts, [ITEMS[1]])
+    assert len(found) == len(wanted)
+    assert found == wanted
+
+
+def test_one_common_seed_is_enough_to_find_a_copy(spark):
+    # Made up for the test: every fourth word is changed, but for one run of four intact words.
+    def with_one_seed(at: int) -> list[str]:
+        changed = {*range(at - 1, -1, -4), *range(at + 4, len(item), 4)}
+        return ["changed" if place in changed else word for place, word in enumerate(item)]
+
+    item = ITEMS[1]
+    texts = [with_one_seed(at) for at in range(len(item) - 3)]
+    found = found_copies(spark, texts, [item], MatchRules(seed_contexts=0))
+    assert len(found) == len(texts)
+    assert found == aligned_in_full(texts, [item])
+
+
 @pytest.mark.parametrize("empty", ["documents", "benchmark"])
 def test_an_empty_table_has_no_copies(spark, empty):
     rows = [] if empty == "documents" else [(1, around(ITEMS[1], 1)), (2, None)]
