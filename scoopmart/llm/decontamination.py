@@ -1,10 +1,11 @@
 """Finding training documents that hold test items, copied exactly or with edits.
 
 1. Every n-gram of a test item is a seed. One pass over the corpus counts the different contexts
-   that each seed stands in. A stock phrase has many, but so has a leak that was edited in many
-   ways, so a seed is never dropped for its contexts.
-2. A second pass cuts out the passages around the seeds, and those are joined to the items on the
-   seeds. Both passes test n-grams against a filter of fixed size and shuffle no other text.
+   that each seed stands in. A stock phrase is common, but so is a leak that was edited in many
+   ways, or a reading text that many items share, so no seed is dropped for being common.
+2. A second pass cuts out the passages around the seeds, and each different one is joined to the
+   items on the seeds. Both passes test n-grams against a filter of fixed size and shuffle no
+   other text.
 3. Smith-Waterman alignment scores each passage against each item that it met. If they met on no
    rare seed, an upper bound of the score first rules out the pairs that cannot be a copy.
 """
@@ -17,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoopmart.llm.alignment import MATCH, align, score_bound
@@ -25,7 +26,6 @@ from scoopmart.llm.arrays import from_lists, offsets_of, ranges, run_offsets, to
 from scoopmart.llm.frames import (
     HOT_KEYS,
     ROW_KEY,
-    ROW_KEY_SCHEMA,
     keyed_rows,
     keyed_texts,
     look_up,
@@ -42,6 +42,7 @@ _BROADCAST_WORDS = 1 << 20
 _PASSAGES = (
     "array<struct<start: long, passage: array<long>, hits: array<struct<seed: long, at: long>>>>"
 )
+_COPY = ("item", "item_id", "similarity", "score", "start_word", "end_word")
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,8 @@ class MatchRules:
     """What makes a seed rare, and an alignment a copy.
 
     A seed is rare if at most ``seed_items`` different items have it, and it has no more contexts
-    than ``seed_contexts`` plus ``seed_contexts_per_document`` for each document. Contexts decide
-    how much is aligned, never what is found. The ``rarest_seeds`` of an item are used however many
-    items have them.
+    than ``seed_contexts`` plus ``seed_contexts_per_document`` for each document. Rarity decides
+    how much is aligned, never what is found.
 
     An equal word scores 2, and a changed, added or missing one -1. An alignment is a copy if it
     has ``min_similarity`` of the item's perfect score, which a third of the words changed still
@@ -62,7 +62,6 @@ class MatchRules:
     seed_items: int = 10
     seed_contexts: int = 100
     seed_contexts_per_document: float = 1e-5
-    rarest_seeds: int = 3
     min_similarity: float = 0.5
     min_score: int = 26
 
@@ -107,7 +106,8 @@ def find_contamination(
 
     Returns ``doc_id``, ``contaminated``, ``n_items`` (how many different items), and of the most
     similar copy its ``similarity`` (0 without one), ``item_id``, ``score``, ``start_word`` and
-    exclusive ``end_word``. Words are compared without case or punctuation.
+    exclusive ``end_word``. Words are compared without case or punctuation, and a copy must have
+    ``seed_words`` of them in a row intact.
 
     Null and empty texts match nothing, and neither does an item shorter than a seed, which would be
     no evidence. Items with the same words count once, under their smallest id, and a tie between
@@ -147,25 +147,60 @@ def _search(
         _passages, seeds=_SeedFilter.of(seeds), size=rules.seed_words, reach=int(_REACH * longest)
     )
     rows = checkpoint(keyed_texts(docs, per_text(cut, _PASSAGES).alias("passages")).drop("text"))
-    passages = rows.select(*ROW_KEY, F.inline("passages"))
+    places = rows.select(*ROW_KEY, F.inline("passages"))
+    places = places.withColumn("wording", F.xxhash64("passage"))
+    passages = places.groupBy("wording").agg(
+        *(F.first(name).alias(name) for name in ("passage", "hits")), F.count("*").alias("places")
+    )
+    copies = checkpoint(
+        _pairs(checkpoint(passages), items, seeds)
+        .mapInArrow(
+            partial(_copies, rules=rules),
+            "wording long, places long, item long, item_id long, "
+            "similarity double, score long, start_word long, end_word long",
+        )
+        .groupBy("wording")
+        .agg(F.max("places").alias("uses"), F.collect_list(F.struct(*_COPY)).alias("copies"))
+    )
+    return rows, (
+        _look_up_lists(places.select(*ROW_KEY, "start", "wording"), copies, "wording", "copies")
+        .select(*ROW_KEY, "start", F.inline("copies"))
+        .withColumns({name: F.col("start") + F.col(name) for name in ("start_word", "end_word")})
+    )
+
+
+def _pairs(passages: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each passage with each item that it has a seed of, and its words ``near`` those seeds.
+
+    Neither the items of one passage nor the passages of one item are gathered in one task.
+    """
     met = checkpoint(
-        look_up(passages.select(*ROW_KEY, "start", F.inline("hits")), seeds, "seed")
+        _look_up_lists(passages.select("wording", F.inline("hits")), seeds, "seed", "items")
         .withColumn("item", F.explode("items"))
-        .groupBy(*ROW_KEY, "start", "item")
+        .groupBy("wording", "item")
         .agg(
             F.min("at").alias("first_hit"),
             F.max("at").alias("last_hit"),
             F.bool_or("rare").alias("rare"),
         )
     )
-    wanted = items.join(met.groupBy("item").agg(F.count("*").alias("uses")), "item")
-    hot_items = max(1, min(HOT_KEYS, _BROADCAST_WORDS // (longest + 1)))
-    pairs = look_up(met, checkpoint(wanted.drop("seeds")), "item", hot_items)
-    return rows, pairs.join(passages.drop("hits"), [*ROW_KEY, "start"]).mapInArrow(
-        partial(_copies, rules=rules),
-        f"{ROW_KEY_SCHEMA}, item long, item_id long, "
-        "similarity double, score long, start_word long, end_word long",
-    )
+
+    def wanted(table: DataFrame, key: str) -> DataFrame:
+        return checkpoint(table.join(met.groupBy(key).agg(F.count("*").alias("uses")), key))
+
+    pairs = _look_up_lists(met, wanted(items.drop("seeds"), "item"), "item", "words")
+    pairs = _look_up_lists(pairs, wanted(passages.drop("hits"), "wording"), "wording", "passage")
+    reach = F.floor(_REACH * F.size("words"))
+    low, high = F.greatest(F.col("first_hit") - reach, F.lit(0)), F.col("last_hit") + reach
+    near = F.slice("passage", (low + 1).cast("int"), (high - low).cast("int"))
+    return pairs.withColumns({"low": low, "near": near}).drop("passage", "first_hit", "last_hit")
+
+
+def _look_up_lists(rows: DataFrame, table: DataFrame, key: str, lists: str) -> DataFrame:
+    """A ``look_up`` that broadcasts the fewer keys, the longer the table's ``lists`` can be."""
+    longest = table.agg(F.max(F.size(lists))).first()[0] or 0
+    hot_keys = max(1, min(HOT_KEYS, _BROADCAST_WORDS // (longest + 1)))
+    return look_up(rows, table, key, hot_keys).drop("uses")
 
 
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -202,15 +237,12 @@ def _found_seeds(texts: DataFrame, items: DataFrame, rules: MatchRules) -> DataF
         .agg(F.count("*").alias("contexts"), F.sum("count").alias("hits"))
     )
     in_items = seeds.groupBy("seed").agg(F.count("*").alias("uses"))
-    counts = checkpoint(in_items.join(in_corpus, "seed", "left").fillna(0))
+    counts = checkpoint(in_items.join(in_corpus, "seed"))
 
     most_contexts = rules.seed_contexts + rules.seed_contexts_per_document * texts.count()
     is_rare = (F.col("uses") <= rules.seed_items) & (F.col("contexts") <= most_contexts)
-    rarity = Window.partitionBy("item").orderBy("uses", "contexts", "seed")
     return (
         look_up(seeds, counts, "seed")
-        .withColumn("rarest", F.row_number().over(rarity) <= rules.rarest_seeds)
-        .where(f"(uses <= {rules.seed_items} OR rarest) AND hits > 0")
         .groupBy("seed")
         .agg(
             F.collect_list("item").alias("items"),
@@ -255,7 +287,7 @@ def _passages(texts: pa.Array, seeds: _SeedFilter, size: int, reach: int) -> pa.
     bounds = np.append(np.flatnonzero(starts >= np.append(0, ends)[:-1]), len(starts))
     starts, ends, rows = starts[bounds[:-1]], ends[bounds[1:] - 1], hits.rows[bounds[:-1]]
     words = hits.hashes[ranges(starts, ends - starts)].view(np.int64)
-    at = hits.at - hits.words.offsets[hits.rows]
+    at = hits.at - np.repeat(starts, np.diff(bounds))
     fields = {
         "start": starts - hits.words.offsets[rows],
         "passage": to_lists(words, offsets_of(ends - starts)),
@@ -272,14 +304,12 @@ def _copies(batches: Iterable[pa.RecordBatch], rules: MatchRules) -> Iterator[pa
         values, offsets = from_lists(lists)
         return np.split(values.to_numpy(), offsets[1:-1])
 
+    carried = ("wording", "places", "item", "item_id")
     for batch in batches:
-        lists = (each_list(batch[name]) for name in ("words", "passage"))
-        hits = (batch[name].to_pylist() for name in ("start", "first_hit", "last_hit", "rare"))
+        lists = (each_list(batch[name]) for name in ("words", "near"))
+        hits = (batch[name].to_pylist() for name in ("low", "rare"))
         found = []
-        for pair, (item, passage, start, first, last, rare) in enumerate(zip(*lists, *hits)):
-            reach = int(_REACH * len(item))
-            low = max(first - reach, start)
-            near = passage[low - start : last + reach - start]
+        for pair, (item, near, low, rare) in enumerate(zip(*lists, *hits)):
             if rare or rules.is_copy(score_bound(item, near), len(item)):
                 score, begin, end = align(item, near)
                 if rules.is_copy(score, len(item)):
@@ -288,7 +318,7 @@ def _copies(batches: Iterable[pa.RecordBatch], rules: MatchRules) -> Iterator[pa
             pairs, lengths, scores, begins, ends = np.array(found).T.copy()
             yield pa.record_batch(
                 {
-                    **{name: batch[name].take(pairs) for name in (*ROW_KEY, "item", "item_id")},
+                    **{name: batch[name].take(pairs) for name in carried},
                     "similarity": scores / (MATCH * lengths),
                     "score": scores,
                     "start_word": begins,

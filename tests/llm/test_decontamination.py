@@ -155,6 +155,18 @@ def test_one_common_seed_is_enough_to_find_a_copy(spark):
     assert found == aligned_in_full(texts, [item])
 
 
+def test_a_passage_that_many_items_share_is_a_copy_of_each(spark):
+    reading, questions = words(50, seed=700), MatchRules().seed_items + 1
+    items = [[*reading, *(f"q{n}w{at}" for at in range(6))] for n in range(questions)]
+    quoted = [*words(100, 701), *reading, *words(100, 702)]
+    texts = [reading, quoted, quoted, [*words(7, 703), *quoted], quoted + quoted, items[7]]
+    texts += [reading[20:33], ["changed" if at % 6 == 5 else w for at, w in enumerate(reading)]]
+    texts += [reading[20:32], words(80, 704)]
+    found = found_copies(spark, texts, items)
+    assert [row[:2] for row in found] == [(n, questions) for n in range(8)]
+    assert found == aligned_in_full(texts, items)
+
+
 @pytest.mark.parametrize("empty", ["documents", "benchmark"])
 def test_an_empty_table_has_no_copies(spark, empty):
     rows = [] if empty == "documents" else [(1, around(ITEMS[1], 1)), (2, None)]
