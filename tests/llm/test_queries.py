@@ -61,7 +61,7 @@ def test_secret_digests_match_a_plain_scan(spark, sample_shop, column):
 
     def scan(text: str) -> tuple:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, shortest) in kinds.items()
             for match in re.finditer(pattern, text)
             if len(match[1]) >= shortest
