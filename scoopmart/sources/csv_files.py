@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scoopmart.schemas import Table
 from scoopmart.sources.csv_records import parse_records, split_fields
-from scoopmart.workspace import checkpoint
+from scoopmart.workspace import Keep, checkpoint
 
 _SPLIT = ["file_path", "split_start"]
 # A longer span that has whole records among its lines is taken for two stray quotes.
@@ -40,14 +40,18 @@ class CsvLayout:
 
 
 def read_csv_files(
-    spark: SparkSession, folder: str, table: Table, layout: CsvLayout = CsvLayout()
+    spark: SparkSession,
+    folder: str,
+    table: Table,
+    layout: CsvLayout = CsvLayout(),
+    keep: Keep = checkpoint,
 ) -> DataFrame:
     """A table's records as ``parse_records`` gives them, in the order of columns of their header.
 
     The header must name all of the table's columns, in any case, and be the same in all its files.
     """
     path = f"{folder}/{layout.file_name(table.name)}"
-    staged = stage_csv_files(spark, path, table)
+    staged = stage_csv_files(spark, path, table, keep)
     declared = {layout.header(column.name).lower(): column for column in table.fields}
     headers = staged.where("line_no = 1").select(F.lower("raw_line")).distinct().take(2)
     for (header,) in headers:
@@ -58,13 +62,16 @@ def read_csv_files(
     return parse_records(staged, table, fractions=True)
 
 
-def stage_csv_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def stage_csv_files(
+    spark: SparkSession, path: str, table: Table, keep: Keep = checkpoint
+) -> DataFrame:
     """The records of a table's CSV files in the layout of ``csv_records``; ``path`` may be a glob.
 
     A record has the numbers of its first line: in its file, and through all files in the order of
     their paths. Lines are numbered within each split, and only the splits' sizes are added up.
+    ``keep`` holds the lines between the passes.
     """
-    lines = checkpoint(
+    lines = keep(
         spark.read.text(path, lineSep="\n").selectExpr(
             "value AS raw_line",
             """(length(value) - length(replace(value, '"'))) % 2 AS odd""",
@@ -85,13 +92,13 @@ def stage_csv_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
             "odd_before": F.sum("odds").over(in_file) - F.col("odds"),
         }
     )
-    numbered = lines.join(ends, _SPLIT).withColumns(
+    numbered = lines.join(F.broadcast(checkpoint(ends)), _SPLIT).withColumns(
         {
             "record_id": F.expr("last_record - (last_id - row_id)"),
             "line_no": F.expr("int(last_line - (last_id - row_id))"),
         }
     )
-    records = numbered if lines.where("odd = 1").isEmpty() else _join_spans(numbered, table)
+    records = numbered if lines.where("odd = 1").isEmpty() else _join_spans(numbered, table, keep)
     return records.selectExpr(
         "record_id",
         f"'{table.name}' AS table_name",
@@ -101,10 +108,10 @@ def stage_csv_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     )
 
 
-def _join_spans(numbered: DataFrame, table: Table) -> DataFrame:
+def _join_spans(numbered: DataFrame, table: Table, keep: Keep) -> DataFrame:
     span = F.col("odd_before") + F.sum("odd").over(Window.partitionBy(*_SPLIT).orderBy("row_id"))
     record = ["record_id", "file_name", "line_no", "raw_line"]
-    lines = checkpoint(numbered.select(*record, "file_path", "odd", span.alias("span")))
+    lines = keep(numbered.select(*record, "file_path", "odd", span.alias("span")))
     members = _record_spans(lines, len(table.fields)).selectExpr(
         "first_id", "explode(sequence(first_id, last_id)) AS record_id"
     )
@@ -115,7 +122,7 @@ def _join_spans(numbered: DataFrame, table: Table) -> DataFrame:
         F.array_join(in_order["raw_line"], "\n").alias("raw_line"),
     )
     single = marked.where("first_id IS NULL")
-    return checkpoint(single.select(*record).union(joined.select(*record)))
+    return keep(single.select(*record).union(joined.select(*record)))
 
 
 def _record_spans(lines: DataFrame, width: int) -> DataFrame:
