@@ -57,11 +57,13 @@ class Naming:
         return rows.select(F.struct("*").cast(renamed(rows.schema)).alias("row")).select("row.*")
 
 
-def publish_collections(warehouse: Warehouse, target: str, naming: Naming) -> DataFrame:
+def publish_collections(
+    warehouse: Warehouse, target: str, naming: Naming, compression: str = "none"
+) -> DataFrame:
     """Replace ``target/<collection>`` by each stored dataset as JSON Lines.
 
     Returns, from the written files, the ``documents`` of each ``collection`` and tag, and the path
-    and sum of their amount field if they have one.
+    and sum of their amount field if they have one. See ``write_documents`` for ``compression``.
     """
     if len({naming.collection(name) for name in DATASETS}) < len(DATASETS):
         raise ValueError("two datasets would be published under the same name")
@@ -74,7 +76,7 @@ def publish_collections(warehouse: Warehouse, target: str, naming: Naming) -> Da
             for kind, columns in (DATASETS[name].shapes or {}).items()
         }
         tag = naming.path(name, "kind")
-        write_documents(rows, path, shapes or None, tag)
+        write_documents(rows, path, shapes or None, tag, compression)
         written = read_documents(warehouse.spark, path, rows.schema)
         report = _report(written, tag, shapes, [naming.path(name, amount) for amount in _AMOUNTS])
         return report.select(F.lit(naming.collection(name)).alias("collection"), "*")

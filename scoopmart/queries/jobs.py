@@ -168,7 +168,7 @@ WITH weeks AS (FROM ({PERIOD_SALES_SQL}) WHERE kind = 'weekly'),
 def publish_dashboard_collections(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all stored datasets under the Spanish dashboard's names, and report on the files."""
     warehouse, target = _whole_warehouse(spark, folder), new_work_folder(spark, "collections")
-    return as_report(publishing.publish_collections(warehouse, target, DASHBOARD_NAMING))
+    return as_report(publishing.publish_collections(warehouse, target, DASHBOARD_NAMING, "gzip"))
 
 
 def stored_sales_lookup(

@@ -12,6 +12,8 @@ from scoopmart import files
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _ANY_OBJECT = "map<string, string>"
+# Field names, repeated in every document, are most of the text; the fastest level removes them too.
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 def to_documents(
@@ -34,11 +36,19 @@ def to_documents(
 
 
 def write_documents(
-    rows: DataFrame, path: str, shapes: Mapping[str, Sequence[str]] | None = None, tag: str = "kind"
+    rows: DataFrame,
+    path: str,
+    shapes: Mapping[str, Sequence[str]] | None = None,
+    tag: str = "kind",
+    compression: str = "none",
 ) -> None:
-    """Replace a folder's content by the documents of ``to_documents``."""
+    """Replace a folder's content by the documents of ``to_documents``.
+
+    ``compression`` is one of Spark's codecs for text, such as ``gzip``; the readers here take any.
+    """
     files.require_replaceable(rows.sparkSession, path)
-    to_documents(rows, shapes, tag).write.mode("overwrite").text(path)
+    writer = to_documents(rows, shapes, tag).write.mode("overwrite")
+    writer.options(**_FAST_GZIP).text(path, compression=compression)
 
 
 def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

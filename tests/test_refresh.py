@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import shutil
 from dataclasses import replace
@@ -240,3 +241,15 @@ def test_collections_are_published_under_the_dashboards_names(undisturbed, tmp_p
     columns = {column for rows in undisturbed.read_all().values() for column in rows.columns}
     fields = {field for name, _ in report for document in documents(name) for field in document}
     assert fields & columns == {"avg_tickets", "mix_pct", "payment_method", "total"}
+
+
+def test_compressed_collections_hold_the_same_documents(undisturbed, tmp_path):
+    plain, packed = (
+        publishing.publish_collections(undisturbed, f"{tmp_path}/{codec}", DASHBOARD_NAMING, codec)
+        for codec in ("none", "gzip")
+    )
+    texts = b"".join(file.read_bytes() for file in tmp_path.glob("none/*/part-*"))
+    archives = b"".join(file.read_bytes() for file in tmp_path.glob("gzip/*/part-*"))
+    assert values(packed) == values(plain)
+    assert sorted(gzip.decompress(archives).splitlines()) == sorted(texts.splitlines())
+    assert len(archives) < len(texts) / 2
