@@ -94,7 +94,8 @@ class Warehouse:
         """Where and how a dataset is stored, laid out for the way it is searched or updated."""
         if name == "enrich_tickets":
             month, searched = ["year", "month"], ["customer_segment", "payment_method"]
-            table = self._table(name, [*month, "ticket_id"], "coalesce(100 * year + month, 0)")
+            # The id leads the key: an upsert sorts by it, which is slow if most rows tie at first.
+            table = self._table(name, ["ticket_id", *month], "coalesce(100 * year + month, 0)")
             return replace(table, partition_by=month, sort_by=searched)
         if name == "customer_profiles":
             return self._table_by_id(name, ["customer_id"])
