@@ -62,13 +62,15 @@ def export_source_tables(shop: ShopTables, target: str, batches: int = 2) -> Dat
     return with_total(report, "table_name", reports[0].columns)
 
 
-def export_documents(datasets: Mapping[str, DataFrame], target: str) -> DataFrame:
+def export_documents(
+    datasets: Mapping[str, DataFrame], target: str, compression: str = "none"
+) -> DataFrame:
     """Write warehouse datasets as JSON Lines to ``target/<dataset>``; report the fields written."""
     spark = next(iter(datasets.values())).sparkSession
 
     def export(name: str) -> DataFrame:
         path, rows = f"{target}/{name}", datasets[name]
-        write_documents(rows, path, DATASETS[name].shapes)
+        write_documents(rows, path, DATASETS[name].shapes, compression=compression)
         nested = [column for column, kind in rows.dtypes if kind.startswith("struct")]
         return field_census(spark, path, nested)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 from dataclasses import replace
 from datetime import date
@@ -210,6 +211,18 @@ def test_documents_read_back_as_their_rows(spark, shop, tmp_path):
         assert values(written) == values(rows)
 
 
+def test_exported_documents_take_a_fraction_of_their_text(spark, tmp_path, monkeypatch):
+    tickets = [(number, "2024-01-01 10:00:00", 1, "cash", number) for number in range(500)]
+    monkeypatch.setattr(transfers, "new_work_folder", lambda *_: f"{tmp_path}/json")
+    report = transfers.export_documents(spark, write_shop(tmp_path, {"tickets": tickets}))
+
+    written = b"".join(file.read_bytes() for file in tmp_path.glob("json/enrich_tickets/part-*"))
+    text = gzip.decompress(written)
+    assert sorted(json.loads(line)["ticket_id"] for line in text.splitlines()) == list(range(500))
+    assert len(written) < len(text) / 5
+    assert ("enrich_tickets", "", "total", 500, 500) in values(report)
+
+
 def test_a_profile_document_nests_its_summary_and_spells_out_nulls(spark, tiny_shop):
     profiles = [json.loads(text) for text, in values(transfers.to_documents(spark, tiny_shop))]
     assert [profile["name"] for profile in profiles] == ["Ana", "Ben", "Cy"]
