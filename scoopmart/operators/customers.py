@@ -16,6 +16,7 @@ from scoopmart.functions.ranking import over_report
 from scoopmart.functions.shop import ticket_measures, ticket_subtotals
 from scoopmart.operators.enrich import dated, derive_flavor
 from scoopmart.operators.series import fill_gaps
+from scoopmart.session import in_small_tasks
 from scoopmart.workspace import checkpoint
 
 
@@ -79,6 +80,7 @@ def declared_versus_actual(
     """Each customer's declared favorite flavor and mean ticket, beside the real ones.
 
     The real favorite has the most units net of refunds; ties go to the first in the alphabet.
+    Tasks sort their lines and hold a sum for most of them, so they are kept small.
     """
     bought = lines.join(tickets.select("ticket_id", "customer_id"), "ticket_id")
     favorites = (
@@ -94,9 +96,10 @@ def declared_versus_actual(
     )
     spending = tickets.groupBy("customer_id").agg(mean("total").alias("actual_avg_ticket"))
     compared = customers.join(favorites, "customer_id", "left")
-    return compared.join(spending, "customer_id", "left").selectExpr(
+    report = compared.join(spending, "customer_id", "left").selectExpr(
         "customer_id", "favorite_flavor", "top_flavor", "top_flavor_units",
         "top_flavor = favorite_flavor AS flavor_matches",
         "declared_avg_ticket", "actual_avg_ticket",
         "actual_avg_ticket - declared_avg_ticket AS ticket_gap",
     )
+    return in_small_tasks(report)

@@ -31,6 +31,9 @@ RULES_SETTING = "spark.scoopmart.rules"
 
 _CONCURRENT_STEPS = 8
 
+# Compressed ids and amounts take ten times as much and more in a task's sorts and hash tables.
+_SMALL_TASK_BYTES = 8 << 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -61,6 +64,24 @@ def on_own_session(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def in_small_tasks(frame: DataFrame) -> DataFrame:
+    """The frame ``on_own_session``, where more input makes more tasks instead of larger ones.
+
+    Unlike a ``repartition``, this leaves Spark free to split the hot keys of a join.
+    """
+    conf = frame.sparkSession._jconf
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size())]
+    known_bytes = sum(size for size in sizes if size < conf.defaultSizeInBytes())
+    partitions = max(conf.numShufflePartitions(), 2 * known_bytes // _SMALL_TASK_BYTES)
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions}
+    as_bytes = frame.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
+        usual = as_bytes(frame.sparkSession.conf.get(f"spark.sql.{name}"))
+        settings[f"spark.sql.{name}"] = min(usual, _SMALL_TASK_BYTES)
+    return on_own_session(frame, {name: str(value) for name, value in settings.items()})
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that small jobs do not leave the cluster idle.
 

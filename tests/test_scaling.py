@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoopmart import files, schemas, workspace
+from scoopmart import files, schemas, session, workspace
 from scoopmart.operators.affinity import frequent_baskets, pairs_of_large_baskets, product_pairs
 from scoopmart.operators.joins import fits_broadcast, hot_keys, join_lookup
 from scoopmart.queries import all_queries
@@ -91,6 +91,19 @@ def test_spark_can_split_a_ticket_of_many_lines(spark, configure, one_huge_ticke
     assert re.search(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[ticket_id", plan(result))
 
 
+def test_more_lines_make_more_tasks_for_the_favorites(
+    spark, configure, one_huge_ticket, plan, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    usual = values(QUERIES["declared_versus_actual"](spark, one_huge_ticket))
+    settings = spark.conf.getAll
+    monkeypatch.setattr(session, "_SMALL_TASK_BYTES", 4096)
+    result = QUERIES["declared_versus_actual"](spark, one_huge_ticket)
+    partitions = re.findall(r"hashpartitioning\(ticket_id#\d+L, (\d+)\)", plan(result))
+    assert min(map(int, partitions)) > 2 * int(settings["spark.sql.shuffle.partitions"])
+    assert (values(result), spark.conf.getAll) == (usual, settings)
+
+
 def test_a_ticket_with_countless_rare_products_does_not_burden_frequent_sets(spark):
     ordinary = spark.range(20).selectExpr("id AS ticket_id", "explode(array(1L, 2L)) AS product_id")
     rare = spark.range(3, 500_000).selectExpr("0L AS ticket_id", "id AS product_id")
